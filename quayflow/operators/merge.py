@@ -40,7 +40,9 @@ def require_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
 def with_previous(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each source row its target row as the struct ``previous``, null if there is none."""
     held = target.select(*keys, F.struct("*").alias("previous"))
-    return source.join(held, list(keys), "left").select(*source.columns, "previous")
+    # Both sides usually come straight from a sort by key, which a merge join uses as it is.
+    joined = source.join(held.hint("merge"), list(keys), "left")
+    return joined.select(*source.columns, "previous")
 
 
 def changed_columns(columns: Sequence[str]) -> Column:

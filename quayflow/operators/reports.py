@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def measure_rows(
@@ -34,3 +35,9 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     for part in others:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
     return stacked
+
+
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows under ``schema``, in a form that the optimizer knows to be empty."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).limit(0).select().to(declared.toNullable())

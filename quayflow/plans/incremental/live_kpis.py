@@ -8,6 +8,7 @@ would. The table notes the silver version that it reflects; a retry therefore co
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from quayflow.plans.incremental.batches import (
 )
 from quayflow.plans.layers.gold import with_measures
 from quayflow.plans.layers.silver import stored_silver, with_regions
+from quayflow.runtime import concurrently
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 from quayflow.sources.tables import DELETED, Table
@@ -135,9 +137,12 @@ def lane_kpis_incremental(
     updates, ports = inputs["shipment_updates"], inputs["raw_ports"]
     silver = stored_silver(inputs, store)
     kpis = LiveKpis(store.table(LIVE_LANE_KPIS), LANE, lambda lanes: with_regions(lanes, ports))
-    kpis.follow(silver)
     for day in pending_batches(updates, silver):
-        notes = batch_notes(silver, day)
-        merge_batch(silver, batch_rows(updates, day), ports, notes, newer_only=True)
-        kpis.follow(silver)
+        rows, notes = batch_rows(updates, day), batch_notes(silver, day)
+        # The KPIs take in the previous batch while silver takes in this one.
+        concurrently(
+            partial(kpis.follow, silver.at(silver.version)),
+            partial(merge_batch, silver, rows, ports, notes, newer_only=True),
+        )
+    kpis.follow(silver)
     return kpis.read()

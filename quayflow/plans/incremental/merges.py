@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.operators.merge import changed_columns, key_faults, with_previous
-from quayflow.operators.reports import stack
+from quayflow.operators.reports import empty_frame, stack
 from quayflow.plans.incremental.batches import (
     applied_batches,
     batch_notes,
@@ -17,7 +17,6 @@ from quayflow.plans.incremental.batches import (
     pending_batches,
 )
 from quayflow.plans.layers.silver import SHIPMENT_KEY, clean_shipments, stored_silver
-from quayflow.runtime import materialize
 from quayflow.schemas import SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
@@ -32,6 +31,11 @@ ATTEMPTS_SCHEMA = (
     "batch_date date, attempt int, inserted bigint, changed bigint, unchanged bigint, "
     "target_rows bigint"
 )
+_OUTCOMES = {
+    "inserted": "changes IS NULL",
+    "changed": "changes != ''",
+    "unchanged": "changes = ''",
+}
 
 
 def merge_upsert(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
@@ -56,22 +60,19 @@ def _merged_silver(
     return silver.read().select(*SHIPMENT_COLUMNS)
 
 
-def merge_and_count(silver: Table, source: DataFrame, notes: Notes) -> tuple[int, int, int]:
-    """Merge a cleaned batch and return its inserted, changed and unchanged rows.
+def merge_and_count(silver: Table, source: DataFrame, notes: Notes) -> dict[str, int]:
+    """Merge a cleaned batch and count its ``inserted``, ``changed`` and ``unchanged`` rows.
 
     Unchanged rows are not written again. The counts are taken in the pass that writes the rest.
     """
-    compared = with_previous(source, silver.read_matching(source), SHIPMENT_KEY)
-    counts = Observation()
+    compared = with_previous(source, silver.read_for(source), SHIPMENT_KEY)
     judged = compared.select(*SHIPMENT_COLUMNS, changed_columns(SHIPMENT_COLUMNS).alias("changes"))
+    counts = Observation()
     observed = judged.observe(
-        counts,
-        F.expr("count_if(changes IS NULL) AS inserted"),
-        F.expr("count_if(changes != '') AS changed"),
-        F.expr("count_if(changes = '') AS unchanged"),
+        counts, *[F.expr(f"count_if({test}) AS {name}") for name, test in _OUTCOMES.items()]
     )
-    silver.upsert(observed.where("changes IS DISTINCT FROM ''").drop("changes"), notes=notes)
-    return tuple(counts.get.get(name, 0) for name in ("inserted", "changed", "unchanged"))
+    silver.upsert(observed.where("changes IS DISTINCT FROM ''").drop("changes"), notes)
+    return {**dict.fromkeys(_OUTCOMES, 0), **counts.get}
 
 
 def merge_idempotent(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
@@ -83,13 +84,20 @@ def merge_idempotent(spark: SparkSession, source: str, namespace: str | None = N
     inputs = Inputs(spark, source)
     silver = stored_silver(inputs, Namespace(spark, namespace))
     updates, ports = inputs["shipment_updates"], inputs["raw_ports"]
-    attempts = []
+    attempts = [empty_frame(spark, ATTEMPTS_SCHEMA)]
     for day in pending_batches(updates, silver):
-        batch = materialize(clean_shipments(batch_rows(updates, day), ports))
+        batch = clean_shipments(batch_rows(updates, day), ports)
         for attempt in (1, 2):
             counts = merge_and_count(silver, batch, batch_notes(silver, day))
-            attempts.append((day, attempt, *counts, silver.read().count()))
-    return spark.createDataFrame(attempts, ATTEMPTS_SCHEMA)
+            attempts.append(
+                silver.read().selectExpr(
+                    f"date '{day}' AS batch_date",
+                    f"{attempt} AS attempt",
+                    *[f"bigint({count}) AS {name}" for name, count in counts.items()],
+                    "count(*) AS target_rows",
+                )
+            )
+    return stack(attempts)
 
 
 def merge_source_check(spark: SparkSession, source: str) -> DataFrame:

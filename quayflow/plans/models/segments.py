@@ -38,7 +38,9 @@ def customer_clusters(spark: SparkSession, source: str, clusters: int = 4) -> Da
     the few giant customers nor the unit of a measure decides the grouping.
     """
     habits = materialize(shipping_habits(silver_from_raw(Inputs(spark, source))))
-    if habits.isEmpty():
+    # k-means fails when it is asked for more groups than there are different customers.
+    groups = habits.drop("customer_id").distinct().limit(clusters).count()
+    if groups < 2:
         return habits.withColumn("cluster", F.lit(0))
 
     measures = VectorAssembler(
@@ -48,9 +50,8 @@ def customer_clusters(spark: SparkSession, source: str, clusters: int = 4) -> Da
     points = scaler.fit(measures).transform(measures)
 
     def fit(features: DataFrame, seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster").fit(
-            features
-        )
+        means = KMeans(k=groups, seed=seed, initSteps=4, maxIter=100, tol=2e-3)
+        return means.setPredictionCol("cluster").fit(features)
 
     with cached(points.select("features")) as features:
         models = concurrently(*[partial(fit, features, seed) for seed in SEEDS])

@@ -49,7 +49,7 @@ def quarantine_replay(spark: SparkSession, source: str, namespace: str | None =
     ports = listed.union(inputs["port_additions"])
     snapshots = held.read().select(*SHIPMENT_COLUMNS)
     released = clean_shipments(snapshots, ports)
-    versions = silver.read_matching(released).select(*SHIPMENT_KEY, "updated_at")
+    versions = silver.read_for(released).select(*SHIPMENT_KEY, "updated_at")
     changes = materialize(
         with_previous(released, versions, SHIPMENT_KEY)
         .where("previous IS NULL OR updated_at > previous.updated_at")

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from quayflow.operators.joins import broadcast_if_small, join_null_safe
+from quayflow.operators.joins import broadcast_if_small, is_small, join_null_safe
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.merge import not_older, require_unique_keys
+from quayflow.operators.reports import empty_frame
 from quayflow.sources.files import Folder, Journal
 
 Notes = Mapping[str, Any]
@@ -109,13 +110,17 @@ class Table:
         hidden = broadcast_if_small(patches.select(*self.keys))
         return join_null_safe(rows, hidden, self.keys, "left_anti").union(self._surviving(patches))
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``. If that is small, no other row is shuffled."""
-        keys = broadcast_if_small(wanted.select(*self.keys))
-        if not self._patches:
-            return join_null_safe(self.read(), keys, self.keys, "left_semi")
-        every_row = self._scan_patches({**self._base, **self._patches})
-        return self._surviving(join_null_safe(every_row, keys, self.keys, "left_semi"))
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows to join with ``wanted`` by key: all that match, and possibly others.
+
+        If ``wanted`` is small enough to broadcast, the others are dropped as the table is scanned.
+        Otherwise the rows come out partitioned by key, ready for the join.
+        """
+        rows = self._scan_patches({**self._base, **self._patches})
+        keys = wanted.select(*self.keys)
+        if is_small(keys):
+            rows = join_null_safe(rows, F.broadcast(keys), self.keys, "left_semi")
+        return self._surviving(rows) if self._patches else rows.drop(DELETED, "_version")
 
     def continues(self, version: int) -> bool:
         """Whether only appends and merges lie between ``version`` and this one."""
@@ -130,7 +135,10 @@ class Table:
         if not self.keys:
             return Changes(self._scan([], self.schema), self._scan(written, self.schema))
         patches = self._scan_patches(written)
-        return Changes(self.at(version).read_matching(patches), self._surviving(patches))
+        earlier = self.at(version).read_for(patches)
+        touched = broadcast_if_small(patches.select(*self.keys))
+        removed = join_null_safe(earlier, touched, self.keys, "left_semi")
+        return Changes(removed, self._surviving(patches))
 
     def create(self, schema: StructType | str, keys: Sequence[str] = ()) -> Table:
         """Start the table without rows, unless it exists."""
@@ -164,7 +172,9 @@ class Table:
         or repeated keys raises ``MergeSourceError`` before anything is written.
         """
         require_unique_keys(source, self.keys)
-        return self.upsert(self._not_older(source, newer_by), notes)
+        if newer_by:
+            source = not_older(source, self.read_for(source), self.keys, newer_by)
+        return self.upsert(source, notes)
 
     def merge_newest(
         self, rows: DataFrame, order: Sequence[str], notes: Notes | None = None
@@ -173,9 +183,8 @@ class Table:
 
         Repeating a call or changing the order of calls makes no difference to the outcome.
         """
-        complete = rows.dropna(subset=self.keys)
-        source = latest_per_key(complete, self.keys, order)
-        return self.upsert(self._not_older(source, order), notes)
+        newest = latest_per_key(rows.dropna(subset=self.keys), self.keys, order)
+        return self.upsert(not_older(newest, self.read_for(rows), self.keys, order), notes)
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Table:
         """Store rows that are known to be unique by key, with null equal to null.
@@ -204,11 +213,6 @@ class Table:
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name not in used]
 
-    def _not_older(self, source: DataFrame, order: Sequence[str]) -> DataFrame:
-        if not order or not (self._base or self._patches):
-            return source
-        return not_older(source, self.read_matching(source), self.keys, order)
-
     def _fold_patches(self) -> Table:
         if sum(self._patches.values()) > max(REWRITE_BYTES, sum(self._base.values()) / 2):
             return self.compact()
@@ -219,7 +223,7 @@ class Table:
 
     def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
-            return self.spark.range(0).to(schema.toNullable())
+            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
 
     def _scan_patches(self, folders: Collection[str]) -> DataFrame:

@@ -116,7 +116,7 @@ def _advance_voyages(voyages: Table, increment: Increment) -> None:
             F.expr("max(event_ts) FILTER (WHERE event_type != 'Departed') AS landed_ts"),
         )
     )
-    advanced = with_previous(scans, voyages.read_matching(scans), voyages.keys).selectExpr(
+    advanced = with_previous(scans, voyages.read_for(scans), voyages.keys).selectExpr(
         "shipment_id",
         "greatest(departed_ts, previous.departed_ts) AS departed_ts",
         "greatest(landed_ts, previous.landed_ts) AS landed_ts",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
@@ -11,8 +13,9 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quayflow.schemas import INPUT_TABLES
 
@@ -91,6 +94,11 @@ def write_inputs(source: Path, **tables: Iterable[Record]) -> str:
     return str(source)
 
 
+def table_versions(namespace: str) -> list[Path]:
+    """Every commit to any table of a namespace. If the list stays the same, so do the tables."""
+    return sorted(Path(namespace).glob("**/_journal/*.json"))
+
+
 def duck_over(source: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the input tables of ``source`` loaded under their names."""
     connection = duckdb.connect()
@@ -101,9 +109,22 @@ def duck_over(source: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def frame(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
+    """A DataFrame of the given rows. Going through Arrow spares the test a Python worker."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, optionally of some columns only."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+    return _sorted_rows((result.select(*columns) if columns else result).toArrow())
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
