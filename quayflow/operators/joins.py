@@ -7,19 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayflow.runtime import estimated_bytes
+
 # Measured on compressed files, so the copy in memory is some times larger.
 BROADCAST_BYTES = 16 * 1024 * 1024
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 100_000
 MAX_HOT_KEYS = 10_000
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows``, less the unused columns, are small enough to broadcast.
-
-    This is the optimizer's own estimate. It gives no credit for filters and costs no job.
-    """
-    statistics = rows._jdf.queryExecution().optimizedPlan().stats()
-    return int(str(statistics.sizeInBytes())) <= BROADCAST_BYTES
+    """Whether ``rows`` are small enough to broadcast, judged by the files that they come from."""
+    return estimated_bytes(rows) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -27,15 +25,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    """The keys with too many rows for one task, and in ``_tasks`` how many tasks each needs.
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int, *measures: Column
+) -> DataFrame:
+    """The keys with too many rows for one task, the ``_tasks`` that each needs and its measures.
 
     Only the ``MAX_HOT_KEYS`` largest are listed, which makes the result safe to broadcast. A key
     that misses the list holds at most that fraction of the rows and needs no special care.
     """
     return (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks"))
+        .agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks"), *measures)
         .where("_tasks > 1")
         .orderBy(F.desc("_tasks"), *keys)
         .limit(MAX_HOT_KEYS)

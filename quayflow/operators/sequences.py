@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import seconds_between, wall_clock
-from quayflow.operators.joins import ROWS_PER_TASK, hot_keys, join_null_safe
+from quayflow.operators.joins import hot_keys, join_null_safe
 from quayflow.operators.latest import latest_per_key
 
-SLICE_SECONDS = 60
+# A key with more rows than this is cut into slices.
+ROWS_PER_WINDOW = 10_000
+# A few rows from a wrong clock can stretch a key's time span, but not its slices beyond this.
+MAX_SLICE_SECONDS = 3600
 
 
 def in_sequence(
@@ -20,7 +23,7 @@ def in_sequence(
     order: Sequence[str],
     prefer: Sequence[str] = (),
     carry: Sequence[str] = (),
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_task: int = ROWS_PER_WINDOW,
 ) -> DataFrame:
     """Put each key's rows in ascending ``order``, adding ``position`` and ``following``.
 
@@ -28,17 +31,19 @@ def in_sequence(
     one that is greatest by ``prefer`` is kept. ``position`` runs from 1. ``following`` is a struct
     of the next row's ``order`` and ``carry`` columns, null for the last row.
 
-    A window over the key alone would sort all rows of a hot key in one task. Hot keys are instead
-    cut into slices of a minute. Slices are windowed on their own and then linked through a summary
-    with one row per slice, whose size depends on the time span and not on the number of rows.
+    A window over the key alone would sort all rows of a hot key in one task. The time span of a
+    key with n rows is instead cut into about the square root of n slices. These are windowed on
+    their own and then linked through a summary with one row per slice.
     """
-    hot = F.broadcast(hot_keys(rows, keys, rows_per_task))
+    span = seconds_between(F.min(order[0]), F.max(order[0])) + 1e-6
+    width = F.least(span / F.sqrt(F.count("*")), F.lit(MAX_SLICE_SECONDS)).alias("_width")
+    hot = F.broadcast(hot_keys(rows, keys, rows_per_task, width))
     steps = latest_per_key(rows, [*keys, *order], prefer or order)
-    minute = F.floor(seconds_between(wall_clock("1970-01-01"), order[0]) / SLICE_SECONDS)
+    time_slice = F.floor(seconds_between(wall_clock("1970-01-01"), order[0]) / F.col("_width"))
     step = F.struct(*order, *carry)
 
-    hot_steps = join_null_safe(steps, hot, keys, "left_semi")
-    slices = hot_steps.groupBy(*keys, minute.alias("_slice")).agg(
+    hot_steps = join_null_safe(steps, hot, keys, "inner")
+    slices = hot_steps.groupBy(*keys, time_slice.alias("_slice")).agg(
         F.count("*").alias("_steps"), F.min(step).alias("_first")
     )
     across = Window.partitionBy(*keys).orderBy("_slice")
@@ -49,9 +54,7 @@ def in_sequence(
         F.lead("_first").over(across).alias("_next_first"),
     )
 
-    sliced = join_null_safe(steps, hot, keys, "left").withColumn(
-        "_slice", F.when(F.isnotnull("_tasks"), minute)
-    )
+    sliced = join_null_safe(steps, hot, keys, "left").withColumn("_slice", time_slice)
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     numbered = sliced.withColumns(
         {"_place": F.row_number().over(within), "_next": F.lead(step).over(within)}

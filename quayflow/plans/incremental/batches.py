@@ -6,16 +6,30 @@ the same commit as the rows, so a restart neither loses nor repeats a batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.operators.latest import latest_per_key
-from quayflow.plans.layers.silver import SHIPMENT_KEY, clean_shipments, valid_snapshots
-from quayflow.schemas import SHIPMENT_COLUMNS
+from quayflow.operators.reports import empty_frame
+from quayflow.plans.layers.silver import (
+    SHIPMENT_KEY,
+    SILVER_SHIPMENTS,
+    stored_silver,
+    valid_snapshots,
+)
+from quayflow.runtime import concurrently, new_folder
+from quayflow.schemas import SHIPMENT_COLUMNS, SHIPMENTS
+from quayflow.sources.files import Folder
+from quayflow.sources.inputs import Inputs
+from quayflow.sources.namespace import Namespace
 from quayflow.sources.tables import Notes, Table
 
+# Each batch's latest valid snapshot per shipment, by batch date, oldest first.
+MergeSources = dict[date, DataFrame]
+
 # Which snapshot of a shipment is the newest. Raw rows have no batch and so lose every tie.
 NEWEST = ("updated_at", "batch_date")
 
@@ -38,37 +52,58 @@ def batch_notes(silver: Table, *days: date) -> Notes:
     return {"batches": {**silver.notes.get("batches", {}), **applied}}
 
 
-def batch_rows(updates: DataFrame, day: date) -> DataFrame:
-    """One batch as delivered."""
-    return updates.where(F.col("batch_date") == day).select(*SHIPMENT_COLUMNS)
+def batch_rows(updates: DataFrame, *days: date) -> DataFrame:
+    """The batches ``days`` as delivered."""
+    return updates.where(F.col("batch_date").isin(*days))
+
+
+def merge_sources(updates: DataFrame, ports: DataFrame, days: Sequence[date]) -> MergeSources:
+    """Clean and deduplicate the batches ``days``.
+
+    One pass does all of them and sets them down by date in the shared folder. The feed is thus
+    not read again for every merge, and each source has a known size to choose its joins by.
+    """
+    if not days:
+        return {}
+    spark = updates.sparkSession
+    folder = Folder(spark, new_folder(spark))
+    valid = valid_snapshots(batch_rows(updates, *days), ports)
+    cleaned = latest_per_key(valid, ["batch_date", *SHIPMENT_KEY], ["updated_at"])
+    cleaned.write.partitionBy("batch_date").parquet(folder.path)
+    written = folder.names()
+
+    def source(partition: str) -> DataFrame:
+        if partition not in written:
+            return empty_frame(spark, SHIPMENTS)
+        return spark.read.schema(SHIPMENTS).parquet(f"{folder.path}/{partition}")
+
+    return {day: source(f"batch_date={day}") for day in days}
 
 
-def merge_batch(
-    silver: Table, rows: DataFrame, ports: DataFrame, notes: Notes, newer_only: bool = False
-) -> None:
-    """Clean one batch and merge its latest snapshots, overwriting unless ``newer_only``."""
-    if newer_only:
-        silver.merge_newest(valid_snapshots(rows, ports), ["updated_at"], notes)
-    else:
-        silver.upsert(clean_shipments(rows, ports), notes=notes)
+def silver_and_pending(inputs: Inputs, store: Namespace) -> tuple[Table, MergeSources]:
+    """The stored silver table, built first if there is none, and the sources still to merge."""
+    updates, so_far = inputs["shipment_updates"], store.table(SILVER_SHIPMENTS)
+    silver, pending = concurrently(
+        lambda: stored_silver(inputs, store),
+        lambda: merge_sources(updates, inputs["raw_ports"], pending_batches(updates, so_far)),
+    )
+    return silver, pending
 
 
-def merge_pending(
-    silver: Table, updates: DataFrame, ports: DataFrame, newer_only: bool = False
-) -> Table:
-    """Merge every pending batch, each in a commit of its own."""
-    for day in pending_batches(updates, silver):
-        merge_batch(silver, batch_rows(updates, day), ports, batch_notes(silver, day), newer_only)
+def merge_pending(silver: Table, pending: MergeSources, newer_by: Sequence[str] = ()) -> Table:
+    """Merge each source in a commit of its own, overwriting unless ``newer_by`` says otherwise."""
+    for day, source in pending.items():
+        silver.upsert(source, batch_notes(silver, day), newer_by)
     return silver
 
 
 def merge_pending_at_once(silver: Table, updates: DataFrame, ports: DataFrame) -> Table:
-    """Merge all pending batches in one commit, with the outcome of ``newer_only`` merges."""
+    """Merge all pending batches in one commit, the newest snapshot of each shipment winning."""
     days = pending_batches(updates, silver)
     if days:
-        pending = valid_snapshots(updates.where(F.col("batch_date").isin(days)), ports)
+        pending = valid_snapshots(batch_rows(updates, *days), ports)
         newest = latest_per_key(pending, SHIPMENT_KEY, NEWEST).select(*SHIPMENT_COLUMNS)
-        silver.merge_newest(newest, ["updated_at"], batch_notes(silver, *days))
+        silver.upsert(newest, batch_notes(silver, *days), newer_by=["updated_at"])
     return silver
 
 

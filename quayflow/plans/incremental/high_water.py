@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from quayflow.functions.times import hours_between, wall_clock
 from quayflow.operators.reports import stack
-from quayflow.plans.incremental.batches import (
-    applied_batches,
-    batch_notes,
-    batch_rows,
-    merge_batch,
-)
-from quayflow.plans.layers.silver import stored_silver
+from quayflow.plans.incremental.batches import batch_notes, silver_and_pending
 from quayflow.runtime import concurrently
 from quayflow.schemas import SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
@@ -42,22 +36,20 @@ def incremental_load(
     further behind than the overlap are never loaded; ``incremental_late_rows`` counts them.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
-    updates, ports = inputs["shipment_updates"], inputs["raw_ports"]
-    silver, deliveries = concurrently(
-        lambda: stored_silver(inputs, store),
-        lambda: dict(newest_per_delivery(inputs["raw_shipments"], updates).collect()),
+    newest = newest_per_delivery(inputs["raw_shipments"], inputs["shipment_updates"])
+    (silver, pending), deliveries = concurrently(
+        lambda: silver_and_pending(inputs, store), lambda: dict(newest.collect())
     )
     mark = deliveries.pop(None, None)
     if "mark" in silver.notes:
         mark = datetime.fromisoformat(silver.notes["mark"])
 
-    for day in sorted(deliveries.keys() - applied_batches(silver).keys()):
-        rows = batch_rows(updates, day)
+    for day, rows in pending.items():
         if mark is not None:
             rows = rows.where(F.col("updated_at") > wall_clock(mark - overlap))
         mark = max(mark or deliveries[day], deliveries[day])
         notes = {**batch_notes(silver, day), "mark": mark.isoformat()}
-        merge_batch(silver, rows, ports, notes, newer_only=True)
+        silver.upsert(rows, notes, newer_by=["updated_at"])
     return silver.read().select(*SHIPMENT_COLUMNS)
 
 

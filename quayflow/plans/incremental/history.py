@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import month_of
-from quayflow.operators.joins import ROWS_PER_TASK
 from quayflow.operators.latest import latest_per_key
-from quayflow.operators.sequences import in_sequence
+from quayflow.operators.sequences import ROWS_PER_WINDOW, in_sequence
 from quayflow.plans.incremental.batches import NEWEST, all_valid_snapshots
 from quayflow.plans.layers.silver import SHIPMENT_KEY, silver_from_raw, valid_snapshots
 from quayflow.runtime import materialize
@@ -25,7 +24,7 @@ def snapshots_of(inputs: Inputs) -> DataFrame:
     return all_valid_snapshots(raw, updates, inputs["raw_ports"])
 
 
-def versions(snapshots: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def versions(snapshots: DataFrame, rows_per_task: int = ROWS_PER_WINDOW) -> DataFrame:
     """Number each shipment's snapshots and give each the time until which it held.
 
     A snapshot that was sent again in a later batch counts once, as last sent.

@@ -16,16 +16,12 @@ from pyspark.sql import functions as F
 from quayflow.functions.conversions import is_finite
 from quayflow.functions.times import seconds_between
 from quayflow.layouts import LANE, Layout
-from quayflow.operators.joins import join_null_safe
-from quayflow.plans.incremental.batches import (
-    batch_notes,
-    batch_rows,
-    merge_batch,
-    pending_batches,
-)
+from quayflow.operators.joins import is_small
+from quayflow.operators.reports import stack
+from quayflow.plans.incremental.batches import batch_notes, silver_and_pending
 from quayflow.plans.layers.gold import with_measures
-from quayflow.plans.layers.silver import stored_silver, with_regions
-from quayflow.runtime import concurrently
+from quayflow.plans.layers.silver import with_regions
+from quayflow.runtime import concurrently, materialize
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 from quayflow.sources.tables import DELETED, Table
@@ -85,18 +81,23 @@ class LiveKpis:
             return
         notes, keys = {"silver_version": silver.version}, self._layout.keys
         if not silver.continues(seen):
-            totals = self._totals(silver.read().withColumn("sign", F.lit(1)))
+            totals = self._sum(self._entries(silver.read().selectExpr("*", "1 AS sign")))
             self.table.replace(self._with_kpis(totals), keys, notes)
             return
-        changes = silver.changes_since(seen)
-        signed = changes.added.withColumn("sign", F.lit(1)).unionByName(
-            changes.removed.withColumn("sign", F.lit(-1)), allowMissingColumns=True
-        )
-        totals = self._plus_stored(self._totals(signed))
-        emptied = F.expr("shipments = 0")
-        self.table.upsert(self._with_kpis(totals).withColumn(DELETED, emptied), notes)
+        removed, added = silver.changes_since(seen)
+        signed = [added.selectExpr("*", "1 AS sign"), removed.selectExpr("*", "-1 AS sign")]
+        entries, stored = self._entries(stack(signed)), self.table.read()
+        if is_small(stored):
+            # Rewriting a small table takes less than finding the rows to patch.
+            totals = self._sum(entries, stored).where("shipments > 0")
+            self.table.replace(self._with_kpis(totals), keys, notes)
+        else:
+            changes = materialize(self._sum(entries))
+            kpis = self._with_kpis(self._sum(changes, self.table.read_matching(changes)))
+            self.table.upsert(kpis.withColumn(DELETED, F.expr("shipments = 0")), notes)
 
-    def _totals(self, signed: DataFrame) -> DataFrame:
+    def _entries(self, signed: DataFrame) -> DataFrame:
+        """What each shipment adds to the totals or, with a negative ``sign``, takes from them."""
         cost = F.col("shipment_cost_usd")
         shipments = with_measures(signed).withColumns(
             {
@@ -104,22 +105,15 @@ class LiveKpis:
                 "finite_cost": F.when(is_finite(cost), cost.cast(MONEY)),
             }
         )
+        shares = [f"if(sign > 0, {part}, -{part}) AS {name}" for name, (part, _) in _TOTALS.items()]
+        return shipments.selectExpr(*self._layout.keys, *shares)
+
+    def _sum(self, *parts: DataFrame) -> DataFrame:
         sums = [
-            F.expr(f"cast(coalesce(sum(if(sign > 0, {share}, -{share})), 0) AS {kind}) AS {name}")
-            for name, (share, kind) in _TOTALS.items()
+            F.expr(f"cast(coalesce(sum({name}), 0) AS {kind}) AS {name}")
+            for name, (_, kind) in _TOTALS.items()
         ]
-        return shipments.groupBy(*self._layout.keys).agg(*sums)
-
-    def _plus_stored(self, changes: DataFrame) -> DataFrame:
-        keys = self._layout.keys
-        stored = self.table.read().select(*keys, F.struct(*_TOTALS).alias("stored"))
-        return join_null_safe(changes, stored, keys, "left").selectExpr(
-            *keys,
-            *[
-                f"cast({name} + coalesce(stored.{name}, 0) AS {kind}) AS {name}"
-                for name, (_, kind) in _TOTALS.items()
-            ],
-        )
+        return stack(parts).groupBy(*self._layout.keys).agg(*sums)
 
     def _with_kpis(self, totals: DataFrame) -> DataFrame:
         kpis = totals.selectExpr("*", *[f"{value} AS {name}" for name, value in _KPIS.items()])
@@ -134,15 +128,14 @@ def lane_kpis_incremental(
     A shipment that moves is taken out of its old lane, and a lane left empty is deleted.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
-    updates, ports = inputs["shipment_updates"], inputs["raw_ports"]
-    silver = stored_silver(inputs, store)
+    silver, pending = silver_and_pending(inputs, store)
+    ports = inputs["raw_ports"]
     kpis = LiveKpis(store.table(LIVE_LANE_KPIS), LANE, lambda lanes: with_regions(lanes, ports))
-    for day in pending_batches(updates, silver):
-        rows, notes = batch_rows(updates, day), batch_notes(silver, day)
+    for day, rows in pending.items():
         # The KPIs take in the previous batch while silver takes in this one.
         concurrently(
             partial(kpis.follow, silver.at(silver.version)),
-            partial(merge_batch, silver, rows, ports, notes, newer_only=True),
+            partial(silver.upsert, rows, batch_notes(silver, day), newer_by=["updated_at"]),
         )
     kpis.follow(silver)
     return kpis.read()

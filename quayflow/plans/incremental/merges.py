@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayflow.operators.merge import changed_columns, key_faults, with_previous
-from quayflow.operators.reports import empty_frame, stack
+from quayflow.operators.reports import stack
 from quayflow.plans.incremental.batches import (
     applied_batches,
     batch_notes,
-    batch_rows,
     merge_pending,
-    pending_batches,
+    silver_and_pending,
 )
-from quayflow.plans.layers.silver import SHIPMENT_KEY, clean_shipments, stored_silver
+from quayflow.plans.layers.silver import SHIPMENT_KEY
 from quayflow.schemas import SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
-from quayflow.sources.tables import Changes, Notes, Table
+from quayflow.sources.tables import VERSION, Notes, Table
 
 CHANGE_LOG = "shipment_change_log"
 CHANGE_LOG_SCHEMA = (
@@ -43,21 +43,14 @@ def merge_upsert(spark: SparkSession, source: str, namespace: str | None = None)
 
     The later batch always wins, even with an older snapshot. ``merge_newer_only`` prevents that.
     """
-    return _merged_silver(spark, source, namespace, newer_only=False)
+    silver, pending = silver_and_pending(Inputs(spark, source), Namespace(spark, namespace))
+    return merge_pending(silver, pending).read().select(*SHIPMENT_COLUMNS)
 
 
 def merge_newer_only(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Merge each pending batch into silver so that an older snapshot never undoes a newer one."""
-    return _merged_silver(spark, source, namespace, newer_only=True)
-
-
-def _merged_silver(
-    spark: SparkSession, source: str, namespace: str | None, newer_only: bool
-) -> DataFrame:
-    inputs = Inputs(spark, source)
-    silver = stored_silver(inputs, Namespace(spark, namespace))
-    merge_pending(silver, inputs["shipment_updates"], inputs["raw_ports"], newer_only)
-    return silver.read().select(*SHIPMENT_COLUMNS)
+    silver, pending = silver_and_pending(Inputs(spark, source), Namespace(spark, namespace))
+    return merge_pending(silver, pending, newer_by=["updated_at"]).read().select(*SHIPMENT_COLUMNS)
 
 
 def merge_and_count(silver: Table, source: DataFrame, notes: Notes) -> dict[str, int]:
@@ -79,25 +72,22 @@ def merge_idempotent(spark: SparkSession, source: str, namespace: str | None = N
     """Apply each pending batch twice, as after a retry, and report the counts of both attempts.
 
     Each attempt is measured against the stored table, so the second shows that repeating a merge
-    inserts and changes nothing.
+    inserts and changes nothing. The table is counted once, at the end; its size after an attempt
+    is that count less the later inserts.
     """
-    inputs = Inputs(spark, source)
-    silver = stored_silver(inputs, Namespace(spark, namespace))
-    updates, ports = inputs["shipment_updates"], inputs["raw_ports"]
-    attempts = [empty_frame(spark, ATTEMPTS_SCHEMA)]
-    for day in pending_batches(updates, silver):
-        batch = clean_shipments(batch_rows(updates, day), ports)
-        for attempt in (1, 2):
-            counts = merge_and_count(silver, batch, batch_notes(silver, day))
-            attempts.append(
-                silver.read().selectExpr(
-                    f"date '{day}' AS batch_date",
-                    f"{attempt} AS attempt",
-                    *[f"bigint({count}) AS {name}" for name, count in counts.items()],
-                    "count(*) AS target_rows",
-                )
-            )
-    return stack(attempts)
+    silver, pending = silver_and_pending(Inputs(spark, source), Namespace(spark, namespace))
+    attempts = {
+        (day, attempt): merge_and_count(silver, batch, batch_notes(silver, day))
+        for day, batch in pending.items()
+        for attempt in (1, 2)
+    }
+    lines, later_inserts = [], sum(counts["inserted"] for counts in attempts.values())
+    for (day, attempt), counts in attempts.items():
+        later_inserts -= counts["inserted"]
+        outcomes = ", ".join(str(counts[name]) for name in _OUTCOMES)
+        lines.append(f"(date '{day}', {attempt}, {outcomes}, count(*) - {later_inserts})")
+    report = F.expr(f"array({', '.join(lines)})").cast(f"array<struct<{ATTEMPTS_SCHEMA}>>")
+    return silver.read().agg(report.alias("lines")).select(F.inline("lines"))
 
 
 def merge_source_check(spark: SparkSession, source: str) -> DataFrame:
@@ -122,18 +112,27 @@ def merge_source_check(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def describe_changes(changes: Changes, day: date) -> DataFrame:
-    """The log entries for what the batch ``day`` inserted into silver or altered there."""
-    compared = with_previous(changes.added, changes.removed, SHIPMENT_KEY)
+def describe_changes(silver: Table, batches: Mapping[date, int]) -> DataFrame:
+    """The log entries for what ``batches``, given with their versions, inserted or altered.
+
+    Silver is read once for all of them. The window holds one row per version of a shipment.
+    """
+    start = min(batches.values()) - 1
+    written = silver.written_since(start)
+    oldest_first = Window.partitionBy(*SHIPMENT_KEY).orderBy(F.asc_nulls_first(VERSION))
+    compared = stack([silver.at(start).read_for(written), written]).withColumn(
+        "previous", F.lag(F.struct(*SHIPMENT_COLUMNS)).over(oldest_first)
+    )
+    days = " ".join(f"WHEN {version} THEN date '{day}'" for day, version in batches.items())
     return compared.select(
-        F.lit(day).alias("batch_date"),
+        F.expr(f"CASE {VERSION} {days} END AS batch_date"),
         "shipment_id",
         F.expr("if(previous IS NULL, 'insert', 'update') AS action"),
         changed_columns(SHIPMENT_COLUMNS).alias("changed_columns"),
         F.col("previous.updated_at").alias("old_updated_at"),
         F.col("updated_at").alias("new_updated_at"),
         F.expr("(updated_at < previous.updated_at) IS TRUE AS went_back"),
-    ).where("changed_columns IS DISTINCT FROM ''")
+    ).where("batch_date IS NOT NULL AND changed_columns IS DISTINCT FROM ''")
 
 
 def merge_change_log(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
@@ -142,17 +141,12 @@ def merge_change_log(spark: SparkSession, source: str, namespace: str | None = N
     ``went_back`` marks an older snapshot that overwrote a newer one. The log is read off silver's
     own versions and notes the batches it holds, so a retried batch is logged exactly once.
     """
-    inputs, store = Inputs(spark, source), Namespace(spark, namespace)
-    silver = stored_silver(inputs, store)
-    merge_pending(silver, inputs["shipment_updates"], inputs["raw_ports"])
+    store = Namespace(spark, namespace)
+    silver = merge_pending(*silver_and_pending(Inputs(spark, source), store))
 
     log = store.table(CHANGE_LOG).create(CHANGE_LOG_SCHEMA)
     logged = log.notes.get("batches", [])
     missing = {day: v for day, v in applied_batches(silver).items() if str(day) not in logged}
     if missing:
-        entries = stack(
-            describe_changes(silver.at(version).changes_since(version - 1), day)
-            for day, version in missing.items()
-        )
-        log.append(entries, {"batches": [*logged, *map(str, missing)]})
+        log.append(describe_changes(silver, missing), {"batches": [*logged, *map(str, missing)]})
     return log.read()

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import hours_between, month_of
-from quayflow.operators.joins import ROWS_PER_TASK
 from quayflow.operators.latest import latest_per_key
-from quayflow.operators.sequences import in_sequence
+from quayflow.operators.sequences import ROWS_PER_WINDOW, in_sequence
 from quayflow.plans.layers.gold import EVENT_ORDER
 from quayflow.plans.layers.silver import SHIPMENT_KEY, silver_from_raw
 from quayflow.sources.inputs import Inputs
@@ -68,7 +67,7 @@ def event_milestones(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def port_stays(events: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def port_stays(events: DataFrame, rows_per_task: int = ROWS_PER_WINDOW) -> DataFrame:
     """One row per stay: an Arrived scan directly followed by Departed in the same port.
 
     An arrival sorts before a departure at the same time, which makes a stay of 0 hours.

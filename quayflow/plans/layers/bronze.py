@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayflow.operators.profiles import column_census
 from quayflow.operators.reports import labelled, stack
-from quayflow.runtime import cached, concurrently
+from quayflow.runtime import cached, concurrently, spread
 from quayflow.schemas import EVENTS, SHIPMENTS
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.landing import (
@@ -38,7 +38,7 @@ def parse_landed(lines: DataFrame, dataset: str) -> DataFrame:
     records = lines.where(F.col("dataset") == dataset).where(
         r"line_no != 1 AND line_text RLIKE '\\S'"
     )
-    return parse_lines(records, LANDED_DATASETS[dataset], keep=["file_name"])
+    return parse_lines(spread(records, "line_id"), LANDED_DATASETS[dataset], keep=["file_name"])
 
 
 def split_landed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayflow.layouts import CUSTOMER, EVENT, LANE, LAYOUTS, Layout
 from quayflow.operators.reports import labelled, stack
-from quayflow.plans.incremental.batches import merge_pending
+from quayflow.plans.incremental.batches import merge_pending, silver_and_pending
 from quayflow.plans.layers.bronze import BRONZE_TABLES
 from quayflow.plans.layers.gold import customer_monthly_kpis, lane_kpis, latest_event_status
 from quayflow.plans.layers.silver import (
@@ -25,7 +25,6 @@ from quayflow.plans.layers.silver import (
     SILVER_SHIPMENTS,
     clean_shipments,
     current_customers,
-    stored_silver,
 )
 from quayflow.plans.quality.checks import weight_and_duplicate_counts
 from quayflow.plans.warehouse.exchange import cast_to_layout
@@ -112,36 +111,30 @@ def incremental_refresh(
 ) -> DataFrame:
     """Merge all pending batches into silver, then update the shipment KPIs up to the warehouse.
 
-    The first run builds the tables from the raw input. With nothing pending, no table changes.
-    The report shows each table's growth, and the shipments and spend that it ends up holding,
-    which must agree between the three.
+    The first run builds the tables from the raw input. Later runs read the ports and customers
+    again, since new batches bring new ones; with nothing pending, no table changes. The report
+    shows each table's growth, and the shipments and spend that it ends up holding, which must
+    agree between the three.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
+    first_run = not store.table("bronze_ports").exists
 
-    def bronze(name: str) -> Table:
-        table = store.table(name)
-        return table if table.exists else table.replace(inputs[BRONZE_TABLES[name]])
-
-    def silver_customers() -> Table:
-        table = store.table(SILVER_CUSTOMERS)
-        return derive(table, current_customers, bronze("bronze_customers"), keys=["customer_id"])
-
-    silver, ports, customers = concurrently(
-        lambda: stored_silver(inputs, store), lambda: bronze("bronze_ports"), silver_customers
-    )
-
-    def deliver_kpis(shipments: Table) -> list[Table]:
+    def deliver_kpis(shipments: Table, ports: Table, customers: Table) -> list[Table]:
         return concurrently(
             lambda: deliver(store, LANE, lane_kpis, shipments, ports),
             lambda: deliver(store, CUSTOMER, customer_monthly_kpis, shipments, customers),
         )
 
+    (silver, pending), dimensions_before = concurrently(
+        lambda: silver_and_pending(inputs, store), lambda: _dimensions(inputs, store, reread=False)
+    )
     silver_before = silver.at(silver.version)
+    dimensions = _dimensions(inputs, store, reread=bool(pending) and not first_run)
     kpis_before, _ = concurrently(
-        lambda: deliver_kpis(silver_before),
-        lambda: merge_pending(silver, inputs["shipment_updates"], ports.read()),
+        lambda: deliver_kpis(silver_before, *dimensions_before),
+        lambda: merge_pending(silver, pending),
     )
-    kpis_after = deliver_kpis(silver)
+    kpis_after = deliver_kpis(silver, *dimensions)
 
     return stack(
         [
@@ -154,6 +147,20 @@ def incremental_refresh(
     )
 
 
+def _dimensions(inputs: Inputs, store: Namespace, reread: bool) -> list[Table]:
+    """The stored ports and current customers, taken from the input if missing or ``reread``."""
+
+    def bronze(name: str) -> Table:
+        table = store.table(name)
+        return table if table.exists and not reread else table.replace(inputs[BRONZE_TABLES[name]])
+
+    def customers() -> Table:
+        table = store.table(SILVER_CUSTOMERS)
+        return derive(table, current_customers, bronze("bronze_customers"), keys=["customer_id"])
+
+    return concurrently(lambda: bronze("bronze_ports"), customers)
+
+
 def _report_quality(store: Namespace, shipments: Table) -> None:
     report = derive(store.table(QUALITY_REPORT), weight_and_duplicate_counts, shipments)
     counts = report.read().first()

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.functions.conversions import is_finite
-from quayflow.runtime import cached
+from quayflow.runtime import cached, concurrently
 
 # The most frequent category values get a weight of their own; the rest share the intercept.
 MAX_CATEGORY_VALUES = 1_000
@@ -37,11 +38,12 @@ def fit_and_predict(
     partitions: one pass for amounts and a handful for chances.
     """
     training = training.where(is_finite(F.col("label")))
-    ranges = training.agg(
-        F.count("*").alias("rows"),
-        _spread("label", trim),
-        *[_spread(name, 0.001) for name in numbers],
-    ).first()
+    tokens = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in categories]))
+    spreads = [_spread("label", trim), *[_spread(name, 0.001) for name in numbers]]
+    ranges, vocabulary = concurrently(
+        training.agg(F.count("*").alias("rows"), *spreads).first,
+        lambda: _vocabulary(training, tokens),
+    )
     if not ranges.rows:
         return scoring.withColumn("prediction", F.lit(0.5 if family == "binomial" else 0.0))
     low, median, high = ranges.label
@@ -50,23 +52,29 @@ def fit_and_predict(
 
     usable = [name for name in numbers if ranges[name] and ranges[name][0] < ranges[name][2]]
     inputs = {f"_{name}": _scaled(F.col(name), *ranges[name]) for name in usable}
-    assembler = VectorAssembler(inputCols=["_values", *inputs], outputCol="_features")
-    inputs["_tokens"] = F.expr(
-        f"array_compact(array({', '.join(f'{name!r} || {name}' for name in categories)}))"
-    )
-    model = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="_tokens", outputCol="_values", vocabSize=MAX_CATEGORY_VALUES),
-            assembler,
-            GeneralizedLinearRegression(
-                featuresCol="_features", family=family, regParam=PRIOR_ROWS / ranges.rows, tol=1e-3
-            ),
+    encoder = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_values"),
+            VectorAssembler(inputCols=["_values", *inputs], outputCol="features"),
         ]
     )
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        return encoder.transform(rows.withColumns({**inputs, "_tokens": tokens}))
+
     label = _clipped(F.col("label"), low, high).alias("label")
-    with cached(training.withColumns(inputs).select(label, *inputs)) as examples:
-        fitted = model.fit(examples)
-    return fitted.transform(scoring.withColumns(inputs)).select(*scoring.columns, "prediction")
+    examples = encoded(training).select(label, "features")
+    solver = GeneralizedLinearRegression(family=family, regParam=PRIOR_ROWS / ranges.rows, tol=1e-3)
+    with cached(examples) if family == "binomial" else nullcontext():
+        model = solver.fit(examples)
+    return model.transform(encoded(scoring)).select(*scoring.columns, "prediction")
+
+
+def _vocabulary(training: DataFrame, tokens: Column) -> list[str]:
+    counts = training.select(F.explode(tokens).alias("token")).groupBy("token").count()
+    frequent = counts.orderBy(F.desc("count"), "token").take(MAX_CATEGORY_VALUES)
+    # The encoder needs at least one entry, even if every category is null.
+    return [row.token for row in frequent] or [""]
 
 
 def _spread(name: str, tail: float) -> Column:

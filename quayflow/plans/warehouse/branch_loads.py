@@ -1,8 +1,8 @@
 """Loading the untyped records that branch offices stage for the warehouse.
 
 A file is the unit of refusal: one faulty record keeps the whole file out, so that the office can
-correct it and send it again without duplicating the rest. Faults are reduced to one row per file
-and stored before the load, which then joins against that small report.
+correct it and send it again without duplicating the rest. Payloads are parsed once. Their faults
+are reduced to one row per file and stored before the load, which then joins against that report.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from quayflow.functions.payloads import member_types, members
 from quayflow.layouts import CUSTOMER, EVENT, LANE, NUMBER, TEXT, Kind, Layout
 from quayflow.operators.joins import keep_unlisted
-from quayflow.runtime import concurrently
+from quayflow.runtime import cached, concurrently, spread
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 from quayflow.sources.tables import Table
 
+RECORD_ORIGIN = ("file_name", "record_id")
 NO_OBJECT = "payload is no JSON object"
 APPROVED_LANE_ADDITIONS = {"co2_tonnes": NUMBER, "source_branch": TEXT}
 EVOLVING_LANES = "branch_lane_kpis_evolving"
@@ -42,7 +43,7 @@ def with_parsed(records: DataFrame, name: str, parsed: Column) -> DataFrame:
 
 def with_members(records: DataFrame) -> DataFrame:
     """Add ``members``, the payload's values as text by name; null unless it is a JSON object."""
-    return with_parsed(records, "members", members(F.col("payload")))
+    return with_parsed(spread(records, "record_id"), "members", members(F.col("payload")))
 
 
 def member(name: str) -> Column:
@@ -50,19 +51,19 @@ def member(name: str) -> Column:
     return F.try_element_at("members", F.lit(name))
 
 
-def typed_fields(fields: Mapping[str, Kind]) -> list[Column]:
+def typed_fields(fields: Mapping[str, Kind]) -> dict[str, Column]:
     """After :func:`with_members`: the fields in their warehouse types."""
-    return [kind.from_text(member(name)).alias(name) for name, kind in fields.items()]
+    return {name: kind.from_text(member(name)) for name, kind in fields.items()}
 
 
 def conversion_fault(fields: Mapping[str, Kind]) -> Column:
-    """After :func:`with_members`: why a record cannot be loaded, null if it can."""
+    """Given the members and their typed fields: why a record cannot be loaded, null if it can."""
     fault = F.when(F.isnull("members"), NO_OBJECT)
     for name, kind in fields.items():
         if kind is not TEXT and not kind.lenient:
             text = member(name)
             complaint = F.concat(F.lit(f"{name} is no {kind.data_type}: "), text)
-            fault = fault.when(text.isNotNull() & kind.from_text(text).isNull(), complaint)
+            fault = fault.when(text.isNotNull() & F.isnull(name), complaint)
     return fault
 
 
@@ -81,15 +82,21 @@ def shape_fault(required: Mapping[str, Kind], optional: Mapping[str, Kind]) -> C
     }
     fault = F.when(F.isnull("types"), NO_OBJECT)
     for label, found in offending.items():
-        fault = fault.when(F.size(found) > 0, F.concat(F.lit(f"{label}: "), F.array_join(found, ",")))
+        complaint = F.concat(F.lit(f"{label}: "), F.array_join(found, ","))
+        fault = fault.when(F.size(found) > 0, complaint)
     return fault
 
 
-def faults_by_file(records: DataFrame, fault: Column) -> DataFrame:
+def convert(records: DataFrame, fields: Mapping[str, Kind], *other_faults: Column) -> DataFrame:
+    """After :func:`with_members`: the typed ``fields``, and the ``reason`` against loading them."""
+    reason = F.coalesce(*other_faults, conversion_fault(fields)).alias("reason")
+    return records.withColumns(typed_fields(fields)).select(*RECORD_ORIGIN, *fields, reason)
+
+
+def faults_by_file(converted: DataFrame) -> DataFrame:
     """One row per file with faulty records: how many there are, and the first one's reason."""
     return (
-        with_parsed(records, "reason", fault)
-        .where("reason IS NOT NULL")
+        converted.where("reason IS NOT NULL")
         .groupBy("file_name")
         .agg(
             F.count("*").alias("faulty_records"),
@@ -99,6 +106,12 @@ def faults_by_file(records: DataFrame, fault: Column) -> DataFrame:
     )
 
 
+def accepted_records(converted: DataFrame, refused: Table) -> DataFrame:
+    """Report the files with faulty records in ``refused`` and return the other files' records."""
+    files = refused.replace(faults_by_file(converted)).read().select("file_name")
+    return keep_unlisted(converted, "file_name", files).drop("reason")
+
+
 def _branch_tables(store: Namespace, name: str) -> tuple[Table, Table]:
     return store.warehouse.table(name), store.warehouse.table(f"{name}_faults")
 
@@ -110,12 +123,10 @@ def _branch_name(layout: Layout) -> str:
 def _load_whole_files(
     spark: SparkSession, source: str, namespace: str | None, layout: Layout
 ) -> DataFrame:
-    records = records_of(Inputs(spark, source), layout)
+    records = with_members(records_of(Inputs(spark, source), layout))
     table, refused = _branch_tables(Namespace(spark, namespace), _branch_name(layout))
-    refused.replace(faults_by_file(with_members(records), conversion_fault(layout.fields)))
-    accepted = keep_unlisted(records, "file_name", refused.read().select("file_name"))
-    typed = with_members(accepted).select("record_id", *typed_fields(layout.fields))
-    return table.replace(typed).read()
+    with cached(convert(records, layout.fields)) as converted:
+        return table.replace(accepted_records(converted, refused).drop("file_name")).read()
 
 
 def stage_load_lane(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
@@ -147,11 +158,11 @@ def stage_load_latest_event(
     """
     records = with_members(records_of(Inputs(spark, source), EVENT))
     table, skipped = _branch_tables(Namespace(spark, namespace), _branch_name(EVENT))
-    typed = records.where("members IS NOT NULL").select("record_id", *typed_fields(EVENT.fields))
-    concurrently(
-        lambda: table.replace(typed),
-        lambda: skipped.replace(faults_by_file(records, conversion_fault(EVENT.fields))),
-    )
+    with cached(convert(records, EVENT.fields)) as converted:
+        concurrently(
+            lambda: table.replace(converted.where("reason IS NULL").drop("file_name", "reason")),
+            lambda: skipped.replace(faults_by_file(converted)),
+        )
     return table.read()
 
 
@@ -174,9 +185,6 @@ def schema_evolution_load(
     records = records_of(Inputs(spark, source), LANE)
     new = keep_unlisted(records, "file_name", table.read().select("file_name").distinct())
     judged = with_parsed(with_members(new), "types", member_types(F.col("payload")))
-    fault = F.coalesce(shape_fault(LANE.fields, additions), conversion_fault(fields))
-    refused.replace(faults_by_file(judged, fault))
-
-    accepted = keep_unlisted(new, "file_name", refused.read().select("file_name"))
-    table.append(with_members(accepted).select("file_name", "record_id", *typed_fields(fields)))
+    with cached(convert(judged, fields, shape_fault(LANE.fields, additions))) as converted:
+        table.append(accepted_records(converted, refused))
     return table.read().drop("file_name")

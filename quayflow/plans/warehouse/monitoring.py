@@ -12,7 +12,7 @@ from quayflow.functions.payloads import member_types
 from quayflow.layouts import LAYOUTS, Layout
 from quayflow.operators.joins import join_dimension
 from quayflow.plans.warehouse.branch_loads import member, records_of, with_members, with_parsed
-from quayflow.runtime import concurrently
+from quayflow.runtime import concurrently, spread
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 
@@ -108,26 +108,27 @@ def load_audit(spark: SparkSession, source: str, namespace: str | None = None) -
     return table.upsert(audit).read()
 
 
+def _expected_types(layout: Layout) -> Column:
+    json_types = [kind.json_type for kind in layout.fields.values()]
+    return F.map_from_arrays(F.lit(layout.columns), F.lit(json_types))
+
+
 def schema_drift(spark: SparkSession, source: str) -> DataFrame:
     """Report per staged file the fields that are missing, added or of another JSON type.
 
     The records of a file come in few shapes. They are counted by shape first, and only the shapes
     are compared with the layouts.
     """
-    records = records_of(Inputs(spark, source), *LAYOUTS)
+    records = spread(records_of(Inputs(spark, source), *LAYOUTS), "record_id")
     shapes = (
         with_parsed(records, "types", member_types(F.col("payload")))
         .where("types IS NOT NULL")
-        .groupBy(*FILE_KEY, F.map_keys("types").alias("names"), F.map_values("types").alias("kinds"))
+        .selectExpr(*FILE_KEY, "map_keys(types) AS names", "map_values(types) AS kinds")
+        .groupBy(*FILE_KEY, "names", "kinds")
         .count()
     )
-    expected = by_stage(
-        lambda layout: F.create_map(
-            *[F.lit(part) for name, kind in layout.fields.items() for part in (name, kind.json_type)]
-        )
-    )
     # A name that is written twice in one record counts once, with its first type.
-    compared = shapes.withColumn("expected", expected).selectExpr(
+    compared = shapes.withColumn("expected", by_stage(_expected_types)).selectExpr(
         "*", "explode(array_union(map_keys(expected), names)) AS field_name"
     )
     drift = F.expr(

@@ -19,8 +19,13 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site costs about ten JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batch after batch runs the same plans, whose generated code outgrows the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The usual size of a Parquet row group, which is the least that a task can read.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -64,6 +69,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, less the unused columns.
+
+    This is the optimizer's own estimate. It gives no credit for filters and costs no job.
+    """
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Deal ``rows`` out to all cores ahead of costly work on each row, such as parsing.
+
+    Text compresses so well that one row group can hold minutes of parsing. An input that has a
+    row group for every core anyway is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) >= cores * ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(cores, unique_column)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""

@@ -25,8 +25,8 @@ class Namespace:
 
     def tables(self) -> dict[str, Table]:
         """All tables that have been written, by name."""
-        found = {name: self.table(name) for name in Folder(self.spark, f"{self.root}/tables").names()}
-        return {name: table for name, table in found.items() if table.exists}
+        names = Folder(self.spark, f"{self.root}/tables").names()
+        return {name: table for name in names if (table := self.table(name)).exists}
 
     @property
     def stages(self) -> Namespace:
@@ -60,6 +60,9 @@ class Namespace:
         views = []
         for name, table in self.tables().items():
             folder = table.compact().folders[0].replace("`", "``")
+            columns = ", ".join(f"`{column}`" for column in table.schema.names)
             views.append(f"{database}.{name}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {views[-1]} AS SELECT * FROM parquet.`{folder}`")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {views[-1]} AS SELECT {columns} FROM parquet.`{folder}`"
+            )
         return views

@@ -30,6 +30,7 @@ Notes = Mapping[str, Any]
 Sizes = dict[str, int]
 
 DELETED = "_deleted"
+VERSION = "_version"
 JOURNAL = "_journal"
 MAX_PATCHES = 24
 # The table is rewritten once its patches exceed both this size and half of its other files.
@@ -120,25 +121,33 @@ class Table:
         keys = wanted.select(*self.keys)
         if is_small(keys):
             rows = join_null_safe(rows, F.broadcast(keys), self.keys, "left_semi")
-        return self._surviving(rows) if self._patches else rows.drop(DELETED, "_version")
+        return self._surviving(rows) if self._patches else rows.drop(DELETED, VERSION)
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """Exactly the rows whose key occurs in ``wanted``."""
+        rows, keys = self.read_for(wanted), wanted.select(*self.keys)
+        return rows if is_small(keys) else join_null_safe(rows, keys, self.keys, "left_semi")
 
     def continues(self, version: int) -> bool:
         """Whether only appends and merges lie between ``version`` and this one."""
         return self._entry["replaced_at"] <= version <= self.version
 
-    def changes_since(self, version: int) -> Changes:
-        """The net effect of the writes after ``version``, which the table must continue."""
+    def written_since(self, version: int) -> DataFrame:
+        """Every row written after ``version``, which the table must continue.
+
+        Merged rows have the version that wrote them in the column ``VERSION``.
+        """
         if not self.continues(version):
             raise ValueError(f"{self.path} has been replaced since version {version}.")
         entries = [self._journal.read(number) for number in range(version + 1, self.version + 1)]
-        written = [name for entry in entries for name in entry["written"]]
+        return self._scan_patches([name for entry in entries for name in entry["written"]])
+
+    def changes_since(self, version: int) -> Changes:
+        """The net effect of the writes after ``version``, which the table must continue."""
+        written = self.written_since(version)
         if not self.keys:
-            return Changes(self._scan([], self.schema), self._scan(written, self.schema))
-        patches = self._scan_patches(written)
-        earlier = self.at(version).read_for(patches)
-        touched = broadcast_if_small(patches.select(*self.keys))
-        removed = join_null_safe(earlier, touched, self.keys, "left_semi")
-        return Changes(removed, self._surviving(patches))
+            return Changes(self._scan([], self.schema), written.drop(DELETED, VERSION))
+        return Changes(self.at(version).read_matching(written), self._surviving(written))
 
     def create(self, schema: StructType | str, keys: Sequence[str] = ()) -> Table:
         """Start the table without rows, unless it exists."""
@@ -172,9 +181,7 @@ class Table:
         or repeated keys raises ``MergeSourceError`` before anything is written.
         """
         require_unique_keys(source, self.keys)
-        if newer_by:
-            source = not_older(source, self.read_for(source), self.keys, newer_by)
-        return self.upsert(source, notes)
+        return self.upsert(source, notes, newer_by)
 
     def merge_newest(
         self, rows: DataFrame, order: Sequence[str], notes: Notes | None = None
@@ -186,18 +193,21 @@ class Table:
         newest = latest_per_key(rows.dropna(subset=self.keys), self.keys, order)
         return self.upsert(not_older(newest, self.read_for(rows), self.keys, order), notes)
 
-    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Table:
-        """Store rows that are known to be unique by key, with null equal to null.
+    def upsert(
+        self, rows: DataFrame, notes: Notes | None = None, newer_by: Sequence[str] = ()
+    ) -> Table:
+        """Merge rows that are known to be unique by key, with null equal to null.
 
         If they have a column ``DELETED``, the keys where it is true are removed instead.
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to merge on.")
+        if newer_by:
+            rows = not_older(rows, self.read_for(rows), self.keys, newer_by)
         schema = self._widened(rows.drop(DELETED))
+        written = self._write(rows.selectExpr("*", f"{self.version + 1}L AS {VERSION}"))
         if not self._base and not self._patches and DELETED not in rows.columns:
-            written = self._write(rows)
             return self._change(written, schema, notes, base=written)
-        written = self._write(rows.withColumn("_version", F.lit(self.version + 1).cast("bigint")))
         self._change(written, schema, notes, patches={**self._patches, **written})
         return self._fold_patches()
 
@@ -217,7 +227,7 @@ class Table:
         if sum(self._patches.values()) > max(REWRITE_BYTES, sum(self._base.values()) / 2):
             return self.compact()
         if len(self._patches) > MAX_PATCHES:
-            newest = latest_per_key(self._scan_patches(self._patches), self.keys, ["_version"])
+            newest = latest_per_key(self._scan_patches(self._patches), self.keys, [VERSION])
             return self._commit(patches=self._write(newest), written=[])
         return self
 
@@ -227,12 +237,12 @@ class Table:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
 
     def _scan_patches(self, folders: Collection[str]) -> DataFrame:
-        schema = self.schema.add(DELETED, BooleanType()).add("_version", LongType())
+        schema = self.schema.add(DELETED, BooleanType()).add(VERSION, LongType())
         return self._scan(folders, schema)
 
     def _surviving(self, patches: DataFrame) -> DataFrame:
-        newest = latest_per_key(patches, self.keys, ["_version"])
-        return newest.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_version")
+        newest = latest_per_key(patches, self.keys, [VERSION])
+        return newest.where(f"{DELETED} IS NOT TRUE").drop(DELETED, VERSION)
 
     def _widened(self, rows: DataFrame) -> StructType:
         schema = self.schema
