@@ -124,3 +124,11 @@ SELECT customer_id, {PLANNED_MONTH} AS month,
        sum(if(is_after, cost, 0)) AS spend_after_usd
 FROM costs GROUP BY 1, 2
 HAVING shipments_before != shipments_after OR spend_before_usd != spend_after_usd"""
+
+STATUS_TRANSITIONS = f"""
+WITH versions AS ({SHIPMENT_VERSIONS})
+SELECT a.status AS from_status, b.status AS to_status, count(*) AS transitions,
+       avg({hours("a.updated_at", "b.updated_at")}) AS avg_hours,
+       coalesce(a.status IN ('Delivered', 'Cancelled'), false) AS reopens
+FROM versions a JOIN versions b ON b.shipment_id = a.shipment_id AND b.version = a.version + 1
+WHERE a.status IS DISTINCT FROM b.status GROUP BY a.status, b.status"""

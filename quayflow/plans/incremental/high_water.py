@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayflow.functions.times import hours_between, wall_clock
 from quayflow.operators.reports import stack
 from quayflow.plans.incremental.batches import batch_notes, silver_and_pending
+from quayflow.plans.layers.silver import SILVER_SHIPMENTS
 from quayflow.runtime import concurrently
 from quayflow.schemas import SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
@@ -18,13 +19,12 @@ from quayflow.sources.namespace import Namespace
 OVERLAP = timedelta(hours=24)
 
 
-def newest_per_delivery(raw: DataFrame, updates: DataFrame) -> DataFrame:
+def newest_per_delivery(*snapshots: DataFrame) -> DataFrame:
     """The greatest ``updated_at`` of each batch, and of the raw table under a null batch date.
 
     Invalid rows count too. The result has at most one row per calendar day.
     """
-    deliveries = stack([updates.select("batch_date", "updated_at"), raw.select("updated_at")])
-    return deliveries.groupBy("batch_date").agg(F.max("updated_at").alias("newest"))
+    return stack(snapshots).groupBy("batch_date").agg(F.max("updated_at").alias("newest"))
 
 
 def incremental_load(
@@ -36,13 +36,14 @@ def incremental_load(
     further behind than the overlap are never loaded; ``incremental_late_rows`` counts them.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
-    newest = newest_per_delivery(inputs["raw_shipments"], inputs["shipment_updates"])
+    stored_mark = store.table(SILVER_SHIPMENTS).notes.get("mark")
+    tables = ["shipment_updates"] if stored_mark else ["shipment_updates", "raw_shipments"]
+    newest = newest_per_delivery(*[inputs[name] for name in tables])
     (silver, pending), deliveries = concurrently(
         lambda: silver_and_pending(inputs, store), lambda: dict(newest.collect())
     )
-    mark = deliveries.pop(None, None)
-    if "mark" in silver.notes:
-        mark = datetime.fromisoformat(silver.notes["mark"])
+    loaded = [time for day, time in deliveries.items() if day not in pending]
+    mark = datetime.fromisoformat(stored_mark) if stored_mark else max(loaded, default=None)
 
     for day, rows in pending.items():
         if mark is not None:

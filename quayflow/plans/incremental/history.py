@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import month_of
+from quayflow.functions.times import hours_between, month_of
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.sequences import ROWS_PER_WINDOW, in_sequence
 from quayflow.plans.incremental.batches import NEWEST, all_valid_snapshots
@@ -16,6 +16,8 @@ from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 
 HISTORY = "shipment_history"
+# The statuses that a shipment should never leave.
+FINAL_STATUSES = ("Delivered", "Cancelled")
 
 
 def snapshots_of(inputs: Inputs) -> DataFrame:
@@ -74,6 +76,27 @@ def status_at_month_end(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def status_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """Count how shipments move from one status to the next, and how long that takes to show.
+
+    Each two successive versions of a shipment whose statuses differ make one transition.
+    ``reopens`` marks a move out of a final status, which points to a fault in the sending system.
+    """
+    snapshots = snapshots_of(Inputs(spark, source))
+    ordered = in_sequence(
+        snapshots, SHIPMENT_KEY, ["updated_at"], prefer=["batch_date"], carry=["status"]
+    )
+    return (
+        ordered.where("following IS NOT NULL AND status IS DISTINCT FROM following.status")
+        .groupBy(F.col("status").alias("from_status"), F.col("following.status").alias("to_status"))
+        .agg(
+            F.count("*").alias("transitions"),
+            F.avg(hours_between("updated_at", "following.updated_at")).alias("avg_hours"),
+        )
+        .withColumn("reopens", F.col("from_status").isin(*FINAL_STATUSES).eqNullSafe(True))
+    )
+
+
 def customer_month_restatement(spark: SparkSession, source: str) -> DataFrame:
     """Show the customer-months whose count or spend the update batches change, before and after.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import month_number
+from quayflow.functions.times import month_number, month_of
+from quayflow.operators.latest import latest_per_key
 from quayflow.operators.profiles import distinct_sketch
+from quayflow.operators.reports import stack
 from quayflow.plans.layers.gold import with_measures
 from quayflow.plans.layers.silver import silver_from_raw
 from quayflow.sources.inputs import Inputs
@@ -47,6 +49,38 @@ def customer_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def segment_monthly_kpis(spark: SparkSession, source: str) -> DataFrame:
+    """Total customers, shipments and spend by the segment that held at the end of each month.
+
+    The gold table gives all of a customer's months today's segment, so its past shifts whenever a
+    customer is reclassified. These figures stay put; ``reclassified_shipments`` are those that
+    gold shows elsewhere. The segment is null before a customer's first record.
+    """
+    inputs = Inputs(spark, source)
+    records = inputs["raw_customers"].withColumn("month", month_of("created_at"))
+    closing = latest_per_key(records, ["customer_id", "month"], ["created_at"]).select(
+        "customer_id", "month", F.struct("segment").alias("record")
+    )
+    # Both sides have one row per customer and month, which bounds the window.
+    calendar = Window.partitionBy("customer_id").orderBy("month")
+    lifetime = calendar.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_record = F.last("record", ignorenulls=True)
+    return (
+        stack([customer_months(inputs), closing])
+        .withColumns({"held": last_record.over(calendar), "today": last_record.over(lifetime)})
+        .where("shipments IS NOT NULL")
+        .groupBy("month", "held.segment")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("shipments").alias("shipments"),
+            F.sum("spend_usd").alias("spend_usd"),
+            F.expr("sum(if(held.segment <=> today.segment, 0, shipments))").alias(
+                "reclassified_shipments"
+            ),
+        )
+    )
+
+
 def active_customers_approx(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the distinct shipping customers per origin port and month, per port, and overall.
 

@@ -19,11 +19,22 @@ SELECT shipment_id, customer_id, status, planned_arrival_ts,
            AS status_behind
 FROM silver LEFT JOIN ({LATEST_EVENT_STATUS}) USING (shipment_id)"""
 
+STALLED_SHIPMENTS = f"""
+SELECT * EXCLUDE (status_behind),
+       {hours("planned_arrival_ts", "(SELECT max(updated_at) FROM raw_shipments)")}
+           AS hours_overdue,
+       CASE WHEN status_behind THEN 'record_behind'
+            WHEN latest_event_ts IS NULL THEN 'never_scanned' ELSE 'trail_ends' END AS finding
+FROM ({SHIPMENTS_WITH_LATEST_SCAN})
+WHERE status IN ('Planned', 'In Transit')
+    AND planned_arrival_ts + INTERVAL 30 DAY < (SELECT max(updated_at) FROM raw_shipments)"""
+
 MILESTONE_TIMES = """
 SELECT *, coalesce(
     loaded_ts < booked_ts OR departed_ts < greatest(booked_ts, loaded_ts)
     OR arrived_ts < greatest(booked_ts, loaded_ts, departed_ts)
-    OR delivered_ts < greatest(booked_ts, loaded_ts, departed_ts, arrived_ts), false) AS out_of_order
+    OR delivered_ts < greatest(booked_ts, loaded_ts, departed_ts, arrived_ts),
+    false) AS out_of_order
 FROM (
     SELECT shipment_id,
            min(event_ts) FILTER (event_type = 'Booked') AS booked_ts,
@@ -83,3 +94,15 @@ SELECT m.*, coalesce(p.shipments, 0) AS previous_shipments,
 FROM months m
 LEFT JOIN months p ON p.customer_id = m.customer_id AND p.month = m.month - INTERVAL 1 MONTH
 LEFT JOIN months q ON q.customer_id = m.customer_id AND q.month = m.month - INTERVAL 2 MONTH"""
+
+MONTHLY_SEGMENTS = f"""
+WITH {SILVER}
+SELECT month, held.segment, count(*) AS customers, sum(shipments)::BIGINT AS shipments,
+       sum(spend_usd) AS spend_usd,
+       sum(if(held.segment IS DISTINCT FROM today.segment, shipments, 0))::BIGINT
+           AS reclassified_shipments
+FROM ({CUSTOMER_TRENDS}) m
+ASOF LEFT JOIN raw_customers held
+    ON held.customer_id = m.customer_id AND m.month + INTERVAL 1 MONTH > held.created_at
+LEFT JOIN customers today ON today.customer_id = m.customer_id
+GROUP BY month, held.segment"""

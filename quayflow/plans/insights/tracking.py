@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ MILESTONES = {
     "delivered_ts": ("Delivered", "max"),
 }
 
+STALLED_AFTER = timedelta(days=30)
+
 
 def shipment_tracking(spark: SparkSession, source: str) -> DataFrame:
     """Put each silver shipment beside its latest scan.
@@ -44,6 +48,32 @@ def shipment_tracking(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def stalled_shipments(
+    spark: SparkSession, source: str, stalled_after: timedelta = STALLED_AFTER
+) -> DataFrame:
+    """List the shipments that are still Planned or In Transit long after they were due.
+
+    They lower the delivery rate for good unless someone closes them. ``finding`` says where to
+    start: ``record_behind`` if the latest scan is a delivery, ``never_scanned`` if there is no
+    timed scan, else ``trail_ends``. The clock is the newest raw snapshot, never the machine's.
+    """
+    clock = Inputs(spark, source)["raw_shipments"].agg(F.max("updated_at")).scalar()
+    return (
+        shipment_tracking(spark, source)
+        .where("status IN ('Planned', 'In Transit')")
+        .where(F.col("planned_arrival_ts") < clock - F.lit(stalled_after))
+        .withColumns(
+            {
+                "hours_overdue": hours_between("planned_arrival_ts", clock),
+                "finding": F.when(F.col("status_behind"), "record_behind")
+                .when(F.isnull("latest_event_ts"), "never_scanned")
+                .otherwise("trail_ends"),
+            }
+        )
+        .drop("status_behind")
+    )
+
+
 def event_milestones(spark: SparkSession, source: str) -> DataFrame:
     """Turn each shipment's scans into one row of milestone times. Redeliveries count once.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.operators.joins import keep_unlisted
+from quayflow.operators.joins import flag_listed, keep_unlisted
 from quayflow.operators.profiles import column_census, column_profile, frequent_values
 from quayflow.operators.reports import labelled, stack
 from quayflow.operators.rules import rule_report
@@ -110,6 +110,31 @@ def dq_unknown_ports(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def dq_port_remedies(spark: SparkSession, source: str) -> DataFrame:
+    """Say for each unlisted port spelling what would mend it, and how many rows that would save.
+
+    The remedy is ``respell`` if trimming and capitals give a listed or newly added code, ``replay``
+    if the spelling itself has been added, ``ask_sender`` if it is blank, and else ``list_port``.
+    """
+    inputs = Inputs(spark, source)
+    codes = inputs["raw_ports"].union(inputs["port_additions"]).select("port_code")
+    spellings = (
+        unknown_port_uses(inputs)
+        .groupBy("port_code")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("tidied", F.upper(F.trim("port_code")))
+    )
+    return flag_listed(spellings, "tidied", codes, "known").selectExpr(
+        "port_code",
+        """CASE WHEN known AND tidied = port_code THEN 'replay'
+                WHEN known THEN 'respell'
+                WHEN tidied != '' THEN 'list_port'
+                ELSE 'ask_sender' END AS remedy""",
+        "if(known, tidied, NULL) AS suggested_code",
+        "row_count",
+    )
+
+
 def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile each raw shipment column by distinct values and range, to spot a broken feed."""
     return column_profile(Inputs(spark, source)["raw_shipments"])

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from quayflow.plans.layers.expected_sql import (
+    CUSTOMER_MONTHLY_KPIS,
     GOOD_WEIGHT,
     KNOWN_DEST,
     KNOWN_ORIGIN,
+    LANE_KPIS,
+    LATEST_EVENT_STATUS,
     PLANNED_MONTH,
     SILVER,
     VALID,
 )
-from quayflow.schemas import RAW_TABLES
+from quayflow.schemas import RAW_TABLES, SHIPMENT_COLUMNS
 
 WEIGHT_AND_DUPLICATE_COUNTS = f"WITH {SILVER} " + " UNION ALL ".join(
     f"""SELECT '{layer}' AS layer, count(*) AS row_count,
@@ -67,7 +70,8 @@ WITH {SILVER},
 known AS (SELECT port_code FROM raw_ports UNION SELECT port_code FROM port_additions),
 candidates AS (
     SELECT * FROM raw_shipments
-    WHERE NOT {VALID} AND {GOOD_WEIGHT} AND origin_port IN (FROM known) AND dest_port IN (FROM known)
+    WHERE NOT {VALID} AND {GOOD_WEIGHT}
+        AND origin_port IN (FROM known) AND dest_port IN (FROM known)
     QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY updated_at DESC) = 1)
 SELECT c.*, if(s.shipment_id IS NULL, 'insert', 'update') AS action
 FROM candidates c LEFT JOIN silver s ON s.shipment_id = c.shipment_id
@@ -92,3 +96,68 @@ SELECT month, count(*) AS raw_rows, count(*) FILTER (NOT valid) AS rejected_rows
        coalesce(sum(total_cost_usd) FILTER (kept), 0) AS silver_spend_usd,
        silver_rows AS gold_shipments, silver_spend_usd AS gold_spend_usd
 FROM judged GROUP BY month"""
+
+FAITHFUL_WAREHOUSE = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS gold_rows, count(*) AS loaded_rows,
+        0::BIGINT AS missing_keys, 0::BIGINT AS surplus_keys, 0::BIGINT AS differing_keys,
+        true AS matches
+    FROM ({rows})"""
+    for table, rows in [
+        ("gold_lane_kpis", LANE_KPIS),
+        ("gold_customer_monthly_kpis", CUSTOMER_MONTHLY_KPIS),
+        ("gold_latest_shipment_event_status", LATEST_EVENT_STATUS),
+    ]
+)
+
+PORT_REMEDIES = f"""
+WITH known(suggested_code) AS (
+    SELECT port_code FROM raw_ports UNION SELECT port_code FROM port_additions)
+SELECT port_code,
+       CASE WHEN suggested_code = port_code THEN 'replay'
+            WHEN suggested_code IS NOT NULL THEN 'respell'
+            WHEN port_code IS NULL OR trim(port_code, ' ') = '' THEN 'ask_sender'
+            ELSE 'list_port' END AS remedy,
+       suggested_code, sum(row_count)::BIGINT AS row_count
+FROM ({UNKNOWN_PORTS}) LEFT JOIN known ON suggested_code = upper(trim(port_code, ' '))
+GROUP BY ALL"""
+
+CONSISTENCY_FAILURES = f"""
+WITH {SILVER},
+faults AS (
+    SELECT coalesce(service_level NOT IN ('Standard', 'Express'), true) AS service_level_allowed,
+           coalesce(container_type NOT IN ('20GP', '40GP', '40HC'), true) AS container_type_allowed,
+           coalesce(status NOT IN ('Planned', 'In Transit', 'Delivered', 'Delayed', 'Cancelled'),
+                    true) AS status_allowed,
+           abs(total_cost_usd - base_cost_usd - fuel_surcharge_usd) >= 0.015 AS cost_adds_up,
+           planned_departure_ts > planned_arrival_ts AS plan_in_order,
+           actual_departure_ts > actual_arrival_ts AS voyage_in_order,
+           status = 'Delivered' AND actual_arrival_ts - actual_departure_ts IS NULL
+               AS delivery_has_voyage,
+           coalesce(customer_id NOT IN (SELECT customer_id FROM customers), true) AS customer_known
+    FROM silver),
+counts AS (
+    SELECT count(*) AS checked, count(nullif(COLUMNS(*), false))
+    FROM (SELECT *, greatest(*COLUMNS(*)) AS row_valid FROM faults))
+SELECT rule, checked, failed, failed / nullif(checked, 0) AS failure_rate
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE checked) INTO NAME rule VALUE failed)"""
+
+UNKNOWN_CUSTOMERS = f"""
+WITH {SILVER}
+SELECT customer_id, count(*) AS shipments, sum(total_cost_usd) AS total_spend_usd,
+       min(planned_departure_ts) AS first_departure_ts,
+       max(planned_departure_ts) AS last_departure_ts
+FROM silver ANTI JOIN customers USING (customer_id) GROUP BY customer_id"""
+
+CONFLICTING_RESENDS = f"""
+WITH deliveries AS (
+    SELECT *, DATE '0001-01-01' AS batch_date FROM raw_shipments UNION FROM shipment_updates)
+SELECT later.shipment_id, later.updated_at, later.batch_date,
+       nullif(earlier.batch_date, DATE '0001-01-01') AS previous_batch_date,
+       concat_ws(',', {", ".join(
+           f"if(later.{name} IS DISTINCT FROM earlier.{name}, '{name}', NULL)"
+           for name in SHIPMENT_COLUMNS
+       )}) AS changed_columns
+FROM deliveries later ASOF JOIN deliveries earlier
+    ON earlier.shipment_id = later.shipment_id AND earlier.updated_at = later.updated_at
+    AND later.batch_date > earlier.batch_date
+WHERE changed_columns != ''"""

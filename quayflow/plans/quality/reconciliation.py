@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import month_of
-from quayflow.layouts import CUSTOMER
-from quayflow.operators.reports import stack
+from quayflow.layouts import CUSTOMER, LAYOUTS, Layout
+from quayflow.operators.compare import compare_tables
+from quayflow.operators.reports import labelled, stack
 from quayflow.operators.rules import with_faults
-from quayflow.plans.layers.gold import customer_monthly_kpis
+from quayflow.plans.layers.gold import customer_monthly_kpis, gold_from_raw
 from quayflow.plans.layers.silver import cleaning_rules, current_customers, stored_silver
+from quayflow.plans.warehouse.exchange import export_stage, load_stage
+from quayflow.runtime import concurrently
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 
@@ -53,3 +58,26 @@ def layer_reconciliation(
     if not gold.exists:
         gold.replace(customer_monthly_kpis(silver, current_customers(inputs["raw_customers"])))
     return reconcile(inputs["raw_shipments"], inputs["raw_ports"], silver, gold.read())
+
+
+def warehouse_reconciliation(
+    spark: SparkSession, source: str, namespace: str | None = None
+) -> DataFrame:
+    """Compare each warehouse table with its gold table, value by value.
+
+    This finds what control totals can miss: a stale load, a row loaded twice in place of another,
+    or a time that the lenient conversion turned into null. Tables are built only if missing.
+    """
+    inputs, store = Inputs(spark, source), Namespace(spark, namespace)
+
+    def compare(layout: Layout) -> DataFrame:
+        gold, loaded = store.table(layout.table), store.warehouse.table(layout.table)
+        if not gold.exists:
+            gold.replace(gold_from_raw(inputs, layout.table))
+        if not loaded.exists:
+            loaded = load_stage(store, export_stage(store, layout.stage, gold.read()), layout)
+        verdict = compare_tables(gold.read(), loaded.read(), layout.keys)
+        return labelled(verdict, table_name=layout.table)
+
+    report = stack(concurrently(*[partial(compare, layout) for layout in LAYOUTS]))
+    return report.withColumnsRenamed({"original_rows": "gold_rows", "copied_rows": "loaded_rows"})

@@ -24,10 +24,15 @@ class Namespace:
         return Table(self.spark, f"{self.root}/tables/{name}")
 
     def tables(self) -> dict[str, Table]:
-        """All tables that have been written, by name."""
+        """The tables that have been written directly in this namespace, by name."""
         names = Folder(self.spark, f"{self.root}/tables").names()
         return {name: table for name in names if (table := self.table(name)).exists}
 
+    def all_tables(self) -> list[Table]:
+        """The tables of the layers, the stages and the warehouse."""
+        places = (self, self.stages, self.warehouse)
+        return [table for place in places for table in place.tables().values()]
+
     @property
     def stages(self) -> Namespace:
         """The exports that wait to be loaded by the warehouse."""

@@ -81,6 +81,11 @@ class Table:
         """The last version that wrote rows. Compaction doesn't count."""
         return self._entry.get("changed_at", 0)
 
+    @property
+    def replaced_at(self) -> int:
+        """The last version that started the table afresh."""
+        return self._entry.get("replaced_at", 0)
+
     @property
     def folders(self) -> list[str]:
         """The Parquet folders that hold the rows, apart from patches."""
@@ -130,7 +135,7 @@ class Table:
 
     def continues(self, version: int) -> bool:
         """Whether only appends and merges lie between ``version`` and this one."""
-        return self._entry["replaced_at"] <= version <= self.version
+        return self.replaced_at <= version <= self.version
 
     def written_since(self, version: int) -> DataFrame:
         """Every row written after ``version``, which the table must continue.

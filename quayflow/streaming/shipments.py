@@ -38,6 +38,11 @@ _QUALITY_COUNTS = {
 }
 
 
+def _feeding(job: str, silver: Table) -> str:
+    # A rebuild from the raw tables drops what was streamed, so the stream then has to start over.
+    return f"{job}-v{silver.replaced_at}"
+
+
 def _merge_increment(silver: Table, increment: Increment, ports: DataFrame) -> None:
     # Silver keeps each row's batch date, so that ties end the same way in any order of arrival.
     if increment.is_new_to(silver):
@@ -57,7 +62,7 @@ def stream_upsert(
     def handle(increment: Increment) -> None:
         _merge_increment(silver, increment, inputs["raw_ports"])
 
-    consume("stream_upsert", inputs, "shipment_updates", store, pace, handle)
+    consume(_feeding("stream_upsert", silver), inputs, "shipment_updates", store, pace, handle)
     return silver.read().select(*SHIPMENT_COLUMNS)
 
 
@@ -86,7 +91,8 @@ def stream_customer_monthly_kpis(
         _merge_increment(silver, increment, inputs["raw_ports"])
         kpis.follow(silver)
 
-    consume("stream_customer_monthly_kpis", inputs, "shipment_updates", store, pace, handle)
+    job = _feeding("stream_customer_monthly_kpis", silver)
+    consume(job, inputs, "shipment_updates", store, pace, handle)
     return kpis.read()
 
 

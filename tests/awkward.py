@@ -72,6 +72,8 @@ def raw_shipments() -> list[dict[str, Any]]:
         shipment("nan-cost", customer_id="C3", dest_port="C", total_cost_usd=NAN),
         shipment("same-lane", customer_id="C3", dest_port="C", total_cost_usd=0.125),
         shipment("mover", customer_id="C4", origin_port="B", dest_port="A"),
+        shipment("stuck", status="In Transit", actual_arrival_ts=None),
+        shipment("lost", status="In Transit", actual_arrival_ts=None),
         shipment("free", customer_id="C2", planned_departure_ts="2025-05-01", total_cost_usd=0.0),
     ]
 
@@ -91,6 +93,7 @@ def shipment_updates() -> list[dict[str, Any]]:
         update(2, "mover", updated_at="2025-12-03", planned_departure_ts="2025-02-01"),
         update(2, "nan-cost", updated_at="2025-12-03", customer_id="C3", dest_port="C"),
         update(2, "copied", updated_at="2025-12-20", weight_kg=None),
+        update(2, "round-trip", dest_port="A", container_type=None),
         update(3, None, updated_at="2025-12-04", weight_kg=0.0, dest_port="Z"),
         update(4, "ancient", updated_at="2024-09-01", service_level=None),
         update(4, "weightless", updated_at="2025-12-19T00:00:01"),
@@ -120,6 +123,8 @@ def raw_events() -> list[dict[str, Any]]:
         event("twice", "2025-01-31", "Arrived", "Z"),
         event("twice", "2025-02-02", "Departed", "Z"),
         event("twice", "2025-02-03", "Departed", "Z"),
+        event("stuck", "2025-01-19", "Delivered", "B"),
+        event("lost", "2025-01-09", "Loaded"),
         event("just-due", "2025-03-02T00:00", "Departed"),
         event("overdue", "2025-03-01T23:59", "Departed"),
         event("overdue", "2025-03-05", "ARRIVED"),
@@ -143,7 +148,9 @@ def raw_customers() -> list[dict[str, Any]]:
         customer("C1", "2021-01-01", ' New, "Name"\n', None),
         customer("C1", "2021-01-01", ' New, "Name"\n', None),
         customer("C2", "2020-01-01", "Twin", "Enterprise"),
+        customer("C2", "2025-04-01", "Twin", "SMB"),
         customer("C3", "2020-01-01", "Twin", "SMB"),
+        customer("C4", "2025-06-01", "Recorded Late", "SMB"),
         customer("C5", "2020-01-01", None, "SMB"),
     ]
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayflow.operators import joins
+from quayflow.operators.compare import compare_tables
 from quayflow.operators.joins import hot_keys, join_dimension
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.merge import MergeSourceError, require_unique_keys, upsert
@@ -37,6 +38,16 @@ def test_latest_row_is_taken_whole_however_the_input_is_split(spark):
         ]
 
 
+def test_comparison_tells_missing_surplus_and_differing_keys(spark):
+    ddl, same = "key string, value double", [(None, None), ("nan", float("nan"))]
+    original = frame(spark, ddl, [*same, ("lost", 1.0), ("nulled", 1.0), ("doubled", 1.0)])
+    copy = frame(spark, ddl, [*same, ("nulled", None), *[("doubled", 1.0), ("extra", 1.0)] * 2])
+    assert rows_of(compare_tables(original, copy, ["key"])) == [(5, 7, 1, 1, 2, False)]
+    assert rows_of(compare_tables(copy, copy, ["key"])) == [(7, 7, 0, 0, 0, True)]
+    without_null_key = original.dropna(subset="key")
+    assert rows_of(compare_tables(original, without_null_key, ["key"])) == [(5, 4, 1, 0, 0, False)]
+
+
 class TestRules:
     @pytest.fixture
     def rules(self, spark):

@@ -12,9 +12,11 @@ from quayflow.plans.layers.refresh import full_refresh, incremental_refresh
 from quayflow.plans.warehouse.expected_sql import WAREHOUSE_CUSTOMER_MONTHS, WAREHOUSE_LANES
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
+from tests.awkward import raw_customers
 from tests.support import (
     add_file,
     assert_matches_sql,
+    port,
     rows_of,
     shipment,
     table_versions,
@@ -81,6 +83,18 @@ def test_incremental_refresh_applies_each_batch_once(spark, tmp_path, namespace,
     assert report.where("rows_before != rows_after").isEmpty()
 
 
+def test_later_batch_is_described_by_the_ports_and_customers_it_brings(spark, tmp_path, namespace):
+    source = write_inputs(tmp_path)
+    incremental_refresh(spark, source, namespace)
+    add_file(source, "raw_ports", [port("D", "AMER")])
+    add_file(source, "raw_customers", raw_customers())
+    add_file(source, "shipment_updates", [update(1, customer_id="C3", dest_port="D")])
+    incremental_refresh(spark, source, namespace)
+    warehouse = Namespace(spark, namespace).warehouse
+    assert rows_of(warehouse.table(LANE.table).read(), "dest_region") == [("AMER",)]
+    assert rows_of(warehouse.table(CUSTOMER.table).read(), "customer_name") == [("Twin",)]
+
+
 def test_inputs_can_come_from_a_catalog(spark, tiny):
     spark.sql("CREATE DATABASE raw_zone")
     for name in ("raw_shipments", "raw_ports"):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from quayflow.plans.incremental.expected_sql import NEWEST_SHIPMENTS
 from quayflow.plans.layers.expected_sql import LATEST_EVENT_STATUS
+from quayflow.plans.layers.silver import silver_shipments
 from quayflow.sources.namespace import Namespace
 from quayflow.streaming import events, expected_sql, landing, shipments
 from quayflow.streaming.runner import Pace
@@ -88,3 +89,10 @@ def test_alert_is_raised_by_the_clock_and_cleared_by_a_late_arrival(spark, tmp_p
     assert alerts() == [("S1", 744.0)]
     add_file(source, "raw_events", [event("S1", "2025-01-20", "Arrived")])
     assert alerts() == []
+
+
+def test_stream_starts_over_when_silver_is_rebuilt(spark, awkward, namespace):
+    shipments.stream_upsert(spark, awkward, namespace)
+    silver_shipments(spark, awkward, namespace)
+    silver = shipments.stream_upsert(spark, awkward, namespace)
+    assert_matches_sql(silver, awkward, NEWEST_SHIPMENTS)

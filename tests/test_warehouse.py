@@ -8,11 +8,13 @@ import pytest
 
 from quayflow.layouts import CUSTOMER, EVENT, LANE, NUMBER
 from quayflow.plans.layers.expected_sql import UPDATED, lanes_of
+from quayflow.plans.layers.gold import gold_lane_kpis
+from quayflow.plans.quality.reconciliation import warehouse_reconciliation
 from quayflow.plans.warehouse import branch_loads, exchange, monitoring
 from quayflow.plans.warehouse.expected_sql import INGESTION_AUDIT
 from quayflow.sources.namespace import Namespace
 from tests.awkward import lane_payload, staged
-from tests.support import add_file, assert_matches_sql, at, frame, rows_of, write_inputs
+from tests.support import add_file, assert_matches_sql, at, frame, rows_of, shipment, write_inputs
 
 
 @pytest.fixture
@@ -111,3 +113,12 @@ def test_gate_releases_or_holds_whole_files(spark, awkward, namespace, store):
 def test_audit_rerun_adds_no_second_row(spark, awkward, namespace):
     monitoring.load_audit(spark, awkward, namespace)
     assert_matches_sql(monitoring.load_audit(spark, awkward, namespace), awkward, INGESTION_AUDIT)
+
+
+def test_reconciliation_finds_a_stale_warehouse_table(spark, tmp_path, namespace):
+    source = write_inputs(tmp_path, raw_shipments=[shipment("S1")])
+    assert warehouse_reconciliation(spark, source, namespace).where("NOT matches").isEmpty()
+    add_file(source, "raw_shipments", [shipment("S2"), shipment("S3", dest_port="C")])
+    gold_lane_kpis(spark, source, namespace)
+    stale = warehouse_reconciliation(spark, source, namespace).where("NOT matches")
+    assert rows_of(stale) == [(LANE.table, 2, 1, 1, 0, 1, False)]
