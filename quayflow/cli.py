@@ -84,7 +84,8 @@ def compact_tables(arguments: Arguments) -> None:
 def publish_tables(arguments: Arguments) -> None:
     """Make the stored tables available to SQL as views in a catalog database."""
     store = Namespace(_session(arguments), arguments.namespace)
-    print(*(store.warehouse if arguments.warehouse else store).publish(arguments.database), sep="\n")
+    chosen = store.warehouse if arguments.warehouse else store
+    print(*chosen.publish(arguments.database), sep="\n")
 
 
 def build_parser() -> ArgumentParser:
@@ -123,9 +124,8 @@ def build_parser() -> ArgumentParser:
 
 def _add_job_options(parser: ArgumentParser, job: Job) -> None:
     parser.set_defaults(job=job)
-    parser.add_argument(
-        "--source", required=True, help="a Parquet folder, catalog:DATABASE or landing:FOLDER"
-    )
+    forms = "a Parquet folder, catalog:DATABASE, landing:FOLDER or lake:NAMESPACE"
+    parser.add_argument("--source", required=True, help=forms)
     parser.add_argument("--output", help="save the result as Parquet in this new folder")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if name == "namespace":

@@ -16,6 +16,7 @@ DISTINCT_PRECISION = 14
 QUANTILE_ACCURACY = 4_000
 # A frequent-items sketch of this size is off by less than 0.2 % of the rows.
 TRACKED_VALUES = 2_048
+MIN_SKETCH_TASKS = 2_000
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -59,7 +60,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         }
 
     profiles = {field.name: profile(field) for field in rows.schema}
-    return measure_rows(_one_task_per_core(rows), "column_name", profiles).selectExpr(
+    return measure_rows(_in_few_tasks(rows), "column_name", profiles).selectExpr(
         "* EXCEPT (quantiles)", "quantiles[0] AS p01", "quantiles[1] AS p50", "quantiles[2] AS p99"
     )
 
@@ -79,13 +80,13 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
         for name in columns
     }
     return (
-        measure_rows(_one_task_per_core(rows), "column_name", sketches)
+        measure_rows(_in_few_tasks(rows), "column_name", sketches)
         .select("column_name", F.inline("top").alias("key_value", "estimated_rows"), "table_rows")
         .where(f"key_value IS NOT NULL AND estimated_rows >= {min_share} * table_rows")
     )
 
 
-def _one_task_per_core(rows: DataFrame) -> DataFrame:
-    # Every task sends its sketches to one final merge. This ties their number to the size of the
-    # cluster instead of the size of the table, and it shuffles nothing.
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    # Every task sends its sketches to one final merge. This keeps their number from growing with
+    # the table, and it shuffles nothing. The floor is for a cluster that has yet to scale up.
+    return rows.coalesce(max(MIN_SKETCH_TASKS, rows.sparkSession.sparkContext.defaultParallelism))

@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def report_on(rows: DataFrame, lines: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """Compute many aggregates in one pass and lay them out as the ``lines`` of a report.
+
+    Each line maps column names to aggregates or constants. It appears even if ``rows`` is empty.
+    """
+    structs = [F.struct(*[value.alias(name) for name, value in line.items()]) for line in lines]
+    return rows.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
+
+
 def measure_rows(
     rows: DataFrame, label: str, measures: Mapping[str, Mapping[str, Column]]
 ) -> DataFrame:
-    """Compute many aggregates in one pass and lay them out as a report.
-
-    ``measures`` maps the ``label`` of each report row to its aggregates by column name. Every
-    report row appears even if ``rows`` is empty.
-    """
-    lines = [
-        F.struct(F.lit(name).alias(label), *[value.alias(column) for column, value in line.items()])
-        for name, line in measures.items()
-    ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    """:func:`report_on` for named lines. Their names make up the column ``label``."""
+    return report_on(rows, [{label: F.lit(name), **line} for name, line in measures.items()])
 
 
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:

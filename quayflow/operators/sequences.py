@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayflow.functions.times import seconds_between, wall_clock
+from quayflow.functions.times import seconds_between
 from quayflow.operators.joins import hot_keys, join_null_safe
 from quayflow.operators.latest import latest_per_key
+from quayflow.runtime import materialize
 
 # A key with more rows than this is cut into slices.
 ROWS_PER_WINDOW = 10_000
@@ -31,36 +32,63 @@ def in_sequence(
     one that is greatest by ``prefer`` is kept. ``position`` runs from 1. ``following`` is a struct
     of the next row's ``order`` and ``carry`` columns, null for the last row.
 
-    A window over the key alone would sort all rows of a hot key in one task. The time span of a
-    key with n rows is instead cut into about the square root of n slices. These are windowed on
-    their own and then linked through a summary with one row per slice.
+    Ordinary keys take one shuffle and one window. That window would sort all rows of a hot key in
+    one task, so the time span of such a key with n rows is cut into about the square root of n
+    slices. These are windowed on their own and then linked through one summary row per slice.
     """
-    span = seconds_between(F.min(order[0]), F.max(order[0])) + 1e-6
-    width = F.least(span / F.sqrt(F.count("*")), F.lit(MAX_SLICE_SECONDS)).alias("_width")
-    hot = F.broadcast(hot_keys(rows, keys, rows_per_task, width))
-    steps = latest_per_key(rows, [*keys, *order], prefer or order)
-    time_slice = F.floor(seconds_between(wall_clock("1970-01-01"), order[0]) / F.col("_width"))
+
+    def without_copies(part: DataFrame) -> DataFrame:
+        return latest_per_key(part, [*keys, *order], prefer or order)
+
     step = F.struct(*order, *carry)
+    hot = F.broadcast(_slicing_of_hot_keys(rows, keys, order[0], rows_per_task))
+    any_hot = not hot.isEmpty()
+    ordinary = join_null_safe(rows, hot, keys, "left_anti") if any_hot else rows
+    numbered = _number(without_copies(ordinary.repartition(*keys)), keys, order, step)
+    if not any_hot:
+        return numbered
+    # Here the copies go before any shuffle, since they may be what makes a key hot.
+    crowded = without_copies(join_null_safe(rows, hot, keys, "inner"))
+    return numbered.union(_number_in_slices(crowded, order, step).select(*numbered.columns))
 
-    hot_steps = join_null_safe(steps, hot, keys, "inner")
-    slices = hot_steps.groupBy(*keys, time_slice.alias("_slice")).agg(
-        F.count("*").alias("_steps"), F.min(step).alias("_first")
-    )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    links = slices.select(
-        *keys,
-        "_slice",
-        (F.sum("_steps").over(across) - F.col("_steps")).alias("_earlier_steps"),
-        F.lead("_first").over(across).alias("_next_first"),
+
+def _slicing_of_hot_keys(
+    rows: DataFrame, keys: Sequence[str], time: str, rows_per_task: int
+) -> DataFrame:
+    """Each hot key with a number ``_hot``, and the ``_start`` and ``_width`` of its slices."""
+    span = seconds_between(F.min(time), F.max(time)) + 1e-6
+    width = F.least(span / F.sqrt(F.count("*")), F.lit(MAX_SLICE_SECONDS))
+    hot = hot_keys(rows, keys, rows_per_task, F.min(time).alias("_start"), width.alias("_width"))
+    return materialize(hot.withColumn("_hot", F.monotonically_increasing_id()))
+
+
+def _number(rows: DataFrame, group: Sequence[str], order: Sequence[str], step: Column) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    return rows.withColumns(
+        {
+            "position": F.row_number().over(in_order).cast("bigint"),
+            "following": F.lead(step).over(in_order),
+        }
     )
 
-    sliced = join_null_safe(steps, hot, keys, "left").withColumn("_slice", time_slice)
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    numbered = sliced.withColumns(
-        {"_place": F.row_number().over(within), "_next": F.lead(step).over(within)}
+
+def _number_in_slices(rows: DataFrame, order: Sequence[str], step: Column) -> DataFrame:
+    time_slice = F.floor(seconds_between("_start", order[0]) / F.col("_width"))
+    sliced, group = rows.withColumn("_slice", time_slice), ["_hot", "_slice"]
+    across = Window.partitionBy("_hot").orderBy("_slice")
+    links = (
+        sliced.groupBy(*group)
+        .agg(F.count("*").alias("_steps"), F.min(step).alias("_first"))
+        .select(
+            *group,
+            (F.sum("_steps").over(across) - F.col("_steps")).alias("_earlier_steps"),
+            F.lead("_first").over(across).alias("_next_first"),
+        )
     )
-    return join_null_safe(numbered, links, [*keys, "_slice"], "left").select(
-        *rows.columns,
-        F.expr("_place + coalesce(_earlier_steps, 0) AS position"),
-        F.expr("coalesce(_next, _next_first) AS following"),
+    linked = _number(sliced, group, order, step).join(links, group, "left")
+    return linked.withColumns(
+        {
+            "position": F.col("position") + F.col("_earlier_steps"),
+            "following": F.coalesce("following", "_next_first"),
+        }
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.operators.latest import latest_per_key
+from quayflow.operators.merge import with_previous
 from quayflow.operators.reports import empty_frame
 from quayflow.plans.layers.silver import (
     SHIPMENT_KEY,
@@ -20,7 +21,7 @@ from quayflow.plans.layers.silver import (
     stored_silver,
     valid_snapshots,
 )
-from quayflow.runtime import concurrently, new_folder
+from quayflow.runtime import concurrently, materialize, new_folder
 from quayflow.schemas import SHIPMENT_COLUMNS, SHIPMENTS
 from quayflow.sources.files import Folder
 from quayflow.sources.inputs import Inputs
@@ -93,7 +94,7 @@ def silver_and_pending(inputs: Inputs, store: Namespace) -> tuple[Table, MergeSo
 def merge_pending(silver: Table, pending: MergeSources, newer_by: Sequence[str] = ()) -> Table:
     """Merge each source in a commit of its own, overwriting unless ``newer_by`` says otherwise."""
     for day, source in pending.items():
-        silver.upsert(source, batch_notes(silver, day), newer_by)
+        silver.upsert(source, newer_by, batch_notes(silver, day))
     return silver
 
 
@@ -103,10 +104,25 @@ def merge_pending_at_once(silver: Table, updates: DataFrame, ports: DataFrame) -
     if days:
         pending = valid_snapshots(batch_rows(updates, *days), ports)
         newest = latest_per_key(pending, SHIPMENT_KEY, NEWEST).select(*SHIPMENT_COLUMNS)
-        silver.upsert(newest, batch_notes(silver, *days), newer_by=["updated_at"])
+        silver.upsert(newest, newer_by=["updated_at"], notes=batch_notes(silver, *days))
     return silver
 
 
+def merge_later_snapshots(silver: Table, candidates: DataFrame) -> DataFrame:
+    """Merge the ``candidates``, one per shipment, that are new or strictly later than silver's.
+
+    Returns those rows with their ``action``: ``insert`` or ``update``. A repeat returns none.
+    """
+    stored = silver.read_matching(candidates).select(*SHIPMENT_KEY, "updated_at")
+    changes = materialize(
+        with_previous(candidates, stored, SHIPMENT_KEY)
+        .where("previous IS NULL OR updated_at > previous.updated_at")
+        .selectExpr(*candidates.columns, "if(previous IS NULL, 'insert', 'update') AS action")
+    )
+    silver.upsert(changes.select(*SHIPMENT_COLUMNS))
+    return changes
+
+
 def all_valid_snapshots(raw: DataFrame, updates: DataFrame, ports: DataFrame) -> DataFrame:
     """The valid rows of both tables. ``batch_date`` is null on the raw ones."""
     return valid_snapshots(raw.unionByName(updates, allowMissingColumns=True), ports)

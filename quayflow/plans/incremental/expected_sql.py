@@ -5,13 +5,15 @@ from __future__ import annotations
 from quayflow.plans.layers.expected_sql import (
     COLUMNS,
     PLANNED_MONTH,
+    SILVER,
     UPDATED,
     VALID,
     hours,
     lanes_of,
     month,
+    parsed_lines,
 )
-from quayflow.schemas import SHIPMENT_COLUMNS
+from quayflow.schemas import SHIPMENT_COLUMNS, SHIPMENTS
 
 # The row that each batch, or the raw table, contributes per shipment, and the row it replaces.
 _SOURCES = f"""{UPDATED},
@@ -132,3 +134,26 @@ SELECT a.status AS from_status, b.status AS to_status, count(*) AS transitions,
        coalesce(a.status IN ('Delivered', 'Cancelled'), false) AS reopens
 FROM versions a JOIN versions b ON b.shipment_id = a.shipment_id AND b.version = a.version + 1
 WHERE a.status IS DISTINCT FROM b.status GROUP BY a.status, b.status"""
+
+LANDED_RECORD_OUTCOMES = f"""
+WITH {SILVER},
+records AS ({parsed_lines("shipments", SHIPMENTS, keep="file_name, line_id")}),
+winners AS (
+    SELECT line_id FROM records WHERE corrupt_line IS NULL AND {VALID} QUALIFY row_number() OVER (
+        PARTITION BY shipment_id ORDER BY updated_at DESC, line_id DESC) = 1),
+outcomes AS (
+    SELECT file_name, CASE
+        WHEN corrupt_line IS NOT NULL THEN 'malformed'
+        WHEN NOT {VALID} THEN 'rejected'
+        WHEN line_id NOT IN (FROM winners) OR updated_at <= held_since THEN 'superseded'
+        WHEN held_since IS NULL THEN 'inserted'
+        ELSE 'updated' END AS outcome
+    FROM records
+    LEFT JOIN (SELECT shipment_id, updated_at AS held_since FROM silver) USING (shipment_id))
+SELECT file_name, count(*) AS records,
+       count(*) FILTER (outcome = 'malformed') AS malformed,
+       count(*) FILTER (outcome = 'rejected') AS rejected,
+       count(*) FILTER (outcome = 'superseded') AS superseded,
+       count(*) FILTER (outcome = 'inserted') AS inserted,
+       count(*) FILTER (outcome = 'updated') AS updated
+FROM outcomes GROUP BY file_name"""

@@ -50,7 +50,7 @@ def incremental_load(
             rows = rows.where(F.col("updated_at") > wall_clock(mark - overlap))
         mark = max(mark or deliveries[day], deliveries[day])
         notes = {**batch_notes(silver, day), "mark": mark.isoformat()}
-        silver.upsert(rows, notes, newer_by=["updated_at"])
+        silver.upsert(rows, newer_by=["updated_at"], notes=notes)
     return silver.read().select(*SHIPMENT_COLUMNS)
 
 

@@ -17,6 +17,7 @@ from quayflow.functions.conversions import is_finite
 from quayflow.functions.times import seconds_between
 from quayflow.layouts import LANE, Layout
 from quayflow.operators.joins import is_small
+from quayflow.operators.merge import changed_columns
 from quayflow.operators.reports import stack
 from quayflow.plans.incremental.batches import batch_notes, silver_and_pending
 from quayflow.plans.layers.gold import with_measures
@@ -94,7 +95,18 @@ class LiveKpis:
         else:
             changes = materialize(self._sum(entries))
             kpis = self._with_kpis(self._sum(changes, self.table.read_matching(changes)))
-            self.table.upsert(kpis.withColumn(DELETED, F.expr("shipments = 0")), notes)
+            self.table.upsert(kpis.withColumn(DELETED, F.expr("shipments = 0")), notes=notes)
+
+    def describe_again(self) -> None:
+        """Rewrite the rows whose looked-up columns are out of date, as after a change of name."""
+        if not self.table.exists:
+            return
+        stored, own = self.table.read(), {*self._layout.keys, *_TOTALS, *_KPIS}
+        looked_up = [name for name in stored.columns if name not in own]
+        fresh = self._describe(stored.withColumn("previous", F.struct(*looked_up)).drop(*looked_up))
+        outdated = materialize(fresh.where(changed_columns(looked_up) != "").drop("previous"))
+        if not outdated.isEmpty():
+            self.table.upsert(outdated)
 
     def _entries(self, signed: DataFrame) -> DataFrame:
         """What each shipment adds to the totals or, with a negative ``sign``, takes from them."""
@@ -131,11 +143,12 @@ def lane_kpis_incremental(
     silver, pending = silver_and_pending(inputs, store)
     ports = inputs["raw_ports"]
     kpis = LiveKpis(store.table(LIVE_LANE_KPIS), LANE, lambda lanes: with_regions(lanes, ports))
+    kpis.describe_again()
     for day, rows in pending.items():
         # The KPIs take in the previous batch while silver takes in this one.
         concurrently(
             partial(kpis.follow, silver.at(silver.version)),
-            partial(silver.upsert, rows, batch_notes(silver, day), newer_by=["updated_at"]),
+            partial(silver.upsert, rows, newer_by=["updated_at"], notes=batch_notes(silver, day)),
         )
     kpis.follow(silver)
     return kpis.read()

@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayflow.operators.merge import changed_columns, key_faults, with_previous
-from quayflow.operators.reports import stack
+from quayflow.operators.reports import empty_frame, report_on, stack
 from quayflow.plans.incremental.batches import (
     applied_batches,
     batch_notes,
@@ -58,13 +59,13 @@ def merge_and_count(silver: Table, source: DataFrame, notes: Notes) -> dict[str,
 
     Unchanged rows are not written again. The counts are taken in the pass that writes the rest.
     """
-    compared = with_previous(source, silver.read_for(source), SHIPMENT_KEY)
+    compared = with_previous(source, silver.read_matching(source), SHIPMENT_KEY)
     judged = compared.select(*SHIPMENT_COLUMNS, changed_columns(SHIPMENT_COLUMNS).alias("changes"))
     counts = Observation()
     observed = judged.observe(
         counts, *[F.expr(f"count_if({test}) AS {name}") for name, test in _OUTCOMES.items()]
     )
-    silver.upsert(observed.where("changes IS DISTINCT FROM ''").drop("changes"), notes)
+    silver.upsert(observed.where("changes IS DISTINCT FROM ''").drop("changes"), notes=notes)
     return {**dict.fromkeys(_OUTCOMES, 0), **counts.get}
 
 
@@ -76,18 +77,20 @@ def merge_idempotent(spark: SparkSession, source: str, namespace: str | None = N
     is that count less the later inserts.
     """
     silver, pending = silver_and_pending(Inputs(spark, source), Namespace(spark, namespace))
-    attempts = {
-        (day, attempt): merge_and_count(silver, batch, batch_notes(silver, day))
-        for day, batch in pending.items()
-        for attempt in (1, 2)
-    }
-    lines, later_inserts = [], sum(counts["inserted"] for counts in attempts.values())
-    for (day, attempt), counts in attempts.items():
-        later_inserts -= counts["inserted"]
-        outcomes = ", ".join(str(counts[name]) for name in _OUTCOMES)
-        lines.append(f"(date '{day}', {attempt}, {outcomes}, count(*) - {later_inserts})")
-    report = F.expr(f"array({', '.join(lines)})").cast(f"array<struct<{ATTEMPTS_SCHEMA}>>")
-    return silver.read().agg(report.alias("lines")).select(F.inline("lines"))
+    if not pending:
+        return empty_frame(spark, ATTEMPTS_SCHEMA)
+    attempts = []
+    for day, batch in pending.items():
+        for number in (1, 2):
+            counts = merge_and_count(silver, batch, batch_notes(silver, day))
+            attempts.append({"batch_date": day, "attempt": number, **counts})
+
+    lines, later_inserts = [], sum(attempt["inserted"] for attempt in attempts)
+    for attempt in attempts:
+        later_inserts -= attempt["inserted"]
+        known = {name: F.lit(value) for name, value in attempt.items()}
+        lines.append({**known, "target_rows": F.count("*") - later_inserts})
+    return report_on(silver.read(), lines).to(StructType.fromDDL(ATTEMPTS_SCHEMA))
 
 
 def merge_source_check(spark: SparkSession, source: str) -> DataFrame:
@@ -120,7 +123,7 @@ def describe_changes(silver: Table, batches: Mapping[date, int]) -> DataFrame:
     start = min(batches.values()) - 1
     written = silver.written_since(start)
     oldest_first = Window.partitionBy(*SHIPMENT_KEY).orderBy(F.asc_nulls_first(VERSION))
-    compared = stack([silver.at(start).read_for(written), written]).withColumn(
+    compared = stack([silver.at(start).read_matching(written), written]).withColumn(
         "previous", F.lag(F.struct(*SHIPMENT_COLUMNS)).over(oldest_first)
     )
     days = " ".join(f"WHEN {version} THEN date '{day}'" for day, version in batches.items())

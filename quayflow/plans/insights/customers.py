@@ -10,14 +10,14 @@ from quayflow.operators.latest import latest_per_key
 from quayflow.operators.profiles import distinct_sketch
 from quayflow.operators.reports import stack
 from quayflow.plans.layers.gold import with_measures
-from quayflow.plans.layers.silver import silver_from_raw
+from quayflow.plans.layers.silver import read_silver
 from quayflow.sources.inputs import Inputs
 
 
 def customer_months(inputs: Inputs) -> DataFrame:
     """Shipments and spend per customer and month, of the shipments that name both."""
     return (
-        with_measures(silver_from_raw(inputs))
+        with_measures(read_silver(inputs))
         .where("customer_id IS NOT NULL AND planned_departure_ts IS NOT NULL")
         .groupBy("customer_id", "month")
         .agg(
@@ -89,7 +89,7 @@ def active_customers_approx(spark: SparkSession, source: str) -> DataFrame:
     """
     levels = ("origin_port", "month")
     sketches = (
-        with_measures(silver_from_raw(Inputs(spark, source)))
+        with_measures(read_silver(Inputs(spark, source)))
         .groupBy(*levels)
         .agg(F.count("*").alias("shipments"), distinct_sketch(F.col("customer_id")).alias("sketch"))
     )

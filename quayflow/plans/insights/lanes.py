@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quayflow.functions.times import hours_between
 from quayflow.operators.graphs import page_rank, shortest_paths
 from quayflow.operators.profiles import QUANTILE_ACCURACY
+from quayflow.operators.reports import stack
 from quayflow.plans.layers.gold import lane_aggregates, with_measures
-from quayflow.plans.layers.silver import silver_from_raw, with_regions
+from quayflow.plans.layers.silver import read_silver, with_regions
 from quayflow.runtime import materialize
 from quayflow.sources.inputs import Inputs
 
@@ -24,7 +25,7 @@ def lane_region_rollup(spark: SparkSession, source: str) -> DataFrame:
     columns grouped by, and tells a subtotal from a group whose value is really null.
     """
     inputs = Inputs(spark, source)
-    shipments = with_regions(with_measures(silver_from_raw(inputs)), inputs["raw_ports"])
+    shipments = with_regions(with_measures(read_silver(inputs)), inputs["raw_ports"])
     depth = (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("depth")
     levels = shipments.rollup(*ROLLUP_LEVELS).agg(depth, *lane_aggregates())
     return levels.selectExpr("depth", "* EXCEPT (depth)")
@@ -34,7 +35,7 @@ def worst_lanes(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
     """Rank, within each origin region, the ``top`` lanes with the most late arrivals."""
     inputs = Inputs(spark, source)
     lanes = (
-        silver_from_raw(inputs)
+        read_silver(inputs)
         .withColumn("delay", hours_between("planned_arrival_ts", "actual_arrival_ts"))
         .groupBy(*PORT_PAIR)
         .agg(
@@ -59,7 +60,7 @@ def lane_transit_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """
     quantiles = F.percentile_approx("transit_hours", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        with_measures(silver_from_raw(Inputs(spark, source)))
+        with_measures(read_silver(Inputs(spark, source)))
         .where("actual_departure_ts IS NOT NULL AND actual_arrival_ts IS NOT NULL")
         .groupBy(*PORT_PAIR)
         .agg(F.count("*").alias("shipments"), quantiles.alias("hours"))
@@ -80,7 +81,7 @@ def fastest_routes(spark: SparkSession, source: str) -> DataFrame:
     ``direct_hours`` is the lane's own time, where there is one.
     """
     legs = materialize(
-        with_measures(silver_from_raw(Inputs(spark, source)))
+        with_measures(read_silver(Inputs(spark, source)))
         .where("origin_port != dest_port AND actual_arrival_ts > actual_departure_ts")
         .groupBy(*PORT_PAIR)
         .agg(F.avg("transit_hours").alias("direct_hours"))
@@ -97,15 +98,17 @@ def port_hub_rank(spark: SparkSession, source: str) -> DataFrame:
     """Score how central each listed port is: its PageRank, with lanes weighted by shipments."""
     inputs = Inputs(spark, source)
     flows = materialize(
-        silver_from_raw(inputs)
+        read_silver(inputs)
         .where("origin_port != dest_port")
         .groupBy(*PORT_PAIR)
         .count()
         .toDF("source", "target", "weight")
     )
     scores = page_rank(inputs["raw_ports"].selectExpr("port_code AS node").distinct(), flows)
+    leaving = flows.selectExpr("source AS node", "weight AS sent")
+    reaching = flows.selectExpr("target AS node", "weight AS received")
     traffic = (
-        flows.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, received)")
+        stack([leaving, reaching])
         .groupBy("node")
         .agg(F.sum("sent").alias("outbound"), F.sum("received").alias("inbound"))
     )

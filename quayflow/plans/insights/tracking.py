@@ -11,7 +11,7 @@ from quayflow.functions.times import hours_between, month_of
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.sequences import ROWS_PER_WINDOW, in_sequence
 from quayflow.plans.layers.gold import EVENT_ORDER
-from quayflow.plans.layers.silver import SHIPMENT_KEY, silver_from_raw
+from quayflow.plans.layers.silver import SHIPMENT_KEY, read_silver
 from quayflow.sources.inputs import Inputs
 
 # The milestones in their proper order: the scan type, and which of several such scans counts.
@@ -35,7 +35,7 @@ def shipment_tracking(spark: SparkSession, source: str) -> DataFrame:
     shown = [name for name in EVENT_ORDER if name != "event_notes"]
     scans = latest_per_key(inputs["raw_events"], SHIPMENT_KEY, shown)
     return (
-        silver_from_raw(inputs)
+        read_silver(inputs)
         .join(scans, "shipment_id", "left")
         .selectExpr(
             "shipment_id",

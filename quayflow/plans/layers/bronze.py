@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from quayflow.operators.profiles import column_census
 from quayflow.operators.reports import labelled, stack
 from quayflow.runtime import cached, concurrently, spread
-from quayflow.schemas import EVENTS, SHIPMENTS
+from quayflow.schemas import BRONZE_TABLES, EVENTS, SHIPMENTS
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.landing import (
     LANDING_FOLDERS,
@@ -21,24 +22,16 @@ from quayflow.sources.landing import (
 )
 from quayflow.sources.namespace import Namespace
 
-# Each bronze table and the raw table that it copies.
-BRONZE_TABLES = {
-    "bronze_shipments": "raw_shipments",
-    "bronze_customers": "raw_customers",
-    "bronze_events": "raw_events",
-    "bronze_ports": "raw_ports",
-}
-
 # The datasets that branch offices deliver as CSV lines.
 LANDED_DATASETS = {"shipments": SHIPMENTS, "events": EVENTS}
 
 
-def parse_landed(lines: DataFrame, dataset: str) -> DataFrame:
+def parse_landed(lines: DataFrame, dataset: str, keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """The records of one dataset among landed ``lines``, without headers and blank lines."""
     records = lines.where(F.col("dataset") == dataset).where(
         r"line_no != 1 AND line_text RLIKE '\\S'"
     )
-    return parse_lines(spread(records, "line_id"), LANDED_DATASETS[dataset], keep=["file_name"])
+    return parse_lines(spread(records, "line_id"), LANDED_DATASETS[dataset], keep)
 
 
 def split_landed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -78,7 +78,7 @@ def customer_months_of(shipments: str) -> str:
     GROUP BY ALL"""
 
 
-def parsed_lines(dataset: str, schema: StructType) -> str:
+def parsed_lines(dataset: str, schema: StructType, keep: str = "file_name") -> str:
     """The landed lines of a dataset, split into fields by a regular expression."""
     time = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{3})?Z?"
     spellings = {
@@ -96,10 +96,10 @@ def parsed_lines(dataset: str, schema: StructType) -> str:
             faults.append(f"(f[{place}] != '' AND {value} IS NULL)")
         values.append(f"{value} AS {field.name}")
     return rf"""
-    SELECT file_name, {", ".join(values)},
+    SELECT {keep}, {", ".join(values)},
            if({" OR ".join(faults)}, line_text, NULL) AS corrupt_line
     FROM (
-        SELECT file_name, line_text, [
+        SELECT {keep}, line_text, [
             CASE WHEN x = '' THEN NULL
                  WHEN x LIKE '"%"' THEN regexp_replace(x[2:-2], '\\(["\\])', '\1', 'g')
                  ELSE x END

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from quayflow.layouts import CUSTOMER, EVENT, LANE, LAYOUTS, Layout
 from quayflow.operators.reports import labelled, stack
 from quayflow.plans.incremental.batches import merge_pending, silver_and_pending
-from quayflow.plans.layers.bronze import BRONZE_TABLES
 from quayflow.plans.layers.gold import customer_monthly_kpis, lane_kpis, latest_event_status
 from quayflow.plans.layers.silver import (
     SHIPMENT_KEY,
@@ -29,6 +28,7 @@ from quayflow.plans.layers.silver import (
 from quayflow.plans.quality.checks import weight_and_duplicate_counts
 from quayflow.plans.warehouse.exchange import cast_to_layout
 from quayflow.runtime import concurrently
+from quayflow.schemas import BRONZE_TABLES
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 from quayflow.sources.tables import Table
@@ -39,14 +39,17 @@ QUALITY_REPORT = "silver_quality_report"
 
 
 def derive(
-    table: Table, build: Callable[..., DataFrame], *upstream: Table, keys: Sequence[str] = ()
+    table: Table,
+    build: Callable[..., DataFrame],
+    *upstream: Table,
+    keys: Sequence[str] = (),
+    expected_bytes: int = 0,
 ) -> Table:
     """Replace ``table`` by ``build`` of the upstream tables' rows, unless it is up to date."""
     built_from = [parent.changed_at for parent in upstream]
     if table.notes.get("built_from") != built_from:
         rows = build(*[parent.read() for parent in upstream])
-        table.replace(rows, keys, {"built_from": built_from})
-        logger.info("Wrote %s", table.path)
+        table.replace(rows, keys, {"built_from": built_from}, expected_bytes)
     return table
 
 
@@ -85,12 +88,8 @@ def full_refresh(spark: SparkSession, source: str, namespace: str | None = None)
             *[partial(ingest, f"bronze_{name}") for name in ("shipments", "ports", "customers")]
         )
         shipments, customers = concurrently(
-            lambda: derive(
-                store.table(SILVER_SHIPMENTS), clean_shipments, snapshots, ports, keys=SHIPMENT_KEY
-            ),
-            lambda: derive(
-                store.table(SILVER_CUSTOMERS), current_customers, records, keys=["customer_id"]
-            ),
+            lambda: _derive_shipments(store, snapshots, ports),
+            lambda: _derive_customers(store, records),
         )
         concurrently(
             lambda: _report_quality(store, shipments),
@@ -147,6 +146,15 @@ def incremental_refresh(
     )
 
 
+def _derive_shipments(store: Namespace, snapshots: Table, ports: Table) -> Table:
+    table, size = store.table(SILVER_SHIPMENTS), snapshots.size
+    return derive(table, clean_shipments, snapshots, ports, keys=SHIPMENT_KEY, expected_bytes=size)
+
+
+def _derive_customers(store: Namespace, records: Table) -> Table:
+    return derive(store.table(SILVER_CUSTOMERS), current_customers, records, keys=["customer_id"])
+
+
 def _dimensions(inputs: Inputs, store: Namespace, reread: bool) -> list[Table]:
     """The stored ports and current customers, taken from the input if missing or ``reread``."""
 
@@ -154,11 +162,9 @@ def _dimensions(inputs: Inputs, store: Namespace, reread: bool) -> list[Table]:
         table = store.table(name)
         return table if table.exists and not reread else table.replace(inputs[BRONZE_TABLES[name]])
 
-    def customers() -> Table:
-        table = store.table(SILVER_CUSTOMERS)
-        return derive(table, current_customers, bronze("bronze_customers"), keys=["customer_id"])
-
-    return concurrently(lambda: bronze("bronze_ports"), customers)
+    return concurrently(
+        lambda: bronze("bronze_ports"), lambda: _derive_customers(store, bronze("bronze_customers"))
+    )
 
 
 def _report_quality(store: Namespace, shipments: Table) -> None:

@@ -11,9 +11,11 @@ from quayflow.functions.times import hours_between
 from quayflow.operators.joins import join_dimension
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.rules import Check, Listed, Rule, keep_valid
+from quayflow.runtime import estimated_bytes
+from quayflow.schemas import SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
-from quayflow.sources.namespace import Namespace
-from quayflow.sources.tables import Notes, Table
+from quayflow.sources.namespace import Namespace, find_table
+from quayflow.sources.tables import Table
 
 SILVER_SHIPMENTS = "silver_shipments"
 SILVER_CUSTOMERS = "silver_customers"
@@ -65,12 +67,32 @@ def silver_from_raw(inputs: Inputs) -> DataFrame:
     return clean_shipments(inputs["raw_shipments"], inputs["raw_ports"])
 
 
-def stored_silver(inputs: Inputs, store: Namespace, notes: Notes | None = None) -> Table:
+def rebuild_silver(inputs: Inputs, table: Table) -> Table:
+    """Replace ``table`` with the silver shipments of the raw tables, laid out for merges."""
+    size = estimated_bytes(inputs["raw_shipments"])
+    return table.replace(silver_from_raw(inputs), SHIPMENT_KEY, expected_bytes=size)
+
+
+def stored_silver(inputs: Inputs, store: Namespace) -> Table:
     """The namespace's silver shipments, first built from the raw tables if there are none."""
     silver = store.table(SILVER_SHIPMENTS)
-    if not silver.exists:
-        silver.replace(silver_from_raw(inputs), SHIPMENT_KEY, notes)
-    return silver
+    return silver if silver.exists else rebuild_silver(inputs, silver)
+
+
+def read_silver(inputs: Inputs, store: Namespace | None = None) -> DataFrame:
+    """The silver shipments that KPIs, reports and models are made from.
+
+    The table of a lake source or of ``store`` is preferred: it has the merged updates, and it is
+    already clean. Without one, the shipments are derived from the raw tables.
+    """
+    table = find_table(SILVER_SHIPMENTS, inputs.lake, store)
+    return table.read().select(*SHIPMENT_COLUMNS) if table else silver_from_raw(inputs)
+
+
+def read_customers(inputs: Inputs, store: Namespace | None = None) -> DataFrame:
+    """The silver customers, stored or derived as in :func:`read_silver`."""
+    table = find_table(SILVER_CUSTOMERS, inputs.lake, store)
+    return table.read() if table else current_customers(inputs["raw_customers"])
 
 
 def shipment_measures() -> dict[str, Column]:
@@ -113,7 +135,7 @@ def enrich(shipments: DataFrame, ports: DataFrame, customers: DataFrame) -> Data
 def silver_shipments(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Replace the silver table with each shipment's latest valid snapshot."""
     table = Namespace(spark, namespace).table(SILVER_SHIPMENTS)
-    return table.replace(silver_from_raw(Inputs(spark, source)), SHIPMENT_KEY).read()
+    return rebuild_silver(Inputs(spark, source), table).read()
 
 
 def silver_customers(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
@@ -126,5 +148,4 @@ def silver_customers(spark: SparkSession, source: str, namespace: str | None = N
 def enrich_shipments(spark: SparkSession, source: str) -> DataFrame:
     """Give each silver shipment its regions, customer attributes and KPI measures."""
     inputs = Inputs(spark, source)
-    customers = current_customers(inputs["raw_customers"])
-    return enrich(silver_from_raw(inputs), inputs["raw_ports"], customers)
+    return enrich(read_silver(inputs), inputs["raw_ports"], read_customers(inputs))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import hours_between, wall_clock
-from quayflow.plans.layers.silver import silver_from_raw
+from quayflow.plans.layers.silver import read_silver
 from quayflow.plans.models.regression import fit_and_predict
 from quayflow.runtime import materialize
 from quayflow.sources.inputs import Inputs
@@ -47,7 +47,7 @@ def bookings(shipments: DataFrame) -> DataFrame:
 
 def _past_and_future(spark: SparkSession, source: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
     # Training makes several passes, and none of them should have to clean the shipments again.
-    rows = materialize(bookings(silver_from_raw(Inputs(spark, source))))
+    rows = materialize(bookings(read_silver(Inputs(spark, source))))
     past = F.col("planned_departure_ts") < wall_clock(cutoff)
     return rows.where(past), rows.where(~past)
 
@@ -97,11 +97,13 @@ def expected_shipment_cost(spark: SparkSession, source: str, cutoff: date = CUTO
     distance is inferred from the planned sailing time, to spare such shipments a false alarm.
     """
     past, future = _past_and_future(spark, source, cutoff)
-    speed = past.selectExpr("approx_percentile(try_divide(distance_km, planned_hours), 0.5)").first()
-    distance = F.coalesce("distance_km", F.col("planned_hours") * F.lit(speed[0]).cast("double"))
+    usual_speed = F.percentile_approx(F.try_divide("distance_km", "planned_hours"), 0.5)
+    (speed,) = past.agg(usual_speed).first()
+    distance = F.coalesce("distance_km", F.col("planned_hours") * F.lit(speed).cast("double"))
     sizes = {"log_distance": F.log(distance), "log_distance_squared": F.log(distance) ** 2}
+    measured = past.where("distance_km IS NOT NULL")
     scored = fit_and_predict(
-        past.where("distance_km IS NOT NULL").withColumns({**sizes, "label": F.log("total_cost_usd")}),
+        measured.withColumns({**sizes, "label": F.log("total_cost_usd")}),
         future.withColumns(sizes),
         categories=PRODUCT,
         numbers=[*sizes, "weight_kg", *SEASON],

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayflow.functions.times import month_number
 from quayflow.plans.insights.lanes import PORT_PAIR
-from quayflow.plans.layers.silver import silver_from_raw
+from quayflow.plans.layers.silver import read_silver
 from quayflow.plans.models.bookings import CUTOFF
 from quayflow.runtime import materialize
 from quayflow.sources.inputs import Inputs
@@ -51,7 +51,7 @@ def lane_volume_forecast(
     first_month = F.lit(cutoff.replace(day=1))
     step = (month_number("planned_departure_ts") - month_number(first_month)).alias("step")
     volumes = materialize(
-        silver_from_raw(Inputs(spark, source))
+        read_silver(Inputs(spark, source))
         .groupBy(*PORT_PAIR, step)
         .count()
         .where(F.col("step") < months)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.functions.conversions import is_finite
-from quayflow.plans.layers.silver import silver_from_raw
+from quayflow.plans.layers.silver import read_silver
 from quayflow.runtime import cached, concurrently, materialize
 from quayflow.sources.inputs import Inputs
 
@@ -37,7 +37,7 @@ def customer_clusters(spark: SparkSession, source: str, clusters: int = 4) -> Da
     Volume counts by its logarithm and all three are scaled to the same spread, so that neither
     the few giant customers nor the unit of a measure decides the grouping.
     """
-    habits = materialize(shipping_habits(silver_from_raw(Inputs(spark, source))))
+    habits = materialize(shipping_habits(read_silver(Inputs(spark, source))))
     # k-means fails when it is asked for more groups than there are different customers.
     groups = habits.drop("customer_id").distinct().limit(clusters).count()
     if groups < 2:

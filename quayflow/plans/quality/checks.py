@@ -72,7 +72,11 @@ def dq_required_nulls(spark: SparkSession, source: str) -> DataFrame:
         return labelled(census, table_name=name)
 
     return stack(map(required_census, RAW_TABLES)).selectExpr(
-        "table_name", "column_name", "row_count AS checked", "null_count", "null_count = 0 AS passed"
+        "table_name",
+        "column_name",
+        "row_count AS checked",
+        "null_count",
+        "null_count = 0 AS passed",
     )
 
 

@@ -10,7 +10,7 @@ from quayflow.operators.latest import latest_per_key
 from quayflow.operators.merge import changed_columns
 from quayflow.operators.reports import stack
 from quayflow.operators.rules import Check, Listed, Rule, rule_report
-from quayflow.plans.layers.silver import SHIPMENT_KEY, silver_from_raw
+from quayflow.plans.layers.silver import SHIPMENT_KEY, read_silver
 from quayflow.schemas import SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
 
@@ -64,7 +64,7 @@ def dq_consistency_report(spark: SparkSession, source: str) -> DataFrame:
     the delivery rate and an arrival before departure shortens the mean transit time.
     """
     inputs = Inputs(spark, source)
-    return rule_report(silver_from_raw(inputs), consistency_rules(inputs["raw_customers"]))
+    return rule_report(read_silver(inputs), consistency_rules(inputs["raw_customers"]))
 
 
 def dq_unknown_customers(spark: SparkSession, source: str) -> DataFrame:
@@ -74,7 +74,7 @@ def dq_unknown_customers(spark: SparkSession, source: str) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     business = (
-        silver_from_raw(inputs)
+        read_silver(inputs)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("shipments"),

@@ -161,3 +161,20 @@ FROM deliveries later ASOF JOIN deliveries earlier
     ON earlier.shipment_id = later.shipment_id AND earlier.updated_at = later.updated_at
     AND later.batch_date > earlier.batch_date
 WHERE changed_columns != ''"""
+
+DAILY_FEED_VOLUMES = """
+WITH days AS (
+    SELECT feed, day, count(*) AS row_count
+    FROM (SELECT 'raw_shipments' AS feed, updated_at::DATE AS day FROM raw_shipments
+          UNION ALL SELECT 'raw_events', event_ts::DATE FROM raw_events)
+    WHERE day IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT d.feed, d.day, d.row_count,
+           if(d.day - min(e.day) >= 28,
+              coalesce(sum(e.row_count) FILTER (d.day - e.day <= 28), 0) / 28, NULL) AS usual_rows,
+           (d.day - max(e.day) - 1)::INT AS silent_days_before
+    FROM days d LEFT JOIN days e ON e.feed = d.feed AND e.day < d.day
+    GROUP BY d.feed, d.day, d.row_count)
+SELECT *, CASE WHEN row_count > usual_rows * 2 THEN 'surge'
+               WHEN row_count < usual_rows / 2 THEN 'drop' END AS alert
+FROM compared"""

@@ -12,8 +12,8 @@ from quayflow.layouts import CUSTOMER, LAYOUTS, Layout
 from quayflow.operators.compare import compare_tables
 from quayflow.operators.reports import labelled, stack
 from quayflow.operators.rules import with_faults
-from quayflow.plans.layers.gold import customer_monthly_kpis, gold_from_raw
-from quayflow.plans.layers.silver import cleaning_rules, current_customers, stored_silver
+from quayflow.plans.layers.gold import gold_rows
+from quayflow.plans.layers.silver import cleaning_rules, stored_silver
 from quayflow.plans.warehouse.exchange import export_stage, load_stage
 from quayflow.runtime import concurrently
 from quayflow.sources.inputs import Inputs
@@ -56,7 +56,7 @@ def layer_reconciliation(
     silver = stored_silver(inputs, store).read()
     gold = store.table(CUSTOMER.table)
     if not gold.exists:
-        gold.replace(customer_monthly_kpis(silver, current_customers(inputs["raw_customers"])))
+        gold.replace(gold_rows(CUSTOMER, inputs, store))
     return reconcile(inputs["raw_shipments"], inputs["raw_ports"], silver, gold.read())
 
 
@@ -73,7 +73,7 @@ def warehouse_reconciliation(
     def compare(layout: Layout) -> DataFrame:
         gold, loaded = store.table(layout.table), store.warehouse.table(layout.table)
         if not gold.exists:
-            gold.replace(gold_from_raw(inputs, layout.table))
+            gold.replace(gold_rows(layout, inputs, store))
         if not loaded.exists:
             loaded = load_stage(store, export_stage(store, layout.stage, gold.read()), layout)
         verdict = compare_tables(gold.read(), loaded.read(), layout.keys)

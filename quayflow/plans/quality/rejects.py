@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.operators.merge import with_previous
 from quayflow.operators.rules import quarantine, with_faults
+from quayflow.plans.incremental.batches import merge_later_snapshots
 from quayflow.plans.layers.silver import (
     SHIPMENT_KEY,
     clean_shipments,
     cleaning_rules,
     stored_silver,
 )
-from quayflow.runtime import concurrently, materialize
+from quayflow.runtime import concurrently
 from quayflow.schemas import SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
@@ -48,14 +48,7 @@ def quarantine_replay(spark: SparkSession, source: str, namespace: str | None =
 
     ports = listed.union(inputs["port_additions"])
     snapshots = held.read().select(*SHIPMENT_COLUMNS)
-    released = clean_shipments(snapshots, ports)
-    versions = silver.read_for(released).select(*SHIPMENT_KEY, "updated_at")
-    changes = materialize(
-        with_previous(released, versions, SHIPMENT_KEY)
-        .where("previous IS NULL OR updated_at > previous.updated_at")
-        .selectExpr(*SHIPMENT_COLUMNS, "if(previous IS NULL, 'insert', 'update') AS action")
-    )
-    silver.upsert(changes.drop("action"))
+    changes = merge_later_snapshots(silver, clean_shipments(snapshots, ports))
     _fill_quarantine(held, snapshots, ports)
     return changes
 

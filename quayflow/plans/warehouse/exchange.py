@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 
 from quayflow.layouts import CUSTOMER, EVENT, LANE, LAYOUTS, Kind, Layout
 from quayflow.operators.joins import join_null_safe
-from quayflow.operators.reports import stack
+from quayflow.operators.reports import labelled, stack
 from quayflow.plans.incremental.batches import merge_pending_at_once
-from quayflow.plans.layers.gold import gold_from_raw, lane_aggregates, lane_kpis, with_measures
+from quayflow.plans.layers.gold import (
+    gold_rows,
+    lane_aggregates,
+    lane_kpis,
+    rebuild_gold,
+    with_measures,
+)
 from quayflow.plans.layers.silver import stored_silver, with_regions
 from quayflow.runtime import concurrently
 from quayflow.sources.inputs import Inputs
-from quayflow.sources.namespace import Namespace
+from quayflow.sources.namespace import Namespace, find_table
 from quayflow.sources.tables import DELETED, Changes, Notes, Table
 
 LANE_CHANGES_STAGE = "lane_changes"
@@ -68,30 +74,34 @@ def load_stage(store: Namespace, folder: str, layout: Layout, notes: Notes | Non
     return store.warehouse.table(layout.table).replace(typed, layout.keys, notes)
 
 
+def control_totals(staged: DataFrame) -> DataFrame:
+    """One row to check a load against: rows, columns and, where staged, shipments and spend."""
+    totals = {
+        "shipments": F.coalesce(F.sum("shipments"), F.lit(0)),
+        "total_spend_usd": F.sum("total_spend_usd"),
+    }
+    return staged.agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(staged.columns)).alias("column_count"),
+        *[total.alias(name) for name, total in totals.items() if name in staged.columns],
+    )
+
+
 def export_gold_stages(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Build the three gold tables, export each to its stage, and store control totals.
 
     The totals are measured on the exported files, for the warehouse to check its load against.
+    Their table also names the ``folder`` that each stage is to be fetched from.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
 
     def export(layout: Layout) -> DataFrame:
-        gold = store.table(layout.table).replace(gold_from_raw(inputs, layout.table))
-        staged = read_stage(spark, export_stage(store, layout.stage, gold.read()))
-        summed = [name for name in ("shipments", "total_spend_usd") if name in staged.columns]
-        totals = {
-            "shipments": "coalesce(sum(shipments), 0)",
-            "total_spend_usd": "sum(total_spend_usd)",
-        }
-        return staged.selectExpr(
-            f"'{layout.stage}' AS stage_name",
-            "count(*) AS row_count",
-            f"{len(staged.columns)} AS column_count",
-            *[f"{totals[name]} AS {name}" for name in summed],
-        )
+        folder = export_stage(store, layout.stage, rebuild_gold(layout, inputs, store).read())
+        staged = read_stage(spark, folder)
+        return labelled(control_totals(staged), stage_name=layout.stage, folder=folder)
 
     totals = stack(concurrently(*[partial(export, layout) for layout in LAYOUTS]))
-    return store.table(CONTROL_TOTALS).replace(totals).read()
+    return store.table(CONTROL_TOTALS).replace(totals).read().drop("folder")
 
 
 def warehouse_lane(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
@@ -102,7 +112,7 @@ def warehouse_lane(spark: SparkSession, source: str, namespace: str | None = Non
 def warehouse_customer_month(
     spark: SparkSession, source: str, namespace: str | None = None
 ) -> DataFrame:
-    """Carry the monthly customer KPIs into the warehouse. A month that is no date fails the load."""
+    """Carry the monthly customer KPIs to the warehouse. A month that is no date fails the load."""
     return _carry(spark, source, namespace, CUSTOMER)
 
 
@@ -114,9 +124,11 @@ def warehouse_latest_event(
 
 
 def _carry(spark: SparkSession, source: str, namespace: str | None, layout: Layout) -> DataFrame:
-    store = Namespace(spark, namespace)
-    folder = export_stage(store, layout.stage, gold_from_raw(Inputs(spark, source), layout.table))
-    return load_stage(store, folder, layout).read()
+    """Export and load the stored gold table. Without one, its rows are computed on the way."""
+    inputs, store = Inputs(spark, source), Namespace(spark, namespace)
+    gold = find_table(layout.table, inputs.lake, store)
+    rows = gold.read() if gold else gold_rows(layout, inputs, store)
+    return load_stage(store, export_stage(store, layout.stage, rows), layout).read()
 
 
 def lane_changes(shipments: DataFrame, changes: Changes, ports: DataFrame) -> DataFrame:
@@ -136,7 +148,7 @@ def apply_changes(table: Table, staged: DataFrame, layout: Layout, notes: Notes)
     """Apply staged upserts and deletes. Both set a state, so applying them again is harmless."""
     typed = cast_to_layout(staged, layout, keep=["action"])
     flagged = typed.withColumn(DELETED, F.expr("action = 'delete'")).drop("action")
-    return table.upsert(flagged, notes)
+    return table.upsert(flagged, notes=notes)
 
 
 def warehouse_lane_changes(

@@ -13,6 +13,7 @@ from quayflow.layouts import LAYOUTS, Layout
 from quayflow.operators.joins import join_dimension
 from quayflow.plans.warehouse.branch_loads import member, records_of, with_members, with_parsed
 from quayflow.runtime import concurrently, spread
+from quayflow.schemas import RELEASED_RECORDS
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 
@@ -63,7 +64,8 @@ def load_gate(spark: SparkSession, source: str, namespace: str | None = None) ->
     """Check the keys and value ranges of staged files, and release only those that pass.
 
     The verdicts are stored and returned. The records of passed files go to the table
-    ``gate_released`` and all records of the other files to ``gate_held``.
+    ``gate_released`` and all records of the other files to ``gate_held``. Stage loads that take the
+    namespace as their ``lake:`` source see the released records only.
     """
     records, store = records_of(Inputs(spark, source), *LAYOUTS), Namespace(spark, namespace)
     verdicts = store.table("gate_verdicts").replace(gate_verdicts(records)).read()
@@ -73,7 +75,7 @@ def load_gate(spark: SparkSession, source: str, namespace: str | None = None) ->
         store.table(table).replace(join_dimension(records, failed, FILE_KEY, how))
 
     concurrently(
-        lambda: sort_out("gate_released", "left_anti"), lambda: sort_out("gate_held", "left_semi")
+        lambda: sort_out(RELEASED_RECORDS, "left_anti"), lambda: sort_out("gate_held", "left_semi")
     )
     return verdicts
 

@@ -114,3 +114,14 @@ INPUT_TABLES = {
     "landing_lines": LANDING_LINES,
     "stage_records": STAGE_RECORDS,
 }
+
+# Each bronze table and the raw table that it copies.
+BRONZE_TABLES = {
+    "bronze_shipments": "raw_shipments",
+    "bronze_customers": "raw_customers",
+    "bronze_events": "raw_events",
+    "bronze_ports": "raw_ports",
+}
+
+# The table of the stage records that have passed the load gate.
+RELEASED_RECORDS = "gate_released"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,10 +25,17 @@ class Folder:
     def _child(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def location(self) -> str:
+        """The absolute path with its scheme, which means the same to a catalog as it does here."""
+        return self._fs.makeQualified(self._child("")).toString()
+
     def exists(self) -> bool:
         """Whether the path exists and is a folder."""
         return self._fs.isDirectory(self._child(""))
 
+    def contains(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def names(self) -> list[str]:
         """The names directly inside, none if there is no such folder."""
         if not self.exists():
@@ -47,13 +55,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make the file appear whole or not at all. Returns false if the name is taken."""
-        draft, final = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._fs.exists(final) and self._fs.rename(draft, final)
+        return not self.contains(name) and self._fs.rename(draft, self._child(name))
 
 
 class Journal:
@@ -63,14 +71,26 @@ class Journal:
         self._folder = Folder(spark, path)
 
     def last_number(self) -> int:
-        """The number of the newest entry, 0 if there is none."""
-        entries = [name for name in self._folder.names() if name.endswith(".json")]
-        return max((int(name.removesuffix(".json")) for name in entries), default=0)
+        """The number of the newest entry, 0 if there is none.
+
+        A stream adds an entry with every increment, so the series is bisected instead of listed.
+        """
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._lacks)
 
     def read(self, number: int) -> dict[str, Any]:
         """The entry ``number``. Entry 0 is empty."""
-        return json.loads(self._folder.read_text(f"{number:010}.json")) if number else {}
+        return json.loads(self._folder.read_text(_entry_name(number))) if number else {}
 
     def write(self, number: int, entry: dict[str, Any]) -> None:
-        if not self._folder.publish_text(f"{number:010}.json", json.dumps(entry, indent=1)):
+        if not self._folder.publish_text(_entry_name(number), json.dumps(entry, indent=1)):
             raise ConcurrentWriteError(f"Entry {number} of {self._folder.path} already exists.")
+
+    def _lacks(self, number: int) -> bool:
+        return not self._folder.contains(_entry_name(number))
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010}.json"

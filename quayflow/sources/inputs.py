@@ -2,56 +2,85 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.schemas import INPUT_TABLES
+from quayflow.schemas import BRONZE_TABLES, INPUT_TABLES, RELEASED_RECORDS
 from quayflow.sources.files import Folder
 from quayflow.sources.landing import LANDING_FOLDERS, landing_path, read_landing
+from quayflow.sources.namespace import Namespace
 
 CATALOG = "catalog:"
 LANDING = "landing:"
+LAKE = "lake:"
+
+# The stored table that stands for each input of a lake source.
+_LAKE_TABLES = {
+    **{raw: bronze for bronze, raw in BRONZE_TABLES.items()},
+    "stage_records": RELEASED_RECORDS,
+}
 
 
 class Inputs:
-    """The input tables at ``source``, which takes one of three forms.
+    """The input tables at ``source``, which takes one of four forms.
 
     * ``<folder>`` holds each table as ``<name>.parquet``, a file or a folder of files.
     * ``catalog:<database>`` names a database of the session's catalog.
     * ``landing:<folder>`` holds the four raw tables as CSV landing folders. A malformed record
       fails the read, since there is no quarantine to put it in.
+    * ``lake:<namespace>`` holds what earlier jobs stored. Its bronze tables are the raw tables,
+      and its stage records are those that the load gate released.
     """
 
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
         self.source = source.rstrip("/")
 
+    @property
+    def lake(self) -> Namespace | None:
+        """The namespace of a lake source."""
+        if self.source.startswith(LAKE):
+            return Namespace(self.spark, self.source.removeprefix(LAKE))
+        return None
+
     def __getitem__(self, name: str) -> DataFrame:
         schema = INPUT_TABLES[name]
         if self.source.startswith(CATALOG):
             return self.spark.table(self._catalog_name(name)).to(schema.toNullable())
         if self.source.startswith(LANDING):
-            root = self.source.removeprefix(LANDING)
-            path = landing_path(self.spark, root, LANDING_FOLDERS[name])
-            complaint = F.concat_ws(": ", F.lit("Malformed record"), "file_name", "corrupt_line")
-            well_formed = F.isnull(F.assert_true(F.isnull("corrupt_line"), complaint))
-            return read_landing(self.spark, path, schema).where(well_formed).select(*schema.names)
+            return self._read_landed(name)
+        if self.lake:
+            return self.lake.table(self._place_of(name, _LAKE_TABLES)).read()
         return self.spark.read.schema(schema).parquet(f"{self.source}/{name}.parquet")
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         """The table as a stream of its files, at most ``max_files`` of them per increment."""
+        if self.source.startswith((LANDING, LAKE)):
+            raise ValueError(f"The tables of {self.source} are replaced whole and make no stream.")
         reader = self.spark.readStream
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         if self.source.startswith(CATALOG):
             return reader.table(self._catalog_name(name)).to(INPUT_TABLES[name].toNullable())
-        if self.source.startswith(LANDING):
-            raise ValueError("CSV landing folders are replaced whole and cannot be streamed.")
         path = f"{self.source}/{name}.parquet"
         if not Folder(self.spark, path).exists():
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{self.source}/{{{name}.parquet}}"
         return reader.schema(INPUT_TABLES[name]).parquet(path)
 
+    def _read_landed(self, name: str) -> DataFrame:
+        schema, folder = INPUT_TABLES[name], self._place_of(name, LANDING_FOLDERS)
+        path = landing_path(self.spark, self.source.removeprefix(LANDING), folder)
+        complaint = F.concat_ws(": ", F.lit("Malformed record"), "file_name", "corrupt_line")
+        well_formed = F.isnull(F.assert_true(F.isnull("corrupt_line"), complaint))
+        return read_landing(self.spark, path, schema).where(well_formed).select(*schema.names)
+
+    def _place_of(self, name: str, places: Mapping[str, str]) -> str:
+        if name not in places:
+            raise LookupError(f"{self.source} has no {name}, only {', '.join(places)}.")
+        return places[name]
+
     def _catalog_name(self, name: str) -> str:
         return f"{self.source.removeprefix(CATALOG)}.{name}"

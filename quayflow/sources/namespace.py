@@ -64,10 +64,16 @@ class Namespace:
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         views = []
         for name, table in self.tables().items():
-            folder = table.compact().folders[0].replace("`", "``")
+            folder = Folder(self.spark, table.compact().folders[0]).location().replace("`", "``")
             columns = ", ".join(f"`{column}`" for column in table.schema.names)
             views.append(f"{database}.{name}")
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {views[-1]} AS SELECT {columns} FROM parquet.`{folder}`"
             )
         return views
+
+
+def find_table(name: str, *places: Namespace | None) -> Table | None:
+    """The table ``name`` in the first of ``places`` that has one."""
+    tables = (place.table(name) for place in places if place)
+    return next((table for table in tables if table.exists), None)

@@ -1,18 +1,21 @@
 """Parquet tables whose every change is all-or-nothing.
 
 Spark's built-in catalog can neither merge into a table nor replace one atomically. So a write
-goes to a new folder, and a journal entry then names the folders that make up the table. A job
-that stops before the entry leaves the table as it was. The entry also holds the job's *notes*,
+goes to a new folder, and a manifest then names the folders that make up the table. A job that
+stops before the manifest leaves the table as it was. The manifest also holds the job's *notes*,
 such as the last batch applied, so progress and data cannot disagree.
 
-A merge writes only its own rows, as a *patch* that hides older rows with the same key. Its cost
-follows the size of the batch and not that of the table. Patches are folded in as they pile up.
+A merge writes only its own rows, as a *patch* that hides the rows with the same key in the *base*.
+A large base is bucketed by key, so merges and reads shuffle the changed rows but never the table.
 """
 
 from __future__ import annotations
 
+import dataclasses
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +25,12 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from quayflow.operators.joins import broadcast_if_small, is_small, join_null_safe
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.merge import not_older, require_unique_keys
-from quayflow.operators.reports import empty_frame
+from quayflow.operators.reports import empty_frame, stack
+from quayflow.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from quayflow.sources.files import Folder, Journal
 
+logger = logging.getLogger(__name__)
+
 Notes = Mapping[str, Any]
 # Bytes by folder name.
 Sizes = dict[str, int]
@@ -32,11 +38,27 @@ Sizes = dict[str, int]
 DELETED = "_deleted"
 VERSION = "_version"
 JOURNAL = "_journal"
+# Patches, or small appended folders, are combined into one when there are more than this.
 MAX_PATCHES = 24
-# The table is rewritten once its patches exceed both this size and half of its other files.
+# The table is rewritten once its patches exceed both this size and half of its base.
 REWRITE_BYTES = 256 * 1024 * 1024
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """One version of a table. ``written`` are the folders with the rows that it brought."""
+
+    schema: Mapping[str, Any] | None = None
+    keys: Sequence[str] = ()
+    base: Sizes = field(default_factory=dict)
+    buckets: int = 0
+    patches: Sizes = field(default_factory=dict)
+    written: Sequence[str] = ()
+    notes: Notes = field(default_factory=dict)
+    changed_at: int = 0
+    replaced_at: int = 0
+
+
 class Changes(NamedTuple):
     """The rows that left a table and the rows that entered it. An update is in both."""
 
@@ -56,7 +78,7 @@ class Table:
         self.path = path
         self._journal = Journal(spark, f"{path}/{JOURNAL}")
         self.version = self._journal.last_number() if version is None else version
-        self._entry = self._journal.read(self.version)
+        self._manifest = Manifest(**self._journal.read(self.version))
 
     @property
     def exists(self) -> bool:
@@ -66,72 +88,58 @@ class Table:
     def schema(self) -> StructType:
         if not self.exists:
             raise LookupError(f"There is no table at {self.path}.")
-        return StructType.fromJson(self._entry["schema"])
+        return StructType.fromJson(self._manifest.schema)
 
     @property
     def keys(self) -> list[str]:
-        return self._entry.get("keys", [])
+        return list(self._manifest.keys)
 
     @property
     def notes(self) -> Notes:
-        return self._entry.get("notes", {})
+        return self._manifest.notes
 
     @property
     def changed_at(self) -> int:
         """The last version that wrote rows. Compaction doesn't count."""
-        return self._entry.get("changed_at", 0)
+        return self._manifest.changed_at
 
     @property
     def replaced_at(self) -> int:
         """The last version that started the table afresh."""
-        return self._entry.get("replaced_at", 0)
+        return self._manifest.replaced_at
 
     @property
     def folders(self) -> list[str]:
         """The Parquet folders that hold the rows, apart from patches."""
-        return [f"{self.path}/{name}" for name in self._base]
+        return [f"{self.path}/{name}" for name in self._manifest.base]
 
     @property
-    def is_compact(self) -> bool:
-        """Whether the table is one plain Parquet folder, which any engine can read."""
-        return len(self._base) == 1 and not self._patches
-
-    @property
-    def _base(self) -> Sizes:
-        return self._entry.get("base", {})
-
-    @property
-    def _patches(self) -> Sizes:
-        return self._entry.get("patches", {})
+    def size(self) -> int:
+        """Bytes in the files of this version."""
+        return sum(self._manifest.base.values()) + sum(self._manifest.patches.values())
 
     def at(self, version: int) -> Table:
         """The table as it was at an earlier version."""
         return Table(self.spark, self.path, version)
 
     def read(self) -> DataFrame:
-        rows = self._scan(self._base, self.schema)
-        if not self._patches:
-            return rows
-        patches = self._scan_patches(self._patches)
-        hidden = broadcast_if_small(patches.select(*self.keys))
-        return join_null_safe(rows, hidden, self.keys, "left_anti").union(self._surviving(patches))
-
-    def read_for(self, wanted: DataFrame) -> DataFrame:
-        """The rows to join with ``wanted`` by key: all that match, and possibly others.
-
-        If ``wanted`` is small enough to broadcast, the others are dropped as the table is scanned.
-        Otherwise the rows come out partitioned by key, ready for the join.
-        """
-        rows = self._scan_patches({**self._base, **self._patches})
-        keys = wanted.select(*self.keys)
-        if is_small(keys):
-            rows = join_null_safe(rows, F.broadcast(keys), self.keys, "left_semi")
-        return self._surviving(rows) if self._patches else rows.drop(DELETED, VERSION)
+        """All rows."""
+        if not self._manifest.patches:
+            return self._scan_base()
+        patches = self._scan_patches(self._manifest.patches)
+        untouched = self._join_base(broadcast_if_small(patches.select(*self.keys)), "left_anti")
+        return untouched.union(self._surviving(patches))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """Exactly the rows whose key occurs in ``wanted``."""
-        rows, keys = self.read_for(wanted), wanted.select(*self.keys)
-        return rows if is_small(keys) else join_null_safe(rows, keys, self.keys, "left_semi")
+        """The rows whose key occurs in ``wanted``."""
+        keys = wanted.select(*self.keys)
+        keys = F.broadcast(keys) if is_small(keys) else keys.distinct()
+        matching = self._join_base(keys, "left_semi")
+        if not self._manifest.patches:
+            return matching
+        patches = self._scan_patches(self._manifest.patches)
+        patched = join_null_safe(patches, keys, self.keys, "left_semi")
+        return self._surviving(stack([matching, patched]))
 
     def continues(self, version: int) -> bool:
         """Whether only appends and merges lie between ``version`` and this one."""
@@ -151,7 +159,7 @@ class Table:
         """The net effect of the writes after ``version``, which the table must continue."""
         written = self.written_since(version)
         if not self.keys:
-            return Changes(self._scan([], self.schema), written.drop(DELETED, VERSION))
+            return Changes(empty_frame(self.spark, self.schema), written.drop(DELETED, VERSION))
         return Changes(self.at(version).read_matching(written), self._surviving(written))
 
     def create(self, schema: StructType | str, keys: Sequence[str] = ()) -> Table:
@@ -159,13 +167,21 @@ class Table:
         if self.exists:
             return self
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self._start({}, declared, keys, None)
+        return self._start({}, declared, keys)
 
     def replace(
-        self, rows: DataFrame, keys: Sequence[str] = (), notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str] = (),
+        notes: Notes | None = None,
+        expected_bytes: int = 0,
     ) -> Table:
-        """Make ``rows`` the whole table and drop its old notes. Merges need unique ``keys``."""
-        return self._start(self._write(rows), rows.schema, keys, notes)
+        """Make ``rows`` the whole table and drop its old notes.
+
+        Merges need unique ``keys``. The table is bucketed by them if ``expected_bytes`` is large.
+        """
+        buckets = bucket_count(self.spark, expected_bytes) if keys else 0
+        return self._start(self._write(rows, keys, buckets), rows.schema, keys, notes, buckets)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Table:
         """Add rows to a table without keys. New columns are null in the rows already there."""
@@ -175,7 +191,8 @@ class Table:
             return self.replace(rows, notes=notes)
         schema = self._widened(rows)
         written = self._write(rows)
-        return self._change(written, schema, notes, base={**self._base, **written})
+        self._change(written, schema, notes, base=self._manifest.base | written)
+        return self._fold_appends()
 
     def merge(
         self, source: DataFrame, newer_by: Sequence[str] = (), notes: Notes | None = None
@@ -186,64 +203,91 @@ class Table:
         or repeated keys raises ``MergeSourceError`` before anything is written.
         """
         require_unique_keys(source, self.keys)
-        return self.upsert(source, notes, newer_by)
-
-    def merge_newest(
-        self, rows: DataFrame, order: Sequence[str], notes: Notes | None = None
-    ) -> Table:
-        """Keep for each key the greatest row by ``order`` among the stored one and ``rows``.
-
-        Repeating a call or changing the order of calls makes no difference to the outcome.
-        """
-        newest = latest_per_key(rows.dropna(subset=self.keys), self.keys, order)
-        return self.upsert(not_older(newest, self.read_for(rows), self.keys, order), notes)
+        return self.upsert(source, newer_by, notes)
 
     def upsert(
-        self, rows: DataFrame, notes: Notes | None = None, newer_by: Sequence[str] = ()
+        self, rows: DataFrame, newer_by: Sequence[str] = (), notes: Notes | None = None
     ) -> Table:
-        """Merge rows that are known to be unique by key, with null equal to null.
+        """Like :meth:`merge`, for rows that are known to be unique by key. Null equals null.
 
         If they have a column ``DELETED``, the keys where it is true are removed instead.
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to merge on.")
         if newer_by:
-            rows = not_older(rows, self.read_for(rows), self.keys, newer_by)
+            rows = not_older(rows, self.read_matching(rows), self.keys, newer_by)
         schema = self._widened(rows.drop(DELETED))
         written = self._write(rows.selectExpr("*", f"{self.version + 1}L AS {VERSION}"))
-        if not self._base and not self._patches and DELETED not in rows.columns:
+        if not self._manifest.base and not self._manifest.patches and DELETED not in rows.columns:
             return self._change(written, schema, notes, base=written)
-        self._change(written, schema, notes, patches={**self._patches, **written})
+        self._change(written, schema, notes, patches=self._manifest.patches | written)
         return self._fold_patches()
 
+    def merge_newest(
+        self, rows: DataFrame, order: Sequence[str], notes: Notes | None = None
+    ) -> Table:
+        """Keep for each key the greatest row by ``order`` among the stored one and ``rows``.
+
+        Repeating a call or changing the order of calls makes no difference to the outcome.
+        """
+        newest = latest_per_key(rows.dropna(subset=self.keys), self.keys, order)
+        winners = not_older(newest, self.read_matching(rows), self.keys, order)
+        return self.upsert(winners, notes=notes)
+
     def compact(self) -> Table:
-        """Rewrite the table as one plain folder. Its rows and notes stay the same."""
-        if self.is_compact:
+        """Rewrite the table as one Parquet folder, which any engine can read."""
+        if len(self._manifest.base) == 1 and not self._manifest.patches:
             return self
-        return self._commit(base=self._write(self.read()), patches={}, written=[])
+        buckets = bucket_count(self.spark, self.size) if self.keys else 0
+        base = self._write(self.read(), self.keys, buckets)
+        return self._commit(base=base, buckets=buckets, patches={}, written=[])
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of failed writes. Clearing them is left to the owner."""
-        used = {JOURNAL, *self._base, *self._patches}
+        used = {JOURNAL, *self._manifest.base, *self._manifest.patches}
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name not in used]
 
     def _fold_patches(self) -> Table:
-        if sum(self._patches.values()) > max(REWRITE_BYTES, sum(self._base.values()) / 2):
+        base, patches = self._manifest.base, self._manifest.patches
+        if sum(patches.values()) > max(REWRITE_BYTES, sum(base.values()) / 2):
             return self.compact()
-        if len(self._patches) > MAX_PATCHES:
-            newest = latest_per_key(self._scan_patches(self._patches), self.keys, [VERSION])
-            return self._commit(patches=self._write(newest), written=[])
-        return self
+        if len(patches) <= MAX_PATCHES:
+            return self
+        newest = latest_per_key(self._scan_patches(patches), self.keys, [VERSION])
+        return self._commit(patches=self._write(newest), written=[])
+
+    def _fold_appends(self) -> Table:
+        large = {name: size for name, size in self._manifest.base.items() if size > REWRITE_BYTES}
+        small = [name for name in self._manifest.base if name not in large]
+        if len(small) <= MAX_PATCHES:
+            return self
+        return self._commit(base=large | self._write(self._scan(small, self.schema)), written=[])
 
     def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
 
+    def _scan_base(self) -> DataFrame:
+        buckets = self._manifest.buckets
+        if buckets:
+            return read_bucketed(self.spark, self.folders[0], self.schema, self.keys, buckets)
+        return self._scan(self._manifest.base, self.schema)
+
     def _scan_patches(self, folders: Collection[str]) -> DataFrame:
-        schema = self.schema.add(DELETED, BooleanType()).add(VERSION, LongType())
-        return self._scan(folders, schema)
+        return self._scan(folders, self.schema.add(DELETED, BooleanType()).add(VERSION, LongType()))
+
+    def _join_base(self, keys: DataFrame, how: str) -> DataFrame:
+        base = self._scan_base()
+        if not self._manifest.buckets:
+            return join_null_safe(base, keys, self.keys, how)
+        # Only plain equality can use the buckets, so rows with a null in their key go separately.
+        # File statistics spare that second scan nearly all of its reading.
+        whole = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
+        in_buckets = base.where(whole).join(keys, self.keys, how).select(*base.columns)
+        with_nulls = join_null_safe(base.where(~whole), keys.where(~whole), self.keys, how)
+        return in_buckets.union(with_nulls)
 
     def _surviving(self, patches: DataFrame) -> DataFrame:
         newest = latest_per_key(patches, self.keys, [VERSION])
@@ -251,29 +295,38 @@ class Table:
 
     def _widened(self, rows: DataFrame) -> StructType:
         schema = self.schema
-        for field in rows.schema.toNullable():
-            if field.name not in schema.names:
-                schema.add(field)
-            elif field.dataType != schema[field.name].dataType:
+        for column in rows.schema.toNullable():
+            if column.name not in schema.names:
+                schema.add(column)
+            elif column.dataType != schema[column.name].dataType:
                 raise TypeError(
-                    f"Column {field.name} of {self.path} is "
-                    f"{schema[field.name].dataType.simpleString()}, "
-                    f"not {field.dataType.simpleString()}."
+                    f"Column {column.name} of {self.path} is "
+                    f"{schema[column.name].dataType.simpleString()}, "
+                    f"not {column.dataType.simpleString()}."
                 )
         return schema
 
-    def _write(self, rows: DataFrame) -> Sizes:
+    def _write(self, rows: DataFrame, keys: Sequence[str] = (), buckets: int = 0) -> Sizes:
         name = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{name}")
+        if buckets:
+            write_bucketed(rows, f"{self.path}/{name}", keys, buckets)
+        else:
+            rows.write.parquet(f"{self.path}/{name}")
         return {name: Folder(self.spark, self.path).size(name)}
 
     def _start(
-        self, base: Sizes, schema: StructType, keys: Sequence[str], notes: Notes | None
+        self,
+        base: Sizes,
+        schema: StructType,
+        keys: Sequence[str],
+        notes: Notes | None = None,
+        buckets: int = 0,
     ) -> Table:
         return self._commit(
             schema=schema.toNullable().jsonValue(),
             keys=list(keys),
             base=base,
+            buckets=buckets,
             patches={},
             written=list(base),
             notes=dict(notes or {}),
@@ -293,7 +346,8 @@ class Table:
         )
 
     def _commit(self, **changed: Any) -> Table:
-        entry = {**self._entry, **changed}
-        self._journal.write(self.version + 1, entry)
-        self.version, self._entry = self.version + 1, entry
+        manifest = dataclasses.replace(self._manifest, **changed)
+        self._journal.write(self.version + 1, dataclasses.asdict(manifest))
+        self.version, self._manifest = self.version + 1, manifest
+        logger.info("Committed version %d of %s", self.version, self.path)
         return self

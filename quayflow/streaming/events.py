@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from quayflow.functions.times import hours_between, wall_clock
 from quayflow.layouts import EVENT
 from quayflow.operators.joins import join_dimension, join_null_safe, keep_listed
-from quayflow.operators.merge import with_previous
-from quayflow.plans.layers.gold import as_event_status
+from quayflow.operators.merge import upsert, with_previous
+from quayflow.plans.layers.gold import EVENT_ORDER, as_event_status
+from quayflow.plans.layers.silver import SHIPMENT_KEY
+from quayflow.runtime import cached
 from quayflow.schemas import EVENTS
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
@@ -23,7 +25,7 @@ OVERDUE_AFTER = timedelta(hours=720)
 LIVE_EVENT_STATUS = "live_event_status"
 SEEN_SCANS = "seen_port_scans"
 PORT_ACTIVITY = "port_activity"
-VOYAGES = "voyages"
+AT_SEA = "shipments_at_sea"
 OVERDUE = "overdue_shipments"
 
 _ACTIVITY_KEY = ("port_code", "event_date")
@@ -39,42 +41,26 @@ _ACTIVITY_COUNTS = {
 def stream_latest_event_status(
     spark: SparkSession, source: str, namespace: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep each shipment's latest tracking event current. A late older scan changes nothing."""
+    """Keep each shipment's latest tracking event current. A late older scan changes nothing.
+
+    The stream's state settles which event is the latest, so the table is written but never read.
+    """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
     status = store.table(LIVE_EVENT_STATUS).create(EVENT.ddl, EVENT.keys)
-    order = [name for name in EVENT.columns if name not in EVENT.keys]
+    latest = (
+        inputs.stream("raw_events", pace.max_files)
+        .groupBy(*EVENT.keys)
+        .agg(F.max(F.struct(*EVENT_ORDER)).alias("latest"))
+        .select(*EVENT.keys, "latest.*")
+    )
 
     def handle(increment: Increment) -> None:
-        if increment.is_new_to(status):
-            status.merge_newest(as_event_status(increment.rows), order, increment.notes)
+        status.upsert(increment.rows, notes=increment.notes)
 
-    consume("stream_latest_event_status", inputs, "raw_events", store, pace, handle)
+    consume("stream_latest_event_status", as_event_status(latest), store, pace, handle)
     return status.read()
 
 
-def _unseen(scans: DataFrame, seen: Table) -> DataFrame:
-    fresh = scans.distinct()
-    if not seen.folders:
-        return fresh
-    # A redelivery has the time of its original, so only the increment's days need to be read.
-    days = [row[0] for row in scans.select("event_date").distinct().collect()]
-    earlier = seen.read().where(F.col("event_date").isin(days or [date.min]))
-    return join_null_safe(fresh, earlier, scans.columns, "left_anti")
-
-
-def _add_activity(activity: Table, scans: DataFrame, ports: DataFrame, seen_version: int) -> None:
-    counts = scans.groupBy(F.col("event_location_port").alias("port_code"), "event_date").agg(
-        *[F.expr(f"count_if({test}) AS {name}") for name, test in _ACTIVITY_COUNTS.items()]
-    )
-    described = join_dimension(counts, ports.select("port_code", "region").distinct(), ["port_code"])
-    running = with_previous(described, activity.read(), _ACTIVITY_KEY).selectExpr(
-        *_ACTIVITY_KEY,
-        "region",
-        *[f"{name} + coalesce(previous.{name}, 0) AS {name}" for name in _ACTIVITY_COUNTS],
-    )
-    activity.upsert(running, {"seen_version": seen_version})
-
-
 def stream_port_activity(
     spark: SparkSession, source: str, namespace: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
@@ -89,39 +75,57 @@ def stream_port_activity(
     activity = store.table(PORT_ACTIVITY).create(
         f"port_code string, event_date date, region string, {columns}", _ACTIVITY_KEY
     )
+    timed = (
+        inputs.stream("raw_events", pace.max_files)
+        .where("event_ts IS NOT NULL")
+        .withColumn("event_date", F.to_date("event_ts"))
+    )
 
     def handle(increment: Increment) -> None:
         ports = inputs["raw_ports"]
         if increment.is_new_to(seen):
-            timed = increment.rows.where("event_ts IS NOT NULL")
-            listed = keep_listed(timed, "event_location_port", ports.select("port_code"))
-            scans = listed.withColumn("event_date", F.to_date("event_ts"))
-            seen.append(_unseen(scans, seen), increment.notes)
-        counted = activity.notes.get("seen_version", 1)
+            scans = keep_listed(increment.rows, "event_location_port", ports.select("port_code"))
+            seen.append(_unseen(scans, seen).sortWithinPartitions("event_date"), increment.notes)
+        counted = activity.notes.get("seen_version", seen.replaced_at)
         if counted < seen.version:
             _add_activity(activity, seen.changes_since(counted).added, ports, seen.version)
 
-    consume("stream_port_activity", inputs, "raw_events", store, pace, handle)
+    consume("stream_port_activity", timed, store, pace, handle)
     return activity.read()
 
 
-def _advance_voyages(voyages: Table, increment: Increment) -> None:
-    newest = increment.rows.agg(F.max("event_ts")).first()[0]
-    clocks = [voyages.notes.get("clock"), newest and newest.isoformat(timespec="microseconds")]
-    scans = (
-        increment.rows.where("event_type IN ('Departed', 'Arrived', 'Delivered')")
-        .groupBy("shipment_id")
-        .agg(
-            F.expr("max(event_ts) FILTER (WHERE event_type = 'Departed') AS departed_ts"),
-            F.expr("max(event_ts) FILTER (WHERE event_type != 'Departed') AS landed_ts"),
-        )
+def _unseen(scans: DataFrame, seen: Table) -> DataFrame:
+    fresh = scans.distinct()
+    if not seen.folders:
+        return fresh
+    # A redelivery has the time of its original, so only the increment's days are looked up. The
+    # files are sorted by day, which lets Parquet skip the others.
+    days = [row.event_date for row in scans.select("event_date").distinct().collect()]
+    earlier = seen.read().where(F.col("event_date").isin(days))
+    return join_null_safe(fresh, earlier, scans.columns, "left_anti")
+
+
+def _add_activity(activity: Table, scans: DataFrame, ports: DataFrame, seen_version: int) -> None:
+    counts = scans.groupBy(F.col("event_location_port").alias("port_code"), "event_date").agg(
+        *[F.expr(f"count_if({test}) AS {name}") for name, test in _ACTIVITY_COUNTS.items()]
     )
-    advanced = with_previous(scans, voyages.read_for(scans), voyages.keys).selectExpr(
-        "shipment_id",
-        "greatest(departed_ts, previous.departed_ts) AS departed_ts",
-        "greatest(landed_ts, previous.landed_ts) AS landed_ts",
+    regions = ports.select("port_code", "region").distinct()
+    described = join_dimension(counts, regions, ["port_code"])
+    running = with_previous(described, activity.read(), _ACTIVITY_KEY).selectExpr(
+        *_ACTIVITY_KEY,
+        "region",
+        *[f"{name} + coalesce(previous.{name}, 0) AS {name}" for name in _ACTIVITY_COUNTS],
+    )
+    activity.upsert(running, notes={"seen_version": seen_version})
+
+
+def voyages_of(events: DataFrame) -> DataFrame:
+    """Per shipment: its latest scan, its latest departure, and its latest arrival or delivery."""
+    return events.groupBy(*SHIPMENT_KEY).agg(
+        F.max("event_ts").alias("scanned_ts"),
+        F.expr("max(if(event_type = 'Departed', event_ts, NULL)) AS departed_ts"),
+        F.expr("max(if(event_type IN ('Arrived', 'Delivered'), event_ts, NULL)) AS landed_ts"),
     )
-    voyages.upsert(advanced, {**increment.notes, "clock": max(filter(None, clocks), default=None)})
 
 
 def stream_overdue_shipments(
@@ -133,22 +137,33 @@ def stream_overdue_shipments(
 ) -> DataFrame:
     """Keep a list of the shipments that sailed long ago and have not been scanned as arrived.
 
-    The clock is the newest scan in the stream, never the machine's. Per shipment only the latest
-    departure and the latest arrival are kept, so an arrival clears its alert however late it is.
+    The clock is the newest scan in the stream, never the machine's. When it moves, shipments fall
+    due without a scan of their own, so the alerts are drawn afresh from a table of those at sea.
+    An arrival takes its shipment out of that table however late it comes.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
     departure = "shipment_id string, departed_ts timestamp_ntz"
-    voyages = store.table(VOYAGES).create(f"{departure}, landed_ts timestamp_ntz", ["shipment_id"])
+    at_sea = store.table(AT_SEA).create(departure)
     alerts = store.table(OVERDUE).create(f"{departure}, hours_at_sea double")
 
     def handle(increment: Increment) -> None:
-        if increment.is_new_to(voyages):
-            _advance_voyages(voyages, increment)
-        clock = wall_clock(voyages.notes["clock"])
-        at_sea = voyages.read().where("landed_ts IS NULL OR landed_ts < departed_ts")
-        overdue = at_sea.where(F.col("departed_ts") < clock - F.lit(overdue_after))
-        hours = hours_between("departed_ts", clock).alias("hours_at_sea")
-        alerts.replace(overdue.select("shipment_id", "departed_ts", hours))
-
-    consume("stream_overdue_shipments", inputs, "raw_events", store, pace, handle)
+        with cached(increment.rows) as voyages:
+            _update_at_sea(at_sea, voyages)
+        clock = wall_clock(at_sea.notes["clock"])
+        overdue = at_sea.read().where(F.col("departed_ts") < clock - F.lit(overdue_after))
+        alerts.replace(overdue.withColumn("hours_at_sea", hours_between("departed_ts", clock)))
+
+    voyages = voyages_of(inputs.stream("raw_events", pace.max_files))
+    consume("stream_overdue_shipments", voyages, store, pace, handle)
     return alerts.read()
+
+
+def _update_at_sea(at_sea: Table, voyages: DataFrame) -> None:
+    """Take in the new state of some ``voyages`` and move the clock. Repeating this is harmless."""
+    (newest,) = voyages.agg(F.max("scanned_ts")).first()
+    readings = [at_sea.notes.get("clock"), newest and newest.isoformat(timespec="microseconds")]
+    clock = max(filter(None, readings), default=None)
+    sailing = upsert(at_sea.read(), voyages, SHIPMENT_KEY).where(
+        "departed_ts IS NOT NULL AND (landed_ts IS NULL OR landed_ts < departed_ts)"
+    )
+    at_sea.replace(sailing.select(*at_sea.schema.names), notes={"clock": clock})

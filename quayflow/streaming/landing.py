@@ -42,7 +42,8 @@ def stream_bronze_ingest(
     def handle(increment: Increment) -> None:
         concurrently(*[partial(ingest, increment, dataset) for dataset in LANDED_DATASETS])
 
-    consume("stream_bronze_ingest", inputs, "landing_lines", store, pace, handle)
+    landed = inputs.stream("landing_lines", pace.max_files)
+    consume("stream_bronze_ingest", landed, store, pace, handle)
     lines = stack(
         labelled(table.read().select("file_name"), dataset=dataset, outcome=outcome)
         for outcome, tables in (("loaded", loaded), ("quarantined", held))

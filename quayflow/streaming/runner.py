@@ -7,10 +7,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 from quayflow.sources.tables import Notes, Table
 
+# Used unless the session says otherwise. Spark's default store keeps all state on the heap, where
+# a row for every shipment would not fit.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,7 +38,7 @@ DRAIN = Pace()
 
 @dataclass(frozen=True)
 class Increment:
-    """The rows of one micro-batch.
+    """The rows of one micro-batch or, for an aggregated stream, the groups that it updated.
 
     After a stop, Spark delivers the last increment again under the same ``number``. A write that
     must not happen twice checks :meth:`is_new_to` and commits :attr:`notes` with its rows.
@@ -52,22 +61,25 @@ class Increment:
 
 
 def consume(
-    job: str,
-    inputs: Inputs,
-    table: str,
-    store: Namespace,
-    pace: Pace,
-    handle: Callable[[Increment], object],
+    job: str, stream: DataFrame, store: Namespace, pace: Pace, handle: Callable[[Increment], object]
 ) -> None:
-    """Stream an input ``table`` into ``handle``, resuming where ``job`` last stopped."""
+    """Feed ``stream`` into ``handle``, resuming where ``job`` last stopped.
+
+    The handler of an aggregated stream must read every increment in full, even a repeated one,
+    because that is when Spark saves the state.
+    """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         handle(Increment(job, number, rows))
 
+    settings = stream.sparkSession.conf
+    for name, default in STATE_ON_DISK.items():
+        settings.set(name, settings.get(name, default))
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        inputs.stream(table, pace.max_files)
-        .writeStream.foreachBatch(on_batch)
+        stream.writeStream.outputMode("update")
+        .foreachBatch(on_batch)
         .option("checkpointLocation", store.checkpoint(job))
         .trigger(**trigger)
         .start()

@@ -10,7 +10,6 @@ from quayflow.operators.rules import quarantine, with_faults
 from quayflow.plans.incremental.batches import NEWEST
 from quayflow.plans.incremental.live_kpis import LiveKpis
 from quayflow.plans.layers.silver import (
-    SILVER_CUSTOMERS,
     current_customers,
     stored_silver,
     update_rules,
@@ -62,7 +61,8 @@ def stream_upsert(
     def handle(increment: Increment) -> None:
         _merge_increment(silver, increment, inputs["raw_ports"])
 
-    consume(_feeding("stream_upsert", silver), inputs, "shipment_updates", store, pace, handle)
+    updates = inputs.stream("shipment_updates", pace.max_files)
+    consume(_feeding("stream_upsert", silver), updates, store, pace, handle)
     return silver.read().select(*SHIPMENT_COLUMNS)
 
 
@@ -71,28 +71,25 @@ def stream_customer_monthly_kpis(
 ) -> DataFrame:
     """Keep silver and the monthly customer KPIs current from the stream of snapshots.
 
-    What a replaced snapshot contributed is taken back, and a month left empty is deleted.
+    What a replaced snapshot contributed is taken back, and a month left empty is deleted. A change
+    to a customer's record reaches all of their months when the job next starts.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
-    customers = store.table(SILVER_CUSTOMERS)
-    silver, _ = concurrently(
-        lambda: stored_silver(inputs, store),
-        lambda: customers.exists
-        or customers.replace(current_customers(inputs["raw_customers"]), ["customer_id"]),
-    )
+    silver = stored_silver(inputs, store)
     kpis = LiveKpis(
         store.table(LIVE_CUSTOMER_KPIS),
         CUSTOMER,
-        lambda months: with_customer(months, customers.read()),
+        lambda months: with_customer(months, current_customers(inputs["raw_customers"])),
     )
+    kpis.describe_again()
     kpis.follow(silver)
 
     def handle(increment: Increment) -> None:
         _merge_increment(silver, increment, inputs["raw_ports"])
         kpis.follow(silver)
 
-    job = _feeding("stream_customer_monthly_kpis", silver)
-    consume(job, inputs, "shipment_updates", store, pace, handle)
+    updates = inputs.stream("shipment_updates", pace.max_files)
+    consume(_feeding("stream_customer_monthly_kpis", silver), updates, store, pace, handle)
     return kpis.read()
 
 
@@ -111,14 +108,14 @@ def stream_quality_monitor(
         def count() -> None:
             if not increment.is_new_to(counts):
                 return
-            ones = with_faults(increment.rows, rules).selectExpr(
-                "batch_date", *[f"bigint({test}) AS {name}" for name, test in _QUALITY_COUNTS.items()]
-            )
+            tests = [f"bigint({test}) AS {name}" for name, test in _QUALITY_COUNTS.items()]
+            ones = with_faults(increment.rows, rules).selectExpr("batch_date", *tests)
             totals = [F.sum(name).alias(name) for name in _QUALITY_COUNTS]
             running = ones.union(counts.read()).groupBy("batch_date").agg(*totals)
             counts.replace(running, notes=increment.notes)
 
         concurrently(lambda: increment.append_once(held, quarantine(increment.rows, rules)), count)
 
-    consume("stream_quality_monitor", inputs, "shipment_updates", store, pace, handle)
+    updates = inputs.stream("shipment_updates", pace.max_files)
+    consume("stream_quality_monitor", updates, store, pace, handle)
     return counts.read()

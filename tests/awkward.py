@@ -229,7 +229,8 @@ def stage_records() -> list[dict[str, Any]]:
         return json.dumps({"customer_id": "C1", "month": value, "delivered_rate": "1.0"})
 
     def status(value: Any) -> str:
-        return json.dumps({"shipment_id": "S1", "latest_event_ts": value, "latest_event_notes": " "})
+        members = {"shipment_id": "S1", "latest_event_ts": value, "latest_event_notes": " "}
+        return json.dumps(members)
 
     return staged(
         {

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from quayflow.operators import joins
 from quayflow.runtime import build_session
+from quayflow.sources import tables
 from quayflow.sources.tables import Table
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
@@ -19,6 +20,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Many tiny jobs never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -77,6 +82,12 @@ def no_broadcast(setting: Callable[[str, str], None], monkeypatch: pytest.Monkey
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def bucketed(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat every table of known size as large enough for buckets."""
+    monkeypatch.setattr(tables, "bucket_count", lambda _spark, size: 16 if size else 0)
+
+
 @pytest.fixture
 def stop_before(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Make a job stop once: after writing a table's files, just before it commits them."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import date, datetime
@@ -127,6 +128,11 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def operators_of(result: DataFrame) -> list[str]:
+    """The names of the plan's operators, each after those that feed it."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(result), flags=re.MULTILINE)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Floats may differ by rounding error."""
     left, right = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
@@ -144,12 +150,16 @@ def assert_matches_sql(actual: DataFrame, source: str, sql: str) -> None:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     # Floats sort last, so that rounding error cannot change the order of rows with distinct keys.
-    places = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+    floating = [pa.types.is_floating(field.type) for field in table.schema]
+    places = sorted(range(table.num_columns), key=lambda place: floating[place])
+    rows = zip(*[column.to_pylist() for column in table.columns])
+    return sorted(rows, key=lambda row: [_null_first_nan_last(row[place]) for place in places])
 
-    def order(row: tuple) -> list[tuple]:
-        return [(0,) if row[i] is None else (2,) if row[i] != row[i] else (1, row[i]) for i in places]
 
-    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=order)
+def _null_first_nan_last(value: Any) -> tuple:
+    if value is None:
+        return (0,)
+    return (2,) if isinstance(value, float) and math.isnan(value) else (1, value)
 
 
 def _same_value(got: Any, wanted: Any) -> bool:

@@ -126,4 +126,5 @@ def test_replay_ends_where_a_rebuild_with_both_port_lists_would(spark, tmp_path,
     held = store.table("quarantine_shipments").read()
     assert rows_of(held, "shipment_id", "reasons") == [("half-healed", "bad_weight")]
     add_file(source, "raw_ports", [port("D")])
-    assert rows_of(store.table("silver_shipments").read()) == rows_of(silver_shipments(spark, source))
+    rebuilt = silver_shipments(spark, source)
+    assert rows_of(store.table("silver_shipments").read()) == rows_of(rebuilt)

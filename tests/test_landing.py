@@ -16,9 +16,8 @@ from tests.support import assert_same_rows, at, frame, rows_of
 
 PAIR = "first string, second string"
 troublesome_text = st.text(st.sampled_from(list('ab ,"\\\n\r\t#\x00é🚢')), max_size=6)
-text_pairs = st.lists(
-    st.tuples(st.none() | troublesome_text, st.none() | troublesome_text), min_size=150, max_size=200
-)
+text_or_null = st.none() | troublesome_text
+text_pairs = st.lists(st.tuples(text_or_null, text_or_null), min_size=150, max_size=200)
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)

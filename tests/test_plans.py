@@ -12,10 +12,10 @@ from quayflow import runtime
 from quayflow.jobs import AREAS, jobs_in
 from quayflow.layouts import LANE
 from quayflow.operators.sequences import in_sequence
-from quayflow.plans.layers.gold import gold_from_raw
+from quayflow.plans.layers.gold import gold_rows
 from quayflow.plans.layers.silver import enrich_shipments, silver_from_raw
 from quayflow.sources.inputs import Inputs
-from tests.support import plan_of, rows_of
+from tests.support import operators_of, plan_of, rows_of
 
 REPORTS = {
     name: job
@@ -25,10 +25,6 @@ REPORTS = {
 }
 
 
-def operators_of(result):
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(result), flags=re.MULTILINE)
-
-
 def test_silver_takes_one_shuffle_with_a_limit_on_each_side(spark, tiny):
     silver = silver_from_raw(Inputs(spark, tiny))
     steps = [name for name in operators_of(silver) if name in ("Exchange", "WindowGroupLimit")]
@@ -37,7 +33,7 @@ def test_silver_takes_one_shuffle_with_a_limit_on_each_side(spark, tiny):
 
 
 def test_lane_kpis_read_only_the_columns_they_use(spark, tiny):
-    plan = plan_of(gold_from_raw(Inputs(spark, tiny), LANE.table))
+    plan = plan_of(gold_rows(LANE, Inputs(spark, tiny)))
     for unused in ("customer_id", "container_type", "base_cost_usd", "status", "port_name"):
         assert unused not in plan
 
@@ -79,6 +75,13 @@ def test_hot_key_is_put_in_sequence_by_many_tasks(spark, setting, seconds):
     assert sum(positions) == sum(range(40_001))
 
 
+def test_ordinary_keys_are_put_in_sequence_with_one_shuffle_and_one_sort(spark, tiny):
+    snapshots = Inputs(spark, tiny)["shipment_updates"]
+    ordered = in_sequence(snapshots, ["shipment_id"], ["updated_at"], prefer=["batch_date"])
+    costly = [name for name in operators_of(ordered) if name in ("Scan", "Exchange", "Sort")]
+    assert costly == ["Scan", "Exchange", "Sort"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -13,8 +13,8 @@ from quayflow.plans.layers.silver import silver_shipments
 from quayflow.sources.namespace import Namespace
 from quayflow.streaming import events, expected_sql, landing, shipments
 from quayflow.streaming.runner import Pace
-from tests.awkward import awkward_tables
-from tests.support import add_file, assert_matches_sql, event, rows_of, write_inputs
+from tests.awkward import awkward_tables, raw_customers
+from tests.support import add_file, assert_matches_sql, event, rows_of, shipment, write_inputs
 
 # Each job with its input, its SQL, and the commit before which it is stopped. Where a job writes
 # several tables, that commit comes after another table has already taken the increment.
@@ -96,3 +96,16 @@ def test_stream_starts_over_when_silver_is_rebuilt(spark, awkward, namespace):
     silver_shipments(spark, awkward, namespace)
     silver = shipments.stream_upsert(spark, awkward, namespace)
     assert_matches_sql(silver, awkward, NEWEST_SHIPMENTS)
+
+
+def test_changed_customer_record_reaches_months_without_new_shipments(spark, tmp_path, namespace):
+    first_record, *later_records = raw_customers()
+    source = write_inputs(tmp_path, raw_shipments=[shipment("S1")], raw_customers=[first_record])
+
+    def described():
+        kpis = shipments.stream_customer_monthly_kpis(spark, source, namespace)
+        return rows_of(kpis, "customer_name", "segment", "shipments")
+
+    assert described() == [("Old Name", "SMB", 1)]
+    add_file(source, "raw_customers", later_records)
+    assert described() == [(' New, "Name"\n', None, 1)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayflow.operators.merge import MergeSourceError
 from quayflow.sources import tables
-from quayflow.sources.files import ConcurrentWriteError
+from quayflow.sources.files import ConcurrentWriteError, Journal
 from quayflow.sources.namespace import Namespace
 from quayflow.sources.tables import DELETED
 from tests.support import frame, rows_of
@@ -86,6 +86,24 @@ def test_append_adds_columns_but_never_retypes_them(spark, store):
         table.append(frame(spark, "time string", [("noon",)]))
 
 
+def test_small_appends_are_combined_without_changing_rows_or_history(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+    table = store.table("log")
+    for time in range(4):
+        table.append(frame(spark, SCHEMA, [("a", time)]), {"step": time})
+    assert len(table.folders) == 2
+    assert table.notes == {"step": 3}
+    assert rows_of(table.read(), "time") == [(0,), (1,), (2,), (3,)]
+    assert rows_of(table.changes_since(1).added, "time") == [(1,), (2,), (3,)]
+
+
+def test_journal_finds_its_last_entry(spark, namespace):
+    journal = Journal(spark, namespace)
+    for number in range(10):
+        assert journal.last_number() == number
+        journal.write(number + 1, {})
+
+
 def test_changes_cannot_be_followed_across_a_replacement(spark, table):
     table.replace(frame(spark, SCHEMA, START), ["key"])
     assert not table.continues(1)
@@ -101,7 +119,7 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, table, monkeypatch,
     for time in range(2, 7):
         keys = generator.sample(["a", "c", "d", "", None], 3)
         batch = [(key, time, generator.random() < 0.3) for key in keys]
-        table.upsert(frame(spark, f"{SCHEMA}, {DELETED} boolean", batch), {"step": time})
+        table.upsert(frame(spark, f"{SCHEMA}, {DELETED} boolean", batch), notes={"step": time})
         model = {key: value for key, value in model.items() if key not in keys}
         model |= {key: time for key, time, deleted in batch if not deleted}
         touched |= set(keys)
