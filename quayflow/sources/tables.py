@@ -124,11 +124,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows."""
-        if not self._manifest.patches:
+        patches = self._manifest.patches
+        if not patches:
             return self._scan_base()
-        patches = self._scan_patches(self._manifest.patches)
-        untouched = self._join_base(broadcast_if_small(patches.select(*self.keys)), "left_anti")
-        return untouched.union(self._surviving(patches))
+        hidden = broadcast_if_small(self._scan_patches(patches).select(*self.keys))
+        return self._join_base(hidden, "left_anti").union(self._outcome_of(patches))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``wanted``."""
@@ -139,7 +139,7 @@ class Table:
             return matching
         patches = self._scan_patches(self._manifest.patches)
         patched = join_null_safe(patches, keys, self.keys, "left_semi")
-        return self._surviving(stack([matching, patched]))
+        return _undeleted(latest_per_key(stack([matching, patched]), self.keys, [VERSION]))
 
     def continues(self, version: int) -> bool:
         """Whether only appends and merges lie between ``version`` and this one."""
@@ -150,17 +150,15 @@ class Table:
 
         Merged rows have the version that wrote them in the column ``VERSION``.
         """
-        if not self.continues(version):
-            raise ValueError(f"{self.path} has been replaced since version {version}.")
-        entries = [self._journal.read(number) for number in range(version + 1, self.version + 1)]
-        return self._scan_patches([name for entry in entries for name in entry["written"]])
+        return self._scan_patches(self._folders_since(version))
 
     def changes_since(self, version: int) -> Changes:
         """The net effect of the writes after ``version``, which the table must continue."""
-        written = self.written_since(version)
+        folders = self._folders_since(version)
+        written = self._scan(folders, self.schema)
         if not self.keys:
-            return Changes(empty_frame(self.spark, self.schema), written.drop(DELETED, VERSION))
-        return Changes(self.at(version).read_matching(written), self._surviving(written))
+            return Changes(empty_frame(self.spark, self.schema), written)
+        return Changes(self.at(version).read_matching(written), self._outcome_of(folders))
 
     def create(self, schema: StructType | str, keys: Sequence[str] = ()) -> Table:
         """Start the table without rows, unless it exists."""
@@ -289,9 +287,15 @@ class Table:
         with_nulls = join_null_safe(base.where(~whole), keys.where(~whole), self.keys, how)
         return in_buckets.union(with_nulls)
 
-    def _surviving(self, patches: DataFrame) -> DataFrame:
-        newest = latest_per_key(patches, self.keys, [VERSION])
-        return newest.where(f"{DELETED} IS NOT TRUE").drop(DELETED, VERSION)
+    def _outcome_of(self, patches: Collection[str]) -> DataFrame:
+        rows = self._scan_patches(patches)
+        return _undeleted(latest_per_key(rows, self.keys, [VERSION]) if len(patches) > 1 else rows)
+
+    def _folders_since(self, version: int) -> list[str]:
+        if not self.continues(version):
+            raise ValueError(f"{self.path} has been replaced since version {version}.")
+        entries = [self._journal.read(number) for number in range(version + 1, self.version + 1)]
+        return [name for entry in entries for name in entry["written"]]
 
     def _widened(self, rows: DataFrame) -> StructType:
         schema = self.schema
@@ -351,3 +355,7 @@ class Table:
         self.version, self._manifest = self.version + 1, manifest
         logger.info("Committed version %d of %s", self.version, self.path)
         return self
+
+
+def _undeleted(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED, VERSION)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from quayflow.runtime import default_settings
 from quayflow.sources.namespace import Namespace
 from quayflow.sources.tables import Notes, Table
 
@@ -72,18 +73,15 @@ def consume(
     def on_batch(rows: DataFrame, number: int) -> None:
         handle(Increment(job, number, rows))
 
-    settings = stream.sparkSession.conf
-    for name, default in STATE_ON_DISK.items():
-        settings.set(name, settings.get(name, default))
-
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", store.checkpoint(job))
         .trigger(**trigger)
-        .start()
     )
+    with default_settings(stream.sparkSession, STATE_ON_DISK):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from quayflow.plans.layers.expected_sql import LATEST_EVENT_STATUS
 from quayflow.plans.layers.silver import silver_shipments
 from quayflow.sources.namespace import Namespace
 from quayflow.streaming import events, expected_sql, landing, shipments
-from quayflow.streaming.runner import Pace
+from quayflow.streaming.runner import STATE_ON_DISK, Pace
 from tests.awkward import awkward_tables, raw_customers
 from tests.support import add_file, assert_matches_sql, event, rows_of, shipment, write_inputs
 
@@ -91,6 +92,13 @@ def test_alert_is_raised_by_the_clock_and_cleared_by_a_late_arrival(spark, tmp_p
     assert alerts() == []
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward, namespace):
+    events.stream_latest_event_status(spark, awkward, namespace)
+    checkpoint = Path(Namespace(spark, namespace).checkpoint("stream_latest_event_status"))
+    assert list(checkpoint.glob("state/**/*.changelog"))
+    assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
+
+
 def test_stream_starts_over_when_silver_is_rebuilt(spark, awkward, namespace):
     shipments.stream_upsert(spark, awkward, namespace)
     silver_shipments(spark, awkward, namespace)
