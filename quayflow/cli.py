@@ -13,16 +13,18 @@ from pyspark.sql import SparkSession
 
 from quayflow.jobs import AREAS, Job, all_jobs, jobs_in, summary
 from quayflow.layouts import NUMBER, TEXT, Kind
-from quayflow.runtime import build_session
+from quayflow.runtime import build_session, materialize
 from quayflow.sources.namespace import Namespace
 from quayflow.streaming.runner import Pace
 
 
 def hours(text: str) -> timedelta:
+    """Read a number of hours, such as ``1.5``."""
     return timedelta(hours=float(text))
 
 
 def fields(text: str) -> dict[str, Kind]:
+    """Read a list of typed fields, such as ``teu:number,agent:text``."""
     kinds = {kind.json_type: kind for kind in (NUMBER, TEXT)}
     pairs = [field.partition(":") for field in text.split(",") if field]
     if any(kind not in kinds for _, _, kind in pairs):
@@ -31,6 +33,7 @@ def fields(text: str) -> dict[str, Kind]:
 
 
 def setting(text: str) -> tuple[str, str]:
+    """Read a Spark setting written as ``name=value``."""
     name, value = text.split("=", 1)
     return name, value
 
@@ -60,10 +63,14 @@ def run_job(arguments: Arguments) -> None:
         given["pace"] = Pace(arguments.max_files, arguments.interval)
     parameters = inspect.signature(arguments.job).parameters
     result = arguments.job(**{name: given[name] for name in parameters})
+    if arguments.fail_if:
+        result = materialize(result)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=60)
+    if arguments.fail_if and (failures := result.where(arguments.fail_if).count()):
+        raise SystemExit(f"{failures} rows of the result meet the condition {arguments.fail_if}")
 
 
 def list_tables(arguments: Arguments) -> None:
@@ -89,6 +96,7 @@ def publish_tables(arguments: Arguments) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """The command line. Each job is a subcommand of ``run``, with its parameters as options."""
     parser = ArgumentParser(prog="quayflow", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     parser.add_argument(
@@ -127,6 +135,9 @@ def _add_job_options(parser: ArgumentParser, job: Job) -> None:
     forms = "a Parquet folder, catalog:DATABASE, landing:FOLDER or lake:NAMESPACE"
     parser.add_argument("--source", required=True, help=forms)
     parser.add_argument("--output", help="save the result as Parquet in this new folder")
+    parser.add_argument(
+        "--fail-if", metavar="SQL", help="exit with an error if a result row meets this condition"
+    )
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if name == "namespace":
             parser.add_argument("--namespace", required=True, help="folder of the stored tables")

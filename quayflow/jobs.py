@@ -43,6 +43,7 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 def all_jobs() -> dict[str, Job]:
+    """The jobs of every area, by name."""
     return jobs_in(*[module for modules in AREAS.values() for module in modules])
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,22 @@ from quayflow.operators.joins import flag_listed, keep_listed
 from quayflow.operators.reports import measure_rows
 
 
+class Rule(Protocol):
+    """A demand on each row. ``name`` labels it in reports and ``fault`` a row that breaks it."""
+
+    name: str
+    fault: str
+
+    def enforce(self, rows: DataFrame) -> DataFrame:
+        """The rows that meet the demand."""
+
+    def judge(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """All rows, perhaps with helper columns, and a test that is true for the faulty ones."""
+
+
 @dataclass(frozen=True)
 class Check:
-    """A rule that holds where the SQL ``condition`` is true. Null counts as a failure.
-
-    ``name`` labels the rule in reports and ``fault`` labels a row that breaks it.
-    """
+    """A rule that holds where the SQL ``condition`` is true. Null counts as a failure."""
 
     name: str
     fault: str
@@ -49,9 +60,6 @@ class Listed:
         return flag_listed(rows, self.column, self.values, flag), F.isnull(flag)
 
 
-Rule = Check | Listed
-
-
 def keep_valid(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that break no rule."""
     return reduce(lambda kept, rule: rule.enforce(kept), rules, rows)
@@ -76,9 +84,7 @@ def quarantine(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rejected.select(*rows.columns, reasons.alias("reasons"))
 
 
-def rule_report(
-    rows: DataFrame, rules: Sequence[Rule], **other_failures: Column
-) -> DataFrame:
+def rule_report(rows: DataFrame, rules: Sequence[Rule], **other_failures: Column) -> DataFrame:
     """Rows checked and failed per rule, in one pass.
 
     The row ``row_valid`` covers all rules together. Each keyword adds a row for a rule about

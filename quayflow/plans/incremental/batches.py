@@ -41,10 +41,15 @@ def applied_batches(silver: Table) -> dict[date, int]:
     return {date.fromisoformat(day): version for day, version in batches.items()}
 
 
+def pending_rows(updates: DataFrame, silver: Table) -> DataFrame:
+    """The rows of the batches still to be merged. The filter reaches the scan of the feed."""
+    return updates.where(~F.col("batch_date").isin(list(applied_batches(silver))))
+
+
 def pending_batches(updates: DataFrame, silver: Table) -> list[date]:
     """The batch dates still to be merged, oldest first. There is at most one per calendar day."""
-    delivered = {row.batch_date for row in updates.select("batch_date").distinct().collect()}
-    return sorted(delivered - applied_batches(silver).keys())
+    days = pending_rows(updates, silver).select("batch_date").distinct()
+    return sorted(row.batch_date for row in days.collect())
 
 
 def batch_notes(silver: Table, *days: date) -> Notes:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayflow.functions.times import hours_between, wall_clock
 from quayflow.operators.reports import stack
-from quayflow.plans.incremental.batches import batch_notes, silver_and_pending
+from quayflow.plans.incremental.batches import batch_notes, pending_rows, silver_and_pending
 from quayflow.plans.layers.silver import SILVER_SHIPMENTS
 from quayflow.runtime import concurrently
 from quayflow.schemas import SHIPMENT_COLUMNS
@@ -36,9 +36,12 @@ def incremental_load(
     further behind than the overlap are never loaded; ``incremental_late_rows`` counts them.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
-    stored_mark = store.table(SILVER_SHIPMENTS).notes.get("mark")
-    tables = ["shipment_updates"] if stored_mark else ["shipment_updates", "raw_shipments"]
-    newest = newest_per_delivery(*[inputs[name] for name in tables])
+    updates, so_far = inputs["shipment_updates"], store.table(SILVER_SHIPMENTS)
+    stored_mark = so_far.notes.get("mark")
+    if stored_mark:
+        newest = newest_per_delivery(pending_rows(updates, so_far))
+    else:
+        newest = newest_per_delivery(updates, inputs["raw_shipments"])
     (silver, pending), deliveries = concurrently(
         lambda: silver_and_pending(inputs, store), lambda: dict(newest.collect())
     )

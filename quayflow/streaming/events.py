@@ -147,8 +147,8 @@ def stream_overdue_shipments(
     alerts = store.table(OVERDUE).create(f"{departure}, hours_at_sea double")
 
     def handle(increment: Increment) -> None:
-        with cached(increment.rows) as voyages:
-            _update_at_sea(at_sea, voyages)
+        with cached(increment.rows) as advanced:
+            _update_at_sea(at_sea, advanced)
         clock = wall_clock(at_sea.notes["clock"])
         overdue = at_sea.read().where(F.col("departed_ts") < clock - F.lit(overdue_after))
         alerts.replace(overdue.withColumn("hours_at_sea", hours_between("departed_ts", clock)))

@@ -61,6 +61,13 @@ def test_result_is_saved_but_never_over_existing_files(spark, awkward, tmp_path)
     assert rows_of(spark.read.parquet(output), "shipment_id") == [("clock-change",)]
 
 
+def test_a_finding_can_fail_the_run(spark, awkward):
+    command = ["run", "merge_source_check", "--source", awkward, "--fail-if"]
+    main([*command, "row_count = 0"])
+    with pytest.raises(SystemExit, match="2 rows .* NOT accepted"):
+        main([*command, "NOT accepted"])
+
+
 def test_stream_then_inspect_compact_and_publish(spark, tmp_path, namespace, capsys):
     source = write_inputs(
         tmp_path / "source", raw_shipments=[shipment("S1")], shipment_updates=[update(1, "S2")]
