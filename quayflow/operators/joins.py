@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.runtime import estimated_bytes
+from quayflow.runtime import estimated_bytes, materialize
 
 # Measured on compressed files, so the copy in memory is some times larger.
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -66,18 +66,27 @@ def join_dimension(
     if is_small(dimension):
         joined = rows.join(F.broadcast(dimension), list(keys), how)
     else:
-        hot = F.broadcast(hot_keys(rows, keys, rows_per_task))
-        tasks = F.coalesce("_tasks", F.lit(1))
-        # Salting by input partition is repeatable after a retry and also separates exact copies.
-        dealt = _salted(rows, hot, keys, F.pmod(F.spark_partition_id(), tasks))
-        copied = _salted(dimension, hot, keys, F.explode(F.sequence(F.lit(0), tasks - 1)))
-        joined = dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+        joined = _shuffle_join(rows, dimension, keys, how, rows_per_task)
     own = rows.columns
     return joined.select(*own, *[name for name in joined.columns if name not in own])
 
 
-def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
-    return join_null_safe(rows, hot, keys, "left").withColumn("_salt", salt).drop("_tasks")
+def _shuffle_join(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, rows_per_task: int
+) -> DataFrame:
+    # Stored first, or every join in a chain would put two more copies of its input in the plan.
+    hot = F.broadcast(materialize(hot_keys(rows, keys, rows_per_task)))
+    if hot.isEmpty():
+        return rows.join(dimension, list(keys), how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(side, hot, keys, "left").withColumn("_salt", salt).drop("_tasks")
+
+    tasks = F.coalesce("_tasks", F.lit(1))
+    # Salting by input partition is repeatable after a retry and also separates exact copies.
+    dealt = salted(rows, F.pmod(F.spark_partition_id(), tasks))
+    copied = salted(dimension, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _listed_values(listed: DataFrame, column: str) -> DataFrame:

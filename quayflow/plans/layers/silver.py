@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import hours_between
-from quayflow.operators.joins import join_dimension
+from quayflow.operators.joins import broadcast_if_small, join_dimension
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.rules import Check, Listed, Rule, keep_valid
 from quayflow.runtime import estimated_bytes
@@ -20,6 +20,7 @@ from quayflow.sources.tables import Table
 SILVER_SHIPMENTS = "silver_shipments"
 SILVER_CUSTOMERS = "silver_customers"
 SHIPMENT_KEY = ("shipment_id",)
+CUSTOMER_ATTRIBUTES = ("customer_name", "segment", "industry")
 
 ID_PRESENT = Check("id_present", "null_id", "shipment_id IS NOT NULL")
 # NaN is above zero in Spark anyway. Saying so keeps the comparison away from Parquet's min/max
@@ -120,15 +121,19 @@ def with_regions(
     return rows
 
 
-def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add name, segment and industry from silver ``customers``; null for an unknown customer."""
-    attributes = customers.select("customer_id", "customer_name", "segment", "industry")
-    return join_dimension(rows, attributes, ["customer_id"])
+def with_customer(groups: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the attributes of silver ``customers``, which are null for an unknown one.
+
+    ``groups`` are aggregates with a few rows per customer, so this join has no hot key.
+    """
+    attributes = broadcast_if_small(customers.select("customer_id", *CUSTOMER_ATTRIBUTES))
+    return groups.join(attributes, "customer_id", "left")
 
 
 def enrich(shipments: DataFrame, ports: DataFrame, customers: DataFrame) -> DataFrame:
     """Silver shipments with their regions, customer attributes and measures."""
-    described = with_customer(with_regions(shipments, ports), customers)
+    attributes = customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
+    described = join_dimension(with_regions(shipments, ports), attributes, ["customer_id"])
     return described.withColumns(shipment_measures())
 
 

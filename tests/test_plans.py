@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from quayflow import runtime
 from quayflow.jobs import AREAS, jobs_in
-from quayflow.layouts import LANE
+from quayflow.layouts import CUSTOMER, LANE
+from quayflow.operators.joins import join_dimension
 from quayflow.operators.sequences import in_sequence
 from quayflow.plans.layers.gold import gold_rows
 from quayflow.plans.layers.silver import enrich_shipments, silver_from_raw
@@ -39,9 +40,23 @@ def test_lane_kpis_read_only_the_columns_they_use(spark, tiny):
 
 
 def test_large_dimensions_are_not_broadcast(spark, tiny, no_broadcast):
-    operators = operators_of(enrich_shipments(spark, tiny))
-    sent = [operators[n - 1] for n, name in enumerate(operators) if name == "BroadcastExchange"]
-    assert set(sent) == {"TakeOrderedAndProject"}, "only the bounded lists of hot keys may be sent"
+    enriched = enrich_shipments(spark, tiny)
+    assert "BroadcastExchange" not in operators_of(enriched)
+    assert plan_of(enriched).count("raw_shipments.parquet") == 1
+
+
+def test_salted_join_broadcasts_only_the_list_of_hot_keys(spark, no_broadcast):
+    facts = spark.range(300).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    dimension = spark.range(300).selectExpr("id AS key", "-id AS attribute")
+    plan = plan_of(join_dimension(facts, dimension, ["key"], rows_per_task=50))
+    sent = re.findall(r"\) BroadcastExchange\nInput (.*)", plan)
+    assert sent and all("_tasks" in columns for columns in sent)
+
+
+def test_customer_kpis_take_one_pass_also_with_many_customers(spark, tiny, no_broadcast):
+    kpis = gold_rows(CUSTOMER, Inputs(spark, tiny))
+    assert plan_of(kpis).count("raw_shipments.parquet") == 1
+    assert operators_of(kpis)[-3:] == ["SortMergeJoin", "Project", "AdaptiveSparkPlan"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
