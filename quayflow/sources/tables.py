@@ -134,12 +134,14 @@ class Table:
         """The rows whose key occurs in ``wanted``."""
         keys = wanted.select(*self.keys)
         keys = F.broadcast(keys) if is_small(keys) else keys.distinct()
-        matching = self._join_base(keys, "left_semi")
-        if not self._manifest.patches:
-            return matching
-        patches = self._scan_patches(self._manifest.patches)
-        patched = join_null_safe(patches, keys, self.keys, "left_semi")
-        return _undeleted(latest_per_key(stack([matching, patched]), self.keys, [VERSION]))
+        manifest = self._manifest
+        if not manifest.patches:
+            return self._join_base(keys, "left_semi")
+        unbucketed = manifest.patches if manifest.buckets else manifest.base | manifest.patches
+        versions = join_null_safe(self._scan_patches(unbucketed), keys, self.keys, "left_semi")
+        if manifest.buckets:
+            versions = stack([self._join_base(keys, "left_semi"), versions])
+        return _undeleted(latest_per_key(versions, self.keys, [VERSION]))
 
     def continues(self, version: int) -> bool:
         """Whether only appends and merges lie between ``version`` and this one."""
