@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from quayflow.operators.rules import quarantine, with_faults
 from quayflow.plans.incremental.batches import merge_later_snapshots
-from quayflow.plans.layers.silver import (
-    SHIPMENT_KEY,
-    clean_shipments,
-    cleaning_rules,
-    stored_silver,
-)
+from quayflow.plans.layers.silver import clean_shipments, cleaning_rules, stored_silver
 from quayflow.runtime import concurrently
 from quayflow.schemas import SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
