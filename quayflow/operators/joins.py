@@ -12,7 +12,6 @@ from quayflow.runtime import estimated_bytes, materialize
 # Measured on compressed files, so the copy in memory is some times larger.
 BROADCAST_BYTES = 16 * 1024 * 1024
 ROWS_PER_TASK = 100_000
-MAX_HOT_KEYS = 10_000
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -30,16 +29,11 @@ def hot_keys(
 ) -> DataFrame:
     """The keys with too many rows for one task, the ``_tasks`` that each needs and its measures.
 
-    Only the ``MAX_HOT_KEYS`` largest are listed, which makes the result safe to broadcast. A key
-    that misses the list holds at most that fraction of the rows and needs no special care.
+    Every such key is listed. The list is stored, which keeps its input out of later plans and
+    gives it a size, and it is marked for broadcast only if that size passes the check.
     """
-    return (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks"), *measures)
-        .where("_tasks > 1")
-        .orderBy(F.desc("_tasks"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    sized = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks"), *measures)
+    return broadcast_if_small(materialize(sized.where("_tasks > 1")))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -66,16 +60,20 @@ def join_dimension(
     if is_small(dimension):
         joined = rows.join(F.broadcast(dimension), list(keys), how)
     else:
-        joined = _shuffle_join(rows, dimension, keys, how, rows_per_task)
+        joined = join_skewed(rows, dimension, keys, how, rows_per_task)
     own = rows.columns
     return joined.select(*own, *[name for name in joined.columns if name not in own])
 
 
-def _shuffle_join(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, rows_per_task: int
+def join_skewed(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    # Stored first, or every join in a chain would put two more copies of its input in the plan.
-    hot = F.broadcast(materialize(hot_keys(rows, keys, rows_per_task)))
+    """Join by shuffling both sides, with the ``rows`` of each hot key dealt to several tasks."""
+    hot = hot_keys(rows, keys, rows_per_task)
     if hot.isEmpty():
         return rows.join(dimension, list(keys), how)
 

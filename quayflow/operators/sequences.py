@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import seconds_between
-from quayflow.operators.joins import hot_keys, join_null_safe
+from quayflow.operators.joins import broadcast_if_small, hot_keys, join_null_safe
 from quayflow.operators.latest import latest_per_key
 from quayflow.runtime import materialize
 
@@ -41,7 +41,7 @@ def in_sequence(
         return latest_per_key(part, [*keys, *order], prefer or order)
 
     step = F.struct(*order, *carry)
-    hot = F.broadcast(_slicing_of_hot_keys(rows, keys, order[0], rows_per_task))
+    hot = broadcast_if_small(_slicing_of_hot_keys(rows, keys, order[0], rows_per_task))
     any_hot = not hot.isEmpty()
     ordinary = join_null_safe(rows, hot, keys, "left_anti") if any_hot else rows
     numbered = _number(without_copies(ordinary.repartition(*keys)), keys, order, step)

@@ -74,7 +74,7 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/quayflow-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and the copy has a known size,
@@ -82,7 +82,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

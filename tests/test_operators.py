@@ -102,10 +102,10 @@ class TestJoinDimension:
         )
         assert rows_of(tasks.where("tasks > 2"), "key") == [(None,), (7,)]
 
-    def test_list_of_hot_keys_is_bounded(self, facts, monkeypatch):
+    def test_every_hot_key_is_listed(self, spark, facts):
         assert rows_of(hot_keys(facts, ["key"], 50)) == [(None, 6), (7, 6)]
-        monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
-        assert hot_keys(facts, ["key"], 50).count() == 1
+        pairs = spark.range(30_000).selectExpr("id DIV 2 AS key")
+        assert hot_keys(pairs, ["key"], 1).count() == 15_000
 
 
 class TestUpsert:
