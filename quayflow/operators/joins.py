@@ -82,7 +82,7 @@ def join_skewed(
 
     tasks = F.coalesce("_tasks", F.lit(1))
     # Salting by input partition is repeatable after a retry and also separates exact copies.
-    dealt = salted(rows, F.pmod(F.spark_partition_id(), tasks))
+    dealt = salted(rows.withColumn("_salt", F.spark_partition_id()), F.pmod("_salt", tasks))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), tasks - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
