@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,22 +15,42 @@ _JSON_TYPES = (
     "'BIGINT', 'number', 'DECIMAL', 'number', 'DOUBLE', 'number')"
 )
 
+# No payload can hold this text, since nobody can know it. It never reaches a result.
+_MARK = f"<{uuid.uuid4().hex[:16]}>"
+# Everything up to the next number outside a string, and then that number, unless it is a name.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
+
 
 def _as_object(payload: Column, value_type: str) -> Column:
-    # from_json ignores whatever follows the first value. Inside brackets, that is an error.
-    bracketed = F.concat(F.lit("["), payload, F.lit("]"))
-    parsed = F.from_json(bracketed, f"array<map<string,{value_type}>>", _STRICT_JSON)
-    single = F.filter(F.array(parsed), lambda values: F.size(values) == 1)
-    closed = F.endswith(F.rtrim(payload, F.lit(" \t\r\n")), F.lit("}"))
-    return F.when(closed, F.get(F.get(single, 0), 0))
+    # from_json ignores whatever follows the first value. It reaches the object that is added here
+    # only if it has accepted all of the payload.
+    listed = F.concat(F.lit("["), payload, F.lit(f',{{"{_MARK}":0}}]'))
+    parsed = F.from_json(listed, f"array<map<string,{value_type}>>", _STRICT_JSON)
+
+    def is_whole(values: Column) -> Column:
+        return (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _MARK)
+
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)
 
 
 def members(payload: Column) -> Column:
     """Map of member name to text, or null unless ``payload`` is exactly one JSON object.
 
-    Text values are unchanged, JSON null is null and any other value is its JSON text.
+    Text values are unchanged, JSON null is null and any other value is its JSON text. Numbers keep
+    their spelling digit for digit: they pass the parser as marked strings, not as doubles.
     """
-    return _as_object(payload, "string")
+
+    def unmarked(_name: Column, value: Column) -> Column:
+        bare = F.substr(value, F.lit(len(_MARK) + 1))
+        nested = F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1")
+        found = F.when(value.startswith(_MARK), bare).when(value.contains(_MARK), nested)
+        return found.otherwise(value)
+
+    marked = F.regexp_replace(payload, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    return F.transform_values(_as_object(marked, "string"), unmarked)
 
 
 def member_types(payload: Column) -> Column:
