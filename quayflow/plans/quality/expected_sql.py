@@ -163,18 +163,23 @@ FROM deliveries later ASOF JOIN deliveries earlier
 WHERE changed_columns != ''"""
 
 DAILY_FEED_VOLUMES = """
-WITH days AS (
-    SELECT feed, day, count(*) AS row_count
+WITH counted AS (
+    SELECT feed, day, count(*) AS n
     FROM (SELECT 'raw_shipments' AS feed, updated_at::DATE AS day FROM raw_shipments
-          UNION ALL SELECT 'raw_events', event_ts::DATE FROM raw_events)
+          UNION ALL SELECT 'raw_events', event_ts::DATE FROM raw_events
+          UNION ALL SELECT 'shipment_updates', updated_at::DATE FROM shipment_updates)
     WHERE day IS NOT NULL GROUP BY ALL),
+calendar AS (
+    SELECT feed, first_day + unnest(generate_series(0, clock - first_day))::INT AS day
+    FROM (SELECT feed, min(day) AS first_day, max(max(day)) OVER () AS clock
+          FROM counted GROUP BY feed)),
 compared AS (
-    SELECT d.feed, d.day, d.row_count,
+    SELECT d.feed, d.day, coalesce(max(n) FILTER (e.day = d.day), 0) AS row_count,
+           (d.day - max(e.day))::INT AS silent_days,
            if(d.day - min(e.day) >= 28,
-              coalesce(sum(e.row_count) FILTER (d.day - e.day <= 28), 0) / 28, NULL) AS usual_rows,
-           (d.day - max(e.day) - 1)::INT AS silent_days_before
-    FROM days d LEFT JOIN days e ON e.feed = d.feed AND e.day < d.day
-    GROUP BY d.feed, d.day, d.row_count)
-SELECT *, CASE WHEN row_count > usual_rows * 2 THEN 'surge'
+              coalesce(sum(n) FILTER (d.day - e.day BETWEEN 1 AND 28), 0) / 28, NULL) AS usual_rows
+    FROM calendar d JOIN counted e ON e.feed = d.feed AND e.day <= d.day
+    GROUP BY d.feed, d.day)
+SELECT *, CASE WHEN row_count = 0 THEN 'silent' WHEN row_count > usual_rows * 2 THEN 'surge'
                WHEN row_count < usual_rows / 2 THEN 'drop' END AS alert
 FROM compared"""

@@ -9,7 +9,11 @@ from quayflow.operators.reports import labelled, stack
 from quayflow.sources.inputs import Inputs
 
 # The column that dates the rows of each feed.
-FEED_TIMES = {"raw_shipments": "updated_at", "raw_events": "event_ts"}
+FEED_TIMES = {
+    "raw_shipments": "updated_at",
+    "raw_events": "event_ts",
+    "shipment_updates": "updated_at",
+}
 # Whole weeks, so that every weekday counts equally towards the usual volume.
 TRAILING_DAYS = 28
 
@@ -17,33 +21,37 @@ TRAILING_DAYS = 28
 def daily_volumes(rows: DataFrame, factor: float) -> DataFrame:
     """Count ``rows`` by ``feed`` and ``day``, and judge each day against the weeks before it.
 
-    The windows see one row per day. They range over the calendar, so a silent day counts as 0.
+    Each feed gets every day from its first to the last of any feed. The windows see one row per
+    feed and day.
     """
-    calendar = Window.partitionBy("feed").orderBy(F.unix_date("day"))
-    trailing = F.sum("row_count").over(calendar.rangeBetween(-TRAILING_DAYS, -1))
-    has_history = F.datediff("day", F.min("day").over(calendar)) >= TRAILING_DAYS
+    calendar = Window.partitionBy("feed").orderBy("day")
+    clock = F.max("day").over(Window.partitionBy())
+    until = F.coalesce(F.date_sub(F.lead("day").over(calendar), 1), clock)
+    trailing = F.avg("row_count").over(calendar.rowsBetween(-TRAILING_DAYS, -1))
     count, usual = F.col("row_count"), F.col("usual_rows")
+    alert = (
+        F.when(count == 0, "silent")
+        .when(count > usual * factor, "surge")
+        .when(count < usual / factor, "drop")
+    )
     return (
         rows.groupBy("feed", "day")
-        .agg(F.count("*").alias("row_count"))
-        .withColumns(
-            {
-                "usual_rows": F.when(has_history, F.zeroifnull(trailing) / TRAILING_DAYS),
-                "silent_days_before": F.datediff("day", F.lag("day").over(calendar)) - 1,
-            }
-        )
-        .withColumn(
-            "alert", F.when(count > usual * factor, "surge").when(count < usual / factor, "drop")
-        )
+        .count()
+        .withColumn("until", until)
+        .select("feed", "count", F.posexplode(F.sequence("day", "until")).alias("later", "day"))
+        .selectExpr("feed", "day", "if(later = 0, count, 0) AS row_count", "later AS silent_days")
+        .withColumn("usual_rows", F.when(F.row_number().over(calendar) > TRAILING_DAYS, trailing))
+        .withColumn("alert", alert)
     )
 
 
 def feed_volume_alerts(spark: SparkSession, source: str, factor: float = 2.0) -> DataFrame:
-    """Count each feed's rows per day, and flag days far above or below the usual volume.
+    """Count each feed's rows per day, and flag surges, drops and silent days.
 
     ``usual_rows`` is the daily mean of the four weeks before, null until the feed is that old. A
-    day is a ``surge`` or a ``drop`` if it is off by more than ``factor``. A day without any rows
-    shows in the ``silent_days_before`` of the next one. Rows without a time are left out.
+    day is a ``surge`` or a ``drop`` if it is off by more than ``factor``, and ``silent`` if it has
+    no rows; ``silent_days`` says for how long. The feeds share one clock, the latest day of any, so
+    one that stops keeps raising alerts. Rows without a time are left out.
     """
     inputs = Inputs(spark, source)
     dated = stack(

@@ -2,8 +2,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from quayflow.plans.quality.volumes import TRAILING_DAYS, daily_volumes
-from tests.support import frame, rows_of
+from quayflow.plans.quality.volumes import TRAILING_DAYS, daily_volumes, feed_volume_alerts
+from tests.support import frame, rows_of, shipment, update, write_inputs
 
 
 def test_surges_drops_and_silent_days_stand_out_from_a_steady_feed(spark):
@@ -13,9 +13,22 @@ def test_surges_drops_and_silent_days_stand_out_from_a_steady_feed(spark):
     volumes = daily_volumes(frame(spark, "feed string, day date", [*rows, ("new", days[-1])]), 2.0)
 
     judged = volumes.where("usual_rows IS NOT NULL")
-    assert rows_of(judged, "day", "usual_rows", "silent_days_before", "alert") == [
+    assert rows_of(judged, "day", "usual_rows", "silent_days", "alert") == [
         (date(2025, 1, 29), 10.0, 0, "surge"),
         (date(2025, 1, 30), 11.0, 0, "drop"),
-        (date(2025, 2, 2), 282 / 28, 2, None),
+        (date(2025, 1, 31), 302 / 28, 1, "silent"),
+        (date(2025, 2, 1), 292 / 28, 2, "silent"),
+        (date(2025, 2, 2), 282 / 28, 0, None),
+    ]
+    assert rows_of(volumes.where("feed = 'new'")) == [("new", days[-1], 1, 0, None, None)]
+
+
+def test_feed_that_stops_is_silent_while_another_goes_on(spark, tmp_path):
+    later = [update(1, updated_at="2025-01-23")]
+    source = write_inputs(tmp_path, raw_shipments=[shipment()], shipment_updates=later)
+    assert rows_of(feed_volume_alerts(spark, source), "feed", "day", "silent_days", "alert") == [
+        ("raw_shipments", date(2025, 1, 21), 0, None),
+        ("raw_shipments", date(2025, 1, 22), 1, "silent"),
+        ("raw_shipments", date(2025, 1, 23), 2, "silent"),
+        ("shipment_updates", date(2025, 1, 23), 0, None),
     ]
-    assert rows_of(volumes.where("feed = 'new'")) == [("new", days[-1], 1, None, None, None)]
