@@ -5,19 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import nullcontext
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.functions.conversions import is_finite
-from quayflow.runtime import cached, concurrently
+from quayflow.operators.joins import join_dimension
+from quayflow.runtime import cached, materialize
 
-# The most frequent category values get a weight of their own; the rest share the intercept.
-MAX_CATEGORY_VALUES = 1_000
-# Each weight is pulled towards 0 as if by this many neutral rows, which steadies rare values.
-PRIOR_ROWS = 2.0
+# Each category value's effect is pulled towards 0 as if by this many neutral rows, which steadies
+# rare values.
+PRIOR_ROWS = 4.0
 
 
 def fit_and_predict(
@@ -33,17 +32,16 @@ def fit_and_predict(
     ``family`` is ``gaussian`` for amounts or ``binomial`` for the chance of a 0/1 label. The
     share ``trim`` of labels at either end is clipped, so that outliers cannot drag the fit.
 
+    Every category value, however many there are, has an effect of its own: the smoothed mean of
+    what the numbers alone leave unexplained in its rows. The effects are a table that is joined
+    back, and the final fit weighs them against each other and the numbers.
+
     Null and unseen categories add nothing to a prediction. Numbers are clipped to the range seen
-    in training and missing ones take its median. The solver sums small matrices over the
-    partitions: one pass for amounts and a handful for chances.
+    in training and missing ones take its median.
     """
     training = training.where(is_finite(F.col("label")))
-    tokens = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in categories]))
     spreads = [_spread("label", trim), *[_spread(name, 0.001) for name in numbers]]
-    ranges, vocabulary = concurrently(
-        training.agg(F.count("*").alias("rows"), *spreads).first,
-        lambda: _vocabulary(training, tokens),
-    )
+    ranges = training.agg(F.count("*").alias("rows"), *spreads).first()
     if not ranges.rows:
         return scoring.withColumn("prediction", F.lit(0.5 if family == "binomial" else 0.0))
     low, median, high = ranges.label
@@ -51,30 +49,46 @@ def fit_and_predict(
         return scoring.withColumn("prediction", F.lit(median))
 
     usable = [name for name in numbers if ranges[name] and ranges[name][0] < ranges[name][2]]
-    inputs = {f"_{name}": _scaled(F.col(name), *ranges[name]) for name in usable}
-    encoder = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_values"),
-            VectorAssembler(inputCols=["_values", *inputs], outputCol="features"),
-        ]
+    inputs = [_scaled(F.col(name), *ranges[name]) for name in usable]
+    training = training.withColumn("label", _clipped(F.col("label"), low, high))
+    by_numbers = _fit(training, inputs, "gaussian", ranges.rows) if inputs else F.lit(median)
+    effects = _effects(training, categories, F.col("label") - by_numbers)
+
+    def with_effects(rows: DataFrame) -> DataFrame:
+        for name in categories:
+            own = effects.where(F.col("category") == name).select("value", "effect")
+            rows = join_dimension(rows, own.toDF(name, f"_{name}_effect"), [name])
+        return rows
+
+    inputs += [F.zeroifnull(f"_{name}_effect") for name in categories]
+    prediction = _fit(with_effects(training), inputs, family, ranges.rows)
+    return with_effects(scoring).select(*scoring.columns, prediction.alias("prediction"))
+
+
+def _effects(training: DataFrame, categories: Sequence[str], residual: Column) -> DataFrame:
+    values = training.select(*categories, residual.alias("residual"))
+    return materialize(
+        values.unpivot("residual", list(categories), "category", "value")
+        .groupBy("category", "value")
+        .agg((F.sum("residual") / (F.count("*") + PRIOR_ROWS)).alias("effect"))
     )
 
-    def encoded(rows: DataFrame) -> DataFrame:
-        return encoder.transform(rows.withColumns({**inputs, "_tokens": tokens}))
 
-    label = _clipped(F.col("label"), low, high).alias("label")
-    examples = encoded(training).select(label, "features")
-    solver = GeneralizedLinearRegression(family=family, regParam=PRIOR_ROWS / ranges.rows, tol=1e-3)
+def _fit(training: DataFrame, inputs: Sequence[Column], family: str, rows: int) -> Column:
+    """The prediction of a model on ``inputs``, as an expression of them.
+
+    The solver sums small matrices over the partitions: one pass for amounts and a handful for
+    chances. The slight penalty only keeps constant or identical inputs solvable.
+    """
+    named = {f"_input_{place}": value for place, value in enumerate(inputs)}
+    assembler = VectorAssembler(inputCols=list(named), outputCol="features")
+    examples = assembler.transform(training.withColumns(named)).select("label", "features")
+    solver = GeneralizedLinearRegression(family=family, regParam=0.01 / rows, tol=1e-2)
     with cached(examples) if family == "binomial" else nullcontext():
         model = solver.fit(examples)
-    return model.transform(encoded(scoring)).select(*scoring.columns, "prediction")
-
-
-def _vocabulary(training: DataFrame, tokens: Column) -> list[str]:
-    counts = training.select(F.explode(tokens).alias("token")).groupBy("token").count()
-    frequent = counts.orderBy(F.desc("count"), "token").take(MAX_CATEGORY_VALUES)
-    # The encoder needs at least one entry, even if every category is null.
-    return [row.token for row in frequent] or [""]
+    weights = model.coefficients.toArray().tolist()
+    total = sum((value * weight for value, weight in zip(inputs, weights)), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-total)) if family == "binomial" else total
 
 
 def _spread(name: str, tail: float) -> Column:

@@ -12,6 +12,7 @@ from quayflow.plans.models.bookings import (
     transit_hours_estimate,
 )
 from quayflow.plans.models.forecast import lane_volume_forecast, network_forecast
+from quayflow.plans.models.regression import fit_and_predict
 from quayflow.plans.models.segments import customer_clusters
 from tests.support import add_file, assert_same_rows, duck_over, shipment, write_inputs
 
@@ -85,6 +86,13 @@ def test_expected_cost_beats_a_flat_rate_and_flags_tenfold_prices(spark, sample,
     np.testing.assert_array_equal(result.overpriced, tenfold)
 
 
+def test_rarest_of_thousands_of_values_still_moves_its_prediction(spark):
+    rows = spark.range(30_008).selectExpr("string(id DIV 10) AS port", "int(id >= 30000) AS label")
+    asked = rows.where("port IN ('0', '3000')").distinct()
+    predictions = dict(fit_and_predict(rows, asked, ["port"], []).drop("label").collect())
+    assert predictions == pytest.approx({"0": 0, "3000": 1}, abs=0.1)
+
+
 def odd_bookings(**outcome):
     """Bookings after the cutoff with missing, unseen and absurd inputs."""
     sailing = {"planned_departure_ts": "2025-10-01", "planned_arrival_ts": "2025-10-20", **outcome}
