@@ -40,6 +40,7 @@ def setting(text: str) -> tuple[str, str]:
 
 # How a job's own option is written and read, by the type of its default value.
 _OPTION_FORMS = {
+    str: ("NAME", str),
     int: ("N", int),
     float: ("NUMBER", float),
     date: ("YYYY-MM-DD", date.fromisoformat),
@@ -89,10 +90,9 @@ def compact_tables(arguments: Arguments) -> None:
 
 
 def publish_tables(arguments: Arguments) -> None:
-    """Make the stored tables available to SQL as views in a catalog database."""
+    """Give the stored tables names in a catalog database, which every later write keeps current."""
     store = Namespace(_session(arguments), arguments.namespace)
-    chosen = store.warehouse if arguments.warehouse else store
-    print(*chosen.publish(arguments.database), sep="\n")
+    print(*store.publish(arguments.database), sep="\n")
 
 
 def build_parser() -> ArgumentParser:
@@ -117,9 +117,6 @@ def build_parser() -> ArgumentParser:
     for name in ("tables", "compact", "publish"):
         commands[name].add_argument("--namespace", required=True, help="folder of the tables")
     commands["publish"].add_argument("--database", required=True)
-    commands["publish"].add_argument(
-        "--warehouse", action="store_true", help="publish the warehouse tables, not the layers"
-    )
 
     jobs = commands["run"].add_subparsers(required=True, metavar="JOB", help="see 'quayflow jobs'")
     for name, job in all_jobs().items():

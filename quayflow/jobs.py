@@ -8,21 +8,21 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from quayflow.plans.incremental import high_water, history, landed, live_kpis, merges
+from quayflow.plans.incremental import corrections, high_water, history, landed, live_kpis, merges
 from quayflow.plans.insights import customers, lanes, tracking
 from quayflow.plans.layers import bronze, gold, refresh, silver
 from quayflow.plans.models import bookings, forecast, segments
 from quayflow.plans.quality import checks, consistency, reconciliation, rejects, volumes
-from quayflow.plans.warehouse import branch_loads, exchange, monitoring
+from quayflow.plans.warehouse import branch_loads, exchange, monitoring, stage_folders
 from quayflow.streaming import events, landing, shipments
 
 Job = Callable[..., DataFrame]
 
 AREAS = {
     "Layers": (refresh, bronze, silver, gold),
-    "Incremental loads": (merges, landed, high_water, live_kpis, history),
+    "Incremental loads": (merges, landed, high_water, live_kpis, corrections, history),
     "Data quality": (checks, volumes, consistency, rejects, reconciliation),
-    "Warehouse": (exchange, branch_loads, monitoring),
+    "Warehouse": (exchange, stage_folders, branch_loads, monitoring),
     "Streams": (shipments, events, landing),
     "Reports": (lanes, tracking, customers),
     "Models": (bookings, segments, forecast),

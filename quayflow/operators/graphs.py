@@ -2,6 +2,8 @@
 
 Intermediate results are written to the shared folder, which keeps the plans short and lets the
 work go on when executors are lost.
+
+The edges are read in every pass, so pass a stored table.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ def shortest_paths(edges: DataFrame, separator: str = ">") -> DataFrame:
     Each pass extends only the paths that the previous pass improved, by one edge, and it drops
     every extension that is no better than the best known before anything is shuffled.
     """
-    legs = materialize(edges.where("source != target").select("source", "target", "length"))
+    legs = edges.where("source != target").select("source", "target", "length")
     onward = broadcast_if_small(legs.toDF("via", "target", "leg"))
     best = legs.withColumns(
         {"path": F.concat_ws(separator, "source", "target"), "improved": F.lit(True)}
@@ -67,7 +69,7 @@ def page_rank(
     between the real ones unchanged. A step is then a single join and sum that needs no global
     total, so several steps run in one Spark job. Steps end once they move less than ``tolerance``.
     """
-    nodes, edges = materialize(nodes.select("node")), materialize(edges)
+    nodes = materialize(nodes.select("node"))
     size = nodes.count()
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))

@@ -1,133 +1,100 @@
 """Finding the update batches that silver has not seen, and merging them in date order.
 
-Silver's notes list the batches applied to it and the version that each produced. They change in
-the same commit as the rows, so a restart neither loses nor repeats a batch.
+Silver's notes list the batches applied to it and how many rows each had. They change in the same
+commit as the rows, so a restart neither loses nor repeats a batch. A batch that has grown by a late
+file is merged again, which is harmless for the rows that it had before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.operators.latest import latest_per_key
-from quayflow.operators.merge import with_previous
-from quayflow.operators.reports import empty_frame
+from quayflow.plans.incremental.changes import MergedSilver, Policy
 from quayflow.plans.layers.silver import (
     SHIPMENT_KEY,
     SILVER_SHIPMENTS,
+    read_ports,
     stored_silver,
     valid_snapshots,
 )
-from quayflow.runtime import concurrently, materialize, new_folder
-from quayflow.schemas import SHIPMENT_COLUMNS, SHIPMENTS
-from quayflow.sources.files import Folder
+from quayflow.runtime import concurrently, materialize
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 from quayflow.sources.tables import Notes, Table
 
-# Each batch's latest valid snapshot per shipment, by batch date, oldest first.
-MergeSources = dict[date, DataFrame]
 
-# Which snapshot of a shipment is the newest. Raw rows have no batch and so lose every tie.
-NEWEST = ("updated_at", "batch_date")
-
-
-def applied_batches(silver: Table) -> dict[date, int]:
-    """The batches merged so far, each with the table version that its merge produced."""
-    batches = silver.notes.get("batches", {})
-    return {date.fromisoformat(day): version for day, version in batches.items()}
+class Pending(NamedTuple):
+    """Batches to merge: their delivered ``sizes``, oldest first, and their cleaned ``rows``.
 
+    Those are each batch's latest valid snapshot per shipment.
+    """
 
-def pending_rows(updates: DataFrame, silver: Table) -> DataFrame:
-    """The rows of the batches still to be merged. The filter reaches the scan of the feed."""
-    return updates.where(~F.col("batch_date").isin(list(applied_batches(silver))))
+    sizes: dict[date, int]
+    rows: DataFrame
 
 
-def pending_batches(updates: DataFrame, silver: Table) -> list[date]:
-    """The batch dates still to be merged, oldest first. There is at most one per calendar day."""
-    days = pending_rows(updates, silver).select("batch_date").distinct()
-    return sorted(row.batch_date for row in days.collect())
+def pending_batches(updates: DataFrame, target: Table) -> dict[date, int]:
+    """The rows per batch that ``target`` lacks in whole or in part. There is one a day at most."""
+    applied, withdrawn = target.notes.get("batches", {}), target.notes.get("withdrawn", {})
+    sizes = sorted(updates.groupBy("batch_date").count().collect())
+    return {day: n for day, n in sizes if n > applied.get(str(day), 0) and str(day) not in withdrawn}
 
 
-def batch_notes(silver: Table, *days: date) -> Notes:
-    """Silver's notes once its next commit has applied the batches ``days``."""
-    applied = dict.fromkeys(map(date.isoformat, days), silver.version + 1)
-    return {"batches": {**silver.notes.get("batches", {}), **applied}}
+def batch_notes(target: Table, sizes: Mapping[date, int]) -> Notes:
+    """The notes of ``target`` once it also has the batches with these ``sizes``."""
+    applied = {str(day): size for day, size in sizes.items()}
+    return {"batches": {**target.notes.get("batches", {}), **applied}}
 
 
 def batch_rows(updates: DataFrame, *days: date) -> DataFrame:
-    """The batches ``days`` as delivered."""
-    return updates.where(F.col("batch_date").isin(*days))
-
-
-def merge_sources(updates: DataFrame, ports: DataFrame, days: Sequence[date]) -> MergeSources:
-    """Clean and deduplicate the batches ``days``.
-
-    One pass does all of them and sets them down by date in the shared folder. The feed is thus
-    not read again for every merge, and each source has a known size to choose its joins by.
-    """
-    if not days:
-        return {}
-    spark = updates.sparkSession
-    folder = Folder(spark, new_folder(spark))
-    valid = valid_snapshots(batch_rows(updates, *days), ports)
-    cleaned = latest_per_key(valid, ["batch_date", *SHIPMENT_KEY], ["updated_at"])
-    cleaned.write.partitionBy("batch_date").parquet(folder.path)
-    written = folder.names()
+    """The rows of the batches ``days``."""
+    return updates.where(F.col("batch_date").isin(list(days)))
 
-    def source(partition: str) -> DataFrame:
-        if partition not in written:
-            return empty_frame(spark, SHIPMENTS)
-        return spark.read.schema(SHIPMENTS).parquet(f"{folder.path}/{partition}")
 
-    return {day: source(f"batch_date={day}") for day in days}
-
-
-def silver_and_pending(inputs: Inputs, store: Namespace) -> tuple[Table, MergeSources]:
-    """The stored silver table, built first if there is none, and the sources still to merge."""
+def silver_and_pending(inputs: Inputs, store: Namespace) -> tuple[MergedSilver, Pending]:
+    """The stored silver table, built first if there is none, and the batches still to merge."""
     updates, so_far = inputs["shipment_updates"], store.table(SILVER_SHIPMENTS)
-    silver, pending = concurrently(
-        lambda: stored_silver(inputs, store),
-        lambda: merge_sources(updates, inputs["raw_ports"], pending_batches(updates, so_far)),
-    )
-    return silver, pending
 
+    def find_pending() -> Pending:
+        sizes = pending_batches(updates, so_far)
+        valid = valid_snapshots(batch_rows(updates, *sizes), read_ports(inputs, store))
+        rows = latest_per_key(valid, ["batch_date", *SHIPMENT_KEY], ["updated_at"])
+        return Pending(sizes, materialize(rows) if sizes else rows)
 
-def merge_pending(silver: Table, pending: MergeSources, newer_by: Sequence[str] = ()) -> Table:
-    """Merge each source in a commit of its own, overwriting unless ``newer_by`` says otherwise."""
-    for day, source in pending.items():
-        silver.upsert(source, newer_by, batch_notes(silver, day))
-    return silver
+    _, pending = concurrently(lambda: stored_silver(inputs, store), find_pending)
+    return MergedSilver(store), pending
 
 
-def merge_pending_at_once(silver: Table, updates: DataFrame, ports: DataFrame) -> Table:
-    """Merge all pending batches in one commit, the newest snapshot of each shipment winning."""
-    days = pending_batches(updates, silver)
-    if days:
-        pending = valid_snapshots(batch_rows(updates, *days), ports)
-        newest = latest_per_key(pending, SHIPMENT_KEY, NEWEST).select(*SHIPMENT_COLUMNS)
-        silver.upsert(newest, newer_by=["updated_at"], notes=batch_notes(silver, *days))
+def merge_each(
+    silver: MergedSilver, pending: Pending, policy: Policy, more: Mapping[date, Notes] | None = None
+) -> Iterator[int]:
+    """Merge each batch in a commit of its own, with ``more`` notes, and yield after each."""
+    recorded, days = silver.require(policy), list(pending.sizes)
+    if not days:
+        return
+    so_far, notes = {}, []
+    for day in days:
+        so_far[day] = pending.sizes[day]
+        notes.append({**recorded, **batch_notes(silver.table, so_far), **(more or {}).get(day, {})})
+    number = F.array_position(F.lit(days), F.col("batch_date")) + silver.merges
+    candidates = pending.rows.withColumn("merge_number", number.cast("int"))
+    yield from silver.commit_each(silver.compare(candidates, policy), notes)
+
+
+def merge_pending(
+    silver: MergedSilver, pending: Pending, policy: Policy, more: Mapping[date, Notes] | None = None
+) -> MergedSilver:
+    """Run :func:`merge_each` to its end."""
+    list(merge_each(silver, pending, policy, more))
     return silver
 
 
-def merge_later_snapshots(silver: Table, candidates: DataFrame) -> DataFrame:
-    """Merge the ``candidates``, one per shipment, that are new or strictly later than silver's.
-
-    Returns those rows with their ``action``: ``insert`` or ``update``. A repeat returns none.
-    """
-    stored = silver.read_matching(candidates).select(*SHIPMENT_KEY, "updated_at")
-    changes = materialize(
-        with_previous(candidates, stored, SHIPMENT_KEY)
-        .where("previous IS NULL OR updated_at > previous.updated_at")
-        .selectExpr(*candidates.columns, "if(previous IS NULL, 'insert', 'update') AS action")
-    )
-    silver.upsert(changes.select(*SHIPMENT_COLUMNS))
-    return changes
-
-
 def all_valid_snapshots(raw: DataFrame, updates: DataFrame, ports: DataFrame) -> DataFrame:
     """The valid rows of both tables. ``batch_date`` is null on the raw ones."""
     return valid_snapshots(raw.unionByName(updates, allowMissingColumns=True), ports)

@@ -8,6 +8,7 @@ from quayflow.plans.layers.expected_sql import (
     SILVER,
     UPDATED,
     VALID,
+    customer_months_of,
     hours,
     lanes_of,
     month,
@@ -157,3 +158,22 @@ SELECT file_name, count(*) AS records,
        count(*) FILTER (outcome = 'inserted') AS inserted,
        count(*) FILTER (outcome = 'updated') AS updated
 FROM outcomes GROUP BY file_name"""
+
+WITHDRAWN_BATCH_CHANGES = f"""
+WITH {_SOURCES},
+undone AS (
+    SELECT * FROM compared
+    QUALIFY batch_date = DATE '2026-01-22'
+        AND batch_date = max(batch_date) OVER (PARTITION BY shipment_id))
+SELECT {COLUMNS}, 'delete' AS action FROM undone WHERE is_new
+UNION ALL
+SELECT {", ".join(f"old.{name}" for name in SHIPMENT_COLUMNS)}, 'restore'
+FROM undone WHERE NOT is_new AND differing != ''"""
+
+RENAMED_CUSTOMER_MONTHS = f"""
+WITH {SILVER},
+changed AS (
+    FROM (FROM raw_customers UNION ALL BY NAME FROM customer_updates)
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY created_at DESC, batch_date DESC NULLS LAST) = 1)
+{customer_months_of("silver", "changed")}"""

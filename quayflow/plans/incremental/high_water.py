@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from quayflow.functions.times import hours_between, wall_clock
 from quayflow.operators.reports import stack
-from quayflow.plans.incremental.batches import batch_notes, pending_rows, silver_and_pending
-from quayflow.plans.layers.silver import SILVER_SHIPMENTS
-from quayflow.runtime import concurrently
-from quayflow.schemas import SHIPMENT_COLUMNS
+from quayflow.plans.incremental.batches import batch_rows, merge_pending, silver_and_pending
+from quayflow.plans.incremental.changes import PAST_THE_MARK
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 
@@ -36,25 +34,22 @@ def incremental_load(
     further behind than the overlap are never loaded; ``incremental_late_rows`` counts them.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
-    updates, so_far = inputs["shipment_updates"], store.table(SILVER_SHIPMENTS)
-    stored_mark = so_far.notes.get("mark")
+    silver, pending = silver_and_pending(inputs, store)
+    updates, stored_mark = inputs["shipment_updates"], silver.table.notes.get("mark")
     if stored_mark:
-        newest = newest_per_delivery(pending_rows(updates, so_far))
+        newest = dict(newest_per_delivery(batch_rows(updates, *pending.sizes)).collect())
     else:
-        newest = newest_per_delivery(updates, inputs["raw_shipments"])
-    (silver, pending), deliveries = concurrently(
-        lambda: silver_and_pending(inputs, store), lambda: dict(newest.collect())
-    )
-    loaded = [time for day, time in deliveries.items() if day not in pending]
-    mark = datetime.fromisoformat(stored_mark) if stored_mark else max(loaded, default=None)
+        newest = dict(newest_per_delivery(updates, inputs["raw_shipments"]).collect())
+    mark = datetime.fromisoformat(stored_mark) if stored_mark else newest.get(None)
 
-    for day, rows in pending.items():
-        if mark is not None:
-            rows = rows.where(F.col("updated_at") > wall_clock(mark - overlap))
-        mark = max(mark or deliveries[day], deliveries[day])
-        notes = {**batch_notes(silver, day), "mark": mark.isoformat()}
-        silver.upsert(rows, newer_by=["updated_at"], notes=notes)
-    return silver.read().select(*SHIPMENT_COLUMNS)
+    taken, marks = F.when(F.isnull("batch_date"), False), {}
+    for day in pending.sizes:
+        past_the_mark = F.col("updated_at") > wall_clock(mark - overlap) if mark else F.lit(True)
+        taken = taken.when(F.col("batch_date") == day, past_the_mark)
+        mark = max(mark or newest[day], newest[day])
+        marks[day] = {"mark": mark.isoformat()}
+    pending = pending._replace(rows=pending.rows.where(taken))
+    return merge_pending(silver, pending, PAST_THE_MARK, marks).table.read()
 
 
 def incremental_late_rows(

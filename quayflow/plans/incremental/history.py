@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quayflow.functions.times import hours_between, month_of
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.sequences import ROWS_PER_WINDOW, in_sequence
-from quayflow.plans.incremental.batches import NEWEST, all_valid_snapshots
-from quayflow.plans.layers.silver import SHIPMENT_KEY, silver_from_raw, valid_snapshots
+from quayflow.plans.incremental.batches import all_valid_snapshots
+from quayflow.plans.incremental.changes import NEWEST
+from quayflow.plans.layers.silver import SHIPMENT_KEY, read_ports, silver_from_raw, valid_snapshots
 from quayflow.runtime import materialize
 from quayflow.schemas import SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
@@ -23,7 +24,7 @@ FINAL_STATUSES = ("Delivered", "Cancelled")
 def snapshots_of(inputs: Inputs) -> DataFrame:
     """Every valid snapshot, raw or from a batch."""
     raw, updates = inputs["raw_shipments"], inputs["shipment_updates"]
-    return all_valid_snapshots(raw, updates, inputs["raw_ports"])
+    return all_valid_snapshots(raw, updates, read_ports(inputs))
 
 
 def versions(snapshots: DataFrame, rows_per_task: int = ROWS_PER_WINDOW) -> DataFrame:
@@ -59,7 +60,7 @@ def status_at_month_end(spark: SparkSession, source: str) -> DataFrame:
     counts are spread over the calendar.
     """
     snapshots = snapshots_of(Inputs(spark, source)).withColumn("since", month_of("updated_at"))
-    closing = latest_per_key(snapshots, [*SHIPMENT_KEY, "since"], NEWEST)
+    closing = latest_per_key(snapshots, [*SHIPMENT_KEY, "since"], NEWEST.order)
     # This window holds at most one row per month, even for a shipment with endless snapshots.
     next_month = F.lead("since").over(Window.partitionBy(*SHIPMENT_KEY).orderBy("since"))
     spans = materialize(
@@ -110,9 +111,10 @@ def customer_month_restatement(spark: SparkSession, source: str) -> DataFrame:
         month_of("planned_departure_ts").alias("month"),
         F.expr("try_cast(total_cost_usd AS decimal(38,2)) AS cost"),
     )
-    updates = valid_snapshots(inputs["shipment_updates"], inputs["raw_ports"])
+    updates = valid_snapshots(inputs["shipment_updates"], read_ports(inputs))
     before = silver_from_raw(inputs).select(*SHIPMENT_KEY, entry.alias("old"))
-    latest = latest_per_key(updates, SHIPMENT_KEY, NEWEST).select(*SHIPMENT_KEY, entry.alias("new"))
+    latest = latest_per_key(updates, SHIPMENT_KEY, NEWEST.order)
+    latest = latest.select(*SHIPMENT_KEY, entry.alias("new"))
     states = before.join(latest, list(SHIPMENT_KEY), "full").selectExpr(
         "stack(2, false, old, true, if(new.updated_at < old.updated_at, old, coalesce(new, old))) "
         "AS (is_after, entry)"

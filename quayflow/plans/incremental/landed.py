@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.reports import stack
 from quayflow.operators.rules import with_faults
-from quayflow.plans.incremental.batches import merge_later_snapshots
+from quayflow.plans.incremental.changes import merge_later_snapshots
 from quayflow.plans.layers.bronze import parse_landed
-from quayflow.plans.layers.silver import SHIPMENT_KEY, stored_silver, update_rules
+from quayflow.plans.layers.silver import SHIPMENT_KEY, read_ports, stored_silver, update_rules
 from quayflow.runtime import concurrently, materialize
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
@@ -38,13 +38,14 @@ def merge_landed_shipments(
     already holds. Among lines with the same shipment and time, the greatest ``line_id`` wins.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
-    silver, records = concurrently(
+    _, records = concurrently(
         lambda: stored_silver(inputs, store),
-        lambda: materialize(judge_landed(inputs["landing_lines"], inputs["raw_ports"])),
+        lambda: materialize(judge_landed(inputs["landing_lines"], read_ports(inputs, store))),
     )
     valid = records.where("outcome = 'valid'")
     newest = latest_per_key(valid, SHIPMENT_KEY, ["updated_at", "line_id"])
-    merged = merge_later_snapshots(silver, newest)
+    files = newest.select(*SHIPMENT_KEY, "file_name")
+    merged = merge_later_snapshots(store, newest).join(files, list(SHIPMENT_KEY))
     return (
         stack([records.select("file_name", "outcome"), merged.select("file_name", "action")])
         .groupBy("file_name")

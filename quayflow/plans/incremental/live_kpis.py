@@ -2,134 +2,136 @@
 
 Each row carries the running totals behind its KPIs. The work of an update follows the number of
 changed shipments, and sums are decimals, so any series of updates ends exactly where a rebuild
-would. The table notes the silver version that it reflects; a retry therefore counts nothing twice.
+would. The table notes the position of silver that it reflects, so a retry counts nothing twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.functions.conversions import is_finite
 from quayflow.functions.times import seconds_between
-from quayflow.layouts import LANE, Layout
-from quayflow.operators.joins import is_small
+from quayflow.layouts import CUSTOMER, LANE, Layout
+from quayflow.operators.joins import join_null_safe
 from quayflow.operators.merge import changed_columns
 from quayflow.operators.reports import stack
-from quayflow.plans.incremental.batches import batch_notes, silver_and_pending
+from quayflow.plans.incremental.batches import merge_each, silver_and_pending
+from quayflow.plans.incremental.changes import NEWEST, MergedSilver, signed_rows
 from quayflow.plans.layers.gold import with_measures
-from quayflow.plans.layers.silver import with_regions
-from quayflow.runtime import concurrently, materialize
+from quayflow.plans.layers.silver import (
+    CUSTOMER_ATTRIBUTES,
+    read_ports,
+    with_customer,
+    with_regions,
+)
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
-from quayflow.sources.tables import DELETED, Table
-
-LIVE_LANE_KPIS = "live_lane_kpis"
+from quayflow.sources.tables import DELETED, Notes, Table
 
 MONEY = "decimal(38,10)"
 SECONDS = "decimal(38,6)"
 
-# Each running total: what one shipment adds to it, and its type. A NaN or an infinity could never
-# be taken out of a sum again, so such costs are counted and kept out of it.
+# A NaN, an infinity or a cost beyond this could never be taken out of a sum again. Such costs are
+# only counted, and the groups that hold any have them added up afresh from silver.
+_REGULAR = "abs(total_cost_usd) < 1e15"
+# Each running total: what one shipment adds to it, and its type.
 _TOTALS = {
     "shipments": ("1", "bigint"),
-    "delivered": ("delivered_flag", "bigint"),
-    "arrivals": ("int(on_time_flag IS NOT NULL)", "bigint"),
-    "on_time": ("on_time_flag", "bigint"),
-    "transits": ("int(transit IS NOT NULL)", "bigint"),
-    "transit_seconds": ("transit", SECONDS),
-    "priced": ("int(shipment_cost_usd IS NOT NULL)", "bigint"),
-    "finite_spend": ("finite_cost", MONEY),
-    "nan_or_plus_infinite": ("int(shipment_cost_usd >= double('Infinity'))", "bigint"),
-    "nan_or_minus_infinite": (
-        "int(isnan(shipment_cost_usd) OR shipment_cost_usd = double('-Infinity'))",
-        "bigint",
-    ),
+    "_delivered": ("delivered_flag", "bigint"),
+    "_arrivals": ("int(on_time_flag IS NOT NULL)", "bigint"),
+    "_on_time": ("on_time_flag", "bigint"),
+    "_transits": ("int(transit IS NOT NULL)", "bigint"),
+    "_transit_seconds": ("transit", SECONDS),
+    "_priced": ("int(total_cost_usd IS NOT NULL)", "bigint"),
+    "_regular_spend": (f"if({_REGULAR}, try_cast(total_cost_usd AS {MONEY}), NULL)", MONEY),
+    "_irregular": (f"int(NOT {_REGULAR})", "bigint"),
 }
-_SPEND = """CASE
-    WHEN nan_or_plus_infinite > 0 AND nan_or_minus_infinite > 0 THEN double('NaN')
-    WHEN nan_or_plus_infinite > 0 THEN double('Infinity')
-    WHEN nan_or_minus_infinite > 0 THEN double('-Infinity')
-    WHEN priced > 0 THEN double(finite_spend) END"""
+_SPEND = "if(_priced > 0, double(_regular_spend) + coalesce(irregular_spend, 0), NULL)"
 _KPIS = {
-    "avg_transit_hours": "try_divide(double(transit_seconds) / 3600, transits)",
-    "on_time_rate": "try_divide(on_time, arrivals)",
-    "delivered_rate": "try_divide(delivered, shipments)",
+    "avg_transit_hours": "try_divide(double(_transit_seconds) / 3600, _transits)",
+    "on_time_rate": "try_divide(_on_time, _arrivals)",
+    "delivered_rate": "try_divide(_delivered, shipments)",
     "total_spend_usd": _SPEND,
-    "avg_shipment_cost_usd": f"try_divide({_SPEND}, priced)",
+    "avg_shipment_cost_usd": f"try_divide({_SPEND}, _priced)",
 }
+_LOOKED_UP = ("origin_region", "dest_region", *CUSTOMER_ATTRIBUTES)
 
 
 class LiveKpis:
-    """The KPI ``table`` with the given ``layout``. ``describe`` looks up its other columns."""
+    """The gold ``table`` with the given ``layout``. ``describe`` looks up its other columns."""
 
     def __init__(self, table: Table, layout: Layout, describe: Callable[[DataFrame], DataFrame]):
         self.table = table
-        self._layout = layout
+        self.layout = layout
         self._describe = describe
 
-    def read(self) -> DataFrame:
-        """The KPIs without their running totals."""
-        return self.table.read().select(*self._layout.columns)
-
-    def follow(self, silver: Table) -> None:
-        """Catch up with ``silver``, however many versions behind the table is."""
-        seen = self.table.notes.get("silver_version", 0)
-        if seen == silver.version:
-            return
-        notes, keys = {"silver_version": silver.version}, self._layout.keys
-        if not silver.continues(seen):
-            totals = self._sum(self._entries(silver.read().selectExpr("*", "1 AS sign")))
-            self.table.replace(self._with_kpis(totals), keys, notes)
-            return
-        removed, added = silver.changes_since(seen)
-        signed = [added.selectExpr("*", "1 AS sign"), removed.selectExpr("*", "-1 AS sign")]
-        entries, stored = self._entries(stack(signed)), self.table.read()
-        if is_small(stored):
-            # Rewriting a small table takes less than finding the rows to patch.
-            totals = self._sum(entries, stored).where("shipments > 0")
-            self.table.replace(self._with_kpis(totals), keys, notes)
-        else:
-            changes = materialize(self._sum(entries))
-            kpis = self._with_kpis(self._sum(changes, self.table.read_matching(changes)))
-            self.table.upsert(kpis.withColumn(DELETED, F.expr("shipments = 0")), notes=notes)
-
-    def describe_again(self) -> None:
-        """Rewrite the rows whose looked-up columns are out of date, as after a change of name."""
+    def follow(self, silver: MergedSilver) -> Table:
+        """Catch up with ``silver``, however many merges behind the table is."""
+        seen, notes = self.table.notes.get("silver"), {"silver": silver.position}
+        if seen == silver.position:
+            return self.table
+        changes = silver.changes_after(seen)
+        if changes is None:
+            entries = self._entries(silver.table.read().withColumn("sign", F.lit(1)))
+            return self.table.replace(self._with_kpis(self._sum(entries)), self.layout.keys, notes)
+
+        entries = self._entries(signed_rows(changes))
+        totals = self._sum(stack([entries, self.table.read_matching(entries)]))
+        emptied = {DELETED: F.col("shipments") == 0}
+        draft = self.table.draft(self._with_kpis(totals).withColumns(emptied))
+        if not self.table.read_draft(draft).where("_irregular > 0").isEmpty():
+            mended = self._with_irregular_spend(self.table.read_draft(draft), silver.table.read())
+            draft = self.table.draft(self._with_kpis(mended).withColumns(emptied))
+        return self.table.upsert(draft, notes)
+
+    def describe_again(self, stored: DataFrame | None = None, notes: Notes | None = None) -> None:
+        """Rewrite those of the ``stored`` rows, by default all, whose looked-up columns are old."""
         if not self.table.exists:
             return
-        stored, own = self.table.read(), {*self._layout.keys, *_TOTALS, *_KPIS}
-        looked_up = [name for name in stored.columns if name not in own]
+        stored = self.table.read_with_bookkeeping() if stored is None else stored
+        looked_up = [name for name in self.layout.columns if name in _LOOKED_UP]
         fresh = self._describe(stored.withColumn("previous", F.struct(*looked_up)).drop(*looked_up))
-        outdated = materialize(fresh.where(changed_columns(looked_up) != "").drop("previous"))
-        if not outdated.isEmpty():
-            self.table.upsert(outdated)
+        draft = self.table.draft(fresh.where(changed_columns(looked_up) != "").drop("previous"))
+        if notes or not self.table.read_draft(draft).isEmpty():
+            self.table.upsert(draft, notes)
 
     def _entries(self, signed: DataFrame) -> DataFrame:
         """What each shipment adds to the totals or, with a negative ``sign``, takes from them."""
-        cost = F.col("shipment_cost_usd")
-        shipments = with_measures(signed).withColumns(
-            {
-                "transit": seconds_between("actual_departure_ts", "actual_arrival_ts"),
-                "finite_cost": F.when(is_finite(cost), cost.cast(MONEY)),
-            }
-        )
+        transit = seconds_between("actual_departure_ts", "actual_arrival_ts")
         shares = [f"if(sign > 0, {part}, -{part}) AS {name}" for name, (part, _) in _TOTALS.items()]
-        return shipments.selectExpr(*self._layout.keys, *shares)
+        irregular = f"if({_REGULAR}, NULL, total_cost_usd) AS irregular_spend"
+        shipments = with_measures(signed).withColumn("transit", transit)
+        return shipments.selectExpr(*self.layout.keys, *shares, irregular)
 
-    def _sum(self, *parts: DataFrame) -> DataFrame:
+    def _sum(self, entries: DataFrame) -> DataFrame:
         sums = [
             F.expr(f"cast(coalesce(sum({name}), 0) AS {kind}) AS {name}")
             for name, (_, kind) in _TOTALS.items()
         ]
-        return stack(parts).groupBy(*self._layout.keys).agg(*sums)
+        irregular = F.sum("irregular_spend").alias("irregular_spend")
+        return entries.groupBy(*self.layout.keys).agg(*sums, irregular)
+
+    def _with_irregular_spend(self, totals: DataFrame, shipments: DataFrame) -> DataFrame:
+        keys, irregular = self.layout.keys, with_measures(shipments.where(f"NOT {_REGULAR}"))
+        sums = irregular.groupBy(*keys).agg(F.sum("total_cost_usd").alias("irregular_spend"))
+        return join_null_safe(totals.select(*keys, *_TOTALS), sums, keys, "left")
 
     def _with_kpis(self, totals: DataFrame) -> DataFrame:
         kpis = totals.selectExpr("*", *[f"{value} AS {name}" for name, value in _KPIS.items()])
-        return self._describe(kpis).select(*dict.fromkeys([*self._layout.columns, *_TOTALS]))
+        return self._describe(kpis).select(*dict.fromkeys([*self.layout.columns, *_TOTALS]))
+
+
+def live_lanes(store: Namespace, ports: DataFrame) -> LiveKpis:
+    """The namespace's lane KPIs, with regions from ``ports``."""
+    return LiveKpis(store.table(LANE.table), LANE, lambda lanes: with_regions(lanes, ports))
+
+
+def live_customer_months(store: Namespace, customers: DataFrame) -> LiveKpis:
+    """The namespace's monthly customer KPIs, with attributes from ``customers``."""
+    table = store.table(CUSTOMER.table)
+    return LiveKpis(table, CUSTOMER, lambda months: with_customer(months, customers))
 
 
 def lane_kpis_incremental(
@@ -141,14 +143,9 @@ def lane_kpis_incremental(
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
     silver, pending = silver_and_pending(inputs, store)
-    ports = inputs["raw_ports"]
-    kpis = LiveKpis(store.table(LIVE_LANE_KPIS), LANE, lambda lanes: with_regions(lanes, ports))
+    kpis = live_lanes(store, read_ports(inputs, store))
     kpis.describe_again()
-    for day, rows in pending.items():
-        # The KPIs take in the previous batch while silver takes in this one.
-        concurrently(
-            partial(kpis.follow, silver.at(silver.version)),
-            partial(silver.upsert, rows, newer_by=["updated_at"], notes=batch_notes(silver, day)),
-        )
     kpis.follow(silver)
-    return kpis.read()
+    for _ in merge_each(silver, pending, NEWEST):
+        kpis.follow(silver)
+    return kpis.table.read()

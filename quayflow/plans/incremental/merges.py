@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date
-
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quayflow.operators.merge import changed_columns, key_faults, with_previous
-from quayflow.operators.reports import empty_frame, report_on, stack
+from quayflow.operators.merge import changed_columns, key_faults
+from quayflow.operators.reports import empty_frame, stack
 from quayflow.plans.incremental.batches import (
-    applied_batches,
     batch_notes,
+    batch_rows,
     merge_pending,
     silver_and_pending,
 )
+from quayflow.plans.incremental.changes import LATER_BATCH, NEWEST
 from quayflow.plans.layers.silver import SHIPMENT_KEY
+from quayflow.runtime import materialize
 from quayflow.schemas import SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
-from quayflow.sources.tables import VERSION, Notes, Table
 
 CHANGE_LOG = "shipment_change_log"
 CHANGE_LOG_SCHEMA = (
@@ -33,7 +30,7 @@ ATTEMPTS_SCHEMA = (
     "target_rows bigint"
 )
 _OUTCOMES = {
-    "inserted": "changes IS NULL",
+    "inserted": "merged AND changes IS NULL",
     "changed": "changes != ''",
     "unchanged": "changes = ''",
 }
@@ -45,52 +42,38 @@ def merge_upsert(spark: SparkSession, source: str, namespace: str | None = None)
     The later batch always wins, even with an older snapshot. ``merge_newer_only`` prevents that.
     """
     silver, pending = silver_and_pending(Inputs(spark, source), Namespace(spark, namespace))
-    return merge_pending(silver, pending).read().select(*SHIPMENT_COLUMNS)
+    return merge_pending(silver, pending, LATER_BATCH).table.read()
 
 
 def merge_newer_only(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Merge each pending batch into silver so that an older snapshot never undoes a newer one."""
     silver, pending = silver_and_pending(Inputs(spark, source), Namespace(spark, namespace))
-    return merge_pending(silver, pending, newer_by=["updated_at"]).read().select(*SHIPMENT_COLUMNS)
-
-
-def merge_and_count(silver: Table, source: DataFrame, notes: Notes) -> dict[str, int]:
-    """Merge a cleaned batch and count its ``inserted``, ``changed`` and ``unchanged`` rows.
-
-    Unchanged rows are not written again. The counts are taken in the pass that writes the rest.
-    """
-    compared = with_previous(source, silver.read_matching(source), SHIPMENT_KEY)
-    judged = compared.select(*SHIPMENT_COLUMNS, changed_columns(SHIPMENT_COLUMNS).alias("changes"))
-    counts = Observation()
-    observed = judged.observe(
-        counts, *[F.expr(f"count_if({test}) AS {name}") for name, test in _OUTCOMES.items()]
-    )
-    silver.upsert(observed.where("changes IS DISTINCT FROM ''").drop("changes"), notes=notes)
-    return {**dict.fromkeys(_OUTCOMES, 0), **counts.get}
+    return merge_pending(silver, pending, NEWEST).table.read()
 
 
 def merge_idempotent(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Apply each pending batch twice, as after a retry, and report the counts of both attempts.
 
-    Each attempt is measured against the stored table, so the second shows that repeating a merge
-    inserts and changes nothing. The table is counted once, at the end; its size after an attempt
-    is that count less the later inserts.
+    Each attempt is compared with the rows stored at that moment, and the table that it committed
+    is counted. The second attempt thus shows that repeating a merge inserts and changes nothing.
+    Merges leave silver's base files alone, so the rows needed from those are fetched only once.
     """
     silver, pending = silver_and_pending(Inputs(spark, source), Namespace(spark, namespace))
-    if not pending:
+    policy = silver.require(LATER_BATCH)
+    if not pending.sizes:
         return empty_frame(spark, ATTEMPTS_SCHEMA)
-    attempts = []
-    for day, batch in pending.items():
-        for number in (1, 2):
-            counts = merge_and_count(silver, batch, batch_notes(silver, day))
-            attempts.append({"batch_date": day, "attempt": number, **counts})
-
-    lines, later_inserts = [], sum(attempt["inserted"] for attempt in attempts)
-    for attempt in attempts:
-        later_inserts -= attempt["inserted"]
-        known = {name: F.lit(value) for name, value in attempt.items()}
-        lines.append({**known, "target_rows": F.count("*") - later_inserts})
-    return report_on(silver.read(), lines).to(StructType.fromDDL(ATTEMPTS_SCHEMA))
+    base, entries = materialize(silver.table.base_matching(pending.rows)), []
+    outcome = changed_columns(SHIPMENT_COLUMNS).alias("changes"), F.lit(True).alias("merged")
+    for day, size in pending.sizes.items():
+        notes = {**policy, **batch_notes(silver.table, {day: size})}
+        for attempt in (1, 2):
+            changes = silver.merge(batch_rows(pending.rows, day), LATER_BATCH, notes, base)
+            label = F.lit(day).alias("batch_date"), F.lit(attempt).alias("attempt")
+            entries += [changes.select(*label, *outcome), silver.table.read().select(*label)]
+            entries.append(spark.range(1).select(*label, F.lit(False).alias("merged")))
+    counts = [F.expr(f"count_if({test}) AS {name}") for name, test in _OUTCOMES.items()]
+    size = F.count_if(F.isnull("merged")).alias("target_rows")
+    return stack(entries).groupBy("batch_date", "attempt").agg(*counts, size)
 
 
 def merge_source_check(spark: SparkSession, source: str) -> DataFrame:
@@ -115,20 +98,10 @@ def merge_source_check(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def describe_changes(silver: Table, batches: Mapping[date, int]) -> DataFrame:
-    """The log entries for what ``batches``, given with their versions, inserted or altered.
-
-    Silver is read once for all of them. The window holds one row per version of a shipment.
-    """
-    start = min(batches.values()) - 1
-    written = silver.written_since(start)
-    oldest_first = Window.partitionBy(*SHIPMENT_KEY).orderBy(F.asc_nulls_first(VERSION))
-    compared = stack([silver.at(start).read_matching(written), written]).withColumn(
-        "previous", F.lag(F.struct(*SHIPMENT_COLUMNS)).over(oldest_first)
-    )
-    days = " ".join(f"WHEN {version} THEN date '{day}'" for day, version in batches.items())
-    return compared.select(
-        F.expr(f"CASE {VERSION} {days} END AS batch_date"),
+def describe_changes(changes: DataFrame) -> DataFrame:
+    """The log entries for those ``changes`` that inserted or altered a shipment from a batch."""
+    return changes.select(
+        "batch_date",
         "shipment_id",
         F.expr("if(previous IS NULL, 'insert', 'update') AS action"),
         changed_columns(SHIPMENT_COLUMNS).alias("changed_columns"),
@@ -141,15 +114,19 @@ def describe_changes(silver: Table, batches: Mapping[date, int]) -> DataFrame:
 def merge_change_log(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Merge the pending batches and log which shipments each one inserted or changed.
 
-    ``went_back`` marks an older snapshot that overwrote a newer one. The log is read off silver's
-    own versions and notes the batches it holds, so a retried batch is logged exactly once.
+    ``went_back`` marks an older snapshot that overwrote a newer one. The log is made from the
+    changes that each merge stored and notes how far it has come, so a retried batch is logged
+    exactly once. It starts afresh when silver does.
     """
     store = Namespace(spark, namespace)
-    silver = merge_pending(*silver_and_pending(Inputs(spark, source), store))
-
-    log = store.table(CHANGE_LOG).create(CHANGE_LOG_SCHEMA)
-    logged = log.notes.get("batches", [])
-    missing = {day: v for day, v in applied_batches(silver).items() if str(day) not in logged}
-    if missing:
-        log.append(describe_changes(silver, missing), {"batches": [*logged, *map(str, missing)]})
+    silver = merge_pending(*silver_and_pending(Inputs(spark, source), store), LATER_BATCH)
+    log = store.table(CHANGE_LOG)
+    build, logged = log.notes.get("silver", [0, 0])
+    if build != silver.table.replaced_at:
+        logged = 0
+        log.clear(CHANGE_LOG_SCHEMA, notes={"silver": [silver.table.replaced_at, logged]})
+    if logged < silver.merges:
+        withdrawals = silver.table.notes.get("withdrawn", {}).values()
+        changes = silver.changes_of(set(range(logged + 1, silver.merges + 1)) - set(withdrawals))
+        log.append(log.draft(describe_changes(changes), "batch_date"), {"silver": silver.position})
     return log.read()

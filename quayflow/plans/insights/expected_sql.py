@@ -19,15 +19,16 @@ SELECT shipment_id, customer_id, status, planned_arrival_ts,
            AS status_behind
 FROM silver LEFT JOIN ({LATEST_EVENT_STATUS}) USING (shipment_id)"""
 
+_CLOCK = f"(WITH {SILVER} SELECT max(updated_at) FROM silver)"
+
 STALLED_SHIPMENTS = f"""
 SELECT * EXCLUDE (status_behind),
-       {hours("planned_arrival_ts", "(SELECT max(updated_at) FROM raw_shipments)")}
-           AS hours_overdue,
+       {hours("planned_arrival_ts", _CLOCK)} AS hours_overdue,
        CASE WHEN status_behind THEN 'record_behind'
             WHEN latest_event_ts IS NULL THEN 'never_scanned' ELSE 'trail_ends' END AS finding
 FROM ({SHIPMENTS_WITH_LATEST_SCAN})
 WHERE status IN ('Planned', 'In Transit')
-    AND planned_arrival_ts + INTERVAL 30 DAY < (SELECT max(updated_at) FROM raw_shipments)"""
+    AND planned_arrival_ts + INTERVAL 30 DAY < {_CLOCK}"""
 
 MILESTONE_TIMES = """
 SELECT *, coalesce(

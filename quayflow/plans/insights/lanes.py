@@ -10,7 +10,7 @@ from quayflow.operators.graphs import page_rank, shortest_paths
 from quayflow.operators.profiles import QUANTILE_ACCURACY
 from quayflow.operators.reports import stack
 from quayflow.plans.layers.gold import lane_aggregates, with_measures
-from quayflow.plans.layers.silver import read_silver, with_regions
+from quayflow.plans.layers.silver import read_ports, read_silver, with_regions
 from quayflow.runtime import materialize
 from quayflow.sources.inputs import Inputs
 
@@ -25,7 +25,7 @@ def lane_region_rollup(spark: SparkSession, source: str) -> DataFrame:
     columns grouped by, and tells a subtotal from a group whose value is really null.
     """
     inputs = Inputs(spark, source)
-    shipments = with_regions(with_measures(read_silver(inputs)), inputs["raw_ports"])
+    shipments = with_regions(with_measures(read_silver(inputs)), read_ports(inputs))
     depth = (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("depth")
     levels = shipments.rollup(*ROLLUP_LEVELS).agg(depth, *lane_aggregates())
     return levels.selectExpr("depth", "* EXCEPT (depth)")
@@ -47,7 +47,7 @@ def worst_lanes(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
     )
     worst_first = Window.partitionBy("origin_region").orderBy(F.desc("late_shipments"), *PORT_PAIR)
     return (
-        with_regions(lanes, inputs["raw_ports"], ends=["origin"])
+        with_regions(lanes, read_ports(inputs), ends=["origin"])
         .select("origin_region", F.row_number().over(worst_first).alias("position"), *lanes.columns)
         .where(F.col("position") <= top)
     )
@@ -104,7 +104,7 @@ def port_hub_rank(spark: SparkSession, source: str) -> DataFrame:
         .count()
         .toDF("source", "target", "weight")
     )
-    scores = page_rank(inputs["raw_ports"].selectExpr("port_code AS node").distinct(), flows)
+    scores = page_rank(read_ports(inputs).selectExpr("port_code AS node").distinct(), flows)
     leaving = flows.selectExpr("source AS node", "weight AS sent")
     reaching = flows.selectExpr("target AS node", "weight AS received")
     traffic = (

@@ -55,9 +55,9 @@ def stalled_shipments(
 
     They lower the delivery rate for good unless someone closes them. ``finding`` says where to
     start: ``record_behind`` if the latest scan is a delivery, ``never_scanned`` if there is no
-    timed scan, else ``trail_ends``. The clock is the newest raw snapshot, never the machine's.
+    timed scan, else ``trail_ends``. The clock is silver's newest snapshot, never the machine's.
     """
-    clock = Inputs(spark, source)["raw_shipments"].agg(F.max("updated_at")).scalar()
+    clock = read_silver(Inputs(spark, source)).agg(F.max("updated_at")).scalar()
     return (
         shipment_tracking(spark, source)
         .where("status IN ('Planned', 'In Transit')")

@@ -66,7 +66,7 @@ def lanes_of(shipments: str) -> str:
     GROUP BY ALL"""
 
 
-def customer_months_of(shipments: str) -> str:
+def customer_months_of(shipments: str, customers: str = "customers") -> str:
     return f"""
     SELECT s.customer_id, customer_name, segment, industry, {PLANNED_MONTH} AS month,
            count(*) AS shipments,
@@ -74,7 +74,7 @@ def customer_months_of(shipments: str) -> str:
            avg(total_cost_usd) AS avg_shipment_cost_usd,
            avg((actual_arrival_ts <= planned_arrival_ts)::INT) AS on_time_rate,
            avg(coalesce(status = 'Delivered', false)::INT) AS delivered_rate
-    FROM {shipments} s LEFT JOIN customers c ON c.customer_id = s.customer_id
+    FROM {shipments} s LEFT JOIN {customers} c ON c.customer_id = s.customer_id
     GROUP BY ALL"""
 
 
@@ -185,3 +185,25 @@ sizes(table_name, rows_before, rows_after) AS (
 SELECT *, (SELECT count(*) FROM overwritten) AS shipments_after,
        (SELECT coalesce(sum(total_cost_usd), 0) FROM overwritten) AS spend_after_usd
 FROM sizes"""
+
+DISTINCT_VALID_SCANS = """
+SELECT *, count(*) AS deliveries FROM raw_events
+WHERE event_ts IS NOT NULL AND event_type IS NOT NULL
+    AND event_location_port IN (SELECT port_code FROM raw_ports)
+GROUP BY ALL"""
+
+NAMED_TABLE_FIGURES = f"""
+WITH built AS ({REFRESHED_ROW_COUNTS}),
+grown AS ({GROWTH_THROUGH_BATCHES}),
+at_first AS (
+    WITH {SILVER} SELECT count(*) AS n, coalesce(sum(total_cost_usd), 0) AS spend FROM silver),
+widths(table_name, column_count) AS (VALUES
+    ('bronze_shipments', 17), ('bronze_customers', 6), ('bronze_events', 5), ('bronze_ports', 4),
+    ('silver_shipments', 17), ('silver_customers', 6), ('gold_lane_kpis', 9),
+    ('gold_customer_monthly_kpis', 10), ('gold_latest_shipment_event_status', 5))
+SELECT phase, layer, table_name,
+       if(phase = 'full', row_count, coalesce(rows_after, row_count)) AS row_count, column_count,
+       if(phase = 'full' AND rows_after IS NOT NULL, n, shipments_after) AS shipments,
+       if(phase = 'full' AND rows_after IS NOT NULL, spend, spend_after_usd) AS spend_usd
+FROM built JOIN widths USING (table_name) LEFT JOIN grown USING (table_name), at_first,
+     (VALUES ('full'), ('incremental')) phases(phase)"""

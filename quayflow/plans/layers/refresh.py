@@ -1,4 +1,4 @@
-"""The two entry points that run the flow from end to end.
+"""The entry points that run the flow from end to end.
 
 Each table notes what it was built from, in the same commit as its rows. A step is skipped when
 that note is current, so a restart picks up at the first unfinished step and needs no other state.
@@ -8,26 +8,31 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.layouts import CUSTOMER, EVENT, LANE, LAYOUTS, Layout
+from quayflow.operators.merge import with_previous
 from quayflow.operators.reports import labelled, stack
 from quayflow.plans.incremental.batches import merge_pending, silver_and_pending
-from quayflow.plans.layers.gold import customer_monthly_kpis, lane_kpis, latest_event_status
+from quayflow.plans.incremental.changes import LATER_BATCH, MergedSilver
+from quayflow.plans.incremental.live_kpis import LiveKpis, live_customer_months, live_lanes
+from quayflow.plans.layers.gold import latest_event_status
 from quayflow.plans.layers.silver import (
+    CUSTOMER_KEY,
     SHIPMENT_KEY,
     SILVER_CUSTOMERS,
     SILVER_SHIPMENTS,
     clean_shipments,
     current_customers,
+    with_added_ports,
 )
 from quayflow.plans.quality.checks import weight_and_duplicate_counts
 from quayflow.plans.warehouse.exchange import cast_to_layout
-from quayflow.runtime import concurrently
+from quayflow.runtime import concurrently, materialize
 from quayflow.schemas import BRONZE_TABLES
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
@@ -39,37 +44,33 @@ QUALITY_REPORT = "silver_quality_report"
 
 
 def derive(
-    table: Table,
-    build: Callable[..., DataFrame],
-    *upstream: Table,
-    keys: Sequence[str] = (),
-    expected_bytes: int = 0,
+    table: Table, build: Callable[..., DataFrame], *upstream: Table, keys: Sequence[str] = ()
 ) -> Table:
     """Replace ``table`` by ``build`` of the upstream tables' rows, unless it is up to date."""
     built_from = [parent.changed_at for parent in upstream]
     if table.notes.get("built_from") != built_from:
         rows = build(*[parent.read() for parent in upstream])
-        table.replace(rows, keys, {"built_from": built_from}, expected_bytes)
+        table.replace(rows, keys, {"built_from": built_from})
     return table
 
 
-def deliver(
-    store: Namespace, layout: Layout, build: Callable[..., DataFrame], *upstream: Table
-) -> Table:
-    """Bring a gold table, its stage and its warehouse table up to date, and return the last."""
-    gold = derive(store.table(layout.table), build, *upstream)
+def deliver(store: Namespace, layout: Layout, gold: Table) -> DataFrame:
+    """Bring the stage and the warehouse table of ``gold`` up to date, and read the latter."""
     stage = derive(store.stages.table(layout.stage), lambda rows: rows, gold)
     load = partial(cast_to_layout, layout=layout)
-    return derive(store.warehouse.table(layout.table), load, stage, keys=layout.keys)
+    return derive(store.warehouse.table(layout.table), load, stage, keys=layout.keys).read()
 
 
-def full_refresh(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, source: str, namespace: str | None = None, database: str = ""
+) -> DataFrame:
     """Rebuild bronze, silver, gold, the stages and the warehouse, and report their row counts.
 
     The weight and duplicate checks on silver are logged and stored but don't stop the run. If
-    the previous run from the same source stopped early, this one finishes it.
+    the previous run from the same source stopped early, this one finishes it. With a ``database``,
+    SQL can from now on read the tables there, and the warehouse's in ``<database>_warehouse``.
     """
-    inputs, store = Inputs(spark, source), Namespace(spark, namespace)
+    inputs, store = Inputs(spark, source), _named(Namespace(spark, namespace), database)
     journal = store.journal("full_refresh")
     number = journal.last_number()
     run = journal.read(number)
@@ -87,84 +88,117 @@ def full_refresh(spark: SparkSession, source: str, namespace: str | None = None)
         snapshots, ports, records = concurrently(
             *[partial(ingest, f"bronze_{name}") for name in ("shipments", "ports", "customers")]
         )
-        shipments, customers = concurrently(
-            lambda: _derive_shipments(store, snapshots, ports),
-            lambda: _derive_customers(store, records),
+        listed = with_added_ports(ports.read(), store)
+        silver, people = store.table(SILVER_SHIPMENTS), store.table(SILVER_CUSTOMERS)
+        clean = partial(clean_shipments, ports=listed)
+        concurrently(
+            lambda: derive(silver, clean, snapshots, keys=SHIPMENT_KEY),
+            lambda: derive(people, current_customers, records, keys=CUSTOMER_KEY),
         )
         concurrently(
-            lambda: _report_quality(store, shipments),
-            lambda: deliver(store, LANE, lane_kpis, shipments, ports),
-            lambda: deliver(store, CUSTOMER, customer_monthly_kpis, shipments, customers),
+            lambda: _report_quality(store, silver),
+            lambda: _deliver_kpis(store, MergedSilver(store)),
         )
 
-    concurrently(
-        refresh_shipments,
-        lambda: deliver(store, EVENT, latest_event_status, ingest("bronze_events")),
-    )
+    def refresh_events() -> None:
+        events = ingest("bronze_events")
+        deliver(store, EVENT, derive(store.table(EVENT.table), latest_event_status, events))
+
+    concurrently(refresh_shipments, refresh_events)
     journal.write(number + 1, {**run, "finished": True})
     return _row_counts(store)
 
 
 def incremental_refresh(
-    spark: SparkSession, source: str, namespace: str | None = None
+    spark: SparkSession, source: str, namespace: str | None = None, database: str = ""
 ) -> DataFrame:
     """Merge all pending batches into silver, then update the shipment KPIs up to the warehouse.
 
     The first run builds the tables from the raw input. Later runs read the ports and customers
     again, since new batches bring new ones; with nothing pending, no table changes. The report
     shows each table's growth, and the shipments and spend that it ends up holding, which must
-    agree between the three.
+    agree between the three. Only the KPI rows that the batches touch are computed again. See
+    ``full_refresh`` for ``database``.
     """
-    inputs, store = Inputs(spark, source), Namespace(spark, namespace)
+    inputs, store = Inputs(spark, source), _named(Namespace(spark, namespace), database)
     first_run = not store.table("bronze_ports").exists
-
-    def deliver_kpis(shipments: Table, ports: Table, customers: Table) -> list[Table]:
-        return concurrently(
-            lambda: deliver(store, LANE, lane_kpis, shipments, ports),
-            lambda: deliver(store, CUSTOMER, customer_monthly_kpis, shipments, customers),
-        )
-
-    (silver, pending), dimensions_before = concurrently(
-        lambda: silver_and_pending(inputs, store), lambda: _dimensions(inputs, store, reread=False)
-    )
-    silver_before = silver.at(silver.version)
-    dimensions = _dimensions(inputs, store, reread=bool(pending) and not first_run)
-    kpis_before, _ = concurrently(
-        lambda: deliver_kpis(silver_before, *dimensions_before),
-        lambda: merge_pending(silver, pending),
+    (silver, pending), _ = concurrently(
+        lambda: silver_and_pending(inputs, store), lambda: _store_dimensions(inputs, store, False)
     )
-    kpis_after = deliver_kpis(silver, *dimensions)
+    silver.require(LATER_BATCH)
+    before = [silver.table.read(), *_deliver_kpis(store, silver)]
+    if pending.sizes and not first_run:
+        _store_dimensions(inputs, store, reread=True)
+        concurrently(*[kpis.describe_again for kpis in _live_kpis(store)])
+    merge_pending(silver, pending, LATER_BATCH)
+    after = [silver.table.read(), *_deliver_kpis(store, silver)]
+    return stack(map(_growth, (SILVER_SHIPMENTS, LANE.table, CUSTOMER.table), before, after))
+
+
+def publish_named_tables(
+    spark: SparkSession, source: str, namespace: str | None = None, database: str = ""
+) -> DataFrame:
+    """Run a full and an incremental refresh, and measure after each what SQL sees by name.
 
-    return stack(
-        [
-            _growth(SILVER_SHIPMENTS, silver_before, silver, F.lit(1), "total_cost_usd"),
-            *[
-                _growth(layout.table, before, after, F.col("shipments"), "total_spend_usd")
-                for layout, before, after in zip((LANE, CUSTOMER), kpis_before, kpis_after)
-            ],
-        ]
-    )
+    Without a ``database``, that of the namespace is used, or else a new one.
+    """
+    store = Namespace(spark, namespace)
+    store.publish(database or store.database or f"freight_{uuid.uuid4().hex[:12]}")
+
+    def measure(phase: str, layer: str, name: str, table: Table) -> DataFrame:
+        rows = spark.table(table.view)
+        sizes = F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count")
+        totals = [F.coalesce(F.sum(x), F.lit(0)).alias(label) for label, x in _held(name).items()]
+        return labelled(rows.agg(*sizes, *totals), phase=phase, layer=layer, table_name=name)
 
+    phases = []
+    for phase, refresh in (("full", full_refresh), ("incremental", incremental_refresh)):
+        refresh(spark, source, store.root)
+        phases.append(materialize(stack(measure(phase, *entry) for entry in _layers(store))))
+    return stack(phases)
 
-def _derive_shipments(store: Namespace, snapshots: Table, ports: Table) -> Table:
-    table, size = store.table(SILVER_SHIPMENTS), snapshots.size
-    return derive(table, clean_shipments, snapshots, ports, keys=SHIPMENT_KEY, expected_bytes=size)
 
+def _named(store: Namespace, database: str) -> Namespace:
+    """Publishing again restores any name that a stop or a new catalog has left behind."""
+    if database or store.database:
+        store.publish(database or store.database)
+    return store
 
-def _derive_customers(store: Namespace, records: Table) -> Table:
-    return derive(store.table(SILVER_CUSTOMERS), current_customers, records, keys=["customer_id"])
 
+def _store_dimensions(inputs: Inputs, store: Namespace, reread: bool) -> None:
+    """Take ports and customers from the input if they are missing or to be ``reread``.
 
-def _dimensions(inputs: Inputs, store: Namespace, reread: bool) -> list[Table]:
-    """The stored ports and current customers, taken from the input if missing or ``reread``."""
+    A stored customer gives way only to a later record, so merged changes are not undone.
+    """
 
     def bronze(name: str) -> Table:
         table = store.table(name)
         return table if table.exists and not reread else table.replace(inputs[BRONZE_TABLES[name]])
 
-    return concurrently(
-        lambda: bronze("bronze_ports"), lambda: _derive_customers(store, bronze("bronze_customers"))
-    )
+    def store_customers() -> None:
+        table = store.table(SILVER_CUSTOMERS)
+        records = current_customers(bronze("bronze_customers").read())
+        if not table.exists:
+            table.replace(records, CUSTOMER_KEY)
+        elif reread:
+            compared = with_previous(records, table.read(), CUSTOMER_KEY)
+            later = compared.where("previous IS NULL OR created_at > previous.created_at")
+            table.upsert(later.drop("previous"))
+
+    concurrently(lambda: bronze("bronze_ports"), store_customers)
+
+
+def _live_kpis(store: Namespace) -> list[LiveKpis]:
+    ports = with_added_ports(store.table("bronze_ports").read(), store)
+    customers = store.table(SILVER_CUSTOMERS).read()
+    return [live_lanes(store, ports), live_customer_months(store, customers)]
+
+
+def _deliver_kpis(store: Namespace, silver: MergedSilver) -> list[DataFrame]:
+    def bring(kpis: LiveKpis) -> DataFrame:
+        return deliver(store, kpis.layout, kpis.follow(silver))
+
+    return concurrently(*[partial(bring, kpis) for kpis in _live_kpis(store)])
 
 
 def _report_quality(store: Namespace, shipments: Table) -> None:
@@ -174,25 +208,38 @@ def _report_quality(store: Namespace, shipments: Table) -> None:
     logger.log(level, "Checks on %s: %s", SILVER_SHIPMENTS, counts.asDict())
 
 
-def _row_counts(store: Namespace) -> DataFrame:
+def _layers(store: Namespace) -> Iterator[tuple[str, str, Table]]:
+    """The layer, name and handle of each table that a full refresh writes."""
     gold = [layout.table for layout in LAYOUTS]
-    layers = [
+    for layer, place, names in [
         ("bronze", store, BRONZE_TABLES),
         ("silver", store, [SILVER_SHIPMENTS, SILVER_CUSTOMERS]),
         ("gold", store, gold),
         ("warehouse", store.warehouse, gold),
-    ]
+    ]:
+        yield from ((layer, name, place.table(name)) for name in names)
+
+
+def _row_counts(store: Namespace) -> DataFrame:
     count = F.count("*").alias("row_count")
     return stack(
-        labelled(place.table(name).read().agg(count), layer=layer, table_name=name)
-        for layer, place, names in layers
-        for name in names
+        labelled(table.read().agg(count), layer=layer, table_name=name)
+        for layer, name, table in _layers(store)
     )
 
 
-def _growth(name: str, before: Table, after: Table, shipments: Column, spend: str) -> DataFrame:
-    final = after.read().select(shipments.cast("bigint").alias("held"), F.col(spend).alias("spend"))
-    totals = stack([before.read().select(), final]).selectExpr(
+def _held(name: str) -> dict[str, Column]:
+    """The shipments and the spend that a row of the table ``name`` stands for, if any."""
+    if name == SILVER_SHIPMENTS:
+        return {"shipments": F.lit(1).cast("bigint"), "spend_usd": F.col("total_cost_usd")}
+    if name in (LANE.table, CUSTOMER.table):
+        return {"shipments": F.expr("bigint(shipments)"), "spend_usd": F.col("total_spend_usd")}
+    return {}
+
+
+def _growth(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    final = after.select(*_held(name).values()).toDF("held", "spend")
+    totals = stack([before.select(), final]).selectExpr(
         "count_if(held IS NULL) AS rows_before",
         "count(held) AS rows_after",
         "coalesce(sum(held), 0) AS shipments_after",

@@ -1,4 +1,4 @@
-"""Silver: one valid, current record per shipment and per customer."""
+"""Silver: one valid, current record per shipment and per customer, and each valid scan once."""
 
 from __future__ import annotations
 
@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from quayflow.functions.times import hours_between
 from quayflow.operators.joins import broadcast_if_small, join_dimension
 from quayflow.operators.latest import latest_per_key
-from quayflow.operators.rules import Check, Listed, Rule, keep_valid
-from quayflow.runtime import estimated_bytes
-from quayflow.schemas import SHIPMENT_COLUMNS
+from quayflow.operators.rules import Check, Listed, Rule, keep_valid, quarantine
+from quayflow.runtime import concurrently
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace, find_table
 from quayflow.sources.tables import Table
 
 SILVER_SHIPMENTS = "silver_shipments"
 SILVER_CUSTOMERS = "silver_customers"
+SILVER_EVENTS = "silver_events"
+EVENT_QUARANTINE = "quarantine_events"
+ADDED_PORTS = "added_ports"
 SHIPMENT_KEY = ("shipment_id",)
+CUSTOMER_KEY = ("customer_id",)
 CUSTOMER_ATTRIBUTES = ("customer_name", "segment", "industry")
 
 ID_PRESENT = Check("id_present", "null_id", "shipment_id IS NOT NULL")
@@ -63,21 +66,36 @@ def current_customers(customers: DataFrame) -> DataFrame:
     return latest_per_key(customers, ["customer_id"], ["created_at"])
 
 
-def silver_from_raw(inputs: Inputs) -> DataFrame:
+def extended_ports(ports: DataFrame, additions: DataFrame) -> DataFrame:
+    """``ports`` and those of ``additions`` whose code they lack."""
+    return ports.unionByName(additions.join(ports, "port_code", "left_anti"))
+
+
+def with_added_ports(ports: DataFrame, *places: Namespace | None) -> DataFrame:
+    """``ports`` and those that a replay of the quarantine has stored in one of ``places``."""
+    added = find_table(ADDED_PORTS, *places)
+    return extended_ports(ports, added.read()) if added else ports
+
+
+def read_ports(inputs: Inputs, store: Namespace | None = None) -> DataFrame:
+    """The port list that validation and lookups use, with the additions of a lake or ``store``."""
+    return with_added_ports(inputs["raw_ports"], inputs.lake, store)
+
+
+def silver_from_raw(inputs: Inputs, store: Namespace | None = None) -> DataFrame:
     """The silver shipments as a plan over the raw tables, which reads only the columns used."""
-    return clean_shipments(inputs["raw_shipments"], inputs["raw_ports"])
+    return clean_shipments(inputs["raw_shipments"], read_ports(inputs, store))
 
 
-def rebuild_silver(inputs: Inputs, table: Table) -> Table:
-    """Replace ``table`` with the silver shipments of the raw tables, laid out for merges."""
-    size = estimated_bytes(inputs["raw_shipments"])
-    return table.replace(silver_from_raw(inputs), SHIPMENT_KEY, expected_bytes=size)
+def rebuild_silver(inputs: Inputs, store: Namespace) -> Table:
+    """Replace the namespace's silver shipments with those of the raw tables."""
+    return store.table(SILVER_SHIPMENTS).replace(silver_from_raw(inputs, store), SHIPMENT_KEY)
 
 
 def stored_silver(inputs: Inputs, store: Namespace) -> Table:
     """The namespace's silver shipments, first built from the raw tables if there are none."""
     silver = store.table(SILVER_SHIPMENTS)
-    return silver if silver.exists else rebuild_silver(inputs, silver)
+    return silver if silver.exists else rebuild_silver(inputs, store)
 
 
 def read_silver(inputs: Inputs, store: Namespace | None = None) -> DataFrame:
@@ -87,7 +105,7 @@ def read_silver(inputs: Inputs, store: Namespace | None = None) -> DataFrame:
     already clean. Without one, the shipments are derived from the raw tables.
     """
     table = find_table(SILVER_SHIPMENTS, inputs.lake, store)
-    return table.read().select(*SHIPMENT_COLUMNS) if table else silver_from_raw(inputs)
+    return table.read() if table else silver_from_raw(inputs, store)
 
 
 def read_customers(inputs: Inputs, store: Namespace | None = None) -> DataFrame:
@@ -139,18 +157,41 @@ def enrich(shipments: DataFrame, ports: DataFrame, customers: DataFrame) -> Data
 
 def silver_shipments(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Replace the silver table with each shipment's latest valid snapshot."""
-    table = Namespace(spark, namespace).table(SILVER_SHIPMENTS)
-    return rebuild_silver(Inputs(spark, source), table).read()
+    return rebuild_silver(Inputs(spark, source), Namespace(spark, namespace)).read()
 
 
 def silver_customers(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Replace the silver table of customers with each one's latest record."""
     customers = current_customers(Inputs(spark, source)["raw_customers"])
     table = Namespace(spark, namespace).table(SILVER_CUSTOMERS)
-    return table.replace(customers, ["customer_id"]).read()
+    return table.replace(customers, CUSTOMER_KEY).read()
+
+
+def event_rules(ports: DataFrame) -> list[Rule]:
+    """What a scan needs to enter silver. Its shipment need not be known."""
+    return [
+        Check("time_present", "null_time", "event_ts IS NOT NULL"),
+        Check("type_present", "null_type", "event_type IS NOT NULL"),
+        Listed("port_known", "unknown_port", "event_location_port", ports.select("port_code")),
+    ]
+
+
+def silver_events(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
+    """Replace the silver table of scans, each once, and quarantine those that are invalid.
+
+    A scan needs a time, a type and a listed port. ``deliveries`` counts its identical raw rows.
+    """
+    inputs, store = Inputs(spark, source), Namespace(spark, namespace)
+    events, rules = inputs["raw_events"], event_rules(read_ports(inputs, store))
+    scans = keep_valid(events, rules).groupBy(*events.columns).agg(F.count("*").alias("deliveries"))
+    silver, _ = concurrently(
+        lambda: store.table(SILVER_EVENTS).replace(scans),
+        lambda: store.table(EVENT_QUARANTINE).replace(quarantine(events, rules)),
+    )
+    return silver.read()
 
 
 def enrich_shipments(spark: SparkSession, source: str) -> DataFrame:
     """Give each silver shipment its regions, customer attributes and KPI measures."""
     inputs = Inputs(spark, source)
-    return enrich(read_silver(inputs), inputs["raw_ports"], read_customers(inputs))
+    return enrich(read_silver(inputs), read_ports(inputs), read_customers(inputs))

@@ -9,7 +9,7 @@ from quayflow.operators.joins import flag_listed, keep_unlisted
 from quayflow.operators.profiles import column_census, column_profile, frequent_values
 from quayflow.operators.reports import labelled, stack
 from quayflow.operators.rules import rule_report
-from quayflow.plans.layers.silver import cleaning_rules, stored_silver
+from quayflow.plans.layers.silver import cleaning_rules, read_ports, stored_silver
 from quayflow.schemas import RAW_TABLES
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
@@ -57,7 +57,7 @@ def dq_rule_report(spark: SparkSession, source: str) -> DataFrame:
     inputs = Inputs(spark, source)
     return rule_report(
         inputs["raw_shipments"],
-        cleaning_rules(inputs["raw_ports"]),
+        cleaning_rules(read_ports(inputs)),
         one_row_per_shipment=F.expr("count(*) - count(DISTINCT shipment_id)"),
     )
 
@@ -102,7 +102,7 @@ def unknown_port_uses(inputs: Inputs) -> DataFrame:
         inputs[table].unpivot("shipment_id", columns, "column_name", "port_code")
         for table, columns in PORT_COLUMNS.items()
     )
-    return keep_unlisted(uses, "port_code", inputs["raw_ports"].select("port_code"))
+    return keep_unlisted(uses, "port_code", read_ports(inputs).select("port_code"))
 
 
 def dq_unknown_ports(spark: SparkSession, source: str) -> DataFrame:
@@ -121,7 +121,7 @@ def dq_port_remedies(spark: SparkSession, source: str) -> DataFrame:
     if the spelling itself has been added, ``ask_sender`` if it is blank, and else ``list_port``.
     """
     inputs = Inputs(spark, source)
-    codes = inputs["raw_ports"].union(inputs["port_additions"]).select("port_code")
+    codes = read_ports(inputs).union(inputs["port_additions"]).select("port_code")
     spellings = (
         unknown_port_uses(inputs)
         .groupBy("port_code")

@@ -12,8 +12,8 @@ from quayflow.layouts import CUSTOMER, LAYOUTS, Layout
 from quayflow.operators.compare import compare_tables
 from quayflow.operators.reports import labelled, stack
 from quayflow.operators.rules import with_faults
-from quayflow.plans.layers.gold import gold_rows
-from quayflow.plans.layers.silver import cleaning_rules, stored_silver
+from quayflow.plans.layers.gold import rebuild_gold
+from quayflow.plans.layers.silver import clean_shipments, cleaning_rules, read_ports, stored_silver
 from quayflow.plans.warehouse.exchange import export_stage, load_stage
 from quayflow.runtime import concurrently
 from quayflow.sources.inputs import Inputs
@@ -29,6 +29,7 @@ def reconcile(
     entries = stack(
         [
             judged.select(month, "rejected"),
+            clean_shipments(snapshots, ports).select(month, F.lit(True).alias("winner")),
             silver.select(month, F.lit(True).alias("in_silver"), "total_cost_usd"),
             gold.select("month", "shipments", "total_spend_usd"),
         ]
@@ -36,7 +37,7 @@ def reconcile(
     return entries.groupBy("month").agg(
         F.count("rejected").alias("raw_rows"),
         F.count_if("rejected").alias("rejected_rows"),
-        F.expr("count_if(NOT rejected) - count(in_silver) AS superseded_rows"),
+        F.expr("count_if(NOT rejected) - count(winner) AS superseded_rows"),
         F.count("in_silver").alias("silver_rows"),
         F.expr("coalesce(sum(total_cost_usd), 0) AS silver_spend_usd"),
         F.expr("coalesce(sum(shipments), 0) AS gold_shipments"),
@@ -50,14 +51,16 @@ def layer_reconciliation(
     """Account for every raw shipment row as rejected, superseded or kept, and check gold.
 
     The silver and gold figures come from the stored tables, which are built only if missing.
-    Gold must show the same shipments and spend as silver in every month.
+    Gold must show the same shipments and spend as silver in every month. Rejected and superseded
+    rows are counted in the raw table alone, so a month adds up only if silver holds exactly its
+    winners: a lost row shows as a gap, and so does the net effect of merged updates.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
     silver = stored_silver(inputs, store).read()
     gold = store.table(CUSTOMER.table)
     if not gold.exists:
-        gold.replace(gold_rows(CUSTOMER, inputs, store))
-    return reconcile(inputs["raw_shipments"], inputs["raw_ports"], silver, gold.read())
+        gold = rebuild_gold(CUSTOMER, inputs, store)
+    return reconcile(inputs["raw_shipments"], read_ports(inputs, store), silver, gold.read())
 
 
 def warehouse_reconciliation(
@@ -73,7 +76,7 @@ def warehouse_reconciliation(
     def compare(layout: Layout) -> DataFrame:
         gold, loaded = store.table(layout.table), store.warehouse.table(layout.table)
         if not gold.exists:
-            gold.replace(gold_rows(layout, inputs, store))
+            gold = rebuild_gold(layout, inputs, store)
         if not loaded.exists:
             loaded = load_stage(store, export_stage(store, layout.stage, gold.read()), layout)
         verdict = compare_tables(gold.read(), loaded.read(), layout.keys)

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.operators.rules import quarantine, with_faults
-from quayflow.plans.incremental.batches import merge_later_snapshots
-from quayflow.plans.layers.silver import clean_shipments, cleaning_rules, stored_silver
+from quayflow.plans.incremental.changes import merge_later_snapshots
+from quayflow.plans.layers.silver import (
+    ADDED_PORTS,
+    clean_shipments,
+    cleaning_rules,
+    read_ports,
+    stored_silver,
+    with_added_ports,
+)
 from quayflow.runtime import concurrently
 from quayflow.schemas import SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
@@ -23,8 +30,9 @@ def _fill_quarantine(table: Table, snapshots: DataFrame, ports: DataFrame) -> Ta
 
 def silver_rejects(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Replace the quarantine with the raw shipment rows that cleaning drops, and every reason."""
-    inputs, table = Inputs(spark, source), Namespace(spark, namespace).table(QUARANTINE)
-    return _fill_quarantine(table, inputs["raw_shipments"], inputs["raw_ports"]).read()
+    inputs, store = Inputs(spark, source), Namespace(spark, namespace)
+    ports = read_ports(inputs, store)
+    return _fill_quarantine(store.table(QUARANTINE), inputs["raw_shipments"], ports).read()
 
 
 def quarantine_replay(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
@@ -32,18 +40,20 @@ def quarantine_replay(spark: SparkSession, source: str, namespace: str | None =
 
     Returns the rows that changed silver, as ``insert`` or ``update``. A released snapshot that
     is older than the one in silver changes nothing. Silver is committed before the quarantine is
-    trimmed, so a stop in between loses no row.
+    trimmed, so a stop in between loses no row. The added ports are stored first, and every later
+    job in the namespace validates and looks up regions with them.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
-    listed, held = inputs["raw_ports"], store.table(QUARANTINE)
-    silver, _ = concurrently(
+    listed, held = read_ports(inputs, store), store.table(QUARANTINE)
+    concurrently(
         lambda: stored_silver(inputs, store),
         lambda: held.exists or _fill_quarantine(held, inputs["raw_shipments"], listed),
     )
 
-    ports = listed.union(inputs["port_additions"])
+    store.table(ADDED_PORTS).replace(with_added_ports(inputs["port_additions"], store))
+    ports = with_added_ports(listed, store)
     snapshots = held.read().select(*SHIPMENT_COLUMNS)
-    changes = merge_later_snapshots(silver, clean_shipments(snapshots, ports))
+    changes = merge_later_snapshots(store, clean_shipments(snapshots, ports))
     _fill_quarantine(held, snapshots, ports)
     return changes
 
@@ -64,7 +74,7 @@ def orphan_events(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     booked = (
-        with_faults(inputs["raw_shipments"], cleaning_rules(inputs["raw_ports"]))
+        with_faults(inputs["raw_shipments"], cleaning_rules(read_ports(inputs)))
         .groupBy("shipment_id")
         .agg(F.bool_and("rejected").alias("all_rejected"))
     )

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.layouts import CUSTOMER, EVENT, LANE, LAYOUTS, Kind, Layout
-from quayflow.operators.joins import join_null_safe
+from quayflow.operators.joins import broadcast_if_small, join_null_safe
 from quayflow.operators.reports import labelled, stack
-from quayflow.plans.incremental.batches import merge_pending_at_once
+from quayflow.plans.incremental.batches import merge_pending, silver_and_pending
+from quayflow.plans.incremental.changes import NEWEST, net_changes, signed_rows
 from quayflow.plans.layers.gold import (
     gold_rows,
     lane_aggregates,
@@ -23,11 +24,11 @@ from quayflow.plans.layers.gold import (
     rebuild_gold,
     with_measures,
 )
-from quayflow.plans.layers.silver import stored_silver, with_regions
-from quayflow.runtime import concurrently
+from quayflow.plans.layers.silver import read_ports, with_regions
+from quayflow.runtime import concurrently, materialize
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace, find_table
-from quayflow.sources.tables import DELETED, Changes, Notes, Table
+from quayflow.sources.tables import DELETED, Notes, Table
 
 LANE_CHANGES_STAGE = "lane_changes"
 CONTROL_TOTALS = "stage_control_totals"
@@ -40,32 +41,45 @@ def export_stage(store: Namespace, stage: str, rows: DataFrame) -> str:
 
 
 def read_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """The Parquet files of a stage, under the names and types that they themselves declare."""
-    return spark.read.option("mergeSchema", "true").parquet(folder)
+    """The Parquet files of one export, under the names and types that they declare."""
+    return spark.read.parquet(folder)
 
 
-def cast_to_layout(staged: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
-    """Pick the layout's fields by exact name and give them their warehouse types.
+def conversions(staged: DataFrame, layout: Layout) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The layout's fields in their warehouse types, and a complaint for each that can fail.
 
-    An absent field is null, and other columns are ignored unless named in ``keep``. A value that
-    doesn't convert fails the job that reads it, unless its kind is lenient.
+    Fields are picked by exact name, and an absent one is null. A complaint is null unless the
+    value doesn't convert. Lenient kinds never complain.
     """
-    staged_types = dict(staged.dtypes)
+    staged_types, values, faults = dict(staged.dtypes), {}, {}
+    for name, kind in layout.fields.items():
+        stored, text = staged_types.get(name), F.col(name).cast("string")
+        if stored is None:
+            value = F.lit(None).cast(kind.data_type)
+        elif stored == kind.data_type or (stored == "bigint" and kind.json_type == "number"):
+            value = F.col(name).cast(kind.data_type)
+        elif kind.lenient and stored == "double":
+            whole = F.when(F.col(name) % 1 == 0, F.col(name).try_cast("bigint"))
+            value = kind.from_text(whole.cast("string"))
+        else:
+            value = kind.from_text(text)
+            if not kind.lenient:
+                complaint = F.concat(F.lit(f"{name} is no {kind.data_type}: "), text)
+                faults[name] = F.when(value.isNull(), complaint)
+        values[name] = value.alias(name)
+    return values, faults
 
-    def convert(name: str, kind: Kind) -> Column:
-        if name not in staged_types:
-            return F.lit(None).cast(kind.data_type)
-        lossless = staged_types[name] == "bigint" and kind.json_type == "number"
-        if lossless or staged_types[name] == kind.data_type:
-            return F.col(name).cast(kind.data_type)
-        text = F.col(name).cast("string")
-        if kind.lenient:
-            return kind.from_text(text)
-        complaint = F.concat(F.lit(f"Staged {name} is no {kind.data_type}: "), text)
-        return F.coalesce(kind.from_text(text), F.when(text.isNotNull(), F.raise_error(complaint)))
 
-    fields = [convert(name, kind).alias(name) for name, kind in layout.fields.items()]
-    return staged.select(*fields, *keep)
+def cast_to_layout(staged: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
+    """The :func:`conversions` of ``staged``, and the columns named in ``keep``.
+
+    A value that doesn't convert fails the job that reads it, unless its kind is lenient.
+    """
+    values, faults = conversions(staged, layout)
+    for name, fault in faults.items():
+        failure = F.raise_error(F.concat(F.lit("Staged "), fault))
+        values[name] = F.when(fault.isNull(), values[name]).otherwise(failure).alias(name)
+    return staged.select(*values.values(), *keep)
 
 
 def load_stage(store: Namespace, folder: str, layout: Layout, notes: Notes | None = None) -> Table:
@@ -131,13 +145,14 @@ def _carry(spark: SparkSession, source: str, namespace: str | None, layout: Layo
     return load_stage(store, export_stage(store, layout.stage, rows), layout).read()
 
 
-def lane_changes(shipments: DataFrame, changes: Changes, ports: DataFrame) -> DataFrame:
+def lane_changes(shipments: DataFrame, changes: DataFrame, ports: DataFrame) -> DataFrame:
     """The KPIs of each lane that a changed shipment left or entered, with the ``action`` to take.
 
     Lanes are measured over all their current ``shipments``. One that has none left is a delete.
     """
-    touched = stack(side.select(*LANE.keys) for side in changes).distinct()
-    lanes = with_measures(shipments).groupBy(*LANE.keys).agg(*lane_aggregates())
+    touched = materialize(signed_rows(net_changes(changes)).select(*LANE.keys).distinct())
+    theirs = join_null_safe(shipments, broadcast_if_small(touched), LANE.keys, "left_semi")
+    lanes = with_measures(theirs).groupBy(*LANE.keys).agg(*lane_aggregates())
     measured = join_null_safe(touched, lanes, LANE.keys, "left").fillna({"shipments": 0})
     return with_regions(measured, ports).selectExpr(
         *LANE.columns, "if(shipments = 0, 'delete', 'upsert') AS action"
@@ -156,25 +171,22 @@ def warehouse_lane_changes(
 ) -> DataFrame:
     """Merge the pending batches and send the warehouse only the lanes that they touched.
 
-    The warehouse table notes the silver version that it reflects, and is loaded in full when
+    The warehouse table notes the position of silver that it reflects, and is loaded in full when
     there is none to continue from. Returns the staged upserts and deletes.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
-    ports, silver = inputs["raw_ports"], stored_silver(inputs, store)
-    start = silver.at(silver.version)
+    silver, pending = silver_and_pending(inputs, store)
+    ports, lanes = read_ports(inputs, store), store.warehouse.table(LANE.table)
+    start, shipments = silver.position, silver.table.read()
 
     def loaded_lanes() -> Table:
-        table = store.warehouse.table(LANE.table)
-        if start.continues(table.notes.get("silver_version", 0)):
-            return table
-        folder = export_stage(store, LANE.stage, lane_kpis(start.read(), ports))
-        return load_stage(store, folder, LANE, {"silver_version": start.version})
-
-    lanes, _ = concurrently(
-        loaded_lanes, lambda: merge_pending_at_once(silver, inputs["shipment_updates"], ports)
-    )
-    changes = silver.changes_since(lanes.notes["silver_version"])
-    folder = export_stage(store, LANE_CHANGES_STAGE, lane_changes(silver.read(), changes, ports))
-    staged = read_stage(spark, folder)
-    apply_changes(lanes, staged, LANE, {"silver_version": silver.version})
+        if lanes.notes.get("silver", [0])[0] == start[0]:
+            return lanes
+        folder = export_stage(store, LANE.stage, lane_kpis(shipments, ports))
+        return load_stage(store, folder, LANE, {"silver": start})
+
+    lanes, _ = concurrently(loaded_lanes, lambda: merge_pending(silver, pending, NEWEST))
+    changes = lane_changes(silver.table.read(), silver.changes_after(lanes.notes["silver"]), ports)
+    staged = read_stage(spark, export_stage(store, LANE_CHANGES_STAGE, changes))
+    apply_changes(lanes, staged, LANE, {"silver": silver.position})
     return staged

@@ -66,6 +66,8 @@ CUSTOMERS = StructType(
     ]
 )
 
+CUSTOMER_UPDATES = StructType([*CUSTOMERS, _required("batch_date", DateType())])
+
 PORTS = StructType(
     [_required("port_code"), _required("port_name"), _required("country"), _required("region")]
 )
@@ -110,6 +112,7 @@ RAW_TABLES = {
 INPUT_TABLES = {
     **RAW_TABLES,
     "shipment_updates": SHIPMENT_UPDATES,
+    "customer_updates": CUSTOMER_UPDATES,
     "port_additions": PORTS,
     "landing_lines": LANDING_LINES,
     "stage_records": STAGE_RECORDS,

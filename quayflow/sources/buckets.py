@@ -1,73 +1,62 @@
 """Parquet folders that are bucketed by key, so that a join on the key does not shuffle them.
 
-Spark knows of buckets only through its catalog. A folder is therefore declared as an external
-table for as long as it takes to write it or to plan its scan. That leaves its files alone, and it
-needs no catalog that outlives the session.
+Whether a keyed table has buckets is chosen by a setting when it is first written, and then stays.
+Spark knows of buckets only through its catalog, so writers declare the folder as an external
+table. Readers use that entry if it is there and read plain Parquet if not; they change nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from quayflow.sources.files import Folder
+from quayflow.sources.names import quoted
 
-BUCKET_BYTES = 128 * 1024 * 1024
-# The most that Spark accepts by default.
-MAX_BUCKETS = 100_000
-# Spark puts the size of a table without statistics in the exabytes.
-UNKNOWN_BYTES = 10**17
+BUCKETS_SETTING = "spark.quayflow.tables.buckets"
 
 
-def bucket_count(spark: SparkSession, size: int) -> int:
-    """How many buckets suit a table of ``size`` bytes; 0 if it would not fill one per core.
-
-    Where possible this is a multiple of the shuffle partitions. Rows that come from a shuffle by
-    key then need no second one, because each task already holds whole buckets.
-    """
-    filled = min(size // BUCKET_BYTES, MAX_BUCKETS)
-    if filled < spark.sparkContext.defaultParallelism or size > UNKNOWN_BYTES:
-        return 0
-    partitions = _shuffle_partitions(spark)
-    return filled if filled < partitions else filled - filled % partitions
+def configured_count(spark: SparkSession) -> int:
+    """The buckets that new keyed tables get. The default, 0, stands for plain Parquet."""
+    return int(spark.conf.get(BUCKETS_SETTING, "0"))
 
 
 def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str], buckets: int) -> None:
-    """Write ``rows`` to a new ``folder``, as one sorted file per bucket."""
+    """Write ``rows`` to a new ``folder``, as one sorted file per bucket, and declare it.
+
+    If the buckets are a multiple of the shuffle partitions, rows that come from a shuffle by key
+    need no second one, because each task already holds whole buckets.
+    """
     spark = rows.sparkSession
-    partitions = _shuffle_partitions(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.repartition(buckets if buckets % partitions else partitions, *keys)
-    with _passing_table(spark) as name:
-        writer = dealt.write.bucketBy(buckets, *keys).sortBy(*keys)
-        writer.saveAsTable(name, format="parquet", path=Folder(spark, folder).location())
-
-
-def read_bucketed(
-    spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], buckets: int
-) -> DataFrame:
-    """The rows that :func:`write_bucketed` wrote with the same ``keys`` and ``buckets``."""
-    columns = ", ".join(f"`{key}`" for key in keys)
-    with _passing_table(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({columns}) INTO {buckets} BUCKETS LOCATION :folder",
-            {"folder": Folder(spark, folder).location()},
-        )
-        return spark.table(name)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def _passing_table(spark: SparkSession) -> Iterator[str]:
-    name = f"quayflow_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    writer = dealt.write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(_entry(folder), format="parquet", path=Folder(spark, folder).location())
+
+
+def declare(spark: SparkSession, folder: str, keys: Sequence[str], buckets: int) -> None:
+    """Declare a bucketed folder again to a catalog that has lost it, as an in-memory one does."""
+    files = Folder(spark, folder)
+    if spark.catalog.tableExists(_entry(folder)) or not files.has_match("*.parquet"):
+        return
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_entry(folder)} "
+        f"({spark.read.parquet(folder).schema.toDDL()}) USING parquet "
+        f"CLUSTERED BY ({', '.join(map(quoted, keys))}) INTO {buckets} BUCKETS LOCATION :folder",
+        {"folder": files.location()},
+    )
+
+
+def withdraw(spark: SparkSession, folder: str) -> None:
+    """Take a folder that is no longer used out of the catalog. Its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {_entry(folder)}")
+
+
+def read_declared(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The rows of ``folder`` with their buckets, if the catalog knows it."""
+    return spark.table(_entry(folder)) if spark.catalog.tableExists(_entry(folder)) else None
+
+
+def _entry(folder: str) -> str:
+    return "quayflow_" + "".join(filter(str.isalnum, folder.rpartition("/")[2]))

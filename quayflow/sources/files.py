@@ -7,6 +7,7 @@ import uuid
 from bisect import bisect_left
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +15,13 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Nothing was changed; run the job again."""
 
 
+def locate(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path for a :meth:`Folder.location`, for use inside a task."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """A path on a Hadoop-compatible file system."""
 
@@ -42,9 +50,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child("")))
 
-    def size(self, name: str) -> int:
-        """Bytes in the file or subfolder ``name``."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
+    def has_match(self, pattern: str) -> bool:
+        """Whether any name directly inside fits the glob ``pattern``."""
+        return len(self._fs.globStatus(self._child(pattern)) or ()) > 0
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 from quayflow.runtime import new_folder
 from quayflow.sources.files import Folder, Journal
+from quayflow.sources.names import quoted
 from quayflow.sources.tables import Table
 
+_NAMED_LAYERS = ("bronze_", "silver_", "gold_")
+
 
 class Namespace:
     """Tables, stages, warehouse tables and job progress under one ``root``.
@@ -21,7 +26,15 @@ class Namespace:
         self.root = root.rstrip("/") if root else new_folder(spark)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/tables/{name}")
+        named = self.database and name.startswith(_NAMED_LAYERS)
+        view = f"{quoted(self.database)}.{name}" if named else None
+        return Table(self.spark, f"{self.root}/tables/{name}", view)
+
+    @cached_property
+    def database(self) -> str | None:
+        """The catalog database that the tables are published in, if any."""
+        journal = self.journal("publish")
+        return journal.read(journal.last_number()).get("database")
 
     def tables(self) -> dict[str, Table]:
         """The tables that have been written directly in this namespace, by name."""
@@ -57,19 +70,20 @@ class Namespace:
         return f"{self.root}/checkpoints/{job}"
 
     def publish(self, database: str) -> list[str]:
-        """Make the tables' current rows available to SQL as views in a catalog ``database``.
+        """Name the layers' tables in ``database``, and the warehouse's in ``<database>_warehouse``.
 
-        Tables are compacted first. Publish again to show later changes. Returns the view names.
+        The choice is stored. From now on every write by any job creates or updates its table's
+        view. Returns the names of the tables that already exist.
         """
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         views = []
-        for name, table in self.tables().items():
-            folder = Folder(self.spark, table.compact().folders[0]).location().replace("`", "``")
-            columns = ", ".join(f"`{column}`" for column in table.schema.names)
-            views.append(f"{database}.{name}")
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {views[-1]} AS SELECT {columns} FROM parquet.`{folder}`"
-            )
+        for place, name in ((self, database), (self.warehouse, f"{database}_warehouse")):
+            if place.database != name:
+                journal = place.journal("publish")
+                journal.write(journal.last_number() + 1, {"database": name})
+                place.database = name
+            for table in place.tables().values():
+                table.declare()
+                views += [table.view] if table.view else []
         return views
 
 

@@ -1,12 +1,13 @@
 """Parquet tables whose every change is all-or-nothing.
 
 Spark's built-in catalog can neither merge into a table nor replace one atomically. So a write
-goes to a new folder, and a manifest then names the folders that make up the table. A job that
-stops before the manifest leaves the table as it was. The manifest also holds the job's *notes*,
-such as the last batch applied, so progress and data cannot disagree.
+goes to a new folder, and a small manifest then points at the folders that make up the table. A job
+that stops before that leaves the table as it was. The manifest also holds the job's *notes*, such
+as the last batch applied, so progress and data cannot disagree.
 
 A merge writes only its own rows, as a *patch* that hides the rows with the same key in the *base*.
-A large base is bucketed by key, so merges and reads shuffle the changed rows but never the table.
+There is no history: jobs that need to know what changed store that in a table of their own.
+Columns whose names start with an underscore are bookkeeping and are not shown to readers.
 """
 
 from __future__ import annotations
@@ -14,70 +15,74 @@ from __future__ import annotations
 import dataclasses
 import logging
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from quayflow.operators.joins import broadcast_if_small, is_small, join_null_safe
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.merge import not_older, require_unique_keys
 from quayflow.operators.reports import empty_frame, stack
-from quayflow.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from quayflow.sources import buckets
 from quayflow.sources.files import Folder, Journal
+from quayflow.sources.names import DELETED, VERSION, point_view
 
 logger = logging.getLogger(__name__)
 
 Notes = Mapping[str, Any]
-# Bytes by folder name.
-Sizes = dict[str, int]
+# For each folder, how many of the table's columns existed when it was written.
+Folders = dict[str, int]
 
-DELETED = "_deleted"
-VERSION = "_version"
 JOURNAL = "_journal"
-# Patches, or small appended folders, are combined into one when there are more than this.
+# Patches are combined into one when there are more than this.
 MAX_PATCHES = 24
-# The table is rewritten once its patches exceed both this size and half of its base.
-REWRITE_BYTES = 256 * 1024 * 1024
+
+_PART = "part"
+_PATCH_COLUMNS = [StructField(DELETED, BooleanType()), StructField(VERSION, LongType())]
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. ``written`` are the folders with the rows that it brought."""
+    """What makes up a table."""
 
     schema: Mapping[str, Any] | None = None
     keys: Sequence[str] = ()
-    base: Sizes = field(default_factory=dict)
     buckets: int = 0
-    patches: Sizes = field(default_factory=dict)
-    written: Sequence[str] = ()
+    base: Folders = field(default_factory=dict)
+    patches: Folders = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
     changed_at: int = 0
     replaced_at: int = 0
 
 
-class Changes(NamedTuple):
-    """The rows that left a table and the rows that entered it. An update is in both."""
+class Draft(NamedTuple):
+    """Rows that are written to a table's folder but are not yet part of the table."""
+
+    folders: Folders
+    schema: StructType
 
-    removed: DataFrame
-    added: DataFrame
+    def part(self, value: object) -> Draft:
+        """Only the partition ``value``."""
+        return Draft(_partitions(self.folders, [value]), self.schema)
 
 
 class Table:
-    """A handle on the table at ``path``, as of ``version`` or else the newest one.
+    """A handle on the table at ``path``, which SQL can also read as ``view`` if that is given.
 
     The handle sees its own writes only. If someone else has written since it was opened, its
     next write raises ``ConcurrentWriteError``. DataFrames that it returns never change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, view: str | None = None):
         self.spark = spark
         self.path = path
+        self.view = view
         self._journal = Journal(spark, f"{path}/{JOURNAL}")
-        self.version = self._journal.last_number() if version is None else version
+        self.version = self._journal.last_number()
         self._manifest = Manifest(**self._journal.read(self.version))
 
     @property
@@ -90,6 +95,11 @@ class Table:
             raise LookupError(f"There is no table at {self.path}.")
         return StructType.fromJson(self._manifest.schema)
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that readers see."""
+        return [name for name in self.schema.names if not name.startswith("_")]
+
     @property
     def keys(self) -> list[str]:
         return list(self._manifest.keys)
@@ -113,86 +123,89 @@ class Table:
         """The Parquet folders that hold the rows, apart from patches."""
         return [f"{self.path}/{name}" for name in self._manifest.base]
 
-    @property
-    def size(self) -> int:
-        """Bytes in the files of this version."""
-        return sum(self._manifest.base.values()) + sum(self._manifest.patches.values())
-
-    def at(self, version: int) -> Table:
-        """The table as it was at an earlier version."""
-        return Table(self.spark, self.path, version)
-
     def read(self) -> DataFrame:
         """All rows."""
+        return self.read_with_bookkeeping().select(*self.columns)
+
+    def read_with_bookkeeping(self) -> DataFrame:
+        """All rows and all columns."""
         patches = self._manifest.patches
         if not patches:
             return self._scan_base()
-        hidden = broadcast_if_small(self._scan_patches(patches).select(*self.keys))
-        return self._join_base(hidden, "left_anti").union(self._outcome_of(patches))
+        rows = self._scan_patches(patches)
+        newest = latest_per_key(rows, self.keys, [VERSION]) if len(patches) > 1 else rows
+        hidden = broadcast_if_small(rows.select(*self.keys))
+        return self._join_base(hidden, "left_anti").union(_undeleted(newest))
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``."""
-        keys = wanted.select(*self.keys)
-        keys = F.broadcast(keys) if is_small(keys) else keys.distinct()
-        manifest = self._manifest
-        if not manifest.patches:
-            return self._join_base(keys, "left_semi")
-        unbucketed = manifest.patches if manifest.buckets else manifest.base | manifest.patches
-        versions = join_null_safe(self._scan_patches(unbucketed), keys, self.keys, "left_semi")
-        if manifest.buckets:
-            versions = stack([self._join_base(keys, "left_semi"), versions])
-        return _undeleted(latest_per_key(versions, self.keys, [VERSION]))
-
-    def continues(self, version: int) -> bool:
-        """Whether only appends and merges lie between ``version`` and this one."""
-        return self.replaced_at <= version <= self.version
-
-    def written_since(self, version: int) -> DataFrame:
-        """Every row written after ``version``, which the table must continue.
-
-        Merged rows have the version that wrote them in the column ``VERSION``.
-        """
-        return self._scan_patches(self._folders_since(version))
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows that were appended under these partition values. No other folder is opened."""
+        return self._scan(_partitions(self._manifest.base, values), self.schema)
 
-    def changes_since(self, version: int) -> Changes:
-        """The net effect of the writes after ``version``, which the table must continue."""
-        folders = self._folders_since(version)
-        written = self._scan(folders, self.schema)
-        if not self.keys:
-            return Changes(empty_frame(self.spark, self.schema), written)
-        return Changes(self.at(version).read_matching(written), self._outcome_of(folders))
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a ``draft``."""
+        return self._scan(draft.folders, draft.schema)
+
+    def base_matching(self, wanted: DataFrame) -> DataFrame:
+        """The base rows whose key occurs in ``wanted``. Store them to serve a series of merges."""
+        return self._join_base(self._keys_of(wanted), "left_semi")
+
+    def read_matching(self, wanted: DataFrame, base: DataFrame | None = None) -> DataFrame:
+        """The rows whose key occurs in ``wanted``, with all columns.
+
+        A ``base`` from :meth:`base_matching` that covers these keys spares the scan of the table.
+        """
+        keys = self._keys_of(wanted)
+        found = [self.base_matching(wanted)] if base is None else []
+        others = [] if base is None else [base]
+        if self._manifest.patches:
+            others.append(self._scan_patches(self._manifest.patches))
+        rows = stack(found + [join_null_safe(x, keys, self.keys, "left_semi") for x in others])
+        if not self._manifest.patches:
+            return rows
+        return _undeleted(latest_per_key(rows, self.keys, [VERSION]))
 
     def create(self, schema: StructType | str, keys: Sequence[str] = ()) -> Table:
         """Start the table without rows, unless it exists."""
-        if self.exists:
-            return self
+        return self if self.exists else self.clear(schema, keys)
+
+    def clear(
+        self, schema: StructType | str, keys: Sequence[str] = (), notes: Notes | None = None
+    ) -> Table:
+        """Start the table afresh, without rows."""
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self._start({}, declared, keys)
+        return self._start({}, declared, keys, notes)
 
     def replace(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str] = (),
-        notes: Notes | None = None,
-        expected_bytes: int = 0,
+        self, rows: DataFrame, keys: Sequence[str] = (), notes: Notes | None = None
     ) -> Table:
-        """Make ``rows`` the whole table and drop its old notes.
+        """Make ``rows`` the whole table and drop its old notes. Merges need unique ``keys``."""
+        return self._start(self._write_base(rows, keys), rows.schema, keys, notes)
 
-        Merges need unique ``keys``. The table is bucketed by them if ``expected_bytes`` is large.
-        """
-        buckets = bucket_count(self.spark, expected_bytes) if keys else 0
-        return self._start(self._write(rows, keys, buckets), rows.schema, keys, notes, buckets)
+    def draft(self, rows: DataFrame, partition_by: str | None = None) -> Draft:
+        """Write ``rows`` for a later :meth:`append` or :meth:`upsert`, whole or by partition.
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> Table:
+        For a keyed table the partition column is not kept. It numbers upserts in their order.
+        """
+        helpers = [DELETED, partition_by] if self.keys and partition_by else [DELETED]
+        schema = stored = self._widened(rows.drop(*helpers))
+        if self.keys:
+            step = F.col(partition_by) if partition_by else F.lit(0)
+            rows = rows.withColumn(VERSION, step + ((self.version + 1) << 32))
+            stored = StructType([*schema, *_PATCH_COLUMNS])
+        if not partition_by:
+            return Draft(self._write(rows.to(stored), len(schema)), schema)
+        labelled = rows.withColumn(_PART, F.col(partition_by))
+        rows = labelled.to(StructType([*stored, labelled.schema[_PART]]))
+        return Draft(self._write(rows, len(schema), partitioned=True), schema)
+
+    def append(self, rows: DataFrame | Draft, notes: Notes | None = None) -> Table:
         """Add rows to a table without keys. New columns are null in the rows already there."""
         if self.keys:
             raise ValueError(f"{self.path} has keys; merge into it instead.")
         if not self.exists:
             return self.replace(rows, notes=notes)
-        schema = self._widened(rows)
-        written = self._write(rows)
-        self._change(written, schema, notes, base=self._manifest.base | written)
-        return self._fold_appends()
+        draft = rows if isinstance(rows, Draft) else self.draft(rows)
+        return self._change(draft.schema, notes, base=self._manifest.base | draft.folders)
 
     def merge(
         self, source: DataFrame, newer_by: Sequence[str] = (), notes: Notes | None = None
@@ -203,66 +216,62 @@ class Table:
         or repeated keys raises ``MergeSourceError`` before anything is written.
         """
         require_unique_keys(source, self.keys)
-        return self.upsert(source, newer_by, notes)
+        if newer_by:
+            source = not_older(source, self.read_matching(source), self.keys, newer_by)
+        return self.upsert(source, notes)
 
-    def upsert(
-        self, rows: DataFrame, newer_by: Sequence[str] = (), notes: Notes | None = None
-    ) -> Table:
+    def upsert(self, rows: DataFrame | Draft, notes: Notes | None = None) -> Table:
         """Like :meth:`merge`, for rows that are known to be unique by key. Null equals null.
 
         If they have a column ``DELETED``, the keys where it is true are removed instead.
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to merge on.")
-        if newer_by:
-            rows = not_older(rows, self.read_matching(rows), self.keys, newer_by)
-        schema = self._widened(rows.drop(DELETED))
-        written = self._write(rows.selectExpr("*", f"{self.version + 1}L AS {VERSION}"))
-        if not self._manifest.base and not self._manifest.patches and DELETED not in rows.columns:
-            return self._change(written, schema, notes, base=written)
-        self._change(written, schema, notes, patches=self._manifest.patches | written)
-        return self._fold_patches()
-
-    def merge_newest(
-        self, rows: DataFrame, order: Sequence[str], notes: Notes | None = None
-    ) -> Table:
-        """Keep for each key the greatest row by ``order`` among the stored one and ``rows``.
-
-        Repeating a call or changing the order of calls makes no difference to the outcome.
-        """
-        newest = latest_per_key(rows.dropna(subset=self.keys), self.keys, order)
-        winners = not_older(newest, self.read_matching(rows), self.keys, order)
-        return self.upsert(winners, notes=notes)
+        manifest = self._manifest
+        if not isinstance(rows, Draft) and not manifest.base and not manifest.patches:
+            schema = self._widened(rows.drop(DELETED))
+            first = (_undeleted(rows) if DELETED in rows.columns else rows).to(schema)
+            return self._change(schema, notes, base=self._write_base(first, self.keys))
+        draft = rows if isinstance(rows, Draft) else self.draft(rows)
+        patches = manifest.patches | draft.folders
+        if len(patches) > MAX_PATCHES:
+            newest = latest_per_key(self._scan_patches(patches, draft.schema), self.keys, [VERSION])
+            patches = self._write(newest, len(draft.schema))
+        return self._change(draft.schema, notes, patches=patches)
 
     def compact(self) -> Table:
-        """Rewrite the table as one Parquet folder, which any engine can read."""
-        if len(self._manifest.base) == 1 and not self._manifest.patches:
+        """Fold the patches into one Parquet folder, which any engine can read.
+
+        Partitions that were appended stay as they are.
+        """
+        base = self._manifest.base
+        if not self._manifest.patches and (len(base) == 1 or any("/" in name for name in base)):
             return self
-        buckets = bucket_count(self.spark, self.size) if self.keys else 0
-        base = self._write(self.read(), self.keys, buckets)
-        return self._commit(base=base, buckets=buckets, patches={}, written=[])
+        folded = self._write_base(self.read_with_bookkeeping(), self.keys)
+        return self._commit(base=folded, patches={})
+
+    def declare(self) -> None:
+        """Tell the catalog of the table's view and buckets. Every commit does so by itself."""
+        manifest = self._manifest
+        if manifest.buckets and manifest.base:
+            buckets.declare(self.spark, self.folders[0], self.keys, manifest.buckets)
+        if self.view:
+            home = Folder(self.spark, self.path).location()
+            base, patches = (
+                {f"{home}/{name}": width for name, width in folders.items()}
+                for folders in (manifest.base, manifest.patches)
+            )
+            point_view(self.spark, self.view, self.schema, self.keys, base, patches)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of failed writes. Clearing them is left to the owner."""
-        used = {JOURNAL, *self._manifest.base, *self._manifest.patches}
+        used = {name.split("/")[0] for name in (*self._manifest.base, *self._manifest.patches)}
         names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name not in used]
+        return [f"{self.path}/{name}" for name in names if name not in {JOURNAL, *used}]
 
-    def _fold_patches(self) -> Table:
-        base, patches = self._manifest.base, self._manifest.patches
-        if sum(patches.values()) > max(REWRITE_BYTES, sum(base.values()) / 2):
-            return self.compact()
-        if len(patches) <= MAX_PATCHES:
-            return self
-        newest = latest_per_key(self._scan_patches(patches), self.keys, [VERSION])
-        return self._commit(patches=self._write(newest), written=[])
-
-    def _fold_appends(self) -> Table:
-        large = {name: size for name, size in self._manifest.base.items() if size > REWRITE_BYTES}
-        small = [name for name in self._manifest.base if name not in large]
-        if len(small) <= MAX_PATCHES:
-            return self
-        return self._commit(base=large | self._write(self._scan(small, self.schema)), written=[])
+    def _keys_of(self, wanted: DataFrame) -> DataFrame:
+        keys = wanted.select(*self.keys)
+        return F.broadcast(keys) if is_small(keys) else keys.distinct()
 
     def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -270,13 +279,14 @@ class Table:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
 
     def _scan_base(self) -> DataFrame:
-        buckets = self._manifest.buckets
-        if buckets:
-            return read_bucketed(self.spark, self.folders[0], self.schema, self.keys, buckets)
+        if self._manifest.buckets and self.folders:
+            declared = buckets.read_declared(self.spark, self.folders[0])
+            if declared is not None:
+                return declared.to(self.schema)
         return self._scan(self._manifest.base, self.schema)
 
-    def _scan_patches(self, folders: Collection[str]) -> DataFrame:
-        return self._scan(folders, self.schema.add(DELETED, BooleanType()).add(VERSION, LongType()))
+    def _scan_patches(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
+        return self._scan(folders, StructType([*(schema or self.schema), *_PATCH_COLUMNS]))
 
     def _join_base(self, keys: DataFrame, how: str) -> DataFrame:
         base = self._scan_base()
@@ -289,16 +299,6 @@ class Table:
         with_nulls = join_null_safe(base.where(~whole), keys.where(~whole), self.keys, how)
         return in_buckets.union(with_nulls)
 
-    def _outcome_of(self, patches: Collection[str]) -> DataFrame:
-        rows = self._scan_patches(patches)
-        return _undeleted(latest_per_key(rows, self.keys, [VERSION]) if len(patches) > 1 else rows)
-
-    def _folders_since(self, version: int) -> list[str]:
-        if not self.continues(version):
-            raise ValueError(f"{self.path} has been replaced since version {version}.")
-        entries = [self._journal.read(number) for number in range(version + 1, self.version + 1)]
-        return [name for entry in entries for name in entry["written"]]
-
     def _widened(self, rows: DataFrame) -> StructType:
         schema = self.schema
         for column in rows.schema.toNullable():
@@ -312,52 +312,65 @@ class Table:
                 )
         return schema
 
-    def _write(self, rows: DataFrame, keys: Sequence[str] = (), buckets: int = 0) -> Sizes:
-        name = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        if buckets:
-            write_bucketed(rows, f"{self.path}/{name}", keys, buckets)
-        else:
-            rows.write.parquet(f"{self.path}/{name}")
-        return {name: Folder(self.spark, self.path).size(name)}
+    def _bucket_count(self, keys: Sequence[str]) -> int:
+        if not keys:
+            return 0
+        return self._manifest.buckets if self.keys else buckets.configured_count(self.spark)
+
+    def _new_name(self) -> str:
+        return f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, rows: DataFrame, width: int, partitioned: bool = False) -> Folders:
+        name = self._new_name()
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=_PART if partitioned else None)
+        if not partitioned:
+            return {name: width}
+        parts = Folder(self.spark, f"{self.path}/{name}").names()
+        return {f"{name}/{part}": width for part in parts if part.startswith(f"{_PART}=")}
+
+    def _write_base(self, rows: DataFrame, keys: Sequence[str]) -> Folders:
+        count, name = self._bucket_count(keys), self._new_name()
+        if not count:
+            return self._write(rows, len(rows.columns))
+        buckets.write_bucketed(rows, f"{self.path}/{name}", keys, count)
+        return {name: len(rows.columns)}
 
     def _start(
-        self,
-        base: Sizes,
-        schema: StructType,
-        keys: Sequence[str],
-        notes: Notes | None = None,
-        buckets: int = 0,
+        self, base: Folders, schema: StructType, keys: Sequence[str], notes: Notes | None
     ) -> Table:
         return self._commit(
             schema=schema.toNullable().jsonValue(),
             keys=list(keys),
+            buckets=self._bucket_count(keys),
             base=base,
-            buckets=buckets,
             patches={},
-            written=list(base),
             notes=dict(notes or {}),
             replaced_at=self.version + 1,
             changed_at=self.version + 1,
         )
 
-    def _change(
-        self, written: Sizes, schema: StructType, notes: Notes | None, **folders: Sizes
-    ) -> Table:
+    def _change(self, schema: StructType, notes: Notes | None, **folders: Folders) -> Table:
+        notes = {**self.notes, **(notes or {})}
         return self._commit(
-            **folders,
-            schema=schema.jsonValue(),
-            written=list(written),
-            notes={**self.notes, **(notes or {})},
-            changed_at=self.version + 1,
+            **folders, schema=schema.jsonValue(), notes=notes, changed_at=self.version + 1
         )
 
     def _commit(self, **changed: Any) -> Table:
         manifest = dataclasses.replace(self._manifest, **changed)
+        bucketed_before = self.folders if self._manifest.buckets else []
         self._journal.write(self.version + 1, dataclasses.asdict(manifest))
         self.version, self._manifest = self.version + 1, manifest
         logger.info("Committed version %d of %s", self.version, self.path)
+        self.declare()
+        for folder in set(bucketed_before) - set(self.folders):
+            buckets.withdraw(self.spark, folder)
         return self
 
 
+def _partitions(folders: Folders, values: Iterable[object]) -> Folders:
+    wanted = {f"{_PART}={value}" for value in values}
+    return {name: width for name, width in folders.items() if name.partition("/")[2] in wanted}
+
+
 def _undeleted(rows: DataFrame) -> DataFrame:
     return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED, VERSION)

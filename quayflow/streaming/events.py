@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import hours_between, wall_clock
 from quayflow.layouts import EVENT
 from quayflow.operators.joins import join_dimension, join_null_safe, keep_listed
-from quayflow.operators.merge import upsert, with_previous
+from quayflow.operators.merge import with_previous
 from quayflow.plans.layers.gold import EVENT_ORDER, as_event_status
-from quayflow.plans.layers.silver import SHIPMENT_KEY
+from quayflow.plans.layers.silver import SHIPMENT_KEY, read_ports
 from quayflow.runtime import cached
 from quayflow.schemas import EVENTS
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
-from quayflow.sources.tables import Table
+from quayflow.sources.tables import DELETED, Notes, Table
 from quayflow.streaming.runner import DRAIN, Increment, Pace, consume
 
 OVERDUE_AFTER = timedelta(hours=720)
@@ -67,7 +67,8 @@ def stream_port_activity(
     """Count scans, arrivals, departures and exceptions per listed port and day.
 
     A redelivered scan counts once however late it comes, so every counted scan is remembered in a
-    table. The counts follow that table's versions, which makes a restart between the two safe.
+    table with one partition per day. The counts are committed first: until the scans follow, a
+    restart finds the same ones to be new.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
     seen = store.table(SEEN_SCANS).create(f"{EVENTS.toNullable().toDDL()}, event_date date")
@@ -82,13 +83,15 @@ def stream_port_activity(
     )
 
     def handle(increment: Increment) -> None:
-        ports = inputs["raw_ports"]
-        if increment.is_new_to(seen):
-            scans = keep_listed(increment.rows, "event_location_port", ports.select("port_code"))
-            seen.append(_unseen(scans, seen).sortWithinPartitions("event_date"), increment.notes)
-        counted = activity.notes.get("seen_version", seen.replaced_at)
-        if counted < seen.version:
-            _add_activity(activity, seen.changes_since(counted).added, ports, seen.version)
+        if not increment.is_new_to(seen):
+            return
+        ports = read_ports(inputs, store)
+        scans = keep_listed(increment.rows, "event_location_port", ports.select("port_code"))
+        with cached(_unseen(scans, seen)) as unseen:
+            if increment.is_new_to(activity):
+                _add_activity(activity, unseen, ports, increment.notes)
+            by_day = seen.draft(unseen.hint("rebalance", "event_date"), "event_date")
+        seen.append(by_day, increment.notes)
 
     consume("stream_port_activity", timed, store, pace, handle)
     return activity.read()
@@ -98,14 +101,13 @@ def _unseen(scans: DataFrame, seen: Table) -> DataFrame:
     fresh = scans.distinct()
     if not seen.folders:
         return fresh
-    # A redelivery has the time of its original, so only the increment's days are looked up. The
-    # files are sorted by day, which lets Parquet skip the others.
+    # A redelivery has the time of its original, so only the increment's days are looked up.
     days = [row.event_date for row in scans.select("event_date").distinct().collect()]
-    earlier = seen.read().where(F.col("event_date").isin(days))
+    earlier = seen.read_partitions(days)
     return join_null_safe(fresh, earlier, scans.columns, "left_anti")
 
 
-def _add_activity(activity: Table, scans: DataFrame, ports: DataFrame, seen_version: int) -> None:
+def _add_activity(activity: Table, scans: DataFrame, ports: DataFrame, notes: Notes) -> None:
     counts = scans.groupBy(F.col("event_location_port").alias("port_code"), "event_date").agg(
         *[F.expr(f"count_if({test}) AS {name}") for name, test in _ACTIVITY_COUNTS.items()]
     )
@@ -116,7 +118,7 @@ def _add_activity(activity: Table, scans: DataFrame, ports: DataFrame, seen_vers
         "region",
         *[f"{name} + coalesce(previous.{name}, 0) AS {name}" for name in _ACTIVITY_COUNTS],
     )
-    activity.upsert(running, notes={"seen_version": seen_version})
+    activity.upsert(running, notes)
 
 
 def voyages_of(events: DataFrame) -> DataFrame:
@@ -138,32 +140,35 @@ def stream_overdue_shipments(
     """Keep a list of the shipments that sailed long ago and have not been scanned as arrived.
 
     The clock is the newest scan in the stream, never the machine's. When it moves, shipments fall
-    due without a scan of their own, so the alerts are drawn afresh from a table of those at sea.
-    An arrival takes its shipment out of that table however late it comes.
+    due without a scan of their own, so a second table holds all those at sea. An arrival takes its
+    shipment out of both, however late it comes. Only shipments that change are written, and
+    ``hours_at_sea`` is derived from the stored clock on reading.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
     departure = "shipment_id string, departed_ts timestamp_ntz"
-    at_sea = store.table(AT_SEA).create(departure)
-    alerts = store.table(OVERDUE).create(f"{departure}, hours_at_sea double")
+    at_sea = store.table(AT_SEA).create(departure, SHIPMENT_KEY)
+    alerts = store.table(OVERDUE).create(departure, SHIPMENT_KEY)
+    sailing = F.expr("departed_ts IS NOT NULL AND (landed_ts IS NULL OR landed_ts < departed_ts)")
+
+    def is_due(clock: str | None) -> Column:
+        return (F.col("departed_ts") < wall_clock(clock) - F.lit(overdue_after)).eqNullSafe(True)
+
+    def only_where(voyages: DataFrame, listed: Column) -> DataFrame:
+        return voyages.select(*at_sea.columns, (~listed).alias(DELETED))
 
     def handle(increment: Increment) -> None:
         with cached(increment.rows) as advanced:
-            _update_at_sea(at_sea, advanced)
-        clock = wall_clock(at_sea.notes["clock"])
-        overdue = at_sea.read().where(F.col("departed_ts") < clock - F.lit(overdue_after))
-        alerts.replace(overdue.withColumn("hours_at_sea", hours_between("departed_ts", clock)))
+            before = alerts.notes.get("clock")
+            (newest,) = advanced.agg(F.max("scanned_ts")).first()
+            readings = [before, newest and newest.isoformat(timespec="microseconds")]
+            clock = max(filter(None, readings), default=None)
+            fell_due = at_sea.read().where(is_due(clock) & ~is_due(before))
+            quietly = fell_due.join(advanced, list(SHIPMENT_KEY), "left_anti")
+            changed = only_where(advanced, sailing & is_due(clock)).unionByName(quietly, True)
+            at_sea.upsert(only_where(advanced, sailing))
+            alerts.upsert(changed, {"clock": clock})
 
     voyages = voyages_of(inputs.stream("raw_events", pace.max_files))
     consume("stream_overdue_shipments", voyages, store, pace, handle)
-    return alerts.read()
-
-
-def _update_at_sea(at_sea: Table, voyages: DataFrame) -> None:
-    """Take in the new state of some ``voyages`` and move the clock. Repeating this is harmless."""
-    (newest,) = voyages.agg(F.max("scanned_ts")).first()
-    readings = [at_sea.notes.get("clock"), newest and newest.isoformat(timespec="microseconds")]
-    clock = max(filter(None, readings), default=None)
-    sailing = upsert(at_sea.read(), voyages, SHIPMENT_KEY).where(
-        "departed_ts IS NOT NULL AND (landed_ts IS NULL OR landed_ts < departed_ts)"
-    )
-    at_sea.replace(sailing.select(*at_sea.schema.names), notes={"clock": clock})
+    hours = hours_between("departed_ts", wall_clock(alerts.notes.get("clock")))
+    return alerts.read().withColumn("hours_at_sea", hours)

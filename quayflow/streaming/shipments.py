@@ -5,25 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.layouts import CUSTOMER
+from quayflow.operators.latest import latest_per_key
 from quayflow.operators.rules import quarantine, with_faults
-from quayflow.plans.incremental.batches import NEWEST
-from quayflow.plans.incremental.live_kpis import LiveKpis
+from quayflow.plans.incremental.changes import NEWEST, MergedSilver
+from quayflow.plans.incremental.live_kpis import live_customer_months
 from quayflow.plans.layers.silver import (
-    current_customers,
+    SHIPMENT_KEY,
+    read_customers,
+    read_ports,
     stored_silver,
     update_rules,
     valid_snapshots,
-    with_customer,
 )
-from quayflow.runtime import concurrently
-from quayflow.schemas import SHIPMENT_COLUMNS
+from quayflow.runtime import concurrently, materialize
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
-from quayflow.sources.tables import Table
 from quayflow.streaming.runner import DRAIN, Increment, Pace, consume
 
-LIVE_CUSTOMER_KPIS = "live_customer_monthly_kpis"
 UPDATE_QUARANTINE = "quarantine_updates"
 UPDATE_QUALITY = "update_quality"
 
@@ -37,15 +35,22 @@ _QUALITY_COUNTS = {
 }
 
 
-def _feeding(job: str, silver: Table) -> str:
+def _feeding(job: str, silver: MergedSilver) -> str:
     # A rebuild from the raw tables drops what was streamed, so the stream then has to start over.
-    return f"{job}-v{silver.replaced_at}"
+    return f"{job}-v{silver.table.replaced_at}"
 
 
-def _merge_increment(silver: Table, increment: Increment, ports: DataFrame) -> None:
-    # Silver keeps each row's batch date, so that ties end the same way in any order of arrival.
-    if increment.is_new_to(silver):
-        silver.merge_newest(valid_snapshots(increment.rows, ports), NEWEST, increment.notes)
+def _newest_wins(inputs: Inputs, store: Namespace) -> MergedSilver:
+    stored_silver(inputs, store)
+    silver = MergedSilver(store)
+    silver.require(NEWEST)
+    return silver
+
+
+def _merge_increment(silver: MergedSilver, increment: Increment, ports: DataFrame) -> None:
+    if increment.is_new_to(silver.table):
+        newest = latest_per_key(valid_snapshots(increment.rows, ports), SHIPMENT_KEY, NEWEST.order)
+        silver.merge(materialize(newest), NEWEST, {**silver.require(NEWEST), **increment.notes})
 
 
 def stream_upsert(
@@ -56,14 +61,14 @@ def stream_upsert(
     An old snapshot of an unseen shipment is inserted, but it never replaces a newer one.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
-    silver = stored_silver(inputs, store)
+    silver = _newest_wins(inputs, store)
 
     def handle(increment: Increment) -> None:
-        _merge_increment(silver, increment, inputs["raw_ports"])
+        _merge_increment(silver, increment, read_ports(inputs, store))
 
     updates = inputs.stream("shipment_updates", pace.max_files)
     consume(_feeding("stream_upsert", silver), updates, store, pace, handle)
-    return silver.read().select(*SHIPMENT_COLUMNS)
+    return silver.table.read()
 
 
 def stream_customer_monthly_kpis(
@@ -75,22 +80,18 @@ def stream_customer_monthly_kpis(
     to a customer's record reaches all of their months when the job next starts.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
-    silver = stored_silver(inputs, store)
-    kpis = LiveKpis(
-        store.table(LIVE_CUSTOMER_KPIS),
-        CUSTOMER,
-        lambda months: with_customer(months, current_customers(inputs["raw_customers"])),
-    )
+    silver = _newest_wins(inputs, store)
+    kpis = live_customer_months(store, read_customers(inputs, store))
     kpis.describe_again()
     kpis.follow(silver)
 
     def handle(increment: Increment) -> None:
-        _merge_increment(silver, increment, inputs["raw_ports"])
-        kpis.follow(silver)
+        _merge_increment(silver, increment, read_ports(inputs, store))
+        live_customer_months(store, read_customers(inputs, store)).follow(silver)
 
     updates = inputs.stream("shipment_updates", pace.max_files)
     consume(_feeding("stream_customer_monthly_kpis", silver), updates, store, pace, handle)
-    return kpis.read()
+    return store.table(kpis.layout.table).read()
 
 
 def stream_quality_monitor(
@@ -103,7 +104,7 @@ def stream_quality_monitor(
     counts = store.table(UPDATE_QUALITY).create(f"batch_date date, {columns}")
 
     def handle(increment: Increment) -> None:
-        rules = update_rules(inputs["raw_ports"])
+        rules = update_rules(read_ports(inputs, store))
 
         def count() -> None:
             if not increment.is_new_to(counts):

@@ -155,6 +155,24 @@ def raw_customers() -> list[dict[str, Any]]:
     ]
 
 
+def customer_updates() -> list[dict[str, Any]]:
+    def record(day: int, customer_id: str | None, created: str, name: str | None) -> dict:
+        changed = {"customer_id": customer_id, "customer_name": name, "created_at": at(created)}
+        return {**raw_customers()[0], **changed, "batch_date": at(f"2026-01-0{day}").date()}
+
+    return [
+        record(1, "C1", "2019-01-01", "Older Than Known"),
+        record(1, "C2", "2025-04-01", "Tied"),
+        record(1, "C9", "2026-01-01", "Newcomer"),
+        record(1, "C9", "2026-01-01", "Newcomer"),
+        record(1, "C3", "2025-12-01", "Renamed"),
+        record(2, "C2", "2025-04-01", "Resent"),
+        record(2, "C3", "2025-12-02", "Renamed Again"),
+        record(2, "C3", "2025-12-03", None),
+        record(3, None, "2026-01-01", "Nobody"),
+    ]
+
+
 def landing_lines() -> list[dict[str, Any]]:
     times = "2025-03-09T02:30:00.000Z,,2025-03-20T00:00:00,"
     lines = {
@@ -280,6 +298,7 @@ def awkward_tables() -> dict[str, list[dict[str, Any]]]:
         "shipment_updates": shipment_updates(),
         "raw_events": raw_events(),
         "raw_customers": raw_customers(),
+        "customer_updates": customer_updates(),
         "raw_ports": [port("A"), port("A"), port("B", "APAC"), port("C", None), port("U", "AMER")],
         "port_additions": [port("D"), port("D"), port("A")],
         "landing_lines": landing_lines(),

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from quayflow.operators import joins
 from quayflow.runtime import build_session
-from quayflow.sources import tables
+from quayflow.sources.buckets import BUCKETS_SETTING
 from quayflow.sources.tables import Table
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
@@ -36,14 +36,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -83,9 +89,11 @@ def no_broadcast(setting: Callable[[str, str], None], monkeypatch: pytest.Monkey
 
 
 @pytest.fixture
-def bucketed(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Treat every table of known size as large enough for buckets."""
-    monkeypatch.setattr(tables, "bucket_count", lambda _spark, size: 16 if size else 0)
+def bucketed(spark: SparkSession) -> Iterator[None]:
+    """Give new keyed tables buckets."""
+    spark.conf.set(BUCKETS_SETTING, "16")
+    yield
+    spark.conf.unset(BUCKETS_SETTING)
 
 
 @pytest.fixture

@@ -7,61 +7,55 @@ from pathlib import Path
 import pytest
 
 from quayflow.operators.latest import latest_per_key
-from quayflow.sources.buckets import (
-    BUCKET_BYTES,
-    MAX_BUCKETS,
-    bucket_count,
-    read_bucketed,
-    write_bucketed,
-)
+from quayflow.sources.buckets import BUCKETS_SETTING, read_declared, withdraw, write_bucketed
 from quayflow.sources.namespace import Namespace
 from quayflow.sources.tables import DELETED
 from tests.support import assert_same_rows, frame, operators_of, plan_of, rows_of
 
 SCHEMA = "time int, key string"
+START = [(1, None), (1, "a"), (1, "b"), (1, "c")]
 
 
 @pytest.fixture
 def table(spark, namespace, bucketed):
-    rows = frame(spark, SCHEMA, [(1, "a"), (1, "b"), (1, "c"), (1, None)])
-    return Namespace(spark, namespace).table("t").replace(rows, ["key"], expected_bytes=1)
-
-
-@pytest.mark.parametrize(
-    "size, partitions, buckets",
-    [
-        (BUCKET_BYTES - 1, 8, 0),
-        (1_003 * BUCKET_BYTES, 8, 1_000),
-        (1_003 * BUCKET_BYTES, 2_000, 1_003),
-        (10**14, 8, MAX_BUCKETS),
-        (2**63 - 1, 8, 0),
-    ],
-    ids=["small", "whole buckets per task", "fewer than tasks", "100 TB", "no statistics"],
-)
-def test_buckets_follow_the_size(spark, setting, size, partitions, buckets):
-    setting("spark.sql.shuffle.partitions", str(partitions))
-    assert bucket_count(spark, size) == buckets
+    """Created empty and then merged into, as the streams do it."""
+    empty = Namespace(spark, namespace).table("t").create(SCHEMA, ["key"])
+    return empty.upsert(frame(spark, SCHEMA, START))
 
 
 @pytest.mark.parametrize("buckets", [3, 16])
-def test_each_bucket_is_one_file_and_the_catalog_is_left_clean(spark, tmp_path, buckets):
-    folder = str(tmp_path / "o'neill & co")
+def test_each_bucket_is_one_file(spark, tmp_path, buckets):
+    folder = str(tmp_path / f"o'neill & co {buckets}")
     rows = latest_per_key(spark.range(2_000).selectExpr("id", "id % 500 AS key"), ["key"], ["id"])
     write_bucketed(rows, folder, ["key"], buckets)
-    read = read_bucketed(spark, folder, rows.schema.toNullable(), ["key"], buckets)
+    read = read_declared(spark, folder)
     assert len(list(Path(folder).glob("*.parquet"))) == buckets
-    assert spark.catalog.listTables() == []
     assert_same_rows(read, rows)
     assert "Exchange" not in operators_of(read.groupBy("key").count())
 
 
+def test_layout_is_fixed_when_the_table_is_created(spark, table):
+    (first,) = table.folders
+    spark.conf.set(BUCKETS_SETTING, "0")
+    table.replace(frame(spark, SCHEMA, START), ["key"])
+    assert "Exchange" not in operators_of(table.read().groupBy("key").count())
+    assert read_declared(spark, first) is None and Path(first).exists()
+
+
+def test_reading_never_changes_the_catalog(spark, table):
+    withdraw(spark, *table.folders)
+    assert rows_of(table.read()) == START
+    assert read_declared(spark, *table.folders) is None
+    table.declare()
+    assert "Exchange" not in operators_of(table.read().groupBy("key").count())
+
+
 def test_patches_replace_and_delete_rows_also_under_a_null_key(spark, table, no_broadcast):
-    table.upsert(frame(spark, SCHEMA, [(2, "a"), (0, "b"), (2, "d")]), newer_by=["time"])
+    table.merge(frame(spark, SCHEMA, [(2, "a"), (0, "b"), (2, "d")]), newer_by=["time"])
     assert rows_of(table.read()) == [(1, None), (1, "b"), (1, "c"), (2, "a"), (2, "d")]
     table.upsert(frame(spark, f"{SCHEMA}, {DELETED} boolean", [(3, None, False), (3, "c", True)]))
     final = [(1, "b"), (2, "a"), (2, "d"), (3, None)]
     assert rows_of(table.read()) == final
-    assert rows_of(table.changes_since(1).removed) == [(1, None), (1, "a"), (1, "c")]
     assert rows_of(table.compact().read()) == rows_of(spark.read.parquet(*table.folders)) == final
 
 

@@ -80,8 +80,8 @@ def test_stream_then_inspect_compact_and_publish(spark, tmp_path, namespace, cap
 
     assert "Cancelled" in printed("run", "stream_upsert", "--source", source, "--max-files", "1")
     assert "silver_shipments: version 3" in printed("tables")
-    plain = spark.read.parquet(printed("compact").strip())
-    assert_matches_sql(plain.drop("batch_date"), source, NEWEST_SHIPMENTS)
+    plain = spark.read.parquet(printed("compact").splitlines()[-1]).drop("_batch_date")
+    assert_matches_sql(plain, source, NEWEST_SHIPMENTS)
     assert printed("tables").count("unused") == 3
     view = printed("publish", "--database", "operations").strip()
     assert rows_of(spark.table(view)) == rows_of(plain)

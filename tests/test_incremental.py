@@ -7,14 +7,22 @@ import pytest
 from quayflow.operators.merge import MergeSourceError
 from quayflow.plans.incremental import expected_sql
 from quayflow.plans.incremental.batches import batch_rows
+from quayflow.plans.incremental.changes import MergePolicyError
 from quayflow.plans.incremental.high_water import incremental_load
 from quayflow.plans.incremental.history import snapshots_of, versions
 from quayflow.plans.incremental.live_kpis import lane_kpis_incremental
-from quayflow.plans.incremental.merges import merge_change_log, merge_newer_only, merge_upsert
+from quayflow.plans.incremental.merges import (
+    merge_change_log,
+    merge_idempotent,
+    merge_newer_only,
+    merge_upsert,
+)
+from quayflow.plans.layers.gold import gold_lane_kpis
 from quayflow.plans.layers.silver import silver_shipments, stored_silver
 from quayflow.plans.quality.rejects import quarantine_replay
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
+from quayflow.sources.tables import Table
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -63,7 +71,7 @@ def test_batch_with_repeated_or_null_ids_is_refused_as_delivered(spark, awkward,
     [
         (merge_upsert, "silver_shipments", 3, expected_sql.OVERWRITTEN_SHIPMENTS),
         (merge_change_log, "shipment_change_log", 2, expected_sql.CHANGE_LOG),
-        (lane_kpis_incremental, "live_lane_kpis", 2, expected_sql.NEWEST_LANE_KPIS),
+        (lane_kpis_incremental, "gold_lane_kpis", 2, expected_sql.NEWEST_LANE_KPIS),
         (lane_kpis_incremental, "silver_shipments", 3, expected_sql.NEWEST_LANE_KPIS),
     ],
     ids=["merge", "change log", "KPIs behind silver", "silver behind batches"],
@@ -103,6 +111,56 @@ def test_live_kpis_start_afresh_when_silver_is_rebuilt(spark, source, namespace)
     assert_matches_sql(kpis, source, expected_sql.NEWEST_LANE_KPIS)
 
 
+@pytest.mark.parametrize("first, second", [(merge_upsert, merge_newer_only), (incremental_load, merge_change_log)])
+def test_second_merge_policy_is_refused(spark, source, namespace, first, second):
+    first(spark, source, namespace)
+    with pytest.raises(MergePolicyError, match="later batch wins"):
+        second(spark, source, namespace)
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (merge_upsert, expected_sql.OVERWRITTEN_SHIPMENTS),
+        (merge_newer_only, expected_sql.NEWEST_SHIPMENTS),
+    ],
+    ids=["later batch wins", "newest wins"],
+)
+def test_late_file_of_an_applied_batch_is_merged_in_its_place(spark, source, namespace, job, sql):
+    job(spark, source, namespace)
+    late = [update(1, "S3", updated_at="2025-06-30", status="Delayed"), update(1, "S4")]
+    add_file(source, "shipment_updates", late)
+    assert_matches_sql(job(spark, source, namespace), source, sql)
+
+
+@pytest.mark.parametrize("job", [merge_newer_only, incremental_load, lane_kpis_incremental])
+def test_silver_is_searched_once_for_all_batches(spark, source, monkeypatch, job):
+    searched, search = [], Table.base_matching
+    monkeypatch.setattr(Table, "base_matching", lambda x, keys: searched.append(x) or search(x, keys))
+    job(spark, source)
+    assert sum(table.path.endswith("silver_shipments") for table in searched) == 1
+
+
+def test_retry_report_exposes_a_merge_that_duplicates_rows(spark, source, monkeypatch):
+    def keep_every_patch(table):
+        return table._scan([*table._manifest.base, *table._manifest.patches], table.schema)
+
+    monkeypatch.setattr(Table, "read_with_bookkeeping", keep_every_patch)
+    assert rows_of(merge_idempotent(spark, source), "target_rows") == [(3,), (4,), (6,), (8,)]
+
+
+def test_absurd_costs_enter_and_leave_the_live_kpis_without_a_trace(spark, tmp_path):
+    updates = [
+        update(1, "S1", total_cost_usd=1e30),
+        update(1, "S3", total_cost_usd=-1e300, dest_port="C"),
+        update(2, "S1", total_cost_usd=0.25),
+        update(2, "S4", dest_port="C"),
+    ]
+    source = write_inputs(tmp_path, raw_shipments=[shipment("S2")], shipment_updates=updates)
+    kpis = lane_kpis_incremental(spark, source)
+    assert rows_of(kpis, "dest_port", "total_spend_usd") == [("B", 100.25), ("C", -1e300)]
+
+
 def test_history_of_a_hot_shipment_is_the_same_in_slices(spark, sample):
     history = versions(snapshots_of(Inputs(spark, sample)), rows_per_task=2)
     assert_matches_sql(history, sample, expected_sql.SHIPMENT_VERSIONS)
@@ -125,6 +183,8 @@ def test_replay_ends_where_a_rebuild_with_both_port_lists_would(spark, tmp_path,
     store = Namespace(spark, namespace)
     held = store.table("quarantine_shipments").read()
     assert rows_of(held, "shipment_id", "reasons") == [("half-healed", "bad_weight")]
+    lanes = gold_lane_kpis(spark, source, namespace)
+    assert rows_of(lanes, "origin_region", "dest_region") == [("EMEA", "EMEA")] * 2
     add_file(source, "raw_ports", [port("D")])
     rebuilt = silver_shipments(spark, source)
     assert rows_of(store.table("silver_shipments").read()) == rows_of(rebuilt)

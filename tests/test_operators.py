@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from quayflow.operators import joins
 from quayflow.operators.compare import compare_tables
 from quayflow.operators.joins import hot_keys, join_dimension
 from quayflow.operators.latest import latest_per_key

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayflow import runtime
 from quayflow.jobs import AREAS, jobs_in
 from quayflow.layouts import CUSTOMER, LANE
-from quayflow.operators.joins import join_dimension
+from quayflow.operators.joins import join_skewed
 from quayflow.operators.sequences import in_sequence
 from quayflow.plans.layers.gold import gold_rows
 from quayflow.plans.layers.silver import enrich_shipments, silver_from_raw
@@ -45,10 +45,11 @@ def test_large_dimensions_are_not_broadcast(spark, tiny, no_broadcast):
     assert plan_of(enriched).count("raw_shipments.parquet") == 1
 
 
-def test_salted_join_broadcasts_only_the_list_of_hot_keys(spark, no_broadcast):
+def test_salted_join_broadcasts_only_the_list_of_hot_keys(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     facts = spark.range(300).selectExpr("if(id % 3 = 0, 7, id) AS key")
     dimension = spark.range(300).selectExpr("id AS key", "-id AS attribute")
-    plan = plan_of(join_dimension(facts, dimension, ["key"], rows_per_task=50))
+    plan = plan_of(join_skewed(facts, dimension, ["key"], rows_per_task=50))
     sent = re.findall(r"\) BroadcastExchange\nInput (.*)", plan)
     assert sent and all("_tasks" in columns for columns in sent)
 

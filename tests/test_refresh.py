@@ -85,14 +85,14 @@ def test_incremental_refresh_applies_each_batch_once(spark, tmp_path, namespace,
 
 def test_later_batch_is_described_by_the_ports_and_customers_it_brings(spark, tmp_path, namespace):
     source = write_inputs(tmp_path)
-    incremental_refresh(spark, source, namespace)
+    incremental_refresh(spark, source, namespace, database="named")
     add_file(source, "raw_ports", [port("D", "AMER")])
     add_file(source, "raw_customers", raw_customers())
     add_file(source, "shipment_updates", [update(1, customer_id="C3", dest_port="D")])
     incremental_refresh(spark, source, namespace)
-    warehouse = Namespace(spark, namespace).warehouse
-    assert rows_of(warehouse.table(LANE.table).read(), "dest_region") == [("AMER",)]
-    assert rows_of(warehouse.table(CUSTOMER.table).read(), "customer_name") == [("Twin",)]
+    for database in ("named", "named_warehouse"):
+        assert rows_of(spark.table(f"{database}.{LANE.table}"), "dest_region") == [("AMER",)]
+        assert rows_of(spark.table(f"{database}.{CUSTOMER.table}"), "customer_name") == [("Twin",)]
 
 
 def test_inputs_can_come_from_a_catalog(spark, tiny):

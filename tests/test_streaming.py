@@ -24,7 +24,7 @@ CASES = {
     shipments.stream_customer_monthly_kpis: (
         "shipment_updates",
         expected_sql.NEWEST_CUSTOMER_MONTHLY_KPIS,
-        (shipments.LIVE_CUSTOMER_KPIS, 3),
+        ("gold_customer_monthly_kpis", 3),
     ),
     shipments.stream_quality_monitor: (
         "shipment_updates",
@@ -92,6 +92,16 @@ def test_alert_is_raised_by_the_clock_and_cleared_by_a_late_arrival(spark, tmp_p
     assert alerts() == []
 
 
+def test_small_increment_writes_only_its_own_shipments(spark, tmp_path, namespace):
+    sailed = [event(f"S{n}", "2025-01-01", "Departed") for n in range(20)]
+    source = write_inputs(tmp_path / "source", raw_events=[*sailed, event("S0", "2025-03-01")])
+    add_file(source, "raw_events", [event("S1", "2025-03-02")])
+    assert events.stream_overdue_shipments(spark, source, namespace, Pace(max_files=1)).count() == 18
+    for name in (events.AT_SEA, events.OVERDUE):
+        written = spark.read.parquet(f"{namespace}/tables/{name}/v3-*")
+        assert rows_of(written, "shipment_id") == [("S1",)]
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward, namespace):
     events.stream_latest_event_status(spark, awkward, namespace)
     checkpoint = Path(Namespace(spark, namespace).checkpoint("stream_latest_event_status"))

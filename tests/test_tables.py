@@ -23,7 +23,7 @@ def store(spark, namespace):
 
 @pytest.fixture
 def table(spark, store):
-    return store.table("t").replace(frame(spark, SCHEMA, START), ["key"], {"step": 1})
+    return store.table("silver_t").replace(frame(spark, SCHEMA, START), ["key"], {"step": 1})
 
 
 def failing(spark):
@@ -39,35 +39,35 @@ def test_missing_table_says_so(store):
 
 
 def test_replace_leaves_nothing_of_the_old_rows_or_notes(spark, store, table):
-    before = table.read()
+    before, folders = table.read(), table.folders
     table.replace(frame(spark, "other double", [(1.5,)]))
-    assert rows_of(store.table("t").read()) == [(1.5,)]
-    assert store.table("t").notes == {}
-    assert rows_of(before) == rows_of(table.at(1).read()) == START
-    assert table.unused_folders() == table.at(1).folders
+    assert rows_of(store.table("silver_t").read()) == [(1.5,)]
+    assert store.table("silver_t").notes == {}
+    assert rows_of(before) == START
+    assert table.unused_folders() == folders
 
 
 @pytest.mark.parametrize("write", ["replace", "upsert"])
 def test_failed_write_leaves_rows_and_notes_as_they_were(spark, store, table, write):
     with pytest.raises(Exception, match="boom"):
         getattr(table, write)(failing(spark), notes={"step": 2})
-    assert rows_of(store.table("t").read()) == START
-    assert store.table("t").notes == {"step": 1}
+    assert rows_of(store.table("silver_t").read()) == START
+    assert store.table("silver_t").notes == {"step": 1}
 
 
 def test_second_of_two_concurrent_writers_is_refused(spark, store, table):
-    other = store.table("t")
+    other = store.table("silver_t")
     table.upsert(frame(spark, SCHEMA, [("a", 2)]))
     with pytest.raises(ConcurrentWriteError):
         other.upsert(frame(spark, SCHEMA, [("b", 2)]))
-    assert rows_of(store.table("t").read()) == [("a", 2), ("b", 1)]
+    assert rows_of(store.table("silver_t").read()) == [("a", 2), ("b", 1)]
 
 
 @pytest.mark.parametrize("source", [[("a", 2), ("a", 2)], [("c", 2), (None, 2)]])
 def test_merge_refuses_a_bad_source_before_writing(spark, store, table, source):
     with pytest.raises(MergeSourceError):
         table.merge(frame(spark, SCHEMA, source))
-    assert store.table("t").version == 1
+    assert store.table("silver_t").version == 1
     assert table.unused_folders() == []
 
 
@@ -81,20 +81,18 @@ def test_append_adds_columns_but_never_retypes_them(spark, store):
     table = store.table("log").append(frame(spark, SCHEMA, START))
     table.append(frame(spark, "extra double, key string", [(0.5, "c")]))
     assert rows_of(table.read()) == [("a", 1, None), ("b", 1, None), ("c", None, 0.5)]
-    assert rows_of(table.changes_since(1).added) == [("c", None, 0.5)]
     with pytest.raises(TypeError, match="time"):
         table.append(frame(spark, "time string", [("noon",)]))
 
 
-def test_small_appends_are_combined_without_changing_rows_or_history(spark, store, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
-    table = store.table("log")
-    for time in range(4):
-        table.append(frame(spark, SCHEMA, [("a", time)]), {"step": time})
-    assert len(table.folders) == 2
-    assert table.notes == {"step": 3}
-    assert rows_of(table.read(), "time") == [(0,), (1,), (2,), (3,)]
-    assert rows_of(table.changes_since(1).added, "time") == [(1,), (2,), (3,)]
+def test_only_the_wanted_partitions_are_opened(spark, store):
+    table = store.table("log").create(SCHEMA)
+    for rows in ([("a", 1), ("b", 2)], [("c", 2), ("d", 3)]):
+        table.append(table.draft(frame(spark, SCHEMA, rows), "time"))
+    assert table.compact().read().count() == 4
+    assert rows_of(table.read_partitions([2, 9])) == [("b", 2), ("c", 2)]
+    assert len(table.read_partitions([2, 9]).inputFiles()) == 2
+    assert table.unused_folders() == []
 
 
 def test_journal_finds_its_last_entry(spark, namespace):
@@ -104,43 +102,35 @@ def test_journal_finds_its_last_entry(spark, namespace):
         journal.write(number + 1, {})
 
 
-def test_changes_cannot_be_followed_across_a_replacement(spark, table):
-    table.replace(frame(spark, SCHEMA, START), ["key"])
-    assert not table.continues(1)
-    with pytest.raises(ValueError):
-        table.changes_since(1)
-
-
-@pytest.mark.parametrize("upkeep", ["MAX_PATCHES", "REWRITE_BYTES"])
-def test_upserts_and_deletes_behave_like_a_dictionary(spark, table, monkeypatch, upkeep):
-    monkeypatch.setattr(tables, upkeep, 2)
-    generator, model = random.Random(upkeep), dict(START)
-    touched = set()
+def test_upserts_and_deletes_behave_like_a_dictionary(spark, store, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+    (view,) = store.publish("dictionary")
+    table, generator, model = store.table("silver_t"), random.Random(1), dict(START)
     for time in range(2, 7):
         keys = generator.sample(["a", "c", "d", "", None], 3)
         batch = [(key, time, generator.random() < 0.3) for key in keys]
         table.upsert(frame(spark, f"{SCHEMA}, {DELETED} boolean", batch), notes={"step": time})
         model = {key: value for key, value in model.items() if key not in keys}
         model |= {key: time for key, time, deleted in batch if not deleted}
-        touched |= set(keys)
-        assert sorted(rows_of(table.read()), key=str) == sorted(model.items(), key=str)
+        for rows in (table.read(), spark.table(view)):
+            assert sorted(rows_of(rows), key=str) == sorted(model.items(), key=str)
 
-    assert table.version > 6, "patches were never folded"
+    assert table.unused_folders(), "patches were never combined"
     assert table.notes == {"step": 6}
-    changes = table.changes_since(1)
-    assert dict(rows_of(changes.removed)) == {key: t for key, t in START if key in touched}
-    assert dict(rows_of(changes.added)) == {key: t for key, t in model.items() if key in touched}
 
 
 def test_merges_give_the_same_rows_without_broadcasts(spark, table, no_broadcast):
-    table.merge_newest(frame(spark, SCHEMA, [("a", 3), ("a", 2), (None, 9), ("c", 1)]), ["time"])
-    table.merge_newest(frame(spark, SCHEMA, [("a", 2), ("c", 2)]), ["time"])
+    table.merge(frame(spark, SCHEMA, [("a", 3), ("c", 1)]), ["time"])
+    table.merge(frame(spark, SCHEMA, [("a", 2), ("c", 2)]), ["time"])
     assert rows_of(table.read()) == [("a", 3), ("b", 1), ("c", 2)]
-    assert [rows_of(side) for side in table.changes_since(2)] == [[("c", 1)], [("c", 2)]]
 
 
-def test_published_views_show_the_merged_rows(spark, store, table):
-    table.upsert(frame(spark, SCHEMA, [("a", 2)]))
-    assert store.publish("published") == ["published.t"]
-    assert rows_of(spark.sql("SELECT * FROM published.t")) == [("a", 2), ("b", 1)]
-    assert store.table("t").changed_at == table.changed_at
+def test_published_name_follows_every_write_but_no_failed_one(spark, store, table, namespace):
+    assert store.publish("published") == ["`published`.silver_t"]
+    table = Namespace(spark, namespace).table("silver_t")
+    table.upsert(frame(spark, f"{SCHEMA}, _hidden int, extra int", [("a", 2, 0, 7)]))
+    with pytest.raises(Exception, match="boom"):
+        table.replace(failing(spark))
+    assert rows_of(spark.sql("SELECT * FROM published.silver_t")) == [("a", 2, 7), ("b", 1, None)]
+    table.clear(SCHEMA)
+    assert spark.table("published.silver_t").collect() == []
