@@ -6,15 +6,15 @@ element by element.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from quayflow.runtime import share_package
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -23,15 +23,6 @@ CHUNK_BYTES = 4 * 1024 * 1024
 CHUNK_ROWS = 1 << 15
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers also look for this package where the submitting process found it."""
-    home = str(Path(__file__).resolve().parents[2])
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if home not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
-
-
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run ``step`` over the Arrow batches of each partition."""
     share_package(rows.sparkSession)

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.llm.batches import scramble, share_package, unpack
+from quayflow.llm.batches import scramble, unpack
 from quayflow.llm.corpus import shuffle_partitions
+from quayflow.runtime import share_package
 
 KEYS_PER_TASK = 500_000
 

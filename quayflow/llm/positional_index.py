@@ -29,14 +29,13 @@ from quayflow.llm.batches import (
     owners_of,
     pack,
     ranges,
-    share_package,
     slices,
     unpack,
 )
 from quayflow.llm.corpus import on_all_cores, or_empty, row_key, texts
 from quayflow.llm.words import ALPHANUMERIC, split_words
 from quayflow.operators.joins import broadcast_if_small, join_dimension
-from quayflow.runtime import materialize
+from quayflow.runtime import materialize, share_package
 
 SEGMENT_BYTES = 8 * 1024 * 1024
 ITEM_WORDS_PER_TASK = 250_000

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayflow.llm.batches import Batches, chunks, map_batches, share_package
+from quayflow.llm.batches import Batches, chunks, map_batches
 from quayflow.llm.corpus import on_all_cores, or_empty, texts
 from quayflow.llm.text_statistics import STATISTICS, text_statistics
 from quayflow.operators.joins import join_dimension
-from quayflow.runtime import materialize
+from quayflow.runtime import materialize, share_package
 
 _SIZE = len(STATISTICS) + 1
 _LEAST_VARIANCE = 1e-4
@@ -68,7 +68,7 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.05
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.3, shrinkage: float = 0.1
 ) -> QualityModel:
     """Fit the model on all ``docs`` that have a ``quality`` of 0 or 1 in ``labels``.
 

@@ -10,23 +10,16 @@ from __future__ import annotations
 import uuid
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from quayflow.sources.files import Folder
+from quayflow.sources.files import Folder, locate
 
 MANIFEST = "_manifest"
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location)
-
-
 def create_file(folder: str, number: int, suffix: str) -> tuple[str, pa.NativeFile]:
     """A new file in ``folder`` whose name sorts by ``number``: its name and a stream to it."""
-    system, path = _locate(folder)
+    system, path = locate(folder)
     system.create_dir(path)
     name = f"{number:020}-{uuid.uuid4().hex}{suffix}"
     return name, system.open_output_stream(f"{path}/{name}", None, buffer_size=1 << 20)
@@ -34,7 +27,7 @@ def create_file(folder: str, number: int, suffix: str) -> tuple[str, pa.NativeFi
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """A stream of the file's bytes as they are stored."""
-    system, path = _locate(folder)
+    system, path = locate(folder)
     return system.open_input_stream(f"{path}/{name}", None)
 
 
