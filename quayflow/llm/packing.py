@@ -39,7 +39,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, groups: int = 192, small_share: float = 0.25
+    pieces: DataFrame, capacity: int, groups: int = 128, small_share: float = 1 / 3
 ) -> DataFrame:
     """Add to each row a ``sequence_id`` and its ``offset`` there, using few sequences.
 

@@ -154,18 +154,17 @@ def _best_configurations(
     most valuable ones at the current prices until none is worth more than a sequence.
     """
     basis = np.diag(capacity // sizes).astype(float)
+    inverse = np.diag(1 / basis.diagonal())
     # Equal demands tie everywhere. Parting them slightly keeps the method from cycling.
-    demands = demands * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
+    uses = demands * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes))) / basis.diagonal()
     pool = np.empty((0, len(sizes)))
     improved = True
     while improved:
-        inverse = np.linalg.inv(basis.T)
-        uses = np.maximum(inverse @ demands, 0)
         fresh = _richest_configurations(sizes, inverse.sum(axis=0), capacity)
         pool, improved = np.vstack([fresh, pool[: 2 * len(sizes)]]), False
-        while (worth := pool @ inverse.sum(axis=0)).max() > 1 + 1e-4:
+        while (worth := np.vecdot(pool, inverse.sum(axis=0))).max() > 1 + 1e-4:
             entering = pool[worth.argmax()]
-            direction = inverse @ entering
+            direction = np.vecdot(inverse, entering)
             shrinking = np.flatnonzero(direction > _TOLERANCE)
             leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
             step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
