@@ -53,9 +53,13 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, size: int, threshold: Fra
 
 
 def _parts(least_size: int, threshold: Fraction) -> int:
-    """So few parts that similar sets share more tokens than can go unnoticed. 0 if none will do."""
+    """So few parts that similar sets share more tokens than can go unnoticed.
+
+    With tiny sets or a low threshold those would be too crowded, and 0 asks for single tokens.
+    """
     most = (math.ceil(threshold * least_size) - 1) // _UNNOTICED_PER_PART
-    return min(max(math.floor((1 - threshold) * least_size), 1), most)
+    wanted = max(math.floor((1 - threshold) * least_size), 1)
+    return min(wanted, most) if 2 * most >= wanted else 0
 
 
 def _sign_prefix(
