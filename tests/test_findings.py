@@ -96,4 +96,5 @@ def test_unknown_customers_and_wrong_totals_are_found(spark, tmp_path):
     unknown = dq_unknown_customers(spark, source)
     assert rows_of(unknown, "customer_id", "shipments", "total_spend_usd") == [("C0", 1, 5.0)]
     failing = rows_of(dq_consistency_report(spark, source).where("failure_rate > 0"))
-    assert [(row[0], row[-1]) for row in failing] == [("cost_adds_up", 0.5), ("customer_known", 0.5)]
+    rules = ["cost_adds_up", "customer_known", "row_valid"]
+    assert [(row[0], row[-1]) for row in failing] == [(rule, 0.5) for rule in rules]
