@@ -76,7 +76,26 @@ def join_skewed(
     hot = hot_keys(rows, keys, rows_per_task)
     if hot.isEmpty():
         return rows.join(dimension, list(keys), how)
+    return _join_salted(rows, dimension, keys, how, hot)
 
+
+def join_counted(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """Like :func:`join_skewed`, for stored ``groups`` whose column ``size`` counts their ``rows``.
+
+    That spares the pass over the rows which finds the hot keys.
+    """
+    tasks = F.ceil(F.col(size) / ROWS_PER_TASK).alias("_tasks")
+    hot = groups.where(F.col(size) > ROWS_PER_TASK).select(*keys, tasks)
+    if hot.isEmpty():
+        return rows.join(groups, list(keys), how)
+    return _join_salted(rows, groups, keys, how, broadcast_if_small(materialize(hot)))
+
+
+def _join_salted(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hot: DataFrame
+) -> DataFrame:
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return join_null_safe(side, hot, keys, "left").withColumn("_salt", salt).drop("_tasks")
 

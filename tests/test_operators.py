@@ -7,13 +7,14 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from quayflow.operators import joins
 from quayflow.operators.compare import compare_tables
-from quayflow.operators.joins import hot_keys, join_dimension
+from quayflow.operators.joins import hot_keys, join_counted, join_dimension
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.merge import MergeSourceError, require_unique_keys, upsert
 from quayflow.operators.rules import Check, Listed, keep_valid, quarantine, rule_report
 from quayflow.operators.sequences import in_sequence
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 
 def test_latest_row_is_taken_whole_however_the_input_is_split(spark):
@@ -101,6 +102,13 @@ class TestJoinDimension:
         )
         assert rows_of(tasks.where("tasks > 2"), "key") == [(None,), (7,)]
 
+    def test_known_group_sizes_decide_the_salting(self, facts, monkeypatch):
+        monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+        sizes = facts.groupBy("key").count()
+        joined = join_counted(facts, sizes, ["key"], "count", "left")
+        assert "_salt" in plan_of(joined)
+        assert_same_rows(joined, facts.join(sizes, "key", "left"))
+
     def test_every_hot_key_is_listed(self, spark, facts):
         assert rows_of(hot_keys(facts, ["key"], 50)) == [(None, 6), (7, 6)]
         pairs = spark.range(30_000).selectExpr("id DIV 2 AS key")
