@@ -42,8 +42,11 @@ class Pending(NamedTuple):
 def pending_batches(updates: DataFrame, target: Table) -> dict[date, int]:
     """The rows per batch that ``target`` lacks in whole or in part. There is one a day at most."""
     applied, withdrawn = target.notes.get("batches", {}), target.notes.get("withdrawn", {})
-    sizes = sorted(updates.groupBy("batch_date").count().collect())
-    return {day: n for day, n in sizes if n > applied.get(str(day), 0) and str(day) not in withdrawn}
+    return {
+        day: size
+        for day, size in sorted(updates.groupBy("batch_date").count().collect())
+        if size > applied.get(str(day), 0) and str(day) not in withdrawn
+    }
 
 
 def batch_notes(target: Table, sizes: Mapping[date, int]) -> Notes:

@@ -112,10 +112,10 @@ def customer_change_propagation(
         customers.replace(current_customers(inputs["raw_customers"]), CUSTOMER_KEY)
     pending = pending_batches(updates, customers)
     identified = batch_rows(updates, *pending).dropna(subset=CUSTOMER_KEY)
+    latest = latest_per_key(identified, ["batch_date", *CUSTOMER_KEY], ["created_at"])
     kpis = store.table(CUSTOMER.table)
     records, _ = concurrently(
-        lambda: materialize(latest_per_key(identified, ["batch_date", *CUSTOMER_KEY], ["created_at"])),
-        lambda: kpis.exists or rebuild_gold(CUSTOMER, inputs, store),
+        lambda: materialize(latest), lambda: kpis.exists or rebuild_gold(CUSTOMER, inputs, store)
     )
     if kpis.exists and kpis.notes.get("customers") != customers.changed_at:
         live_customer_months(store, customers.read()).describe_again()

@@ -285,7 +285,9 @@ class Table:
                 return declared.to(self.schema)
         return self._scan(self._manifest.base, self.schema)
 
-    def _scan_patches(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
+    def _scan_patches(
+        self, folders: Collection[str], schema: StructType | None = None
+    ) -> DataFrame:
         return self._scan(folders, StructType([*(schema or self.schema), *_PATCH_COLUMNS]))
 
     def _join_base(self, keys: DataFrame, how: str) -> DataFrame:

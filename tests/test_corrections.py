@@ -12,7 +12,7 @@ from tests.awkward import customer_updates, raw_customers
 from tests.support import add_file, rows_of, shipment, table_versions, update, write_inputs
 
 
-def test_stopped_withdrawal_is_completed_and_stays_in_force(spark, tmp_path, namespace, stop_before):
+def test_stopped_withdrawal_is_completed_and_lasts(spark, tmp_path, namespace, stop_before):
     source = write_inputs(
         tmp_path,
         raw_shipments=[shipment("raw"), shipment("overwritten")],
@@ -30,7 +30,11 @@ def test_stopped_withdrawal_is_completed_and_stays_in_force(spark, tmp_path, nam
     stop_before(LANE.table, commit=2)
     with pytest.raises(RuntimeError, match="stopped"):
         withdraw(2)
-    assert withdraw(2) == [("earlier", "B", "restore"), ("new", "C", "delete"), ("raw", "B", "restore")]
+    assert withdraw(2) == [
+        ("earlier", "B", "restore"),
+        ("new", "C", "delete"),
+        ("raw", "B", "restore"),
+    ]
     for layout in (LANE, CUSTOMER):
         kpis = Namespace(spark, namespace).table(layout.table).read()
         assert rows_of(kpis, "shipments", "total_spend_usd") == [(3, 104.0)]

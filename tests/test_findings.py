@@ -63,7 +63,8 @@ def test_status_moves_are_counted_and_a_reopening_is_flagged(spark, tmp_path):
 
 
 def test_months_keep_the_segment_of_their_time(spark, tmp_path):
-    months = [shipment(x, customer_id="C2", planned_departure_ts=f"2025-{x}-10") for x in ("03", "04")]
+    days = "2025-03-10", "2025-04-10"
+    months = [shipment(day, customer_id="C2", planned_departure_ts=day) for day in days]
     source = write_inputs(tmp_path, raw_shipments=months, raw_customers=raw_customers())
     assert rows_of(segment_monthly_kpis(spark, source)) == [
         (date(2025, 3, 1), "Enterprise", 1, 1, 100.0, 1),

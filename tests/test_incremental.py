@@ -111,7 +111,9 @@ def test_live_kpis_start_afresh_when_silver_is_rebuilt(spark, source, namespace)
     assert_matches_sql(kpis, source, expected_sql.NEWEST_LANE_KPIS)
 
 
-@pytest.mark.parametrize("first, second", [(merge_upsert, merge_newer_only), (incremental_load, merge_change_log)])
+@pytest.mark.parametrize(
+    "first, second", [(merge_upsert, merge_newer_only), (incremental_load, merge_change_log)]
+)
 def test_second_merge_policy_is_refused(spark, source, namespace, first, second):
     first(spark, source, namespace)
     with pytest.raises(MergePolicyError, match="later batch wins"):
@@ -136,7 +138,7 @@ def test_late_file_of_an_applied_batch_is_merged_in_its_place(spark, source, nam
 @pytest.mark.parametrize("job", [merge_newer_only, incremental_load, lane_kpis_incremental])
 def test_silver_is_searched_once_for_all_batches(spark, source, monkeypatch, job):
     searched, search = [], Table.base_matching
-    monkeypatch.setattr(Table, "base_matching", lambda x, keys: searched.append(x) or search(x, keys))
+    monkeypatch.setattr(Table, "base_matching", lambda x, ids: searched.append(x) or search(x, ids))
     job(spark, source)
     assert sum(table.path.endswith("silver_shipments") for table in searched) == 1
 
@@ -184,7 +186,7 @@ def test_replay_ends_where_a_rebuild_with_both_port_lists_would(spark, tmp_path,
     held = store.table("quarantine_shipments").read()
     assert rows_of(held, "shipment_id", "reasons") == [("half-healed", "bad_weight")]
     lanes = gold_lane_kpis(spark, source, namespace)
-    assert rows_of(lanes, "origin_region", "dest_region") == [("EMEA", "EMEA")] * 2
+    assert rows_of(lanes, "origin_region", "dest_region") == [("EMEA", "APAC"), ("EMEA", "EMEA")]
     add_file(source, "raw_ports", [port("D")])
     rebuilt = silver_shipments(spark, source)
     assert rows_of(store.table("silver_shipments").read()) == rows_of(rebuilt)

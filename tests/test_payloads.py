@@ -27,7 +27,8 @@ NO_OBJECTS = [
 
 def test_values_keep_their_spelling(spark):
     escaped = '\\"1' * 20_000
-    payload = f'{{"a":12345678.90, "b":1e2,"c":"7\\\\","d":[-0.10,{{"9":"1"}}],"e":"{escaped}","f":-0}}'
+    start = r'{"a":12345678.90, "b":1e2,"c":"7\\","d":[-0.10,{"9":"1"}],'
+    payload = start + f'"e":"{escaped}","f":-0}}'
     parsed = frame(spark, "payload string", [(payload,)]).select(members(F.col("payload")))
     assert parsed.first()[0] == {
         "a": "12345678.90",

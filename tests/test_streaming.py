@@ -96,7 +96,8 @@ def test_small_increment_writes_only_its_own_shipments(spark, tmp_path, namespac
     sailed = [event(f"S{n}", "2025-01-01", "Departed") for n in range(20)]
     source = write_inputs(tmp_path / "source", raw_events=[*sailed, event("S0", "2025-03-01")])
     add_file(source, "raw_events", [event("S1", "2025-03-02")])
-    assert events.stream_overdue_shipments(spark, source, namespace, Pace(max_files=1)).count() == 18
+    overdue = events.stream_overdue_shipments(spark, source, namespace, Pace(max_files=1))
+    assert overdue.count() == 18
     for name in (events.AT_SEA, events.OVERDUE):
         written = spark.read.parquet(f"{namespace}/tables/{name}/v3-*")
         assert rows_of(written, "shipment_id") == [("S1",)]
