@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from quayflow.runtime import share_package
 
@@ -23,7 +24,9 @@ CHUNK_BYTES = 4 * 1024 * 1024
 CHUNK_ROWS = 1 << 15
 
 
-def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """Run ``step`` over the Arrow batches of each partition."""
     share_package(rows.sparkSession)
     return rows.mapInArrow(lambda batches: step(batches), schema)
@@ -45,6 +48,7 @@ def chunks(batches: Batches, column: str, budget: int = CHUNK_BYTES) -> Iterator
         sizes = pc.binary_length(batch[column]).to_numpy()
         for part in slices(np.maximum(sizes, budget // CHUNK_ROWS + 1), budget):
             yield batch[part]
+            pa.default_memory_pool().release_unused()
 
 
 def numbered(parts: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -1,5 +1,7 @@
 """What the corpus queries compute, stated in DuckDB SQL. The tests compare the queries with it."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 EXACT_DUPLICATES = r"""
 WITH hashed AS (
     SELECT doc_id,
@@ -10,7 +12,7 @@ SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
        2 * keep_id <= (SELECT min(doc_id) + max(doc_id) FROM documents) AS in_history
 FROM hashed WINDOW same AS (PARTITION BY text_sha256)"""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_OVERLAP = f"""

@@ -36,7 +36,9 @@ def frequency_levels(frequencies: np.ndarray) -> np.ndarray:
 _CLASS_LEVELS = frequency_levels(np.array(CLASS_FREQUENCIES))
 
 
-def signatures(tokens: np.ndarray, levels: np.ndarray, size: int, threshold: Fraction) -> np.ndarray:
+def signatures(
+    tokens: np.ndarray, levels: np.ndarray, size: int, threshold: Fraction
+) -> np.ndarray:
     """The signatures of a set of ``size`` tokens.
 
     ``tokens`` are those of them that other sets have too, ascending, with their frequency

@@ -86,9 +86,9 @@ def fit_quality(
         .drop("highest")
     )
     examples = join_dimension(texts(on_all_cores(docs)), known, ["doc_id"], "inner")
-    sums = map_batches(examples, _sum_moments, "cell long, total double").groupBy("cell").sum("total")
+    sums = map_batches(examples, _sum_moments, "cell long, total double")
     moments = np.zeros(2 * _SIZE * _SIZE)
-    for cell, total in sums.collect():
+    for cell, total in sums.groupBy("cell").sum("total").collect():
         moments[cell] = total
     return model_from_moments(moments.reshape(2, _SIZE, _SIZE), pooling, shrinkage)
 

@@ -122,7 +122,7 @@ def archived_pages(spark: SparkSession, source: str) -> DataFrame:
         "refers_to",
     )
     resolved = resolve_revisits(records, "payload_bytes", "payload_digest")
-    return resolved.drop("record_id", "refers_to").withColumnRenamed("response_page_id", "refers_to")
+    return resolved.select(*records.columns[:4], F.col("response_page_id").alias("refers_to"))
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:

@@ -140,7 +140,7 @@ class Scanner:
                 detector, group = self._detectors[number], match.re.groups
                 if len(match[group]) >= detector.least and detector.check(match[group]):
                     found.append((match.start(group), number, match.end(group)))
-        return [Span(self._detectors[number].kind, low, high) for low, number, high in sorted(found)]
+        return [Span(self._detectors[n].kind, start, end) for start, n, end in sorted(found)]
 
     def _hits(self, text: str) -> Iterator[tuple[int, int]]:
         # One byte for each code point, so positions carry over.

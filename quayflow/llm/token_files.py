@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayflow.llm.batches import Batches, bounds_of, chunks, map_batches, pack, unpack
 from quayflow.llm.corpus import materialize_bulk, texts
@@ -37,7 +38,8 @@ _MAGIC = b"QHUF"
 _FILE_HEADER = struct.Struct("<4sII")
 _FRAME_HEADER = struct.Struct("<IIQI")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
-_FILES = "file string, place long, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
+_FIGURES = ("place", "first_doc_id", "last_doc_id", "n_docs", "n_tokens")
+_FILES = pa.schema({"file": pa.string(), **dict.fromkeys(_FIGURES, pa.int64())})
 
 
 def write_token_files(
@@ -63,8 +65,9 @@ def write_token_files(
     write = partial(_write_files, qualified(spark, folder), lengths, block_ids)
     # This window holds one row per file.
     so_far = F.sum("n_tokens").over(Window.orderBy("place"))
-    files = map_batches(tokens, write, _FILES).withColumn("start", so_far - F.col("n_tokens"))
-    files.drop("place").write.parquet(f"{folder}/{MANIFEST}")
+    files = map_batches(tokens, write, from_arrow_schema(_FILES))
+    manifest = files.withColumn("start", so_far - F.col("n_tokens")).drop("place")
+    manifest.write.parquet(f"{folder}/{MANIFEST}")
     return spark.read.parquet(f"{folder}/{MANIFEST}")
 
 
@@ -121,9 +124,8 @@ def _write_files(folder: str, lengths: np.ndarray, block_ids: int, batches: Batc
                 stream.write(_frame(chunk["doc_id"], bounds, *code.encode(ids, block_ids)))
                 edges += [chunk["doc_id"][0].as_py(), chunk["doc_id"][-1].as_py()]
                 n_docs, n_tokens = n_docs + len(chunk), n_tokens + len(ids)
-        figures = [pa.array([x], pa.int64()) for x in (place, edges[0], edges[-1], n_docs, n_tokens)]
-        names = [column.split()[0] for column in _FILES.split(",")]
-        yield pa.record_batch([pa.array([name]), *figures], names=names)
+        entry = name, place, edges[0], edges[-1], n_docs, n_tokens
+        yield pa.record_batch([[value] for value in entry], _FILES)
 
 
 def _frame(doc_ids: pa.Array, bounds: np.ndarray, bits: bytes, checkpoints: np.ndarray) -> bytes:

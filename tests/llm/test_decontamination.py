@@ -47,12 +47,12 @@ def test_dense_and_odd_input_matches_brute_force(spark, no_broadcast, monkeypatc
     items = [
         *[(n, prose(-n, 3 + n, 3)) for n in range(1, 12)],
         *[(1, prose("again", 7, 3)), (20, None), (21, "?!"), (22, "w0 " * 40), (23, "ONE")],
-        *[(None, "à zürich 東京"), (24, "été"), (25, LONG_TEXT[-60:] + " tail"), (26, "w1 unseen")],
+        *[(None, "à zürich 東京"), (24, "été"), (25, LONG_TEXT[-60:] + " tail")],
+        (26, "w1 unseen"),
     ]
     found = find_contamination(documents(spark, rows), benchmark(spark, items), window=5).collect()
-    assert bag((x.doc_id, x.n_words, x.n_hit, tuple(x.item_ids), x.contaminated) for x in found) == bag(
-        (doc_id, *by_brute_force(text, items, 5)) for doc_id, text in rows
-    )
+    judged = [(x.doc_id, x.n_words, x.n_hit, tuple(x.item_ids), x.contaminated) for x in found]
+    assert bag(judged) == bag((doc_id, *by_brute_force(text, items, 5)) for doc_id, text in rows)
 
 
 def test_proximity_allows_insertions_but_no_reordering_and_no_next_document(spark):

@@ -52,7 +52,8 @@ def test_arrivals_meet_a_stored_index_that_is_partly_stale(spark, no_broadcast,
     today = documents(spark, [(50, "kept"), (52, "other words")])
     texts = ["kept", "kept", "edited since", "deleted", "no id", "new", "new"]
     monkeypatch.setattr(perfect_hash, "KEYS_PER_TASK", 0.25)
-    assert bag(find_repeats(documents(spark, list(enumerate(texts))), today, index), *VERDICT) == bag(
+    arrivals = documents(spark, list(enumerate(texts)))
+    assert bag(find_repeats(arrivals, today, index), *VERDICT) == bag(
         [
             *[(0, 50, 2, False), (1, 50, 2, False)],
             *[(n, n, 1, True) for n in (2, 3, 4)],

@@ -48,7 +48,7 @@ def families():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(n, 100) for n in (20, 65, 80, 85, 100)], ids=str)
 def test_barely_similar_sets_share_a_signature(threshold):
     generator = np.random.default_rng(1)
     for union in [*range(1, 300), 5_000] * 2:
@@ -82,7 +82,7 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(30), 30)
     links = [*zip(chain, chain[1:]), *[(199, n) for n in range(100, 200)]]
     roots = connected_components(frame(spark, "a long, b long", links))
-    assert bag(roots) == bag([*[(n, 0) for n in range(1, 30)], *[(n, 100) for n in range(101, 200)]])
+    assert bag(roots) == bag((n, n // 100 * 100) for n in [*range(1, 30), *range(101, 200)])
 
 
 def test_groups_match_brute_force_when_cut_into_many_blocks(spark):

@@ -54,7 +54,7 @@ def test_odd_documents_and_labels(spark):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize("labels, score", [([], 1 / 2), ([(1, 1), (2, 1)], 3 / 4), ([(1, 0)], 1 / 3)])
+@pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0)], 1 / 3)])
 def test_without_both_classes_all_scores_are_equal(spark, labels, score):
     docs = documents(spark, ODD_ROWS[:5])
     found = score_quality(docs, fit_quality(docs, labelled(spark, labels))).collect()

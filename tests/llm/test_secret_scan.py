@@ -42,7 +42,8 @@ def by_brute_force(text):
 
 
 def spelled(number, alphabet, width):
-    return "".join(alphabet[number // len(alphabet) ** n % len(alphabet)] for n in range(width))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[number // base**n % base] for n in reversed(range(width)))
 
 
 def checked_token(prefix):
@@ -101,6 +102,7 @@ def test_sample_matches_brute_force(spark, sample):
         spans = by_brute_force(row.text)
         listing = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN]
-        expected.append((row.doc_id, *counts, hashlib.sha256(listing.encode()).hexdigest(), listing))
+        digest = hashlib.sha256(listing.encode()).hexdigest()
+        expected.append((row.doc_id, *counts, digest, listing))
     assert any(row[-1] for row in expected)
     assert bag(secret_findings(spark, sample)) == bag(expected)

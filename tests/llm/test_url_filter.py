@@ -93,9 +93,10 @@ def test_sample_follows_the_listed_rules(spark, sample):
         fitting = {
             rule["host"] + rule["path"]: rule["verdict"]
             for rule in LISTED_URL_RULES
-            if f".{parts.netloc}".endswith(f".{rule['host']}") and parts.path.startswith(rule["path"])
+            if f".{parts.netloc}".endswith(f".{rule['host']}")
+            and parts.path.startswith(rule["path"])
         }
         rule = max(fitting, key=len, default=None)
         verdict = fitting.get(rule, "block" if row.mined_rule else "allow")
-        assert (row.host, row.path, row.rule, row.verdict) == (parts.netloc, parts.path, rule, verdict)
+        assert row[1:5] == (parts.netloc, parts.path, rule, verdict)
     assert not found

@@ -87,7 +87,8 @@ def test_truncated_foreign_archive_fails_unless_told_otherwise(spark, tmp_path):
     with pytest.raises(Exception, match="ends inside"):
         read_archives(spark, str(tmp_path)).collect()
     lenient = read_archives(spark, str(tmp_path), strict=False)
-    assert bag(lenient.selectExpr("payload", "isnull(damage)")) == bag([(b"whole", True), (None, False)])
+    judged = lenient.selectExpr("payload", "isnull(damage)")
+    assert bag(judged) == bag([(b"whole", True), (None, False)])
 
 
 def test_sample_matches_its_sql(spark, sample):
