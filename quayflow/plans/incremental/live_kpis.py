@@ -48,7 +48,7 @@ _TOTALS = {
     "_regular_spend": (f"if({_REGULAR}, try_cast(total_cost_usd AS {MONEY}), NULL)", MONEY),
     "_irregular": (f"int(NOT {_REGULAR})", "bigint"),
 }
-_SPEND = "if(_priced > 0, double(_regular_spend) + coalesce(irregular_spend, 0), NULL)"
+_SPEND = "if(_priced > 0, double(_regular_spend) + if(_irregular > 0, irregular_spend, 0), NULL)"
 _KPIS = {
     "avg_transit_hours": "try_divide(double(_transit_seconds) / 3600, _transits)",
     "on_time_rate": "try_divide(_on_time, _arrivals)",
