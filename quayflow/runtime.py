@@ -9,12 +9,15 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from quayflow.sources.files import passing_folder
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -30,6 +33,7 @@ SESSION_DEFAULTS = {
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 _settings_lock = threading.RLock()
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def build_session(
@@ -44,7 +48,7 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for the length of a short block."""
+    """Fill in the settings that the session leaves open, for the length of a block."""
     with _settings_lock:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
@@ -82,7 +86,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/quayflow-{uuid.uuid4().hex}"
+    return f"{_workspace.get() or shared_folder(spark)}/quayflow-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -97,6 +101,19 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_tidily(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``build`` returns, and remove what it stored on the way to them."""
+    folder = new_folder(spark)
+    with passing_folder(spark, shared_folder(spark)) as workspace:
+        outer = _workspace.set(workspace)
+        try:
+            rows = build()
+            rows.write.parquet(folder)
+        finally:
+            _workspace.reset(outer)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size of the files behind ``rows``, less the unused columns.
 

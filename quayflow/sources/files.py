@@ -1,10 +1,12 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small file operations on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyarrow import fs
@@ -72,6 +74,17 @@ class Folder:
         return not self.contains(name) and self._fs.rename(draft, self._child(name))
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent``. Only that one is removed when the block ends."""
+    folder = Folder(spark, f"{parent}/quayflow-{uuid.uuid4().hex}")
+    folder._fs.mkdirs(folder._child(""))
+    try:
+        yield folder.path
+    finally:
+        folder._fs.delete(folder._child(""), True)
+
+
 class Journal:
     """A numbered series of small JSON entries. Writing the next entry is the moment of commit."""
 

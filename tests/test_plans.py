@@ -104,3 +104,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     files = runtime.materialize(session.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
+
+
+def test_only_the_steps_towards_a_tidy_result_are_removed(spark):
+    earlier, steps = runtime.materialize(spark.range(2)), []
+
+    def build():
+        steps.append(runtime.materialize(earlier.selectExpr("id + 1 AS id")))
+        return steps[0]
+
+    assert rows_of(runtime.materialize_tidily(spark, build)) == [(1,), (2,)]
+    assert rows_of(earlier) == [(0,), (1,)]
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        steps[0].collect()
