@@ -76,8 +76,11 @@ def silver_and_pending(inputs: Inputs, store: Namespace) -> tuple[MergedSilver,
 
 def merge_each(
     silver: MergedSilver, pending: Pending, policy: Policy, more: Mapping[date, Notes] | None = None
-) -> Iterator[int]:
-    """Merge each batch in a commit of its own, with ``more`` notes, and yield after each."""
+) -> Iterator[DataFrame]:
+    """Merge each batch in a commit of its own, with ``more`` notes.
+
+    After each commit it yields the stored changes of all the batches.
+    """
     recorded, days = silver.require(policy), list(pending.sizes)
     if not days:
         return

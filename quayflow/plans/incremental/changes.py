@@ -113,27 +113,28 @@ class MergedSilver:
             .drop("best")
         )
 
-    def commit_each(self, changes: DataFrame, notes: Sequence[Notes]) -> Iterator[int]:
+    def commit_each(self, changes: DataFrame, notes: Sequence[Notes]) -> Iterator[DataFrame]:
         """Store the ``changes`` of the next merges, and commit one with each of ``notes``.
 
-        Yields the number of each merge once it is committed.
+        After each commit it yields the stored changes of all these merges.
         """
         logged = self.changes.create(CHANGE).draft(changes, "merge_number")
-        names = {"batch_date": CAME_IN, "deleted": DELETED}
-        rows = self.changes.read_draft(logged).drop("previous").withColumnsRenamed(names)
+        stored, names = self.changes.read_draft(logged), {"batch_date": CAME_IN, "deleted": DELETED}
+        rows = stored.drop("previous").withColumnsRenamed(names)
         patches = self.table.draft(rows, "merge_number")
         for number, own in enumerate(notes, self.merges + 1):
             progress = {"merges": number, "last_changes": logged.part(number).folders}
             self.table.upsert(patches.part(number), {**own, **progress})
             self._finish_last_merge()
-            yield number
+            yield stored
 
     def merge(
         self, rows: DataFrame, policy: Policy, notes: Notes, base: DataFrame | None = None
     ) -> DataFrame:
         """Merge ``rows``, one per shipment, and return the stored changes."""
         candidates = rows.withColumn("merge_number", F.lit(self.merges + 1))
-        return self.changes_of([*self.commit_each(self.compare(candidates, policy, base), [notes])])
+        (stored,) = self.commit_each(self.compare(candidates, policy, base), [notes])
+        return stored
 
     def _finish_last_merge(self) -> None:
         """Silver's commit names the files with its changes, so a stop right after it loses none."""
@@ -157,8 +158,9 @@ def merge_later_snapshots(store: Namespace, candidates: DataFrame) -> DataFrame:
 def signed_rows(changes: DataFrame) -> DataFrame:
     """The snapshots that entered silver, with ``sign`` 1, and those that left it, with -1."""
     entered = F.when(~F.col("deleted"), F.struct(*SNAPSHOT.names))
-    sides = changes.select(F.stack(F.lit(2), entered, F.lit(1), "previous", F.lit(-1)))
-    return sides.toDF("row", "sign").where("row IS NOT NULL").select("row.*", "sign")
+    sides = F.stack(F.lit(2), entered, F.lit(1), "previous", F.lit(-1)).alias("row", "sign")
+    rows = changes.select("merge_number", sides).where("row IS NOT NULL")
+    return rows.select("row.*", "sign", "merge_number")
 
 
 def net_changes(changes: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ would. The table notes the position of silver that it reflects, so a retry count
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayflow.functions.times import seconds_between
@@ -28,7 +28,7 @@ from quayflow.plans.layers.silver import (
 )
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
-from quayflow.sources.tables import DELETED, Notes, Table
+from quayflow.sources.tables import DELETED, Draft, Notes, Table
 
 MONEY = "decimal(38,10)"
 SECONDS = "decimal(38,6)"
@@ -76,15 +76,24 @@ class LiveKpis:
         if changes is None:
             entries = self._entries(silver.table.read().withColumn("sign", F.lit(1)))
             return self.table.replace(self._with_kpis(self._sum(entries)), self.layout.keys, notes)
-
-        entries = self._entries(signed_rows(changes))
-        totals = self._sum(stack([entries, self.table.read_matching(entries)]))
-        emptied = {DELETED: F.col("shipments") == 0}
-        draft = self.table.draft(self._with_kpis(totals).withColumns(emptied))
-        if not self.table.read_draft(draft).where("_irregular > 0").isEmpty():
-            mended = self._with_irregular_spend(self.table.read_draft(draft), silver.table.read())
-            draft = self.table.draft(self._with_kpis(mended).withColumns(emptied))
-        return self.table.upsert(draft, notes)
+        merge_number = F.lit(silver.merges)
+        return self.keep_step(silver, [changes.withColumn("merge_number", merge_number)])
+
+    def keep_step(self, silver: MergedSilver, commits: Iterable[DataFrame]) -> Table:
+        """Commit after each of silver's ``commits``, which all give the changes of the series.
+
+        The rows for all those commits are worked out in one pass. The table must have caught up.
+        """
+        draft = has_irregular = None
+        for changes in commits:
+            if draft is None:
+                draft = self._draft(self._running_totals(changes))
+                has_irregular = not self.table.read_draft(draft).where("_irregular > 0").isEmpty()
+            part = draft.part(silver.merges)
+            if has_irregular:
+                part = self._draft(self._with_irregular_spend(self.table.read_draft(part), silver))
+            self.table.upsert(part, {"silver": silver.position})
+        return self.table
 
     def describe_again(self, stored: DataFrame | None = None, notes: Notes | None = None) -> None:
         """Rewrite those of the ``stored`` rows, by default all, whose looked-up columns are old."""
@@ -97,30 +106,44 @@ class LiveKpis:
         if notes or not self.table.read_draft(draft).isEmpty():
             self.table.upsert(draft, notes)
 
-    def _entries(self, signed: DataFrame) -> DataFrame:
+    def _entries(self, signed: DataFrame, *keep: str) -> DataFrame:
         """What each shipment adds to the totals or, with a negative ``sign``, takes from them."""
         transit = seconds_between("actual_departure_ts", "actual_arrival_ts")
         shares = [f"if(sign > 0, {part}, -{part}) AS {name}" for name, (part, _) in _TOTALS.items()]
         irregular = f"if({_REGULAR}, NULL, total_cost_usd) AS irregular_spend"
         shipments = with_measures(signed).withColumn("transit", transit)
-        return shipments.selectExpr(*self.layout.keys, *shares, irregular)
+        return shipments.selectExpr(*self.layout.keys, *keep, *shares, irregular)
 
-    def _sum(self, entries: DataFrame) -> DataFrame:
+    def _sum(self, entries: DataFrame, *by: str) -> DataFrame:
         sums = [
             F.expr(f"cast(coalesce(sum({name}), 0) AS {kind}) AS {name}")
             for name, (_, kind) in _TOTALS.items()
         ]
         irregular = F.sum("irregular_spend").alias("irregular_spend")
-        return entries.groupBy(*self.layout.keys).agg(*sums, irregular)
-
-    def _with_irregular_spend(self, totals: DataFrame, shipments: DataFrame) -> DataFrame:
-        keys, irregular = self.layout.keys, with_measures(shipments.where(f"NOT {_REGULAR}"))
+        return entries.groupBy(*self.layout.keys, *by).agg(*sums, irregular)
+
+    def _running_totals(self, changes: DataFrame) -> DataFrame:
+        """Each group's totals after each merge that touches it. A window has a row per merge."""
+        entries = self._entries(signed_rows(changes), "merge_number")
+        steps = self._sum(stack([entries, self.table.read_matching(entries)]), "merge_number")
+        so_far = Window.partitionBy(*self.layout.keys).orderBy(F.asc_nulls_first("merge_number"))
+        running = {name: F.sum(name).over(so_far) for name in _TOTALS}
+        return steps.withColumns(running).where("merge_number IS NOT NULL")
+
+    def _with_irregular_spend(self, totals: DataFrame, silver: MergedSilver) -> DataFrame:
+        keys = self.layout.keys
+        irregular = with_measures(silver.table.read().where(f"NOT {_REGULAR}"))
         sums = irregular.groupBy(*keys).agg(F.sum("total_cost_usd").alias("irregular_spend"))
-        return join_null_safe(totals.select(*keys, *_TOTALS), sums, keys, "left")
+        totals = totals.select(*keys, *_TOTALS, F.lit(silver.merges).alias("merge_number"))
+        return join_null_safe(totals, sums, keys, "left")
+
+    def _draft(self, totals: DataFrame) -> Draft:
+        kpis = self._with_kpis(totals, "merge_number")
+        return self.table.draft(kpis.withColumn(DELETED, F.col("shipments") == 0), "merge_number")
 
-    def _with_kpis(self, totals: DataFrame) -> DataFrame:
+    def _with_kpis(self, totals: DataFrame, *keep: str) -> DataFrame:
         kpis = totals.selectExpr("*", *[f"{value} AS {name}" for name, value in _KPIS.items()])
-        return self._describe(kpis).select(*dict.fromkeys([*self.layout.columns, *_TOTALS]))
+        return self._describe(kpis).select(*dict.fromkeys([*self.layout.columns, *_TOTALS, *keep]))
 
 
 def live_lanes(store: Namespace, ports: DataFrame) -> LiveKpis:
@@ -146,6 +169,4 @@ def lane_kpis_incremental(
     kpis = live_lanes(store, read_ports(inputs, store))
     kpis.describe_again()
     kpis.follow(silver)
-    for _ in merge_each(silver, pending, NEWEST):
-        kpis.follow(silver)
-    return kpis.table.read()
+    return kpis.keep_step(silver, merge_each(silver, pending, NEWEST)).read()

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import partial
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayflow.operators.merge import changed_columns, key_faults
-from quayflow.operators.reports import empty_frame, stack
+from quayflow.operators.reports import empty_frame, report_on, stack
 from quayflow.plans.incremental.batches import (
     batch_notes,
     batch_rows,
@@ -15,7 +20,7 @@ from quayflow.plans.incremental.batches import (
 )
 from quayflow.plans.incremental.changes import LATER_BATCH, NEWEST
 from quayflow.plans.layers.silver import SHIPMENT_KEY
-from quayflow.runtime import materialize
+from quayflow.runtime import concurrently, materialize
 from quayflow.schemas import SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
@@ -29,10 +34,11 @@ ATTEMPTS_SCHEMA = (
     "batch_date date, attempt int, inserted bigint, changed bigint, unchanged bigint, "
     "target_rows bigint"
 )
-_OUTCOMES = {
-    "inserted": "merged AND changes IS NULL",
+_ATTEMPT_COUNTS = {
+    "inserted": "merge_number IS NOT NULL AND changes IS NULL",
     "changed": "changes != ''",
     "unchanged": "changes = ''",
+    "target_rows": "merge_number IS NULL",
 }
 
 
@@ -62,18 +68,23 @@ def merge_idempotent(spark: SparkSession, source: str, namespace: str | None = N
     policy = silver.require(LATER_BATCH)
     if not pending.sizes:
         return empty_frame(spark, ATTEMPTS_SCHEMA)
-    base, entries = materialize(silver.table.base_matching(pending.rows)), []
-    outcome = changed_columns(SHIPMENT_COLUMNS).alias("changes"), F.lit(True).alias("merged")
-    for day, size in pending.sizes.items():
+    base, lines, measuring = materialize(silver.table.base_matching(pending.rows)), [], []
+    for (day, size), attempt in product(pending.sizes.items(), (1, 2)):
         notes = {**policy, **batch_notes(silver.table, {day: size})}
-        for attempt in (1, 2):
-            changes = silver.merge(batch_rows(pending.rows, day), LATER_BATCH, notes, base)
-            label = F.lit(day).alias("batch_date"), F.lit(attempt).alias("attempt")
-            entries += [changes.select(*label, *outcome), silver.table.read().select(*label)]
-            entries.append(spark.range(1).select(*label, F.lit(False).alias("merged")))
-    counts = [F.expr(f"count_if({test}) AS {name}") for name, test in _OUTCOMES.items()]
-    size = F.count_if(F.isnull("merged")).alias("target_rows")
-    return stack(entries).groupBy("batch_date", "attempt").agg(*counts, size)
+        merge = partial(silver.merge, batch_rows(pending.rows, day), LATER_BATCH, notes, base)
+        # One attempt is measured while the next is under way.
+        changes, *measured = concurrently(merge, *measuring)
+        lines += measured
+        measuring = [partial(_measure, day, attempt, changes, silver.table.read())]
+    lines += concurrently(*measuring)
+    return report_on(spark.range(1), lines).to(StructType.fromDDL(ATTEMPTS_SCHEMA))
+
+
+def _measure(day: date, attempt: int, changes: DataFrame, table: DataFrame) -> dict[str, Column]:
+    outcomes = changes.select(changed_columns(SHIPMENT_COLUMNS).alias("changes"), "merge_number")
+    counts = [f"count_if({test}) AS {name}" for name, test in _ATTEMPT_COUNTS.items()]
+    found = stack([outcomes, table.select()]).selectExpr(*counts).first().asDict()
+    return {name: F.lit(x) for name, x in {"batch_date": day, "attempt": attempt, **found}.items()}
 
 
 def merge_source_check(spark: SparkSession, source: str) -> DataFrame:
