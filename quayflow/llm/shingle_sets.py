@@ -37,10 +37,12 @@ from quayflow.llm.words import NOT_SPACE, split_words
 
 TEXT_BYTES_PER_BUCKET = 6 * 1024 * 1024
 
-# ``owners`` are places in the chunk. ``weights`` are counts on the way out and frequency levels on
-# the way back. One parcel per chunk has a ``roster`` instead, and the shingles' further owners.
+# An entry is a hash and its owner's place in the chunk. The hashes' top 16 bits travel apart as
+# ``tops``, which are sorted and so compress well. ``weights`` are counts on the way out and
+# frequency levels on the way back. One parcel per chunk has a ``roster`` instead, and the entries
+# of the shingles' further owners.
 _PARCELS = (
-    "bucket long, chunk long, hashes binary, owners binary, weights binary, "
+    "bucket long, chunk long, tops binary, entries binary, weights binary, "
     "roster array<struct<doc_id long, row_key string, n_shingles long>>"
 )
 _SETS = (
@@ -91,6 +93,16 @@ def shingles(documents: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[distinct], owners[distinct]
 
 
+def _packed(hashes: np.ndarray, owners: np.ndarray, cuts: np.ndarray) -> dict[str, pa.Array]:
+    tops, entries = (hashes >> 48).astype("<u2"), hashes << 16 | owners
+    return {"tops": pack(tops, cuts), "entries": pack(entries, cuts)}
+
+
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, ...]:
+    (tops, _), (entries, cuts) = unpack(parcels["tops"], "<u2"), unpack(parcels["entries"], "<u8")
+    return tops.astype(np.uint64) << 48 | entries >> 16, entries.astype("<u2"), cuts
+
+
 def _send(width: int, buckets: int, batches: Batches) -> Batches:
     for number, chunk in numbered(chunks(batches, "text")):
         hashes, owners = shingles(chunk["text"], width)
@@ -105,8 +117,7 @@ def _send(width: int, buckets: int, batches: Batches) -> Batches:
             {
                 "bucket": targets[cuts[:-1]],
                 "chunk": pa.repeat(number, len(cuts) - 1),
-                "hashes": pack(hashes[first], cuts),
-                "owners": pack(owners[first], cuts),
+                **_packed(hashes[first], owners[first], cuts),
                 "weights": pack(counts, cuts),
                 "roster": pa.nulls(len(cuts) - 1, roster.type),
             }
@@ -115,8 +126,7 @@ def _send(width: int, buckets: int, batches: Batches) -> Batches:
             {
                 "bucket": [xxhash.xxh32_intdigest(str(number)) % buckets],
                 "chunk": [number],
-                "hashes": [hashes[~first].tobytes()],
-                "owners": [owners[~first].tobytes()],
+                **_packed(hashes[~first], owners[~first], bounds_of([(~first).sum()])),
                 "weights": [b""],
                 "roster": roster,
             }
@@ -130,7 +140,7 @@ def _part(parcels: pa.Table) -> tuple[pa.Table, pa.Table]:
 
 def _answer(parcels: pa.Table) -> pa.Table:
     rosters, asked = _part(parcels)
-    hashes, bounds = unpack(asked["hashes"], "<u8")
+    hashes, owners, bounds = _unpacked(asked)
     _, shingle = np.unique(hashes, return_inverse=True)
     frequencies = np.bincount(shingle, unpack(asked["weights"], "<u2")[0])[shingle]
     shared = frequencies > 1
@@ -138,8 +148,7 @@ def _answer(parcels: pa.Table) -> pa.Table:
     answers = {
         "bucket": asked["bucket"],
         "chunk": asked["chunk"],
-        "hashes": pack(hashes[shared], cuts),
-        "owners": pack(unpack(asked["owners"], "<u2")[0][shared], cuts),
+        **_packed(hashes[shared], owners[shared], cuts),
         "weights": pack(frequency_levels(frequencies[shared]), cuts),
         "roster": asked["roster"],
     }
@@ -178,11 +187,10 @@ def _assemble(parcels: pa.Table, threshold: Fraction) -> pa.Table:
 
 def _shared_by_document(own: pa.Table, answers: pa.Table) -> tuple[np.ndarray, ...]:
     """The hash, owner and level of a chunk's shared shingles, by owner and then by hash."""
-    answered, levels = unpack(answers["hashes"], "<u8")[0], unpack(answers["weights"], "u1")[0]
-    further = unpack(own["hashes"], "<u8")[0]
+    (answered, first_owners, _), (further, further_owners, _) = _unpacked(answers), _unpacked(own)
+    levels = unpack(answers["weights"], "u1")[0]
     by_hash = np.argsort(answered)
     levels = np.append(levels, levels[by_hash[np.searchsorted(answered[by_hash], further)]])
-    hashes = np.append(answered, further)
-    owners = np.append(unpack(answers["owners"], "<u2")[0], unpack(own["owners"], "<u2")[0])
+    hashes, owners = np.append(answered, further), np.append(first_owners, further_owners)
     order = np.lexsort((hashes, owners))
     return hashes[order], owners[order], levels[order]
