@@ -2,50 +2,48 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.operators.joins import join_skewed
+from quayflow.operators.joins import join_counted
 from quayflow.runtime import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Given two columns of linked nodes, each ``node`` with ``root``, the least that it reaches.
 
-    Roots themselves get no row. The large-star and small-star steps of Kiveris et al. (2014)
+    Roots themselves get no row. The small-star and large-star steps of Kiveris et al. (2014)
     alternate until only stars are left, which takes about logarithmically many passes. Neighbours
     are reduced to their minimum before a shuffle, so no task holds all those of a hub.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = materialize(links.select(*ends).where("node != root").distinct())
-    while not _are_stars(edges):
-        edges = _large_star(edges)
-        if _are_stars(edges):
-            break
-        edges = _small_star(edges)
+    steps = cycle([_large_star, _small_star])
+    while not (inner := _inner_nodes(edges)).isEmpty():
+        edges = materialize(next(steps)(edges, inner).distinct())
     return edges
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points at a root has no other edge."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    degrees = ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1").alias("inner"))
-    return degrees.where(F.col("inner")).isEmpty()
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that are neither root nor leaf, with their ``least`` neighbour and ``degree``."""
+    return materialize(
+        edges.selectExpr("stack(2, node, root, root, NULL) AS (node, smaller)")
+        .groupBy("node")
+        .agg(F.min("smaller").alias("least"), F.count("*").alias("degree"))
+        .where("least IS NOT NULL AND degree > 1")
+    )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, inner: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at its least neighbour."""
-    least = _least_neighbours(edges).withColumnRenamed("node", "root")
-    moved = join_skewed(edges, least, ["root"], "left")
-    return materialize(moved.select("node", F.coalesce("least", "root").alias("root")).distinct())
+    pointed_at = inner.withColumnRenamed("node", "root")
+    joined = join_counted(edges, pointed_at, ["root"], "degree", "left")
+    return joined.selectExpr("node", "coalesce(least, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, inner: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of them."""
-    joined = join_skewed(edges, _least_neighbours(edges), ["node"])
-    moved = joined.selectExpr("if(root = least, node, root) AS node", "least AS root")
-    return materialize(moved.distinct())
+    joined = join_counted(edges, inner, ["node"], "degree", "left")
+    return joined.selectExpr("if(root > least, root, node) AS node", "coalesce(least, root) root")

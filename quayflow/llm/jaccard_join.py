@@ -11,7 +11,7 @@ is cut into blocks of bounded size, and a task verifies the candidates within on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import batched, groupby
@@ -20,14 +20,14 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.llm.batches import Batches, bounds_of, chunks, map_batches, owners_of, ranges
 from quayflow.llm.components import connected_components
 from quayflow.llm.corpus import apply_verdicts, materialize_bulk
 from quayflow.llm.shingle_sets import shingle_sets
-from quayflow.operators.joins import join_skewed
+from quayflow.operators.joins import join_counted, join_skewed
 from quayflow.runtime import materialize
 
 BLOCK_SHINGLES = 250_000
@@ -37,6 +37,8 @@ _MEMBER_WEIGHT = 200
 _BRIDGE_SHARE = 8
 _LINK = ("node", "other", "intersection", "union")
 
+_Tile = list[dict[str, Any]]
+
 
 def similar_groups(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
@@ -54,25 +56,29 @@ def similar_groups(
     sets = shingle_sets(docs, width, bound)
     copies = _copies(sets)
     members = _circles(sets, copies)
-    sizes = materialize(members.groupBy("circle").agg(_blocks("weight", block_shingles, "blocks")))
-    members = join_skewed(members, sizes, ["circle"])
-    within = _verify(_within_blocks(members), sets, bound, spanning=True)
-    roots = connected_components(within.select("node", "other").union(copies))
+    blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
+    sizes = materialize(members.groupBy("circle").agg(blocks, F.count("*").alias("members")))
+    members = join_counted(members, sizes, ["circle"], "members").drop("members")
+    merge = partial(_merged_roots, bound)
+    roots = connected_components(_verify(_within_blocks(members), sets, merge, _LINK[:2]))
     if not sizes.where("blocks > 1").isEmpty():
         split = materialize(_with_roots(members.where("blocks > 1"), roots))
-        across = _verify(_across_blocks(split, block_shingles), sets, bound, spanning=True)
+        across = _verify(_across_blocks(split, block_shingles), sets, merge, _LINK[:2])
         if not across.isEmpty():
-            roots = connected_components(across.select("node", "other").union(roots))
+            roots = connected_components(across.union(roots))
 
-    rows = materialize(_with_roots(sets.select("node", "doc_id", "row_key", "n_shingles"), roots))
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key", "node")).alias("first")
+    represented = sets.join(copies, "node", "left").selectExpr(
+        "node AS own", "coalesce(other, node) AS node", "doc_id", "row_key", "n_shingles"
+    )
+    rows = materialize(_with_roots(represented, roots))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key", "own")).alias("first")
     groups = materialize(rows.groupBy("root").agg(first, F.count("*").alias("component_size")))
-    return join_skewed(rows, groups, ["root"]).select(
+    return join_counted(rows, groups, ["root"], "component_size").select(
         "doc_id",
         "n_shingles",
         F.col("first.doc_id").alias("component_id"),
         "component_size",
-        (F.col("node") == F.col("first.node")).alias("kept"),
+        (F.col("own") == F.col("first.own")).alias("kept"),
         "row_key",
     )
 
@@ -90,7 +96,8 @@ def similar_pairs(
     sets = shingle_sets(docs, width, bound)
     copies = _copies(sets)
     members = _circles(sets, copies).withColumn("root", F.col("node"))
-    links = _verify(_across_blocks(members, block_shingles), sets, bound, spanning=False).distinct()
+    seats = _across_blocks(members, block_shingles)
+    links = _verify(seats, sets, partial(_all_links, bound), _LINK).distinct()
     equal = copies.join(sets, "node").select("node", "other", "n_shingles", "n_shingles")
     links = join_skewed(materialize(links.union(equal)), sets.select("node", "doc_id"), ["node"])
     others = sets.selectExpr("node AS other", "doc_id AS other_id")
@@ -99,7 +106,7 @@ def similar_pairs(
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of each group that :func:`similar_groups` finds."""
-    return apply_verdicts(docs, similar_groups(docs, width, threshold))
+    return apply_verdicts(docs, partial(similar_groups, width=width, threshold=threshold))
 
 
 def _as_fraction(width: int, threshold: float) -> Fraction:
@@ -113,7 +120,8 @@ def _copies(sets: DataFrame) -> DataFrame:
     """Each ``node`` whose set is represented by an ``other`` with the same shingles."""
     whole = sets.where("identity IS NOT NULL").select("identity", "doc_id", "node")
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node"))["node"].alias("other")
-    linked = join_skewed(whole, materialize(whole.groupBy("identity").agg(first)), ["identity"])
+    groups = whole.groupBy("identity").agg(first, F.count("*").alias("equals")).where("equals > 1")
+    linked = join_counted(whole, materialize(groups), ["identity"], "equals")
     return materialize(linked.where("node != other").select("node", "other"))
 
 
@@ -136,10 +144,9 @@ def _circles(sets: DataFrame, copies: DataFrame) -> DataFrame:
         holders.groupBy("signature")
         .agg(F.expr(typical).cast("long").alias("circle"), F.count("*").alias("holders"))
         .where("holders > 1")
-        .drop("holders")
     )
     return materialize_bulk(
-        join_skewed(holders, meetings, ["signature"])
+        join_counted(holders, meetings, ["signature"], "holders")
         .groupBy("circle", "node", "weight")
         .agg(F.collect_list("signature").alias("signatures"))
     )
@@ -149,10 +156,6 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _blocks(weight: str, block_shingles: int, name: str) -> Column:
-    return F.expr(f"ceil(sum({weight}) / {block_shingles})").alias(name)
-
-
 def _within_blocks(members: DataFrame) -> DataFrame:
     """A tile per block. Some members also join a second one, which ties similar blocks together."""
     own, other = (F.pmod(F.xxhash64("node", F.lit(seed)), "blocks") for seed in range(2))
@@ -166,10 +169,12 @@ def _across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
 
     The outsiders fill the first blocks, and each of those is paired with itself and all after it.
     """
-    components = members.groupBy("circle", "root").agg(F.sum("weight").alias("weight"))
+    totals = F.sum("weight").alias("weight"), F.count("*").alias("members")
+    components = members.groupBy("circle", "root").agg(*totals)
     plans = materialize(
         components.groupBy("circle").agg(
             F.max(F.struct("weight", "root"))["root"].alias("heaviest"),
+            F.sum("members").alias("members"),
             F.ceil(F.max("weight") / block_shingles).alias("inner"),
             F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("outer"),
         )
@@ -178,30 +183,32 @@ def _across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     inside, spot = F.col("root") == F.col("heaviest"), F.xxhash64("node")
     last_partner = F.when(inside, outer).otherwise(outer + inner) - 1
     tile = F.least(block, partner) * (outer + inner) + F.greatest(block, partner)
+    own_block = F.when(inside, outer + F.pmod(spot, inner)).otherwise(F.pmod(spot, outer))
     return (
-        join_skewed(members, plans.where(outer > 0), ["circle"])
-        .withColumn("block", F.when(inside, outer + F.pmod(spot, inner)).otherwise(F.pmod(spot, outer)))
+        join_counted(members, plans.where(outer > 0), ["circle"], "members")
+        .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         .select("circle", tile.alias("tile"), "node", "root", "signatures")
     )
 
 
-def _verify(seats: DataFrame, sets: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
-    """Bring each set to its tiles, and store the links that hold there."""
-    tiles = (
+def _verify(
+    seats: DataFrame, sets: DataFrame, link: Callable[[_Tile], Iterator], columns: tuple[str, ...]
+) -> DataFrame:
+    """Bring each set to its tiles, and store the rows that ``link`` makes of each tile."""
+
+    def link_tiles(batches: Batches) -> Batches:
+        tiles = groupby(_seated(batches), itemgetter("circle", "tile"))
+        for rows in batched((row for _, tile in tiles for row in link(list(tile))), 100_000):
+            yield pa.record_batch(dict(zip(columns, np.array(rows, np.int64).T)))
+
+    seated = (
         seats.join(sets.select("node", "n_shingles", "shared").dropna(), "node")
         .repartition("circle", "tile")
         .sortWithinPartitions("circle", "tile", "node")
     )
-    schema = ", ".join(f"`{name}` long" for name in _LINK)
-    return materialize_bulk(map_batches(tiles, partial(_link_tiles, threshold, spanning), schema))
-
-
-def _link_tiles(threshold: Fraction, spanning: bool, batches: Batches) -> Batches:
-    tiles = (list(tile) for _, tile in groupby(_seated(batches), itemgetter("circle", "tile")))
-    links = (link for tile in tiles for link in _link_tile(tile, threshold, spanning))
-    for some in batched(links, 100_000):
-        yield pa.record_batch(dict(zip(_LINK, np.array(some, np.int64).T)))
+    schema = ", ".join(f"`{name}` long" for name in columns)
+    return materialize_bulk(map_batches(seated, link_tiles, schema))
 
 
 def _seated(batches: Batches) -> Iterator[dict[str, Any]]:
@@ -211,11 +218,28 @@ def _seated(batches: Batches) -> Iterator[dict[str, Any]]:
             yield member | {"signatures": signatures}
 
 
-def _link_tile(
-    tile: list[dict[str, Any]], threshold: Fraction, spanning: bool
-) -> Iterator[tuple[int, int, int, int]]:
-    """Verify the pairs that share a signature. If ``spanning``, only those not yet connected."""
-    nodes, labels, sizes = (np.array([x[key] for x in tile]) for key in ("node", "root", "n_shingles"))
+def _all_links(threshold: Fraction, tile: _Tile) -> Iterator[tuple[int, ...]]:
+    nodes = np.array([member["node"] for member in tile])
+    for one, others, common, union in _verified(tile, nodes, threshold):
+        yield from zip([nodes[one]] * len(others), nodes[others], common, union)
+
+
+def _merged_roots(threshold: Fraction, tile: _Tile) -> Iterator[tuple[int, ...]]:
+    """Each root among the members, with the least one that the tile's links connect it to."""
+    roots = np.array([member["root"] for member in tile])
+    labels = roots.copy()
+    for one, others, *_ in _verified(tile, labels, threshold):
+        joined = np.append(labels[others], labels[one])
+        labels[np.isin(labels, joined)] = joined.min()
+    yield from {(root, label) for root, label in zip(roots, labels) if root != label}
+
+
+def _verified(tile: _Tile, labels: np.ndarray, threshold: Fraction) -> Iterator[tuple]:
+    """Each member with the earlier ones that it links to, and their intersections and unions.
+
+    Candidates share a signature and, when their turn comes, have different ``labels``.
+    """
+    sizes = np.array([member["n_shingles"] for member in tile])
     bits = _bit_rows([np.frombuffer(member["shared"], "<u8") for member in tile])
     signed = [member["signatures"] for member in tile]
     order = np.argsort(np.concatenate(signed))
@@ -231,13 +255,9 @@ def _link_tile(
         others = np.flatnonzero(met[:one] & apart)
         common = np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64)
         union = sizes[others] + sizes[one] - common
-        linked = np.flatnonzero(common * threshold.denominator >= union * threshold.numerator)
-        if spanning and len(linked):
-            joined, firsts = np.unique(labels[others[linked]], return_index=True)
-            labels[np.isin(labels, joined)] = labels[one]
-            linked = linked[firsts]
-        for link in linked:
-            yield nodes[one], nodes[others[link]], common[link], union[link]
+        linked = common * threshold.denominator >= union * threshold.numerator
+        if linked.any():
+            yield one, others[linked], common[linked], union[linked]
 
 
 def _bit_rows(sets: list[np.ndarray]) -> np.ndarray:
