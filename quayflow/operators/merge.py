@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayflow.operators.joins import join_null_safe
@@ -67,6 +67,30 @@ def not_older(
     return held.where(F.isnull("previous") | (own >= theirs)).drop("previous")
 
 
+def successive_winners(
+    target: DataFrame,
+    sources: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    strict: bool = False,
+) -> DataFrame:
+    """The source rows that a series of merges takes in, each with the ``previous`` row it replaces.
+
+    ``sources`` have the target's columns and a ``merge_number``, and one row per key and merge,
+    which bounds the window. A row wins if it is at least level by ``order`` with all before it, or
+    ahead of them if ``strict``. Null is lowest.
+    """
+    in_turn = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("merge_number"))
+    own, best = F.struct(*order), F.col("_best")
+    return (
+        target.unionByName(sources, allowMissingColumns=True)
+        .withColumn("_best", F.max(own).over(in_turn.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(best.isNull() | (own > best if strict else own >= best))
+        .select(*sources.columns, F.lag(F.struct(*target.columns)).over(in_turn).alias("previous"))
+        .where("merge_number IS NOT NULL")
+    )
+
+
 def upsert(
     target: DataFrame, source: DataFrame, keys: Sequence[str], newer_by: Sequence[str] = ()
 ) -> DataFrame:

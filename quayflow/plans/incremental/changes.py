@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, StructType
 
-from quayflow.operators.reports import stack
+from quayflow.operators.merge import successive_winners
 from quayflow.plans.layers.silver import SHIPMENT_KEY, SILVER_SHIPMENTS
 from quayflow.schemas import SHIPMENT_COLUMNS, SHIPMENTS
 from quayflow.sources.namespace import Namespace
@@ -98,20 +98,14 @@ class MergedSilver:
     ) -> DataFrame:
         """The changes that ``candidates``, one per shipment and ``merge_number``, would make.
 
-        Silver is read once for all those merges, and a window holds one row per merge.
+        Silver is read once for all those merges.
         """
         stored = self.table.read_matching(candidates, base).withColumnRenamed(CAME_IN, "batch_date")
-        in_turn = Window.partitionBy(*SHIPMENT_KEY).orderBy(F.asc_nulls_first("merge_number"))
-        own, best = F.struct(*policy.order), F.col("best")
-        return (
-            stack([stored.to(CHANGE), candidates.to(CHANGE)])
-            .withColumn("best", F.max(own).over(in_turn.rowsBetween(Window.unboundedPreceding, -1)))
-            .where(best.isNull() | (own > best if policy.strict else own >= best))
-            .withColumn("previous", F.lag(F.struct(*SNAPSHOT.names)).over(in_turn))
-            .where("merge_number IS NOT NULL")
-            .withColumn("deleted", F.lit(False))
-            .drop("best")
+        sources = candidates.to(StructType([*SNAPSHOT, CHANGE["merge_number"]]))
+        won = successive_winners(
+            stored.to(SNAPSHOT), sources, SHIPMENT_KEY, policy.order, policy.strict
         )
+        return won.withColumn("deleted", F.lit(False))
 
     def commit_each(self, changes: DataFrame, notes: Sequence[Notes]) -> Iterator[DataFrame]:
         """Store the ``changes`` of the next merges, and commit one with each of ``notes``.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayflow.layouts import CUSTOMER
 from quayflow.operators.joins import broadcast_if_small
 from quayflow.operators.latest import latest_per_key
-from quayflow.operators.merge import changed_columns
+from quayflow.operators.merge import changed_columns, successive_winners
 from quayflow.plans.incremental.batches import (
     batch_notes,
     batch_rows,
@@ -23,6 +23,7 @@ from quayflow.plans.incremental.changes import CAME_IN, LATER_BATCH, SNAPSHOT, M
 from quayflow.plans.incremental.live_kpis import live_customer_months, live_lanes
 from quayflow.plans.layers.gold import rebuild_gold
 from quayflow.plans.layers.silver import (
+    CUSTOMER_ATTRIBUTES,
     CUSTOMER_KEY,
     SHIPMENT_KEY,
     SILVER_CUSTOMERS,
@@ -32,7 +33,7 @@ from quayflow.plans.layers.silver import (
     valid_snapshots,
 )
 from quayflow.runtime import concurrently, materialize
-from quayflow.schemas import SHIPMENT_COLUMNS
+from quayflow.schemas import CUSTOMER_UPDATES, SHIPMENT_COLUMNS
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 
@@ -103,8 +104,8 @@ def customer_change_propagation(
     """Merge later customer records, and carry new names and segments into the monthly KPIs.
 
     The latest record wins, and on a tie the later batch. Only the KPI rows of customers who changed
-    are rewritten; no shipment is read once the KPI table exists. Both tables note the batches that
-    they have taken in, so a stop between the two is made good by the next run.
+    are rewritten; no shipment is read once the KPI table exists. Each table notes how far it has
+    come, so a stop between the two is made good by the next run.
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
     updates, customers = inputs["customer_updates"], store.table(SILVER_CUSTOMERS)
@@ -113,18 +114,34 @@ def customer_change_propagation(
     pending = pending_batches(updates, customers)
     identified = batch_rows(updates, *pending).dropna(subset=CUSTOMER_KEY)
     latest = latest_per_key(identified, ["batch_date", *CUSTOMER_KEY], ["created_at"])
-    kpis = store.table(CUSTOMER.table)
+    earlier = store.table(CUSTOMER.table)
     records, _ = concurrently(
-        lambda: materialize(latest), lambda: kpis.exists or rebuild_gold(CUSTOMER, inputs, store)
+        lambda: materialize(latest), lambda: earlier.exists or rebuild_gold(CUSTOMER, inputs, store)
     )
-    if kpis.exists and kpis.notes.get("customers") != customers.changed_at:
+    if earlier.exists and earlier.notes.get("customers") != customers.changed_at:
         live_customer_months(store, customers.read()).describe_again()
-
-    for day, size in pending.items():
-        batch = batch_rows(records, day).withColumnRenamed("batch_date", CAME_IN)
-        customers.merge(batch, ["created_at", CAME_IN], batch_notes(customers, {day: size}))
-        months = live_customer_months(store, customers.read_matching(batch))
-        named = broadcast_if_small(batch.select(*CUSTOMER_KEY))
-        theirs = months.table.read_with_bookkeeping().join(named, list(CUSTOMER_KEY), "left_semi")
-        months.describe_again(theirs, {"customers": customers.changed_at})
-    return store.table(CUSTOMER.table).read()
+    kpis = store.table(CUSTOMER.table)
+    if not pending:
+        return kpis.read()
+
+    stored = customers.read_matching(records).withColumnRenamed(CAME_IN, "batch_date")
+    number = F.array_position(F.lit(list(pending)), F.col("batch_date"))
+    winners = materialize(
+        successive_winners(
+            stored.to(CUSTOMER_UPDATES.toNullable()),
+            records.withColumn("merge_number", number),
+            CUSTOMER_KEY,
+            ["created_at", "batch_date"],
+        )
+    )
+    changed = winners.where(~changed_columns(CUSTOMER_ATTRIBUTES).eqNullSafe(""))
+    names = broadcast_if_small(changed.select(*CUSTOMER_KEY, *CUSTOMER_ATTRIBUTES, "merge_number"))
+    months = kpis.read_with_bookkeeping().drop(*CUSTOMER_ATTRIBUTES).join(names, list(CUSTOMER_KEY))
+    merged = winners.drop("previous").withColumnRenamed("batch_date", CAME_IN)
+    new_records, new_months = concurrently(
+        lambda: customers.draft(merged, "merge_number"), lambda: kpis.draft(months, "merge_number")
+    )
+    for step, (day, size) in enumerate(pending.items(), 1):
+        customers.upsert(new_records.part(step), batch_notes(customers, {day: size}))
+        kpis.upsert(new_months.part(step), {"customers": customers.changed_at})
+    return kpis.read()

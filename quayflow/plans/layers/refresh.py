@@ -183,7 +183,7 @@ def _store_dimensions(inputs: Inputs, store: Namespace, reread: bool) -> None:
         elif reread:
             compared = with_previous(records, table.read(), CUSTOMER_KEY)
             later = compared.where("previous IS NULL OR created_at > previous.created_at")
-            table.upsert(later.drop("previous"))
+            table.merge(later.drop("previous"))
 
     concurrently(lambda: bronze("bronze_ports"), store_customers)
 
