@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quayflow.llm.corpus import apply_verdicts, on_all_cores, row_key, texts
 from quayflow.llm.perfect_hash import build_shards, look_up
-from quayflow.operators.joins import join_dimension, join_skewed
+from quayflow.operators.joins import join_counted, join_dimension
+from quayflow.operators.reports import stack
 from quayflow.runtime import materialize
 
 # Every run of white space but a lone space, which is already what it should be.
@@ -81,47 +82,38 @@ def _index(fingerprints: DataFrame, at_most: int) -> DataFrame:
 def _judge(
     docs: DataFrame, fingerprints: DataFrame, history: DataFrame, index: DataFrame
 ) -> DataFrame:
-    digests = fingerprints.select("digest").distinct()
-    members = materialize(look_up(index, digests, fingerprints.count()))
-    members = members.join(_refuted(docs, fingerprints, history, members), "digest", "left_anti")
-
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key", "serial")).alias("first")
-    groups = materialize(
-        fingerprints.groupBy("digest")
-        .agg(F.count("*").alias("group_size"), first)
-        .join(members, "digest", "left")
-        .select(
-            "digest",
-            "group_size",
-            F.coalesce("winner_id", "first.doc_id").alias("keep_id"),
-            F.col("first.serial").alias("first_serial"),
-            F.isnotnull("winner_id").alias("in_history"),
-        )
-    )
-    return join_skewed(fingerprints, groups, ["digest"]).select(
+    arrived = materialize(fingerprints.groupBy("digest").agg(F.count("*").alias("rows"), first))
+    members = look_up(index, arrived.select("digest"), arrived.count())
+    groups = materialize(arrived.join(members, "digest", "left"))
+    rows = materialize(join_counted(fingerprints, groups, ["digest"], "rows"))
+
+    refuted = materialize(_refuted(docs, history, rows).withColumn("refuted", F.lit(True)))
+    winner = F.when(F.isnull("refuted"), F.col("winner_id"))
+    keep_id = F.coalesce(winner, "first.doc_id")
+    is_first = F.col("serial") == F.col("first.serial")
+    return join_dimension(rows, refuted, ["digest"]).select(
         "doc_id",
-        "keep_id",
-        "group_size",
-        F.expr("serial = first_serial AND doc_id <=> keep_id").alias("kept"),
+        keep_id.alias("keep_id"),
+        F.col("rows").alias("group_size"),
+        (is_first & keep_id.eqNullSafe(F.col("doc_id"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
-        "in_history",
+        winner.isNotNull().alias("in_history"),
         "row_key",
     )
 
 
-def _refuted(
-    docs: DataFrame, fingerprints: DataFrame, history: DataFrame, members: DataFrame
-) -> DataFrame:
+def _refuted(docs: DataFrame, history: DataFrame, looked_up: DataFrame) -> DataFrame:
     """The digests whose repeats differ from the text that their winner's id leads to."""
-    claims = materialize(
-        join_skewed(fingerprints, members, ["digest"])
-        .where("NOT doc_id <=> winner_id")
-        .select("row_key", "winner_id")
-        .distinct()
-    )
+    claims = looked_up.where("winner_id IS NOT NULL AND NOT doc_id <=> winner_id")
+    claims = materialize(claims.select("row_key", "winner_id").distinct())
     repeats = join_dimension(texts(docs, row_key()), claims, ["row_key"], "inner")
     located = texts(history).withColumnRenamed("doc_id", "winner_id")
     winner_ids = materialize(claims.select("winner_id").distinct())
     winners = join_dimension(located, winner_ids, ["winner_id"], "left_semi")
-    claimed, stored = (x.select("winner_id", _normalised()).distinct() for x in (repeats, winners))
-    return claimed.join(stored, claimed.columns, "left_anti").select(_digest("normalised"))
+    sides = (
+        side.select("winner_id", _normalised(), F.lit(side is winners).alias("stored"))
+        for side in (repeats, winners)
+    )
+    compared = stack(sides).groupBy("winner_id", "normalised").agg(F.bool_or("stored").alias("met"))
+    return compared.where("NOT met").select(_digest("normalised"))
