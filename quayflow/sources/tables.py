@@ -257,10 +257,7 @@ class Table:
             buckets.declare(self.spark, self.folders[0], self.keys, manifest.buckets)
         if self.view:
             home = Folder(self.spark, self.path).location()
-            base, patches = (
-                {f"{home}/{name}": width for name, width in folders.items()}
-                for folders in (manifest.base, manifest.patches)
-            )
+            base, patches = (_patterns(home, x) for x in (manifest.base, manifest.patches))
             point_view(self.spark, self.view, self.schema, self.keys, base, patches)
 
     def unused_folders(self) -> list[str]:
@@ -374,5 +371,13 @@ def _partitions(folders: Folders, values: Iterable[object]) -> Folders:
     return {name: width for name, width in folders.items() if name.partition("/")[2] in wanted}
 
 
+def _patterns(home: str, folders: Folders) -> Folders:
+    """One glob for all folders with the same columns, since SQL looks up a schema for each path."""
+    return {
+        f"{home}/{{{','.join(name for name in folders if folders[name] == width)}}}": width
+        for width in sorted(set(folders.values()))
+    }
+
+
 def _undeleted(rows: DataFrame) -> DataFrame:
     return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED, VERSION)
