@@ -7,7 +7,7 @@ file is merged again, which is harmless for the rows that it had before.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -28,6 +28,8 @@ from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
 from quayflow.sources.tables import Notes, Table
 
+_WITHDRAWALS = "withdrawn_batches"
+
 
 class Pending(NamedTuple):
     """Batches to merge: their delivered ``sizes``, oldest first, and their cleaned ``rows``.
@@ -60,12 +62,31 @@ def batch_rows(updates: DataFrame, *days: date) -> DataFrame:
     return updates.where(F.col("batch_date").isin(list(days)))
 
 
+def withdrawn_batches(store: Namespace) -> set[str]:
+    """The dates of the batches that must stay out of silver, also when it is rebuilt."""
+    journal = store.journal(_WITHDRAWALS)
+    return set(journal.read(journal.last_number()).get("dates", []))
+
+
+def record_withdrawals(store: Namespace, dates: Iterable[str]) -> None:
+    """Add to the :func:`withdrawn_batches`."""
+    journal, known = store.journal(_WITHDRAWALS), withdrawn_batches(store)
+    if new := set(dates) - known:
+        journal.write(journal.last_number() + 1, {"dates": sorted(known | new)})
+
+
+def without_withdrawn(updates: DataFrame, store: Namespace) -> DataFrame:
+    """The ``updates`` that are in none of the :func:`withdrawn_batches`."""
+    days = [date.fromisoformat(day) for day in withdrawn_batches(store)]
+    return updates.where(~F.col("batch_date").isin(days)) if days else updates
+
+
 def silver_and_pending(inputs: Inputs, store: Namespace) -> tuple[MergedSilver, Pending]:
     """The stored silver table, built first if there is none, and the batches still to merge."""
     updates, so_far = inputs["shipment_updates"], store.table(SILVER_SHIPMENTS)
 
     def find_pending() -> Pending:
-        sizes = pending_batches(updates, so_far)
+        sizes = pending_batches(without_withdrawn(updates, store), so_far)
         valid = valid_snapshots(batch_rows(updates, *sizes), read_ports(inputs, store))
         rows = latest_per_key(valid, ["batch_date", *SHIPMENT_KEY], ["updated_at"])
         return Pending(sizes, materialize(rows) if sizes else rows)

@@ -17,6 +17,7 @@ from quayflow.plans.incremental.batches import (
     batch_rows,
     merge_pending,
     pending_batches,
+    record_withdrawals,
     silver_and_pending,
 )
 from quayflow.plans.incremental.changes import CAME_IN, LATER_BATCH, SNAPSHOT, MergedSilver
@@ -87,9 +88,11 @@ def batch_rollback(
 
     concurrently(*[partial(each.follow, silver) for each in kpis])
     withdraw_batch(silver, batch, valid_snapshots(inputs["shipment_updates"], ports))
+    withdrawn = silver.table.notes.get("withdrawn", {})
+    record_withdrawals(store, withdrawn)
     concurrently(*[partial(each.follow, silver) for each in kpis])
 
-    number = silver.table.notes.get("withdrawn", {}).get(str(batch), 0)
+    number = withdrawn.get(str(batch), 0)
     done_now = [number] if reached < [silver.table.replaced_at, number] else []
     return (
         silver.changes_of(done_now)

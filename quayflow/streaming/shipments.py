@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.rules import quarantine, with_faults
+from quayflow.plans.incremental.batches import without_withdrawn
 from quayflow.plans.incremental.changes import NEWEST, MergedSilver
 from quayflow.plans.incremental.live_kpis import live_customer_months
 from quayflow.plans.layers.silver import (
@@ -47,9 +48,12 @@ def _newest_wins(inputs: Inputs, store: Namespace) -> MergedSilver:
     return silver
 
 
-def _merge_increment(silver: MergedSilver, increment: Increment, ports: DataFrame) -> None:
+def _merge_increment(
+    silver: MergedSilver, increment: Increment, inputs: Inputs, store: Namespace
+) -> None:
     if increment.is_new_to(silver.table):
-        newest = latest_per_key(valid_snapshots(increment.rows, ports), SHIPMENT_KEY, NEWEST.order)
+        valid = valid_snapshots(without_withdrawn(increment.rows, store), read_ports(inputs, store))
+        newest = latest_per_key(valid, SHIPMENT_KEY, NEWEST.order)
         silver.merge(materialize(newest), NEWEST, {**silver.require(NEWEST), **increment.notes})
 
 
@@ -64,7 +68,7 @@ def stream_upsert(
     silver = _newest_wins(inputs, store)
 
     def handle(increment: Increment) -> None:
-        _merge_increment(silver, increment, read_ports(inputs, store))
+        _merge_increment(silver, increment, inputs, store)
 
     updates = inputs.stream("shipment_updates", pace.max_files)
     consume(_feeding("stream_upsert", silver), updates, store, pace, handle)
@@ -86,7 +90,7 @@ def stream_customer_monthly_kpis(
     kpis.follow(silver)
 
     def handle(increment: Increment) -> None:
-        _merge_increment(silver, increment, read_ports(inputs, store))
+        _merge_increment(silver, increment, inputs, store)
         live_customer_months(store, read_customers(inputs, store)).follow(silver)
 
     updates = inputs.stream("shipment_updates", pace.max_files)

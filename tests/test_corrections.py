@@ -6,7 +6,9 @@ import pytest
 
 from quayflow.layouts import CUSTOMER, LANE
 from quayflow.plans.incremental.corrections import batch_rollback, customer_change_propagation
+from quayflow.plans.incremental.merges import merge_upsert
 from quayflow.plans.layers.refresh import incremental_refresh
+from quayflow.plans.layers.silver import silver_shipments
 from quayflow.sources.namespace import Namespace
 from tests.awkward import customer_updates, raw_customers
 from tests.support import add_file, rows_of, shipment, table_versions, update, write_inputs
@@ -45,6 +47,10 @@ def test_stopped_withdrawal_is_completed_and_lasts(spark, tmp_path, namespace, s
     assert table_versions(namespace) == settled
     assert withdraw(3) == [("overwritten", "B", "restore")]
 
+    silver_shipments(spark, source, namespace)
+    rebuilt = merge_upsert(spark, source, namespace)
+    assert rows_of(rebuilt, "dest_port", "total_cost_usd") == [("B", 1.0), *[("B", 100.0)] * 2]
+
 
 def test_customer_changes_survive_a_stop_and_a_refresh(spark, tmp_path, namespace, stop_before):
     source = write_inputs(
