@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.operators.joins import join_dimension
 from quayflow.operators.latest import latest_per_key
-from quayflow.runtime import default_settings, estimated_bytes, materialize
+from quayflow.runtime import default_settings, estimated_bytes, materialize, materialize_tidily
 
 # Spark does not split files more finely than this, so a smaller input leaves cores idle.
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -52,17 +54,19 @@ def materialize_bulk(rows: DataFrame) -> DataFrame:
         return materialize(rows, "zstd")
 
 
-def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are kept, given ``row_key`` and ``kept`` for each of them.
+def apply_verdicts(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that are kept. ``decide`` gives ``row_key`` and ``kept`` for each.
 
     Where only one of several repeated rows is kept, the one that is greatest in its other columns
-    stays. The texts are shuffled only if the list of dropped rows is too large to broadcast.
+    stays. The texts are shuffled only if the list of dropped rows is too large to broadcast. That
+    list is all that remains of the tables that ``decide`` stores.
     """
-    touched = materialize(
-        verdicts.groupBy("row_key")
-        .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
-        .where("NOT all_stay")
-    )
+
+    def with_dropped_rows() -> DataFrame:
+        votes = F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")
+        return decide(docs).groupBy("row_key").agg(*votes).where("NOT all_stay")
+
+    touched = materialize_tidily(docs.sparkSession, with_dropped_rows)
     rows = docs.select(row_key(), F.struct("*").alias("row"))
     kept = join_dimension(rows, touched, ["row_key"], "left_anti").select("row")
     repeated = touched.where("one_stays")

@@ -47,8 +47,12 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0
 ) -> DataFrame:
     """``docs`` without the rows in which :func:`find_contamination` finds a match."""
-    found = find_contamination(docs, items, window, slop)
-    return apply_verdicts(docs, found.select("row_key", (~F.col("contaminated")).alias("kept")))
+
+    def decide(rows: DataFrame) -> DataFrame:
+        found = find_contamination(rows, items, window, slop)
+        return found.select("row_key", (~F.col("contaminated")).alias("kept"))
+
+    return apply_verdicts(docs, decide)
 
 
 def _covered(spans: Column) -> Column:

@@ -57,7 +57,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, as chosen by :func:`find_copies`."""
-    return apply_verdicts(docs, find_copies(docs))
+    return apply_verdicts(docs, find_copies)
 
 
 def _normalised() -> Column:

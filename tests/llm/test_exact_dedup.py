@@ -37,7 +37,7 @@ def test_odd_documents(spark):
             *[(20, 20, 2, True), (21, 20, 2, False)],
         ]
     )
-    kept = apply_verdicts(docs, verdicts)
+    kept = apply_verdicts(docs, lambda _: verdicts)
     assert kept.dtypes == docs.dtypes
     assert bag(rows) - bag(kept, "doc_id", "text") == bag(rows[n] for n in (1, 5, 9, -3))
 
