@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayflow.llm.corpus import materialize_bulk, on_all_cores, shuffle_partitions, texts
@@ -30,7 +30,12 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
     start = F.col("piece").cast("long") * capacity
     numbers = F.sequence(F.lit(0), ((total - 1) / capacity).cast("int"))
     size = capacity * ID_BYTES
-    parts = F.transform(numbers, lambda number: F.substring("ids", number * size + 1, size))
+
+    def cut(ids: Column) -> Column:
+        return F.transform(numbers, lambda number: F.substring(ids, number * size + 1, size))
+
+    # As the argument of a function, the ids are copied out of their row once and not per piece.
+    parts = F.transform(F.array("ids"), cut)[0]
     return (
         tokenize(texts(on_all_cores(docs)), vocabulary, end_id)
         .select("doc_id", F.posexplode(parts).alias("piece", "ids"))
@@ -85,7 +90,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _ranked(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number ``rows`` from 0, longest first. A common length is numbered in several slices.
 
-    There are at most as many slices as lengths, plus a few for each shuffle partition.
+    There are at most as many slices as lengths, plus a fixed number for each shuffle partition.
     """
     spark, wanted = rows.sparkSession, _SLICES_PER_TASK * shuffle_partitions(rows)
     pieces = sum(histogram.values())
