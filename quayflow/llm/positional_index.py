@@ -114,33 +114,35 @@ def search(index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0)
 
 def _segments(batches: Batches) -> Batches:
     for segment, chunk in numbered(chunks(batches, "text", SEGMENT_BYTES)):
-        words = split_words(chunk["text"], ALPHANUMERIC)
-        coded = words.spellings().dictionary_encode()
-        terms = coded.indices.to_numpy().astype(np.int64)
-        counts = np.bincount(terms)
-        bounds = bounds_of(counts)
-        positions = np.sort(terms << 32 | np.arange(len(terms))).astype("<u4")
-        gaps = positions - np.roll(positions, 1)
-        gaps[bounds[:-1]] = positions[bounds[:-1]]
-        roster = {
-            "document": segment << 16 | np.arange(len(chunk)),
-            "doc_id": chunk["doc_id"],
-            "row_key": chunk["row_key"],
-            "n_words": np.diff(words.bounds),
-        }
-        documents = pa.ListArray.from_arrays(
-            [0, len(chunk)], pa.record_batch(roster).to_struct_array()
-        )
-        postings = {
-            "segment": pa.repeat(segment, len(counts)),
-            "term": coded.dictionary.cast(pa.string()),
-            "occurrences": pa.array(counts),
-            "gaps": pack(gaps, bounds),
-            "documents": pa.nulls(len(counts), documents.type),
-        }
-        yield pa.record_batch(postings)
-        blank = {name: pa.nulls(1, column.type) for name, column in postings.items()}
-        yield pa.record_batch(blank | {"segment": [segment], "documents": documents})
+        yield from _segment_rows(segment, chunk)
+
+
+def _segment_rows(segment: int, chunk: pa.RecordBatch) -> Batches:
+    words = split_words(chunk["text"], ALPHANUMERIC)
+    coded = words.spellings().dictionary_encode()
+    terms = coded.indices.to_numpy().astype(np.int64)
+    counts = np.bincount(terms)
+    bounds = bounds_of(counts)
+    positions = np.sort(terms << 32 | np.arange(len(terms))).astype("<u4")
+    gaps = positions - np.roll(positions, 1)
+    gaps[bounds[:-1]] = positions[bounds[:-1]]
+    roster = {
+        "document": segment << 16 | np.arange(len(chunk)),
+        "doc_id": chunk["doc_id"],
+        "row_key": chunk["row_key"],
+        "n_words": np.diff(words.bounds),
+    }
+    documents = pa.ListArray.from_arrays([0, len(chunk)], pa.record_batch(roster).to_struct_array())
+    postings = {
+        "segment": pa.repeat(segment, len(counts)),
+        "term": coded.dictionary.cast(pa.string()),
+        "occurrences": pa.array(counts),
+        "gaps": pack(gaps, bounds),
+        "documents": pa.nulls(len(counts), documents.type),
+    }
+    yield pa.record_batch(postings)
+    blank = {name: pa.nulls(1, column.type) for name, column in postings.items()}
+    yield pa.record_batch(blank | {"segment": [segment], "documents": documents})
 
 
 def _anchors(words: DataFrame, postings: DataFrame, window: int) -> DataFrame:
