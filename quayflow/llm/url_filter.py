@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quayflow.llm.corpus import or_empty, shuffle_partitions
 from quayflow.operators.joins import join_dimension
+from quayflow.operators.reports import stack
 from quayflow.runtime import cached, materialize
 
 _RULES = "tokens array<string>, rarest string, support long, confidence double"
@@ -65,8 +68,9 @@ def mine_rules(
     ``confidence`` is the blocked share of the examples that it fits. A rule is dropped if a part
     of it is a rule too. Examples with a null label are ignored, and repeated ones all count.
 
-    The subsets of a long URL are too many to list, so each example proposes combinations of its
-    ``basket_tokens`` most telling tokens. Support and confidence are counted on all tokens.
+    FP-growth lists all frequent subsets of a URL, which are too many beyond ``basket_tokens``
+    frequent tokens. The combinations in such URLs are grown token by token instead, so that
+    setting moves work between the two and never changes the rules.
     """
     baskets = materialize(
         examples.select(url_tokens(or_empty("url")).alias("has"), F.col("blocked").cast("boolean"))
@@ -80,26 +84,21 @@ def mine_rules(
     if (blocked or 0) < least:
         return materialize(examples.sparkSession.createDataFrame([], _RULES).limit(0))
 
-    measures = (
-        F.sum("blocked").alias("support"),
-        (F.sum("blocked") / F.sum("seen")).alias("confidence"),
-        F.sum("seen").alias("frequency"),
-    )
     held = baskets.select("basket", "blocked", "seen", F.explode("has").alias("token"))
-    frequent = materialize(held.groupBy("token").agg(*measures).where(F.col("support") >= least))
-    telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    proposals = (
+    frequent = _supported(held, ["token"], least)
+    proposals = materialize(
         join_dimension(held.where("blocked > 0"), frequent, ["token"], "inner")
         .groupBy("basket", "blocked")
-        .agg(F.slice(telling, 1, basket_tokens).alias("items"))
-    )
-    itemsets = _frequent_itemsets(proposals, (least - 0.5) / blocked, max_tokens)
-    rules = materialize(
-        _fitting(baskets, _under_rarest_token(itemsets, frequent))
-        .groupBy("tokens", "rarest")
-        .agg(*measures[:2])
-        .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
+        .agg(F.sort_array(F.collect_list("token")).alias("has"))
     )
+    measure = partial(_measured, baskets, frequent, least)
+    is_long, is_rule = F.size("has") > basket_tokens, F.col("confidence") >= min_confidence
+    short = proposals.withColumn("items", F.when(is_long, F.array()).otherwise(F.col("has")))
+    itemsets = [measure(_frequent_itemsets(short, (least - 0.5) / blocked, max_tokens))]
+    long = proposals.where(is_long).select("has")
+    if not long.isEmpty():
+        itemsets += _grown_itemsets(long.distinct(), frequent, measure, is_rule, max_tokens)
+    rules = materialize(stack(itemsets).where(is_rule).drop("frequency").distinct())
     implied = _fitting(rules.selectExpr("tokens AS has"), rules).where("has != tokens")
     return materialize(rules.join(implied.selectExpr("has AS tokens"), "tokens", "left_anti"))
 
@@ -160,6 +159,50 @@ def _frequent_itemsets(proposals: DataFrame, support: float, max_tokens: int) ->
         return materialize(itemsets.select(F.sort_array("items").alias("tokens")))
 
 
+def _grown_itemsets(
+    baskets: DataFrame,
+    frequent: DataFrame,
+    measure: Callable[[DataFrame], DataFrame],
+    is_rule: Column,
+    max_tokens: int,
+) -> Iterator[DataFrame]:
+    """Size by size, the measured combinations in ``baskets`` that could be part of a rule.
+
+    A rule is not extended, since it implies all that contain it. Nor is a combination kept whose
+    last token excludes no example: any rule with it would be one without that token too.
+    """
+    level = frequent.withColumn("tokens", F.array("token")).withColumnRenamed("token", "rarest")
+    yield level
+    for _ in range(1, max_tokens):
+        grown = materialize(
+            _fitting(baskets, level.where(~is_rule))
+            .select("tokens", "frequency", F.explode("has").alias("next"))
+            .where("next > array_max(tokens)")
+            .selectExpr("array_append(tokens, next) AS tokens", "frequency AS before")
+            .distinct()
+        )
+        narrower = measure(grown).join(grown, "tokens").where("frequency < before")
+        level = materialize(narrower.drop("before"))
+        yield level
+
+
+def _measured(
+    baskets: DataFrame, frequent: DataFrame, least: int, itemsets: DataFrame
+) -> DataFrame:
+    fitting = _fitting(baskets, _under_rarest_token(itemsets, frequent))
+    return _supported(fitting, ["tokens", "rarest"], least)
+
+
+def _supported(baskets: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """The ``keys`` that at least ``least`` blocked examples have, measured on all examples."""
+    measured = baskets.groupBy(*keys).agg(
+        F.sum("blocked").alias("support"),
+        (F.sum("blocked") / F.sum("seen")).alias("confidence"),
+        F.sum("seen").alias("frequency"),
+    )
+    return materialize(measured.where(F.col("support") >= least))
+
+
 def _under_rarest_token(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
     members = itemsets.select("tokens", F.explode("tokens").alias("token"))
     return materialize(

@@ -40,20 +40,37 @@ def judge(spark, pages, mined):
     return judge_urls(with_clashes(frame(spark, "page_id long, url string", pages)), listed, mined)
 
 
-def test_mined_rules_match_brute_force(mined):
+def assert_rules_match_brute_force(mined, examples, *expected):
     seen, blocked = Counter(), Counter()
-    for words, is_blocked in made_up_examples():
-        for subset in (x for size in (1, 2, 3) for x in combinations(words, size)):
+    for words, is_blocked in examples:
+        for subset in (x for size in (1, 2, 3) for x in combinations(sorted(words), size)):
             seen[subset] += 1
             blocked[subset] += is_blocked
     strong = [x for x in seen if blocked[x] >= 5 and blocked[x] / seen[x] >= 0.7]
     general = [x for x in strong if not any(set(part) < set(x) for part in strong)]
-    assert {("pills",), ("casino", "free")} <= set(general)
+    assert set(expected) <= set(general)
     assert bag((*rule.tokens, rule.support, rule.confidence) for rule in mined.collect()) == bag(
         (*[f"path:{word}" for word in x], blocked[x], blocked[x] / seen[x]) for x in general
     )
 
 
+def test_mined_rules_match_brute_force(mined):
+    assert_rules_match_brute_force(mined, made_up_examples(), ("pills",), ("casino", "free"))
+
+
+def test_rules_whose_support_lies_in_long_urls_are_found(spark):
+    triple = ("big", "now", "win")
+    examples = [
+        *made_up_examples(),
+        *[(pair, False) for pair in combinations(triple, 2)] * 9,
+        *[(triple, True)] * 3,
+        *[([*triple, *WORDS], True)] * 2,
+    ]
+    rows = [(f"file:///{'/'.join(words)}", blocked) for words, blocked in examples]
+    mined = mine_rules(frame(spark, EXAMPLES, rows), basket_tokens=3)
+    assert_rules_match_brute_force(mined, examples, triple)
+
+
 def test_listed_rules_come_first_and_the_longest_wins(spark, mined):
     long_path = "/x" * 50_000 + "/pills"
     cases = {
@@ -78,8 +95,9 @@ def test_listed_rules_come_first_and_the_longest_wins(spark, mined):
 
 def test_many_copies_of_a_long_url_do_not_explode(spark):
     url = "file:///" + "/".join(first + second for first in WORDS for second in WORDS)
-    rules = mine_rules(frame(spark, EXAMPLES, [(url, True)] * 50), basket_tokens=6)
-    assert bag(rules, "support", "confidence") == bag([(50, 1.0)] * 6)
+    undecided = [(url.replace("///", "///?"), blocked) for blocked in (True, False)]
+    rules = mine_rules(frame(spark, EXAMPLES, [(url, True), *undecided] * 50))
+    assert bag(rules, "support", "confidence") == bag([(50, 1.0)] * len(WORDS) ** 2)
 
 
 def test_empty_tables(spark):
