@@ -8,6 +8,7 @@ different, nothing is shuffled, and the key undoes it.
 
 from __future__ import annotations
 
+import calendar
 import hashlib
 import string
 from collections.abc import Callable
@@ -26,6 +27,16 @@ _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _FIRST_DAY = "1900-01-01"
 # The years 1900 to 2099 have 17 * 4297 days.
 _DAY_RADICES = (17, 4297)
+_YEAR = "(?:19|20)[0-9]{2}"
+_MONTH = (
+    "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+)
+# The days of a common year, as day/month, that can't be mistaken for month/day.
+_LATE_DAYS = " ".join(
+    f"{day}/{month:02}"
+    for month in range(1, 13)
+    for day in range(13, calendar.monthrange(1900, month)[1] + 1)
+)
 
 
 class Format(NamedTuple):
@@ -125,6 +136,26 @@ def _date_format(pattern: str, layout: str) -> Format:
     return Format("date", pattern, lambda x: F.isnotnull(F.try_to_date(x, layout)), read, write)
 
 
+def _late_days() -> Column:
+    return F.split(F.lit(_LATE_DAYS), " ")
+
+
+def _read_late_day(value: Column) -> tuple[Column, Column, Column]:
+    day = F.array_position(_late_days(), F.left(value, F.lit(5))) - 1
+    year = F.right(value, F.lit(4)).cast("long") - 1900
+    return F.array(day, year), F.array(F.size(_late_days()), F.lit(200)), F.lit("")
+
+
+def _write_late_day(_: Column, digits: Column) -> Column:
+    return F.concat_ws("/", F.get(_late_days(), digits[0].cast("int")), digits[1] + 1900)
+
+
+def _read_leap_day(value: Column) -> tuple[Column, Column, Column]:
+    """Which of the 7 * 7 leap years from 1904 to 2096 the date is in."""
+    leap = F.floor((F.right(value, F.lit(4)).cast("long") - 1904) / 4)
+    return F.array(F.floor(leap / 7), leap % 7), F.lit([7, 7]), F.lit("")
+
+
 def _alphabet(character: Column) -> Column:
     """The characters that may stand in for ``character``: its own class, or only itself."""
     classes = string.digits, string.ascii_lowercase, string.ascii_uppercase
@@ -193,9 +224,26 @@ NUMBERS = (
         lambda value: _decimal(_national_number(value), F.lit("")),
         lambda value, new: F.concat(_country_code(value), _refill(_national_number(value), new)),
     ),
-    _date_format("(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}", "yyyy-MM-dd"),
-    _date_format(r"[0-9]{2}\.[0-9]{2}\.(?:19|20)[0-9]{2}", "dd.MM.yyyy"),
-    _date_format("[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2}", "MM/dd/yyyy"),
+    _date_format(_YEAR + "-[0-9]{2}-[0-9]{2}", "yyyy-MM-dd"),
+    _date_format(_YEAR + "/[0-9]{2}/[0-9]{2}", "yyyy/MM/dd"),
+    _date_format(r"[0-9]{2}\.[0-9]{2}\." + _YEAR, "dd.MM.yyyy"),
+    _date_format("[0-9]{2}/[0-9]{2}/" + _YEAR, "MM/dd/yyyy"),
+    _date_format(f"[1-9][0-9]? {_MONTH} {_YEAR}", "d MMMM yyyy"),
+    _date_format(f"{_MONTH} [1-9][0-9]?, {_YEAR}", "MMMM d, yyyy"),
+    Format(
+        "date",
+        "[0-9]{2}/[0-9]{2}/" + _YEAR,
+        lambda value: F.array_contains(_late_days(), F.left(value, F.lit(5))),
+        _read_late_day,
+        _write_late_day,
+    ),
+    Format(
+        "date",
+        "29/02/" + _YEAR,
+        lambda value: F.isnotnull(F.try_to_date(value, "dd/MM/yyyy")),
+        _read_leap_day,
+        lambda _, digits: F.format_string("29/02/%d", 1904 + 4 * (7 * digits[0] + digits[1])),
+    ),
 )
 FORMATS = (EMAIL, *NUMBERS)
 KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
@@ -214,6 +262,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     security numbers, IPv4 addresses and dates from 1900 to 2099 change as a whole. A look-alike
     that fails validation is left alone, like all other text. A null text stays null.
 
+    A date gets the same pseudonym in every spelling, with one exception. Slashed dates are read
+    month first, and those that can only be day first, like 25/12/1980, are permuted among
+    themselves so that they can still be told apart and restored.
+
     Material derived from ``key`` is part of the query plan, so guard event logs like the key.
     """
     return _rewrite(docs, key, backwards=False)

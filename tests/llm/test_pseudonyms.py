@@ -33,12 +33,20 @@ VALUES = {
     "2024-02-29": "date",
     "29.02.2024": "date",
     "02/29/2024": "date",
+    "2024/02/29": "date",
+    "29 February 2024": "date",
+    "February 29, 2024": "date",
+    "May 5, 1999": "date",
+    "13/01/1900": "date",
+    "31/12/2099": "date",
+    "29/02/2024": "date",
     "1900-01-01": "date",
     "2099-12-31": "date",
 }
 LOOK_ALIKES = (
     "4111111111111112 GB83WEST12345698765432 666-45-6789 256.1.1.1 1.2.3.4.5 2023-02-29 31.31.2020 "
-    "version 2.0. a4111111111111111 1700000000004 +1 2 @example.com ann@localhost 12,345.67"
+    "version 2.0. a4111111111111111 1700000000004 +1 2 @example.com ann@localhost 12,345.67 "
+    "31/04/2020 29/02/1900 13/13/2020 February 30, 2020 or 32 May 2020 or May 2020"
 )
 
 
@@ -78,7 +86,10 @@ def test_pseudonyms_keep_their_format_and_are_valid(pseudonym):
     for value, kind in VALUES.items():
         new, bare = pseudonym[value], re.sub("[ -]", "", pseudonym[value])
         assert new != value
-        assert ipaddress.IPv4Address(new) if kind == "ip" else shape(new) == shape(value)
+        if kind == "date" and " " in value:
+            assert datetime.strptime(new, "%B %d, %Y" if "," in value else "%d %B %Y")
+        else:
+            assert ipaddress.IPv4Address(new) if kind == "ip" else shape(new) == shape(value)
         if kind == "card":
             doubled = "".join(str(2 * int(digit)) for digit in bare[-2::-2])
             assert sum(map(int, doubled + bare[::-2])) % 10 == 0 and new[0] == value[0]
@@ -91,10 +102,18 @@ def test_equal_values_stay_linked_across_documents_and_spellings(rewritten, pseu
     assert pseudonym["+1 (212) 555-0100"][-8:] == pseudonym["212-555-0100"][-8:]
     day = datetime.strptime(pseudonym["29.02.2024"], "%d.%m.%Y").date()
     assert day == date.fromisoformat(pseudonym["2024-02-29"])
+    for layout in ("%Y/%m/%d", "%m/%d/%Y", "%d %B %Y", "%B %d, %Y"):
+        spelled = pseudonym[date(2024, 2, 29).strftime(layout)]
+        assert datetime.strptime(spelled, layout).date() == day
     together = rewritten.where(F.col("doc_id") == 101 + len(VALUES)).first().text
     assert together == f"{LONG_TEXT} 😀 {', '.join(pseudonym.values())}"
 
 
+def test_day_first_dates_stay_unmistakable(pseudonym):
+    for value in ("13/01/1900", "31/12/2099", "29/02/2024"):
+        assert datetime.strptime(pseudonym[value], "%d/%m/%Y").day > 12
+
+
 def test_look_alikes_and_odd_documents_are_left_alone(rewritten):
     untouched = bag(rewritten.where("size(pseudonyms) = 0"), "doc_id", "text")
     assert untouched == bag([(100 + len(VALUES), LOOK_ALIKES), *ODD_ROWS])
