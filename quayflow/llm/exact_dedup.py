@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayflow.llm.corpus import apply_verdicts, on_all_cores, row_key, texts
-from quayflow.llm.perfect_hash import build_shards, look_up
+from quayflow.llm.perfect_hash import build_shards, entries_of, look_up
 from quayflow.operators.joins import join_counted, join_dimension
 from quayflow.operators.reports import stack
 from quayflow.runtime import materialize
@@ -35,9 +35,21 @@ def find_repeats(docs: DataFrame, history: DataFrame, index: DataFrame) -> DataF
     A text that history holds is a repeat, and its ``keep_id`` is the historical winner. That is
     confirmed on the bytes of the winner's text, so an index that has gone stale drops nothing.
     Other texts are grouped among themselves. The columns are those of :func:`find_copies`, where
-    ``group_size`` counts the rows of ``docs``.
+    ``group_size`` counts the rows of ``docs``. A winner that is delivered again is a repeat too.
     """
-    return _judge(docs, _fingerprints(docs), history, index)
+    return _judge(docs, _fingerprints(docs), history, index, is_winner=F.lit(False))
+
+
+def extend_index(index: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The index once history has taken in the rows that :func:`find_repeats` kept.
+
+    It is rebuilt from its own slots and the ``verdicts``, without reading a text. A kept row takes
+    over a stale slot with its digest, and one without an id is left out.
+    """
+    kept = verdicts.where("kept AND doc_id IS NOT NULL")
+    new = materialize(kept.selectExpr("unhex(text_sha256) AS digest", "doc_id AS winner_id"))
+    winners = materialize(entries_of(index).join(new, "digest", "left_anti").union(new))
+    return build_shards(winners, winners.count())
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
@@ -52,7 +64,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
     rows, low, high = fingerprints.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
     earlier = F.col("doc_id") <= ((low or 0) + (high or 0)) // 2
     index = materialize(_index(fingerprints.where(earlier), rows))
-    return _judge(docs, fingerprints, texts(docs).where(earlier), index)
+    is_winner = F.expr("doc_id <=> winner_id")
+    return _judge(docs, fingerprints, texts(docs).where(earlier), index, is_winner)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -80,32 +93,36 @@ def _index(fingerprints: DataFrame, at_most: int) -> DataFrame:
 
 
 def _judge(
-    docs: DataFrame, fingerprints: DataFrame, history: DataFrame, index: DataFrame
+    docs: DataFrame,
+    fingerprints: DataFrame,
+    history: DataFrame,
+    index: DataFrame,
+    is_winner: Column,
 ) -> DataFrame:
+    """``is_winner`` marks the rows of ``docs`` that are themselves a winner in ``history``."""
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key", "serial")).alias("first")
     arrived = materialize(fingerprints.groupBy("digest").agg(F.count("*").alias("rows"), first))
     members = look_up(index, arrived.select("digest"), arrived.count())
     groups = materialize(arrived.join(members, "digest", "left"))
     rows = materialize(join_counted(fingerprints, groups, ["digest"], "rows"))
 
-    refuted = materialize(_refuted(docs, history, rows).withColumn("refuted", F.lit(True)))
+    repeats = rows.where(F.isnotnull("winner_id") & ~is_winner)
+    refuted = materialize(_refuted(docs, history, repeats).withColumn("refuted", F.lit(True)))
     winner = F.when(F.isnull("refuted"), F.col("winner_id"))
-    keep_id = F.coalesce(winner, "first.doc_id")
     is_first = F.col("serial") == F.col("first.serial")
     return join_dimension(rows, refuted, ["digest"]).select(
         "doc_id",
-        keep_id.alias("keep_id"),
+        F.coalesce(winner, "first.doc_id").alias("keep_id"),
         F.col("rows").alias("group_size"),
-        (is_first & keep_id.eqNullSafe(F.col("doc_id"))).alias("kept"),
+        (is_first & (winner.isNull() | is_winner)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         winner.isNotNull().alias("in_history"),
         "row_key",
     )
 
 
-def _refuted(docs: DataFrame, history: DataFrame, looked_up: DataFrame) -> DataFrame:
+def _refuted(docs: DataFrame, history: DataFrame, claims: DataFrame) -> DataFrame:
     """The digests whose repeats differ from the text that their winner's id leads to."""
-    claims = looked_up.where("winner_id IS NOT NULL AND NOT doc_id <=> winner_id")
     claims = materialize(claims.select("row_key", "winner_id").distinct())
     repeats = join_dimension(texts(docs, row_key()), claims, ["row_key"], "inner")
     located = texts(history).withColumnRenamed("doc_id", "winner_id")

@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayflow.llm.batches import scramble, unpack
+from quayflow.llm.batches import Batches, chunks, map_batches, pack, scramble, unpack
 from quayflow.llm.corpus import shuffle_partitions
 from quayflow.runtime import share_package
 
 KEYS_PER_TASK = 500_000
 
 _BITS_PER_KEY = 2
+_ENTRY = "digest binary, winner_id long"
 _SHARD = "shard long, shards long, levels array<long>, bits binary, digests binary, winners binary"
 
 
@@ -95,10 +96,22 @@ def look_up(index: DataFrame, digests: DataFrame, at_most: int) -> DataFrame:
     return (
         asked.groupBy("shard", "lane")
         .cogroup(copies.groupBy("shard", "lane"))
-        .applyInArrow(_members, "digest binary, winner_id long")
+        .applyInArrow(_members, _ENTRY)
     )
 
 
+def entries_of(index: DataFrame) -> DataFrame:
+    """The ``digest`` and ``winner_id`` in every slot of ``index``."""
+
+    def list_slots(batches: Batches) -> Batches:
+        for shards in chunks(batches, "digests"):
+            keys, (winners, _) = _keys(shards["digests"]), unpack(shards["winners"], "<i8")
+            digests = pack(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
+            yield pa.record_batch({"digest": digests, "winner_id": winners})
+
+    return map_batches(index.select("digests", "winners"), list_slots, _ENTRY)
+
+
 def _members(asked: pa.Table, shard: pa.Table) -> pa.Table:
     if not len(asked) or not len(shard):
         return pa.table({"digest": pa.array([], "binary"), "winner_id": pa.array([], "int64")})

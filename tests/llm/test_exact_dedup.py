@@ -5,7 +5,13 @@ import pytest
 
 from quayflow.llm import perfect_hash
 from quayflow.llm.corpus import apply_verdicts
-from quayflow.llm.exact_dedup import drop_copies, find_copies, find_repeats, index_history
+from quayflow.llm.exact_dedup import (
+    drop_copies,
+    extend_index,
+    find_copies,
+    find_repeats,
+    index_history,
+)
 from quayflow.llm.expected_sql import EXACT_DUPLICATES
 from quayflow.llm.perfect_hash import PerfectHash
 from quayflow.llm.queries import exact_duplicates
@@ -62,5 +68,18 @@ def test_arrivals_meet_a_stored_index_that_is_partly_stale(spark, no_broadcast,
     )
 
 
+def test_index_follows_the_crawls_and_a_redelivered_winner_is_a_repeat(spark):
+    index = materialize(index_history(documents(spark, [(1, "old"), (2, "deleted")])))
+    history, crawl = [(1, "old")], [(1, "old"), (3, "deleted"), (4, "new"), (5, "new"), (6, None)]
+    arrivals = documents(spark, crawl)
+    verdicts = find_repeats(arrivals, documents(spark, history), index)
+    assert bag(verdicts.where("kept"), "doc_id") == bag([(3,), (4,), (6,)])
+
+    history += [(3, "deleted"), (4, "new"), (6, None)]
+    index = materialize(extend_index(index, verdicts))
+    again = find_repeats(arrivals, documents(spark, history), index)
+    assert bag(again, "keep_id", "kept") == bag((n, False) for n in (1, 3, 4, 4, 6))
+
+
 def test_sample_matches_its_sql(spark, sample):
     assert_matches_corpus_sql(exact_duplicates(spark, sample), sample, EXACT_DUPLICATES)
