@@ -102,11 +102,12 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
     ``refers_to`` (a record id), ``page_id``, ``url``, ``payload`` (null for revisits) and
     ``damage``. Lengths, gzip checksums and block and payload digests are verified. Damage fails
     the read if ``strict``; otherwise it gives a row that says what is wrong, and reading goes on
-    with the next member unless the compression itself is broken.
+    with the next member unless the compression itself is broken. An archive with more or fewer
+    records than its manifest lists is damaged too.
     """
     listing = Folder(spark, folder)
     if listing.contains(MANIFEST):
-        files = spark.read.parquet(f"{folder}/{MANIFEST}").select("file")
+        files = spark.read.parquet(f"{folder}/{MANIFEST}").select("file", "records")
     else:
         names = [name for name in listing.names() if name.endswith(SUFFIX)]
         files = spark.createDataFrame(pa.table({"file": pa.array(names, pa.string())}))
@@ -284,9 +285,10 @@ def _verify(labelled: str | None, data: bytes, part: str) -> None:
 
 def _read_files(folder: str, strict: bool, batches: Batches) -> Batches:
     schema = pa.schema({name: kind.replace("long", "int64") for name, kind in _RECORD.items()})
-    for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
+    for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
+        name = entry["file"]
         with open_file(folder, name) as stream:
-            for records in _in_chunks(scan_archive(stream)):
+            for records in _in_chunks(_counted(scan_archive(stream), entry.get("records"))):
                 for record in records:
                     if strict and "damage" in record:
                         raise DamagedRecord(f"{name} at {record['offset']}: {record['damage']}")
@@ -294,6 +296,15 @@ def _read_files(folder: str, strict: bool, batches: Batches) -> Batches:
                 yield pa.RecordBatch.from_pylist(records, schema)
 
 
+def _counted(records: Iterable[dict[str, Any]], listed: int | None) -> Iterator[dict[str, Any]]:
+    """An archive that is cut between two members passes every checksum, but not this count."""
+    found = 0
+    for found, record in enumerate(records, 1):
+        yield record
+    if listed not in (None, found):
+        yield {"offset": 0, "damage": f"{found} records where the manifest lists {listed}"}
+
+
 def _in_chunks(records: Iterable[dict[str, Any]]) -> Iterator[list[dict[str, Any]]]:
     chunk, size = [], 0
     for record in records:

@@ -91,5 +91,17 @@ def test_truncated_foreign_archive_fails_unless_told_otherwise(spark, tmp_path):
     assert bag(judged) == bag([(b"whole", True), (None, False)])
 
 
+def test_archive_cut_between_members_is_noticed(spark, tmp_path):
+    pages = frame(spark, PAGES, [(n, "http://a.example/", "page") for n in range(100)])
+    write_archives(pages, str(tmp_path))
+    last = read_archives(spark, str(tmp_path)).orderBy("offset", ascending=False).first()
+    # Truncated on purpose.
+    (tmp_path / last.file).write_bytes((tmp_path / last.file).read_bytes()[: last.offset])
+    with pytest.raises(Exception, match="manifest lists"):
+        read_archives(spark, str(tmp_path)).collect()
+    lenient = read_archives(spark, str(tmp_path), strict=False)
+    assert bag(lenient.selectExpr("isnull(damage)")) == {(True,): 99, (False,): 1}
+
+
 def test_sample_matches_its_sql(spark, sample):
     assert_matches_corpus_sql(archived_pages(spark, sample), sample, ARCHIVED_PAGES)
