@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -71,13 +71,21 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/{MANIFEST}")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, between: tuple[int, int] | None = None
+) -> DataFrame:
     """Decode a folder: ``doc_id``, ``start`` (all ids before it), ``n_tokens``, packed ``ids``.
 
-    A damaged or truncated file fails the read.
+    ``between`` asks for the documents from one ``doc_id`` to another, both included. Only their
+    files are then opened, and only their blocks decoded. A damaged or truncated file fails the
+    read.
     """
-    files = one_task_each(spark.read.parquet(f"{folder}/{MANIFEST}"))
-    read = partial(_read_files, qualified(spark, folder))
+    files = spark.read.parquet(f"{folder}/{MANIFEST}")
+    if between:
+        starts_in_time = F.isnull("first_doc_id") | (F.col("first_doc_id") <= between[1])
+        files = files.where(starts_in_time & (F.col("last_doc_id") >= between[0]))
+    files = one_task_each(files)
+    read = partial(_read_files, qualified(spark, folder), between)
     return map_batches(files, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
@@ -137,26 +145,44 @@ def _frame(doc_ids: pa.Array, bounds: np.ndarray, bits: bytes, checkpoints: np.n
     return _FRAME_HEADER.pack(len(documents), len(checkpoints), len(bits), zlib.crc32(body)) + body
 
 
-def _read_files(folder: str, batches: Batches) -> Batches:
+def _read_files(folder: str, between: tuple[int, int] | None, batches: Batches) -> Batches:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         start = entry["start"]
         with open_file(folder, entry["file"]) as stream:
-            for documents, ids in _frames(stream, entry["file"]):
+            for documents, decode in _frames(stream, entry["file"]):
                 bounds = bounds_of(documents["n_tokens"])
-                yield pa.record_batch(
-                    {
-                        "doc_id": pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),
-                        "start": start + bounds[:-1],
-                        "n_tokens": np.diff(bounds),
-                        "ids": pack(ids, bounds),
-                    }
-                )
+                if len(wanted := _wanted(documents, between)):
+                    found, edges = documents[wanted], bounds[wanted[0] : wanted[-1] + 2]
+                    yield pa.record_batch(
+                        {
+                            "doc_id": pa.array(found["doc_id"].copy(), mask=~found["has_id"]),
+                            "start": start + edges[:-1],
+                            "n_tokens": np.diff(edges),
+                            "ids": pack(decode(edges[0], edges[-1]), edges - edges[0]),
+                        }
+                    )
                 start += bounds[-1]
         if start != entry["start"] + entry["n_tokens"]:
             raise ValueError(f"{entry['file']} is damaged: it lacks ids that the manifest lists.")
 
 
-def _frames(stream: pa.NativeFile, name: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _wanted(documents: np.ndarray, between: tuple[int, int] | None) -> np.ndarray:
+    """The places of the documents asked for, which follow each other since a frame is sorted."""
+    if not between:
+        return np.arange(len(documents))
+    doc_ids = documents["doc_id"]
+    return np.flatnonzero(documents["has_id"] & (doc_ids >= between[0]) & (doc_ids <= between[1]))
+
+
+def _decode(
+    code: Code, bits: bytes, checkpoints: np.ndarray, block_ids: int, start: int, end: int
+) -> np.ndarray:
+    blocks = code.decode(bits, checkpoints[start // block_ids : -(-end // block_ids)], block_ids)
+    return blocks.astype(ID_TYPE, order="C").ravel()[start % block_ids :][: end - start]
+
+
+def _frames(stream: pa.NativeFile, name: str) -> Iterator[tuple[np.ndarray, Callable]]:
+    """Each frame's documents, and a function that decodes its ids from one place to another."""
     magic, block_ids, vocabulary_size = _FILE_HEADER.unpack(stream.read(_FILE_HEADER.size))
     if magic != _MAGIC:
         raise ValueError(f"{name} is not a token file.")
@@ -168,5 +194,4 @@ def _frames(stream: pa.NativeFile, name: str) -> Iterator[tuple[np.ndarray, np.n
             raise ValueError(f"{name} is damaged: a frame fails its checksum.")
         documents = np.frombuffer(body, _DOCUMENT, n_docs)
         checkpoints = np.frombuffer(body, "<u8", n_blocks, documents.nbytes)
-        blocks = code.decode(body[-n_bytes:], checkpoints, block_ids)
-        yield documents, blocks.astype(ID_TYPE, order="C").ravel()
+        yield documents, partial(_decode, code, body[-n_bytes:], checkpoints, block_ids)

@@ -69,6 +69,17 @@ def test_odd_documents_come_back_in_order_from_many_files(spark, tmp_path, setti
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read[:-1])]
 
 
+def test_range_of_documents_is_read_from_its_own_files(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    files = write(spark, [*ODD_ROWS, *[(n, prose(n, n)) for n in range(100, 300)]], tmp_path)
+    everything = read_token_files(spark, str(tmp_path)).where("doc_id IS NOT NULL").collect()
+    # Corrupted on purpose: no range below needs the last file.
+    (tmp_path / files.orderBy("start", ascending=False).first().file).write_bytes(b"")
+    for low, high in [(-8, 6), (111, 111), (120, 200), (50, 60)]:
+        expected = [row for row in everything if low <= row.doc_id <= high]
+        assert bag(read_token_files(spark, str(tmp_path), (low, high))) == bag(expected)
+
+
 def test_no_documents_give_no_files(spark, tmp_path):
     assert write(spark, [], tmp_path).isEmpty()
     assert read_token_files(spark, str(tmp_path)).collect() == []
