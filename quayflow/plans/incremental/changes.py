@@ -25,6 +25,7 @@ SHIPMENT_CHANGES = "shipment_changes"
 CAME_IN = "_batch_date"
 
 SNAPSHOT = SHIPMENTS.toNullable().add("batch_date", DateType())
+SILVER_ROW = SHIPMENTS.toNullable().add(CAME_IN, DateType())
 CHANGE = (
     StructType(list(SNAPSHOT))
     .add("previous", SNAPSHOT)

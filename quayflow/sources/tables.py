@@ -38,6 +38,8 @@ Notes = Mapping[str, Any]
 Folders = dict[str, int]
 
 JOURNAL = "_journal"
+# Matches the name of a data folder. The group is the version that it was written for.
+FOLDER_NAME = "v([0-9]+)-[0-9a-f]+"
 # Patches are combined into one when there are more than this.
 MAX_PATCHES = 24
 

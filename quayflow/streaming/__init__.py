@@ -3,7 +3,7 @@
 None of them uses a watermark, because none may drop a row for being late. Each result is the same
 however the stream is ordered, split or restarted.
 
-Running aggregates per shipment live in Spark's state store, so an increment touches only the
-shipments that it names. Jobs that carry on from a batch table, or that have to remember every row,
-use stored tables as their state.
+Running aggregates per shipment live in Spark's state store, and so do the silver rows that merges
+look up, so an increment touches only the shipments that it names. Jobs that have to remember every
+row use stored tables as their state.
 """

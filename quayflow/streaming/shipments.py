@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayflow.operators.latest import latest_per_key
 from quayflow.operators.rules import quarantine, with_faults
 from quayflow.plans.incremental.batches import without_withdrawn
-from quayflow.plans.incremental.changes import NEWEST, MergedSilver
+from quayflow.plans.incremental.changes import NEWEST, SILVER_ROW, MergedSilver
 from quayflow.plans.incremental.live_kpis import live_customer_months
 from quayflow.plans.layers.silver import (
     SHIPMENT_KEY,
@@ -21,6 +23,7 @@ from quayflow.plans.layers.silver import (
 from quayflow.runtime import concurrently, materialize
 from quayflow.sources.inputs import Inputs
 from quayflow.sources.namespace import Namespace
+from quayflow.streaming.lookups import BaseLookup
 from quayflow.streaming.runner import DRAIN, Increment, Pace, consume
 
 UPDATE_QUARANTINE = "quarantine_updates"
@@ -36,11 +39,6 @@ _QUALITY_COUNTS = {
 }
 
 
-def _feeding(job: str, silver: MergedSilver) -> str:
-    # A rebuild from the raw tables drops what was streamed, so the stream then has to start over.
-    return f"{job}-v{silver.table.replaced_at}"
-
-
 def _newest_wins(inputs: Inputs, store: Namespace) -> MergedSilver:
     stored_silver(inputs, store)
     silver = MergedSilver(store)
@@ -48,13 +46,28 @@ def _newest_wins(inputs: Inputs, store: Namespace) -> MergedSilver:
     return silver
 
 
-def _merge_increment(
-    silver: MergedSilver, increment: Increment, inputs: Inputs, store: Namespace
+def _merge_stream(
+    name: str,
+    silver: MergedSilver,
+    inputs: Inputs,
+    store: Namespace,
+    pace: Pace,
+    after_each: Callable[[], object] = lambda: None,
 ) -> None:
-    if increment.is_new_to(silver.table):
-        valid = valid_snapshots(without_withdrawn(increment.rows, store), read_ports(inputs, store))
-        newest = latest_per_key(valid, SHIPMENT_KEY, NEWEST.order)
-        silver.merge(materialize(newest), NEWEST, {**silver.require(NEWEST), **increment.notes})
+    # A rebuild from the raw tables drops what was streamed, so the stream then has to start over.
+    job = f"{name}-build{silver.table.replaced_at}"
+    lookup = BaseLookup(job, silver.table, SILVER_ROW)
+
+    def handle(increment: Increment) -> None:
+        arrived, base, notes = lookup.split(increment)
+        if increment.is_new_to(silver.table):
+            valid = valid_snapshots(without_withdrawn(arrived, store), read_ports(inputs, store))
+            newest = materialize(latest_per_key(valid, SHIPMENT_KEY, NEWEST.order))
+            silver.merge(newest, NEWEST, {**silver.require(NEWEST), **notes}, base)
+        after_each()
+
+    updates = inputs.stream("shipment_updates", pace.max_files)
+    consume(job, lookup.attach(updates), store, pace, handle)
 
 
 def stream_upsert(
@@ -66,12 +79,7 @@ def stream_upsert(
     """
     inputs, store = Inputs(spark, source), Namespace(spark, namespace)
     silver = _newest_wins(inputs, store)
-
-    def handle(increment: Increment) -> None:
-        _merge_increment(silver, increment, inputs, store)
-
-    updates = inputs.stream("shipment_updates", pace.max_files)
-    consume(_feeding("stream_upsert", silver), updates, store, pace, handle)
+    _merge_stream("stream_upsert", silver, inputs, store, pace)
     return silver.table.read()
 
 
@@ -89,12 +97,10 @@ def stream_customer_monthly_kpis(
     kpis.describe_again()
     kpis.follow(silver)
 
-    def handle(increment: Increment) -> None:
-        _merge_increment(silver, increment, inputs, store)
+    def follow() -> None:
         live_customer_months(store, read_customers(inputs, store)).follow(silver)
 
-    updates = inputs.stream("shipment_updates", pace.max_files)
-    consume(_feeding("stream_customer_monthly_kpis", silver), updates, store, pace, handle)
+    _merge_stream("stream_customer_monthly_kpis", silver, inputs, store, pace, follow)
     return store.table(kpis.layout.table).read()
 
 

@@ -9,13 +9,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayflow.plans.incremental.expected_sql import NEWEST_SHIPMENTS
+from quayflow.plans.incremental.merges import merge_newer_only
 from quayflow.plans.layers.expected_sql import LATEST_EVENT_STATUS
 from quayflow.plans.layers.silver import silver_shipments
 from quayflow.sources.namespace import Namespace
+from quayflow.sources.tables import Table
 from quayflow.streaming import events, expected_sql, landing, shipments
 from quayflow.streaming.runner import STATE_ON_DISK, Pace
 from tests.awkward import awkward_tables, raw_customers
-from tests.support import add_file, assert_matches_sql, event, rows_of, shipment, write_inputs
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    event,
+    rows_of,
+    shipment,
+    update,
+    write_inputs,
+)
 
 # Each job with its input, its SQL, and the commit before which it is stopped. Where a job writes
 # several tables, that commit comes after another table has already taken the increment.
@@ -117,6 +127,45 @@ def test_stream_starts_over_when_silver_is_rebuilt(spark, awkward, namespace):
     assert_matches_sql(silver, awkward, NEWEST_SHIPMENTS)
 
 
+def test_increments_do_not_scan_silver_even_after_a_compaction(
+    spark, tmp_path, namespace, monkeypatch
+):
+    source = write_inputs(
+        tmp_path / "source",
+        raw_shipments=[shipment("S1"), shipment("S2"), shipment("S3")],
+        shipment_updates=[update(1, "S1", updated_at="2025-03-01")],
+    )
+
+    def stream():
+        with monkeypatch.context() as patch:
+            patch.delattr(Table, "base_matching")
+            return shipments.stream_upsert(spark, source, namespace)
+
+    stream()
+    add_file(source, "shipment_updates", [update(2, "S2", updated_at="2025-03-01")])
+    merge_newer_only(spark, source, namespace)
+    stream()
+    Namespace(spark, namespace).table("silver_shipments").compact()
+    late = [update(3, f"S{n}", updated_at="2025-02-01", status="Delayed") for n in range(1, 5)]
+    add_file(source, "shipment_updates", late)
+    assert rows_of(stream().where("status = 'Delayed'"), "shipment_id") == [("S3",), ("S4",)]
+
+
+def test_compaction_between_a_stop_and_the_retry(spark, tmp_path, namespace, stop_before, bucketed):
+    source = write_inputs(
+        tmp_path / "source",
+        raw_shipments=[shipment("S1")],
+        shipment_updates=[update(1, "S1", updated_at="2025-03-01")],
+    )
+    shipments.stream_upsert(spark, source, namespace)
+    add_file(source, "shipment_updates", [update(2, "S1", updated_at="2025-02-01")])
+    stop_before("silver_shipments")
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        shipments.stream_upsert(spark, source, namespace)
+    Namespace(spark, namespace).table("silver_shipments").compact()
+    assert_matches_sql(shipments.stream_upsert(spark, source, namespace), source, NEWEST_SHIPMENTS)
+
+
 def test_changed_customer_record_reaches_months_without_new_shipments(spark, tmp_path, namespace):
     first_record, *later_records = raw_customers()
     source = write_inputs(tmp_path, raw_shipments=[shipment("S1")], raw_customers=[first_record])
