@@ -24,6 +24,19 @@ FEISTEL_PASSES = 10
 _BEFORE = r"(?<![0-9A-Za-z_])(?<![0-9][.-])"
 _AFTER = r"(?!(?!T[0-9])[0-9A-Za-z_])(?![.-][0-9])"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
+# The countries whose IBANs end in a full group of four, by the number of groups after the first.
+# Only that number tells their last group from a short word or number that follows.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_FULL_IBAN = "|".join(
+    f"(?:{countries})[0-9]{{2}}(?: [0-9A-Z]{{4}}){{{groups}}}"
+    for groups, countries in _IBAN_GROUPS.items()
+)
 _FIRST_DAY = "1900-01-01"
 # The years 1900 to 2099 have 17 * 4297 days.
 _DAY_RADICES = (17, 4297)
@@ -190,6 +203,7 @@ EMAIL = Format(
 NUMBERS = (
     Format(
         "iban",
+        f"{_FULL_IBAN}|"
         "[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){3,7}(?: [0-9][0-9A-Z]{0,2})?)",
         lambda value: _iban_remainder(value) == 1,
         lambda value: _decimal(F.substr(value, F.lit(5)), F.left(value, F.lit(2))),
@@ -219,7 +233,9 @@ NUMBERS = (
     Format(
         "phone",
         r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}[.-][0-9]{3}[.-])[0-9]{4}"
-        r"|\+1 [0-9]{3} [0-9]{3} [0-9]{4}|\+[0-9]{8,15}|\+[0-9]{1,3}(?:[ -][0-9]{1,8}){1,5}",
+        r"|\+1 [0-9]{3} [0-9]{3} [0-9]{4}|\+[0-9]{8,15}"
+        r"|\+(?=[0-9]{1,3}[ -])[0-9](?:[ -]?[0-9]){7,14}"
+        f"(?!(?<= [0-9]{{1,2}}) {_MONTH} {_YEAR})",
         lambda value: F.regexp_count(value, F.lit("[0-9]")).between(8, 15),
         lambda value: _decimal(_national_number(value), F.lit("")),
         lambda value, new: F.concat(_country_code(value), _refill(_national_number(value), new)),

@@ -114,6 +114,17 @@ def test_day_first_dates_stay_unmistakable(pseudonym):
         assert datetime.strptime(pseudonym[value], "%d/%m/%Y").day > 12
 
 
+def test_what_follows_a_value_does_not_hide_it(spark, pseudonym):
+    phone, day, iban = "+44 20 7946 0000", "29 February 2024", "BE68 5390 0754 7034"
+    rows = [(1, f"{phone} 10115 Town, {phone} {day}, {iban} 1500 EUR")]
+    rewritten = materialize(pseudonymize(documents(spark, rows), KEY))
+    (row,) = rewritten.collect()
+    assert [found.kind for found in row.pseudonyms] == ["phone", "phone", "date", "iban"]
+    phone, day, iban = pseudonym[phone], pseudonym[day], row.pseudonyms[-1].value
+    assert row.text == f"{phone} 10115 Town, {phone} {day}, {iban} 1500 EUR"
+    assert bag(restore(rewritten, KEY)) == bag(rows)
+
+
 def test_look_alikes_and_odd_documents_are_left_alone(rewritten):
     untouched = bag(rewritten.where("size(pseudonyms) = 0"), "doc_id", "text")
     assert untouched == bag([(100 + len(VALUES), LOOK_ALIKES), *ODD_ROWS])
