@@ -116,10 +116,14 @@ class Span(NamedTuple):
 
 
 class Scanner:
-    """The compiled form of some detectors."""
+    """The compiled form of some detectors.
 
-    def __init__(self, detectors: Sequence[Detector] = DETECTORS):
+    A span covers the secret alone, or with ``whole_matches`` all that its pattern matched.
+    """
+
+    def __init__(self, detectors: Sequence[Detector] = DETECTORS, whole_matches: bool = False):
         self._detectors = detectors
+        self._whole_matches = whole_matches
         self._patterns = [re.compile(detector.pattern, re.ASCII) for detector in detectors]
         self._keywords = ahocorasick.Automaton()
         self._alphabets = {}
@@ -139,7 +143,8 @@ class Scanner:
                 reached[number] = match.end()
                 detector, group = self._detectors[number], match.re.groups
                 if len(match[group]) >= detector.least and detector.check(match[group]):
-                    found.append((match.start(group), number, match.end(group)))
+                    covered = 0 if self._whole_matches else group
+                    found.append((match.start(covered), number, match.end(covered)))
         return [Span(self._detectors[n].kind, start, end) for start, n, end in sorted(found)]
 
     def _hits(self, text: str) -> Iterator[tuple[int, int]]:
@@ -155,15 +160,18 @@ class Scanner:
                 end = shape.index(b"\0", start)
 
 
-def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, whole_matches: bool = False
+) -> DataFrame:
     """Per row ``doc_id`` and ``spans``, the :class:`Span` of each secret in order.
 
     Spans of different kinds may overlap; those that start together follow the order of
-    ``detectors``. A null, empty or clean text has none.
+    ``detectors``. A null, empty or clean text has none. With ``whole_matches``, a span covers all
+    that its pattern matched, so an assignment starts at its keyword instead of its value.
     """
 
     def scan(batches: Batches) -> Batches:
-        scanner = Scanner(detectors)
+        scanner = Scanner(detectors, whole_matches)
         for chunk in chunks(batches, "text"):
             spans = pa.array(map(scanner.scan, chunk["text"].to_pylist()), _SPANS)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "spans": spans})

@@ -31,9 +31,9 @@ PLAIN = [
 FRAGMENTS = "token ToKen=secretoken: passwd api_key APIKEY AKIA akia ABCD1234 İ 😀 ſecret = : ' \" x"
 
 
-def by_brute_force(text):
+def by_brute_force(text, whole_matches=False):
     found = [
-        (match.start(group), place, kind, match.end(group))
+        (match.start(0 if whole_matches else group), place, kind, match.end(group))
         for place, (kind, pattern, group, least) in enumerate(PLAIN)
         for match in pattern.finditer(text)
         if len(match[group]) >= least
@@ -62,6 +62,7 @@ def wallet_key():
 def test_prefilter_loses_nothing_against_plain_search(fragments):
     text = "".join(fragments)
     assert Scanner().scan(text) == by_brute_force(text)
+    assert Scanner(whole_matches=True).scan(text) == by_brute_force(text, whole_matches=True)
 
 
 @pytest.mark.parametrize(
@@ -96,10 +97,35 @@ def test_no_documents(spark):
     assert find_secrets(documents(spark, [])).collect() == []
 
 
+def test_findings_list_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    rows = [
+        (1, "😀 PassWord: 'made.up1'"),
+        (2, f"token={'ab' * 16}"),
+        (3, "AKIAMADEUP000TOKEN=made.up1"),
+        (4, "password = made.up"),
+        (5, None),
+        (6, f"secret={checked_token('npm_')}"),
+    ]
+    listed = [
+        (1, 1, 0, 0, "assign:2:21", ""),
+        (2, 1, 0, 1, "assign:0:38,hex:6:38", ""),
+        (3, 1, 1, 0, "access:0:18,assign:13:27", ""),
+        (4, 0, 0, 0, "", ""),
+        (5, 0, 0, 0, "", ""),
+        (6, 1, 0, 0, "assign:0:47", ",npm:7:47"),
+    ]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(secret_findings(spark, str(tmp_path))) == bag(
+        (doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), base + more)
+        for doc_id, *counts, base, more in listed
+    )
+
+
 def test_sample_matches_brute_force(spark, sample):
     expected = []
     for row in read_table(spark, sample, "documents").collect():
-        spans = by_brute_force(row.text)
+        spans = by_brute_force(row.text, whole_matches=True)
         listing = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN]
         digest = hashlib.sha256(listing.encode()).hexdigest()
