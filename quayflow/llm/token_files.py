@@ -28,15 +28,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quayflow.llm.batches import Batches, bounds_of, chunks, map_batches, pack, unpack
+from quayflow.llm.batches import Batches, bounds_of, chunks, map_batches, pack
 from quayflow.llm.corpus import materialize_bulk, texts
 from quayflow.llm.huffman import Code, code_lengths
 from quayflow.llm.task_files import MANIFEST, create_file, one_task_each, open_file, qualified
-from quayflow.llm.tokens import ID_TYPE, tokenize
+from quayflow.llm.tokens import ID_TYPE, tokenize_compactly, unpack_ids
 
 _MAGIC = b"QHUF"
 _FILE_HEADER = struct.Struct("<4sII")
 _FRAME_HEADER = struct.Struct("<IIQI")
+# A million 16-bit ids. Coding a frame takes several 64-bit numbers for each.
+_FRAME_BYTES = 2 * 1024 * 1024
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 _FIGURES = ("place", "first_doc_id", "last_doc_id", "n_docs", "n_tokens")
 _FILES = pa.schema({"file": pa.string(), **dict.fromkeys(_FIGURES, pa.int64())})
@@ -60,7 +62,8 @@ def write_token_files(
     in_order = texts(docs).orderBy("doc_id", F.xxhash64("text"))
     # Consecutive within a sorted partition and ascending across them, so the order is recoverable.
     place = F.monotonically_increasing_id()
-    tokens = materialize_bulk(tokenize(in_order, vocabulary, end_id).withColumn("place", place))
+    tokens = tokenize_compactly(in_order, vocabulary, end_id)
+    tokens = materialize_bulk(tokens.withColumn("place", place))
     lengths = code_lengths(_count_ids(tokens), max_bits)
     write = partial(_write_files, qualified(spark, folder), lengths, block_ids)
     # This window holds one row per file.
@@ -95,12 +98,12 @@ def _count_ids(tokens: DataFrame) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         totals = np.zeros(0, np.int64)
         for chunk in chunks(batches, "ids"):
-            counts = np.bincount(unpack(chunk["ids"], ID_TYPE)[0], minlength=len(totals))
+            counts = np.bincount(unpack_ids(chunk)[0], minlength=len(totals))
             counts[: len(totals)] += totals
             totals = counts
         yield pa.record_batch({"id": np.flatnonzero(totals), "uses": totals[totals > 0]})
 
-    partial_counts = map_batches(tokens.select("ids"), count, "id long, uses long")
+    partial_counts = map_batches(tokens.select("ids", "id_bytes"), count, "id long, uses long")
     found = partial_counts.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
     ids = found["id"].to_numpy()
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
@@ -111,7 +114,7 @@ def _count_ids(tokens: DataFrame) -> np.ndarray:
 def _unbroken_runs(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Chunks of consecutive documents, each with the place at which its run began."""
     began = expected = None
-    for chunk in chunks(batches, "ids"):
+    for chunk in chunks(batches, "ids", _FRAME_BYTES):
         places = chunk["place"].to_numpy()
         for low, high in pairwise([0, *np.flatnonzero(np.diff(places) != 1) + 1, len(places)]):
             if places[low] != expected:
@@ -128,7 +131,7 @@ def _write_files(folder: str, lengths: np.ndarray, block_ids: int, batches: Batc
         with stream:
             stream.write(_FILE_HEADER.pack(_MAGIC, block_ids, len(lengths)) + lengths.tobytes())
             for _, chunk in run:
-                ids, bounds = unpack(chunk["ids"], ID_TYPE)
+                ids, bounds = unpack_ids(chunk)
                 stream.write(_frame(chunk["doc_id"], bounds, *code.encode(ids, block_ids)))
                 edges += [chunk["doc_id"][0].as_py(), chunk["doc_id"][-1].as_py()]
                 n_docs, n_tokens = n_docs + len(chunk), n_tokens + len(ids)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+import string
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -11,8 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quayflow.llm.batches import Batches, bounds_of, chunks, map_batches, pack, slices, unpack
+from quayflow.llm.words import Words
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
@@ -20,6 +26,7 @@ ID_BYTES = 4
 _REMEMBERED_BYTES = 64 * 1024 * 1024
 _CHUNK_BYTES = 8 * 1024 * 1024
 _BYTES_PER_CALL = 128 * 1024
+_WORDS_PER_TEXT = 128
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _MAY_BE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 _PROBE = "It's one of the words.\n\nThe  end:\n 12 345,\t(naïve)   of a line!\r\nand more "
@@ -46,67 +53,180 @@ def tokenize(rows: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     return map_batches(rows, encode, "doc_id long, ids binary")
 
 
+def tokenize_compactly(rows: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    """Like :func:`tokenize`, but an id takes only the ``id_bytes`` that the vocabulary needs.
+
+    That added column is the same in all rows. :func:`unpack_ids` reads such rows.
+    """
+
+    def encode(batches: Batches) -> Batches:
+        for chunk in chunks(batches, "text", _CHUNK_BYTES):
+            encoder = _encoder(vocabulary)
+            id_type = _type_for(max(encoder.largest_id, end_id))
+            ids = encoder.encode(chunk["text"], end_id, id_type)
+            id_bytes = np.full(len(chunk), np.dtype(id_type).itemsize, np.int8)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "id_bytes": id_bytes})
+
+    return map_batches(rows, encode, "doc_id long, ids binary, id_bytes byte")
+
+
+def unpack_ids(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in one or more rows of :func:`tokenize_compactly`, and the bounds of those rows."""
+    return unpack(chunk["ids"], f"<u{chunk['id_bytes'][0].as_py()}")
+
+
 class Encoder:
     """Gives the tokenizer's own ids, but asks it about each distinct word only once.
 
     This is sound for vocabularies whose tokens never reach from a word into the white space after
-    it. Others, recognised on a sample, are given whole texts.
+    it. Others, recognised on a sample, are given whole texts. With a plain byte-level vocabulary,
+    punctuation also ends a word, and many words are asked about in one text.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._known_words = self._known_ids = pa.array([], pa.binary())
+        vocabulary = tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values(), default=0)
+        self._id_type = _type_for(self.largest_id)
+        self._memory = _Memory()
+        self._token_bytes = self._marks = None
+        if _is_plain_byte_level(tokenizer):
+            self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
+            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+            added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+            marks = set(string.punctuation).difference(*added)
+            self._marks = bytes(chr(value) in marks for value in range(256))
         self._by_word = False
         whole = self.encode(pa.array([_PROBE]), 0)
         self._by_word = True
         self._by_word = self.encode(pa.array([_PROBE]), 0) == whole
 
-    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+    def encode(self, texts: pa.Array, end_id: int, id_type: str = ID_TYPE) -> pa.Array:
         """The packed ids of each text, followed by ``end_id``."""
         data, edges = unpack(texts, "u1")
-        cut = np.zeros(len(data) + 1, bool)
+        cut = self._seams(data)
         cut[edges] = True
-        if self._by_word:
-            cut[_word_ends(data)] = True
         cuts = np.flatnonzero(cut)
         words = pack(data, cuts).dictionary_encode()
-        end = pack(np.array([end_id], ID_TYPE), np.arange(2))
-        choices = pa.concat_arrays([self._ids_of(words.dictionary), end])
+        ids, bounds = unpack(self._memory.ids_of(words.dictionary, self._ask), self._id_type)
+        end = pack(np.array([end_id], id_type), np.arange(2))
+        choices = pa.concat_arrays([pack(ids.astype(id_type, copy=False), bounds), end])
         text_ends = np.searchsorted(cuts, edges[1:])
         order = np.insert(words.indices.to_numpy(), text_ends, len(choices) - 1)
-        ids, bounds = unpack(choices.take(order), ID_TYPE)
+        ids, bounds = unpack(choices.take(order), id_type)
         return pack(ids, bounds[np.append(0, text_ends + np.arange(1, len(edges)))])
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
-            # The words met first are the common ones.
-            half = len(self._known_words) // 2
-            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
-        matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._known_words) + np.arange(len(unknown))
-        new = words.take(unknown)
-        calls = slices(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
-        answers = [self._ask(new[part]) for part in calls]
-        self._known_ids = pa.concat_arrays([self._known_ids, *answers])
-        self._known_words = pa.concat_arrays([self._known_words, new])
-        return self._known_ids.take(places)
+    def _seams(self, data: np.ndarray) -> np.ndarray:
+        """For each offset in ``data`` and its end, whether cutting there surely changes no id."""
+        seams = np.zeros(len(data) + 1, bool)
+        if self._by_word:
+            seams[2:-1] = _word_ends(data)
+            if self._marks:
+                seams[1:-1] |= _marks_after_letters(data, self._marks)
+        return seams
 
     def _ask(self, words: pa.Array) -> pa.Array:
-        spellings = words.cast(pa.string()).to_pylist()
+        if self._token_bytes is None:
+            return pack(*self._tokenize(words))
+        # Setting up a text costs the tokenizer as much as encoding a word. So words that meet at
+        # a seam share a text, and the lengths of its tokens tell where each word's ids end.
+        data, edges = unpack(words, "u1")
+        apart = ~self._seams(data)[edges]
+        apart[::_WORDS_PER_TEXT] = True
+        ids, _ = self._tokenize(pack(data, edges[apart]))
+        return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), edges))
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spellings = texts.cast(pa.string()).to_pylist()
         encodings = self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
-        return pack(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids))))
+        return np.fromiter(chain.from_iterable(ids), self._id_type), bounds_of(list(map(len, ids)))
+
+
+class _Memory:
+    """The packed ids of the words met so far, found by their hash and confirmed by spelling."""
+
+    def __init__(self):
+        # The empty word, filed under the greatest hash, gives every search a place to end.
+        self._words = self._ids = pa.array([b""])
+        self._hashes = np.array([2**64 - 1], np.uint64)
+        self._places = np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.Array, ask: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct ``words``. Those of words not met before come from ``ask``."""
+        self._make_room()
+        hashes = _hashes_of(words)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[slots]
+        unknown = self._hashes[slots] != hashes
+        likely = np.flatnonzero(~unknown)
+        unknown[likely] = pc.not_equal(self._words.take(places[likely]), words.take(likely))
+        if len(new := words.filter(unknown)):
+            places[unknown] = len(self._words) + np.arange(len(new))
+            calls = slices(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
+            self._ids = pa.concat_arrays([self._ids, *(ask(new[part]) for part in calls)])
+            self._words = pa.concat_arrays([self._words, new])
+            self._hashes = np.insert(self._hashes, slots[unknown], hashes[unknown])
+            self._places = np.insert(self._places, slots[unknown], places[unknown])
+        as_given = np.empty_like(places)
+        as_given[order] = places
+        return self._ids.take(as_given)
+
+    def _make_room(self) -> None:
+        parts = self._words, self._ids, self._hashes, self._places
+        if sum(part.nbytes for part in parts) > _REMEMBERED_BYTES:
+            # The words met first are the common ones.
+            half = (len(self._words) + 1) // 2
+            kept = self._places < half
+            self._words, self._ids = self._words[:half], self._ids[:half]
+            self._hashes, self._places = self._hashes[kept], self._places[kept]
+
+
+def _hashes_of(words: pa.Array) -> np.ndarray:
+    data, edges = unpack(words, "u1")
+    inside = np.ones(len(data), bool)
+    return Words(data, inside, edges[:-1], np.diff(edges), np.array([0, len(words)])).hashes()
+
+
+def _type_for(largest_id: int) -> str:
+    return "<u2" if largest_id < 1 << 16 else ID_TYPE
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether texts are split by GPT-2's pattern, and their tokens spell them byte for byte."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(model.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and all(
+            re.fullmatch("[!-~]+", token.content)
+            and not (token.single_word or token.lstrip or token.rstrip)
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
+    )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that certainly follow something other than white space."""
-    gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last = data[gaps - 1]
-    doubtful = (last <= ord(" ")) | ((last > 127) & np.isin(data[gaps - 2], _MAY_BE_SPACE))
-    return gaps[~doubtful]
+    """From the third byte on, marks the spaces and line feeds that surely follow no white space."""
+    before, last, here = data[:-2], data[1:-1], data[2:]
+    ends = ((here == ord(" ")) | (here == ord("\n"))) & (last > ord(" "))
+    doubtful = np.flatnonzero(ends & (last > 127))
+    ends[doubtful] = ~np.isin(before[doubtful], _MAY_BE_SPACE)
+    return ends
+
+
+def _marks_after_letters(data: np.ndarray, marks: bytes) -> np.ndarray:
+    """From the second byte on, whether it is flagged in ``marks`` and follows A-Z or a-z."""
+    lowered = data[:-1] | 0x20
+    is_mark = np.frombuffer(data[1:].tobytes().translate(marks), bool)
+    return is_mark & (lowered >= ord("a")) & (lowered <= ord("z"))
 
 
 @lru_cache(maxsize=1)

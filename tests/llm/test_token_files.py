@@ -13,7 +13,7 @@ from quayflow.llm.corpus import read_table
 from quayflow.llm.huffman import Code, code_lengths
 from quayflow.llm.queries import coded_token_files
 from quayflow.llm.token_files import read_token_files, write_token_files
-from quayflow.llm.tokens import vocabulary_file
+from quayflow.llm.tokens import tokenize_compactly, vocabulary_file
 from tests.llm.support import ODD_ROWS, bag, documents, prose
 
 
@@ -80,6 +80,23 @@ def test_range_of_documents_is_read_from_its_own_files(spark, tmp_path, setting)
         assert bag(read_token_files(spark, str(tmp_path), (low, high))) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    ("added", "end_id", "id_bytes"), [(0, 65_535, 2), (0, 65_536, 4), (16_000, 2, 4)]
+)
+def test_ids_are_narrowed_only_where_all_of_them_fit(spark, tmp_path, added, end_id, id_bytes):
+    tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens([f"<{number}>" for number in range(added)])
+    vocabulary, folder = str(tmp_path / "vocabulary.json"), str(tmp_path / "tokens")
+    tokenizer.save(vocabulary)
+    text = "From <0> to <15999>, and back."
+    ids = [*tokenizer.encode(text, add_special_tokens=False).ids, end_id]
+    docs = documents(spark, [(1, text)])
+    narrowed = tokenize_compactly(docs, vocabulary, end_id)
+    assert bag(narrowed) == bag([(1, np.array(ids, f"<u{id_bytes}").tobytes(), id_bytes)])
+    write_token_files(docs, folder, vocabulary, end_id)
+    assert bag(read_token_files(spark, folder), "ids") == bag([(np.array(ids, "<u4").tobytes(),)])
+
+
 def test_no_documents_give_no_files(spark, tmp_path):
     assert write(spark, [], tmp_path).isEmpty()
     assert read_token_files(spark, str(tmp_path)).collect() == []

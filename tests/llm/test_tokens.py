@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import string
 from functools import cache
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from quayflow.llm import tokens
 from quayflow.llm.tokens import Encoder, vocabulary_file
@@ -15,6 +16,21 @@ from tests.llm.support import prose
 
 FRAGMENTS = [*" \n\t\r\x1c\x85   　", "  ", *"aZ9.é́Σ東😀", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1)
+PUNCTUATED = st.sampled_from(FRAGMENTS) | st.sampled_from([f"it{x}" for x in string.punctuation])
+
+
+class RecordingTokenizer:
+    """Notes each text that it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, []
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += texts
+        return self.tokenizer.encode_batch_fast(texts, **options)
 
 
 @cache
@@ -28,6 +44,16 @@ def assert_same_ids(tokenizer, encoder, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids + [7] for text in texts]
 
 
+def texts_asked_about(*texts):
+    """For each of ``texts`` in turn, what one encoder hands to the tokenizer."""
+    recorder = RecordingTokenizer(both_ways("byte_bpe_50k.json")[0])
+    encoder = Encoder(recorder)
+    for text in texts:
+        recorder.texts = []
+        assert_same_ids(recorder.tokenizer, encoder, [text])
+        yield recorder.texts
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=200)
 @given(TEXTS)
@@ -45,3 +71,42 @@ def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 100)
     for seed in range(4):
         assert_same_ids(*both_ways("byte_bpe_50k.json"), [prose(seed, 200, vocabulary=150)])
+
+
+def test_new_words_reach_the_tokenizer_many_to_a_text_and_only_once():
+    text = prose("many", 5_000)
+    first, again = texts_asked_about(text, text)
+    assert len(first) < len(set(text.split())) / 50
+    assert again == []
+
+
+def test_known_word_is_not_encoded_again_for_its_punctuation():
+    _, again = texts_asked_about(" quay, crane. berth!", " quay. crane! berth,")
+    assert again == []
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.lists(PUNCTUATED, max_size=25).map("".join), min_size=1))
+def test_cuts_at_punctuation_change_no_id(texts):
+    assert_same_ids(*both_ways("byte_bpe_50k.json"), texts)
+
+
+@pytest.mark.parametrize("token", ["e.g.", "[PAD]", "né-e"])
+def test_added_token_with_punctuation_stays_whole(token):
+    tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens([token])
+    assert_same_ids(tokenizer, Encoder(tokenizer), [f"one {token} two, three{token}four. five"])
+
+
+def test_vocabulary_that_respells_its_texts_keeps_its_ids():
+    tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    tokenizer.normalizer = normalizers.NFKC()
+    assert_same_ids(tokenizer, Encoder(tokenizer), ["the ﬁrst ½ of a ﬂeet, and more"])
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_hashes_of", lambda words: np.zeros(len(words), np.uint64))
+    tokenizer, _ = both_ways("byte_bpe_50k.json")
+    encoder = Encoder(tokenizer)
+    for seed in range(4):
+        assert_same_ids(tokenizer, encoder, [prose(seed, 200, vocabulary=150)])
